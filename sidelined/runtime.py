@@ -1,0 +1,148 @@
+"""What jobs need from the cluster: a shared work folder, durable intermediate results and concurrent actions."""
+
+import io
+import tempfile
+import threading
+import uuid
+import weakref
+import zipfile
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, contextmanager
+from importlib import resources
+from importlib.resources.abc import Traversable
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+MAX_CONCURRENT_ACTIONS = 6
+
+_SHIPPING = threading.Lock()
+_SHIPPED_TO = weakref.WeakSet()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
+
+    Only a session on a single machine may leave it unset, and then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
+    if not folder:
+        if context.master.split("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="sidelined-")
+    if not in_use:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def fresh_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that no other run uses."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def output_folder(spark: SparkSession, output_dir: str | None, input_dir: str) -> str:
+    """The folder that a job writes to: the one it was given, or else a fresh one in the shared folder."""
+    if output_dir is None:
+        return fresh_folder(spark, "output")
+    if qualified_path(spark, output_dir) == qualified_path(spark, input_dir):
+        raise ValueError(f"the output folder must differ from the input folder {input_dir}")
+    return output_dir
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """Hadoop's ``(FileSystem, Path)`` for a location on any storage that Spark can read."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """A path in absolute form, with its scheme."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern."""
+    file_system, location = hadoop_path(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into the shared folder, so later passes neither repeat the work nor depend on an executor."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize rows and learn their number in the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, F.expr("count(*) AS row_count")))
+    return stored, observation.get["row_count"]
+
+
+def materialize_columns(rows: DataFrame, purpose: str) -> DataFrame:
+    """Materialize a wide table as Parquet, so that each later pass reads only the columns it uses.
+
+    The files are this run's own, and go away when the application ends.
+    """
+    spark = rows.sparkSession
+    path = fresh_folder(spark, purpose)
+    rows.write.parquet(path)
+    file_system, location = hadoop_path(spark, path)
+    file_system.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors while a block writes them to several places."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python tasks, once per application, so that executors need no install."""
+    context, package = spark.sparkContext, resources.files(__package__)
+    with _SHIPPING:
+        if context in _SHIPPED_TO:
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for name, source in _modules(package, package.name):
+                archive.writestr(name, source)
+        file_system, location = hadoop_path(spark, fresh_folder(spark, package.name) + ".zip")
+        with closing(file_system.create(location)) as stream:
+            stream.write(content.getvalue())
+        file_system.deleteOnExit(location)
+        context.addPyFile(file_system.makeQualified(location).toString())
+        _SHIPPED_TO.add(context)
+
+
+def _modules(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            yield from _modules(entry, f"{prefix}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            yield f"{prefix}/{entry.name}", entry.read_bytes()
+
+
+def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run independent Spark actions side by side, so that one fills the cores that another leaves idle."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [future.result() for future in futures]
+
+
+def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """``in_parallel`` for actions of different kinds."""
+    return in_parallel(spark, lambda action: action(), actions)
