@@ -25,4 +25,5 @@ def whole_number(text: str) -> str:
 
 def form_decode(text: str) -> str:
     """Undo URL form encoding, leaving broken percent escapes as they are."""
-    return f"url_decode(regexp_replace({text}, {literal(_BROKEN_ESCAPE)}, '%25'))"
+    unescaped = f"url_decode(regexp_replace({text}, {literal(_BROKEN_ESCAPE)}, '%25'))"
+    return f"IF(contains({text}, '%'), {unescaped}, replace({text}, '+', ' '))"

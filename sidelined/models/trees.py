@@ -55,10 +55,13 @@ class TreeModel:
 
     def first_trees(self, spark: SparkSession, count: int) -> "TreeModel":
         """The model as it was after ``count`` trees. Python has no wrapper for this public MLlib constructor."""
-        whole, head = self.ensemble._java_obj, spark._jvm.java.util.Arrays.copyOf
-        shorter = spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel(
-            whole.uid(), head(whole.trees(), count), head(whole.treeWeights(), count)
-        )
+        if count == self.tree_count:
+            return self
+        whole, regression = self.ensemble._java_obj, spark._jvm.org.apache.spark.ml.regression
+        trees = spark.sparkContext._gateway.new_array(regression.DecisionTreeRegressionModel, count)
+        spark._jvm.System.arraycopy(whole.trees(), 0, trees, 0, count)
+        weights = spark._jvm.java.util.Arrays.copyOf(whole.treeWeights(), count)
+        shorter = regression.GBTRegressionModel(whole.uid(), trees, weights)
         return TreeModel(self.encoding, GBTRegressionModel(shorter))
 
     def save(self, spark: SparkSession, folder: str) -> None:

@@ -1,5 +1,7 @@
 """Reading the model inputs out of JSON and form bodies. Both work on batches and streams, and never fail on a body."""
 
+import secrets
+
 from pyspark.sql import DataFrame
 
 from sidelined.columns import CATEGORY_INPUT, MODEL_INPUTS, NUMERIC_INPUTS
@@ -19,34 +21,32 @@ def with_json_inputs(requests: DataFrame) -> DataFrame:
     or an object. Booleans count as 1 and 0, and decimal strings as their number; other strings and absent keys give 0.
     """
     carried = [name for name in requests.columns if name != "body"]
-    records = derive_once(requests, "_parsed", _sealed_json("body")).selectExpr(
-        *carried, f"IF({_seal_intact('_parsed', 'body')}, get(_parsed.items, 0), NULL) AS _record"
-    )
-    inputs = records.selectExpr(
-        *carried,
-        "_record IS NULL AS _malformed",
-        *(f"{_json_number(f'_record.{name}')} AS {name}" for name in NUMERIC_INPUTS),
-        f"{_json_string(f'_record.{CATEGORY_INPUT}')} AS {CATEGORY_INPUT}",
+    records = _with_json_object(requests)
+    members = f"array({', '.join(f'_record.{name}' for name in NUMERIC_INPUTS)})"
+    numbers = derive_once(records, "_numbers", f"transform({members}, member -> {_json_number('member')})")
+    faults = [("_record IS NULL", "'malformed'"), ("exists(_numbers, number -> number IS NULL)", "'invalid'")]
+    inputs = {name: f"_numbers[{index}]" for index, name in enumerate(NUMERIC_INPUTS)}
+    inputs[CATEGORY_INPUT] = _json_string(f"_record.{CATEGORY_INPUT}")
+    return derive_once(numbers, "status", case(faults, otherwise="'ok'")).selectExpr(
+        *carried, "status", *(f"IF(status = 'ok', {value}, NULL) AS {name}" for name, value in inputs.items())
     )
-    unusable = " OR ".join(f"{name} IS NULL" for name in NUMERIC_INPUTS)
-    judged = derive_once(inputs, "status", case([("_malformed", "'malformed'"), (unusable, "'invalid'")], "'ok'"))
-    return judged.selectExpr(*carried, "status", *(f"IF(status = 'ok', {name}, NULL) AS {name}" for name in MODEL_INPUTS))
 
 
-def _sealed_json(body: str) -> str:
-    """Parse a body as the first of two array items, with variants to keep the JSON type of each input.
+def _with_json_object(requests: DataFrame) -> DataFrame:
+    """Add ``_record``, the body's inputs as variants that keep their JSON type; null unless it is just one object.
 
-    Spark stops reading after the first JSON value and ignores whatever trails it. The second item, a digest that the
-    body cannot contain, is reached only if nothing does.
+    Spark stops reading after the first JSON value and ignores whatever trails it. So the body is parsed as an array
+    item between two seals that it cannot know, and both must be found right next to it.
     """
-    item = ", ".join(f"{name}: variant" for name in [*MODEL_INPUTS, "seal"])
-    sealed = f"""concat('{{"items":[', {body}, ',{{"seal":"', md5({body}), '"}}]}}')"""
-    return f"from_json({sealed}, 'items array<struct<{item}>>, unreadable string', {_STRICT_JSON})"
-
+    seal = secrets.token_hex(8)
+    opening, closing = f'{{"items":[{{"seal":"{seal}"}},', f',{{"seal":"{seal}"}}]}}'
+    inputs = ", ".join(f"{name}: variant" for name in MODEL_INPUTS)
+    schema = f"items array<struct<seal: variant, {inputs}>>, unreadable string"
+    parsed = f"from_json(concat({literal(opening)}, body, {literal(closing)}), {literal(schema)}, {_STRICT_JSON})"
 
-def _seal_intact(parsed: str, body: str) -> str:
-    seal = f"try_cast(get({parsed}.items, 1).seal AS STRING)"
-    return f"{parsed}.unreadable IS NULL AND size({parsed}.items) = 2 AND {seal} = md5({body})"
+    sealed = " AND ".join(f"string(get(_parsed.items, {index}).seal) = {literal(seal)}" for index in (0, 2))
+    intact = f"_parsed.unreadable IS NULL AND size(_parsed.items) = 3 AND {sealed}"
+    return derive_once(requests, "_parsed", parsed).selectExpr("*", f"IF({intact}, _parsed.items[1], NULL) AS _record")
 
 
 def _json_string(value: str) -> str:
@@ -69,15 +69,16 @@ def with_form_inputs(posts: DataFrame) -> DataFrame:
     """
     carried = [name for name in posts.columns if name != "body"]
     name_of_pair = form_decode("substring_index(pair, '=', 1)")
+    value_of_pair = form_decode("substr(pair, length(substring_index(pair, '=', 1)) + 2)")
+    wanted = f"array({', '.join(map(literal, MODEL_INPUTS))})"
+    first_pairs = f"transform({wanted}, name -> get(_pairs, int(array_position(_names, name)) - 1))"
+
     pairs = posts.selectExpr(*carried, "split(coalesce(body, ''), '&') AS _pairs")
     named = derive_once(pairs, "_names", f"transform(_pairs, pair -> {name_of_pair})")
-    found = named.selectExpr(
-        *carried, *(f"get(_pairs, int(array_position(_names, {literal(name)})) - 1) AS {name}" for name in MODEL_INPUTS)
-    )
-    values = found.selectExpr(
-        *carried, *(f"substr({name}, instr(concat({name}, '='), '=') + 1) AS {name}" for name in MODEL_INPUTS)
-    )
-    decoded = values.selectExpr(*carried, *(f"{form_decode(name)} AS {name}" for name in MODEL_INPUTS))
-    return decoded.selectExpr(
-        *carried, *(f"coalesce({decimal_number(name)}, 0D) AS {name}" for name in NUMERIC_INPUTS), CATEGORY_INPUT
+    texts = derive_once(named, "_texts", f"transform({first_pairs}, pair -> {value_of_pair})")
+    numbers = derive_once(texts, "_numbers", f"transform(_texts, text -> coalesce({decimal_number('text')}, 0D))")
+    inputs = (
+        f"{'_texts' if name == CATEGORY_INPUT else '_numbers'}[{index}] AS {name}"
+        for index, name in enumerate(MODEL_INPUTS)
     )
+    return numbers.selectExpr(*carried, *inputs)

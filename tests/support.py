@@ -1,7 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -66,3 +68,10 @@ def duckdb_on(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
         if (file := Path(data_dir, f"{table}.parquet")).exists():
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{file}'")
     return connection
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The text of ``explain("formatted")``."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
