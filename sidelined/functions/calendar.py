@@ -5,15 +5,21 @@ from sidelined.functions.sql import case, literal
 # Two-digit years up to this one are in the 2000s, later ones in the 1900s.
 CENTURY_PIVOT = 49
 
-_YEAR = r"\s*+(?:[0-9]{4}|[0-9]{2})\s*+"
-_SEASON = rf"(?U)\A{_YEAR}(?:/{_YEAR})?\z"
+_YEAR = "[0-9][0-9](?:[0-9][0-9])?+"
+_SEASON = rf"\A{_YEAR}(?:/{_YEAR})?+\z"
+_PADDED_SEASON = rf"(?U)\A\s*+{_YEAR}\s*+(?:/\s*+{_YEAR}\s*+)?+\z"
 _TIMESTAMP = r"\A *+(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])? *+\z"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def compact_season(name: str) -> str:
     """A season name without its white space; null unless it is one year, or two with a slash between."""
-    return f"IF({name} RLIKE {literal(_SEASON)}, regexp_replace({name}, '[^0-9/]', ''), NULL)"
+    return case(
+        [
+            (f"{name} RLIKE {literal(_SEASON)}", name),
+            (f"{name} RLIKE {literal(_PADDED_SEASON)}", f"regexp_replace({name}, '[^0-9/]', '')"),
+        ]
+    )
 
 
 def start_year(season: str, pivot: int = CENTURY_PIVOT) -> str:

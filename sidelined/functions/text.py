@@ -2,7 +2,12 @@
 
 from sidelined.functions.sql import literal
 
-_OUTER_WHITE_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
+# The characters that have Unicode's White_Space property.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _BROKEN_ESCAPE = r"%(?![0-9A-Fa-f]{2})"
@@ -10,7 +15,7 @@ _BROKEN_ESCAPE = r"%(?![0-9A-Fa-f]{2})"
 
 def normalize_text(text: str) -> str:
     """Lower case without outer Unicode white space; ``trim`` alone would leave tabs and no-break spaces."""
-    return f"regexp_replace(lower({text}), {literal(_OUTER_WHITE_SPACE)}, '')"
+    return f"btrim(lower({text}), {literal(WHITE_SPACE)})"
 
 
 def decimal_number(text: str) -> str:

@@ -17,9 +17,8 @@ from sidelined.columns import MODEL_INPUTS
 from sidelined.models.encoding import Encoding
 from sidelined.models.network import Layers, flatten, widths_of
 from sidelined.operators.shaping import collect_bounded
-from sidelined.runtime import glob_paths
 from sidelined.sources.schemas import BUNDLES, SCHEMAS, ddl
-from sidelined.sources.tables import publish, read_table, small_table, table_path
+from sidelined.sources.tables import has_table, publish, read_table, small_table, table_path
 
 FIRST_LAYER_UNITS = 256
 DEFAULT_HIDDEN_DIM = 128
@@ -132,13 +131,19 @@ def export_bundle(spark: SparkSession, bundle: Bundle, model_dir: str) -> None:
 def release_bundle(spark: SparkSession, bundle: Bundle, model_dir: str) -> Bundle:
     """Add a bundle to a model folder as a new release, and return it as read back. Earlier releases stay.
 
-    Its id follows every id in the folder, and that of the release it was trained from.
+    Its id follows every id in the folder, and that of the release it was trained from. If the folder's last release
+    has these very weights, as when a finished job is run again, nothing is added.
     """
     path = table_path(model_dir, BUNDLES)
-    taken = [bundle.model_id]
-    if glob_paths(spark, path):
-        taken += spark.read.schema("model_id bigint").parquet(path).selectExpr("max(model_id)").first()
-    model_id = max(known or 0 for known in taken) + 1
+    last_id = None
+    if has_table(spark, model_dir, BUNDLES):
+        [last_id] = spark.read.schema("model_id bigint").parquet(path).selectExpr("max(model_id)").first()
+    if last_id is not None:
+        last = load_bundle(spark, model_dir, last_id)
+        if last.encoding == bundle.encoding and np.array_equal(flatten(last.layers), flatten(bundle.layers)):
+            return last
+
+    model_id = max(last_id or 0, bundle.model_id or 0) + 1
     now = datetime.now(timezone.utc).replace(tzinfo=None)
     _as_table(spark, replace(bundle, model_id=model_id, released_at=now)).write.parquet(path, mode="append")
     return load_bundle(spark, model_dir, model_id)

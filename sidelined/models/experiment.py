@@ -15,7 +15,7 @@ from sidelined.columns import KEYS
 from sidelined.models.bundles import Bundle
 from sidelined.models.encoding import Encoding
 from sidelined.models.inference import score
-from sidelined.models.network_training import NetworkSettings, Shards, fit_network
+from sidelined.models.network_training import NetworkSettings, Shards, TrainingState, fit_network
 from sidelined.models.ridge import PENALTY, RidgeModel, fit_ridge
 from sidelined.models.trees import PATIENCE, TreeModel, TreeRows, TreeSettings, fit_trees, fit_until_no_gain
 from sidelined.operators.metrics import prediction_metrics
@@ -97,14 +97,14 @@ class Experiment:
         self.panel = panel
         self.settings = settings
         self.encoding = Encoding.fit(panel.split("train"))
-        self._spark = panel.candidates.sparkSession
+        self._spark = panel.rows.sparkSession
 
     def ridge(self) -> RidgeModel:
         """The ridge baseline on the train seasons."""
         return fit_ridge(self.panel.split("train"), self.encoding, self.settings.ridge_penalty)
 
-    def network(self, *splits: str, settings: NetworkSettings | None = None) -> Bundle:
-        """A fresh network on the named splits."""
+    def network(self, *splits: str, settings: NetworkSettings | None = None) -> TrainingState:
+        """A fresh network, trained on the named splits."""
         return fit_network(Shards.of(self.panel.split(*splits), self.encoding), settings or self.settings.network)
 
     def stopped_trees(self, candidates: Sequence[TreeSettings]) -> list[tuple[TreeModel, list[float]]]:
@@ -114,11 +114,13 @@ class Experiment:
             lambda: TreeRows.of(self.panel.split("train"), self.encoding),
             lambda: TreeRows.of(self.panel.split("val"), self.encoding, weighted=False),
         )
-        return in_parallel(self._spark, partial(fit_until_no_gain, train, val, patience=self.settings.patience), candidates)
+        fit = partial(fit_until_no_gain, train, val, patience=self.settings.patience)
+        return in_parallel(self._spark, fit, candidates)
 
     def final_trees(self, settings: TreeSettings | None = None) -> TreeModel:
         """A fixed number of boosted trees on the train and validation seasons."""
-        return fit_trees(TreeRows.of(self.panel.split(*FULL_TRAIN), self.encoding), settings or self.settings.final_trees)
+        rows = TreeRows.of(self.panel.split(*FULL_TRAIN), self.encoding)
+        return fit_trees(rows, settings or self.settings.final_trees)
 
     def evaluate(self, predictors: Sequence[Predictor], split: str) -> list[Scores]:
         """Score several models on the same rows, with one shared sort."""
@@ -147,7 +149,7 @@ class Experiment:
         """Try the network grid side by side, each candidate from scratch; the best validation ranking wins."""
         grid = self.settings.network_grid
         shards = Shards.of(self.panel.split("train"), self.encoding)
-        bundles = in_parallel(self._spark, partial(fit_network, shards), grid)
+        bundles = in_parallel(self._spark, lambda candidate: fit_network(shards, candidate).bundle(), grid)
         scores = self.evaluate([floored(bundle) for bundle in bundles], "val")
         best = best_ranking(scores)
         tried = [(entry.learning_rate, entry.reg_weight) for entry in grid]

@@ -10,6 +10,7 @@ import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -83,9 +84,20 @@ class Shards:
         return np.array([math.log((injured + 1) / (self.row_count - injured + 1)), log_days / max(injured, 1)])
 
 
+class EpochReport(NamedTuple):
+    """The rows that an epoch trained on, and the mean of its batch losses."""
+
+    epoch: int
+    rows_seen: int
+    mean_loss: float
+
+
+EPOCH_REPORT_COLUMNS = "epoch int, rows_seen bigint, mean_loss double"
+
+
 @dataclass(frozen=True, eq=False)
 class TrainingState:
-    """Everything needed to go on training after ``epoch``, and that epoch's ``rows_seen`` and ``mean_loss``.
+    """Everything needed to go on training after the epochs of its ``history``.
 
     The network is trained on inputs standardized by ``centre`` and ``scale``. ``optimizer`` holds its flattened
     parameters and Adam's two running averages, after ``steps`` steps.
@@ -98,9 +110,7 @@ class TrainingState:
     scale: np.ndarray
     optimizer: np.ndarray
     steps: int = 0
-    epoch: int = 0
-    rows_seen: int = 0
-    mean_loss: float | None = None
+    history: tuple[EpochReport, ...] = ()
 
     @classmethod
     def fresh(cls, shards: Shards, settings: NetworkSettings) -> "TrainingState":
@@ -124,6 +134,11 @@ class TrainingState:
         optimizer = np.stack([parameters, np.zeros_like(parameters), np.zeros_like(parameters)])
         return cls(settings, shards.encoding, shards.count, *shards.scaling(), optimizer)
 
+    @property
+    def epoch(self) -> int:
+        """The number of finished epochs."""
+        return len(self.history)
+
     @property
     def widths(self) -> tuple[int, ...]:
         """The input width, then the units of each layer."""
@@ -137,12 +152,12 @@ class TrainingState:
         return Bundle(self.encoding, layers, self.settings.reg_weight)
 
 
-def fit_network(shards: Shards, settings: NetworkSettings) -> Bundle:
+def fit_network(shards: Shards, settings: NetworkSettings) -> TrainingState:
     """Train a fresh network for all its epochs."""
     state = TrainingState.fresh(shards, settings)
     while state.epoch < settings.epochs:
         state = run_epoch(shards, state)
-    return state.bundle()
+    return state
 
 
 def run_epoch(shards: Shards, state: TrainingState) -> TrainingState:
@@ -152,14 +167,13 @@ def run_epoch(shards: Shards, state: TrainingState) -> TrainingState:
     rows, batches, loss, weighted_optimizer = fold_partitions(
         shards.rows, lambda examples, shard: _train_shard(examples, shard, state), _add_up
     )
-    log.info("epoch %d of %d: mean loss %.4f over %d rows", state.epoch + 1, state.settings.epochs, loss / batches, rows)
+    report = EpochReport(state.epoch + 1, rows, loss / batches)
+    log.info("epoch %d: %d rows, mean loss %.4f", *report)
     return replace(
         state,
         optimizer=(weighted_optimizer / rows).astype(np.float32),
         steps=state.steps + math.ceil(batches / shards.count),
-        epoch=state.epoch + 1,
-        rows_seen=rows,
-        mean_loss=loss / batches,
+        history=(*state.history, report),
     )
 
 

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sidelined.columns import COUNTERS, KEYS
 from sidelined.functions.calendar import compact_season, parse_timestamp, start_year
@@ -12,10 +11,9 @@ from sidelined.functions.categories import injury_group, position_group
 from sidelined.functions.sql import literal
 from sidelined.functions.targets import without_nan
 from sidelined.functions.text import normalize_text
-from sidelined.operators.joins import broadcast_if_small
+from sidelined.operators.joins import lookup_join
 from sidelined.operators.shaping import aggregate, derive_once
 from sidelined.rules import DEFAULT_RULES, StudyRules
-from sidelined.runtime import materialize_counted
 
 PROFILE_VALUES = ("date_of_birth", "position_group", "height")
 
@@ -111,6 +109,7 @@ def trusted_profiles(profiles: DataFrame, rules: StudyRules = DEFAULT_RULES) ->
 
 def set_aside_profiles(profiles: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The raw rows of the rejected ``profile_verdicts``, each once with its number of ``copies`` and the reason."""
-    rejected = verdicts.where("reject_reason IS NOT NULL").selectExpr("player_id AS _player_id", "reject_reason")
-    rows = profiles.join(broadcast_if_small(*materialize_counted(rejected)), F.expr("player_id <=> _player_id"))
-    return aggregate(rows, [*profiles.columns, "reject_reason"], "count(*) AS copies")
+    conflicts = verdicts.where("reject_reason = 'conflict'").selectExpr("player_id", "reject_reason AS _conflict")
+    rejected = lookup_join(profiles, conflicts, "player_id").where("player_id IS NULL OR _conflict IS NOT NULL")
+    reason = "coalesce(_conflict, 'no_player_id') AS reject_reason"
+    return aggregate(rejected, [*profiles.columns, reason], "count(*) AS copies")

@@ -2,14 +2,16 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from sidelined.functions.sql import is_in, literal, lookup, stack
+from sidelined.functions.sql import is_in, literal, lookup
 from sidelined.operators.quantiles import medians
 from sidelined.rules import POSITION_ROLES
+from sidelined.runtime import materialize_columns
 
-_ALL_POSITIONS = "all"
+# A height in whole millimetres up to three metres. There are only 3,001 of those.
+_ORDINARY_HEIGHT = "(height BETWEEN 0 AND 300 AND rint(height * 10) / 10 = height)"
 
 
 @dataclass(frozen=True)
@@ -21,13 +23,11 @@ class Medians:
 
     @classmethod
     def fit(cls, seasons: DataFrame) -> "Medians":
-        """Take the medians over rows with ``position_group``, ``height`` and ``age``, normally in one pass."""
-        heights = _medians_by_scope(seasons, list(POSITION_ROLES))
-        age = heights.pop(_ALL_POSITIONS, None)
-        if len(heights) < len(POSITION_ROLES):
-            # A group without any height is dropped, so its ages must not count.
-            age = _medians_by_scope(seasons, list(heights)).get(_ALL_POSITIONS)
-        return cls(heights, age)
+        """Take the medians over rows with ``position_group``, ``height`` and ``age``, whatever values they hold."""
+        placed = seasons.where(is_in("position_group", POSITION_ROLES))
+        heights = dict(medians(placed.selectExpr("position_group", "height AS value"), ["position_group"]).collect())
+        ages = seasons.where(is_in("position_group", heights)).selectExpr("'age' AS measure", "age AS value")
+        return cls(heights, dict(medians(ages, ["measure"]).collect()).get("age"))
 
     @property
     def fillable(self) -> str:
@@ -45,8 +45,27 @@ class Medians:
         return seasons.where(self.fillable).withColumns({name: F.expr(text) for name, text in expressions.items()})
 
 
-def _medians_by_scope(seasons: DataFrame, positions: list[str]) -> dict[str, float]:
-    """The height median under the name of each given position group, and their joint age median."""
-    scoped = stack([("position_group", "height"), (literal(_ALL_POSITIONS), "age")], ["scope", "value"])
-    values = seasons.where(is_in("position_group", positions)).selectExpr(scoped)
-    return dict(sorted(medians(values, ["scope"]).collect()))
+def materialize_with_medians(seasons: DataFrame) -> tuple[DataFrame, Medians]:
+    """Store player-seasons and find their medians, normally while they are being written.
+
+    Spark's ``median`` keeps a counter per distinct value, which is safe for ordinary heights and for ages, whose birth
+    years have four digits. If any other height occurs, or a whole group has none and so must not count towards the
+    age, the stored rows are read again by ``Medians.fit``.
+    """
+    figures = {
+        **{
+            group: f"median(IF(position_group = {literal(group)} AND {_ORDINARY_HEIGHT}, height, NULL))"
+            for group in POSITION_ROLES
+        },
+        "age": "median(IF(position_group IS NULL, NULL, age))",
+        "other_heights": f"count_if(position_group IS NOT NULL AND NOT {_ORDINARY_HEIGHT})",
+    }
+    observation = Observation()
+    observed = seasons.observe(observation, *(F.expr(f"{figure} AS `{name}`") for name, figure in figures.items()))
+    stored = materialize_columns(observed, "seasons")
+
+    seen = observation.get
+    heights = {group: seen[group] for group in POSITION_ROLES}
+    if seen["other_heights"] or None in heights.values():
+        return stored, Medians.fit(stored)
+    return stored, Medians(heights, seen["age"])

@@ -4,28 +4,29 @@ The input has the panel's keys, ``predicted_days`` and, for the metrics, ``actua
 listed in key order, so results never depend on partitioning.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from sidelined.columns import KEYS, TARGET
 from sidelined.functions.sql import literal, over
+from sidelined.operators.quantiles import SKETCH_ACCURACY, sketched_quantiles
 from sidelined.operators.ranking import with_ranks, with_running_total
-from sidelined.operators.shaping import aggregate
+from sidelined.operators.shaping import aggregate, collect_bounded
 from sidelined.runtime import materialize
 
 # A watch list holds this share of the rows.
 WATCH_PERCENT = 10
 
-# Approximate quantiles are off by at most 1 / SKETCH_ACCURACY in rank.
-SKETCH_ACCURACY = 10_000
-
 # One certain but wrong prediction adds this much to the cross-entropy, instead of infinity.
 MAX_SURPRISE = 100
 
-RANK_BINS = 200
+# Estimated ranks come in this many steps, from quantiles that travel to every task at 8 kB per group.
+RANK_STEPS = 500
+MAX_SKETCHED_GROUPS = 1000
 
 
 def prediction_metrics(predictions: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -35,10 +36,9 @@ def prediction_metrics(predictions: DataFrame, groups: Sequence[str]) -> DataFra
     prediction gives both that tenth and the predicted ranks. Those are then summed per distinct actual value, so
     the actual ranks, most of which tie at 0, need no second sort of the rows.
     """
-    stored = materialize(predictions.selectExpr(*dict.fromkeys([*groups, *KEYS]), "actual_days", "predicted_days"))
     predicted_rank = "((group_rows + 1) / 2 - average_rank)"
     by_actual = aggregate(
-        with_ranks(stored, "-predicted_days", KEYS, groups),
+        _ranked_by_risk(predictions, groups),
         [*groups, "actual_days"],
         "count(*) AS row_count",
         "sum(abs(predicted_days - actual_days)) AS error",
@@ -47,45 +47,58 @@ def prediction_metrics(predictions: DataFrame, groups: Sequence[str]) -> DataFra
         f"count_if(place <= group_rows * {WATCH_PERCENT} DIV 100) AS listed",
     )
     actual_rank = "(rows_before + (row_count - group_rows) / 2)"
+    spearman = _correlation(
+        f"sum({actual_rank} * rank_sum)", f"sum(row_count * {actual_rank} * {actual_rank})", "sum(rank_squares)"
+    )
     return aggregate(
         with_running_total(by_actual, "actual_days", groups),
         groups,
         "sum(row_count) AS n",
         "sum(error) / sum(row_count) AS mae_days",
-        _cosine(f"{actual_rank} * rank_sum", f"row_count * {actual_rank} * {actual_rank}", "rank_squares", "spearman"),
+        f"{spearman} AS spearman",
         "try_divide(sum(IF(actual_days > 0, listed, 0)), sum(listed)) AS top_decile_capture",
     )
 
 
-def binned_spearman(predictions: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Estimate ``spearman`` for a few groups to within 0.01, with two scans and no sort of the rows.
+def _ranked_by_risk(predictions: DataFrame, groups: Sequence[str]) -> DataFrame:
+    stored = materialize(predictions.selectExpr(*dict.fromkeys([*groups, *KEYS]), "actual_days", "predicted_days"))
+    return with_ranks(stored, "-predicted_days", KEYS, groups)
+
 
-    Both sides are cut at approximate quantiles of every group, and the correlation is that of the bins' mean ranks.
-    Each cut value is a bin of its own, which keeps large ties exact and tells a constant side from any other.
+def sketched_spearman(predictions: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Estimate ``spearman`` for a few groups to well within 0.01, with two scans and no shuffle of the rows.
+
+    A value is ranked among its group's sketched quantiles instead of among all rows. Tied values still share one mean
+    rank, and since the quantiles include both extremes, a side has constant ranks only if it is constant.
     """
     sides = ["actual_days", "predicted_days"]
-    stored = materialize(predictions.selectExpr(*groups, *sides))
-    fractions = ", ".join(f"{step / RANK_BINS}D" for step in range(RANK_BINS + 1))
-    sketches = [f"percentile_approx({side}, array({fractions}), {SKETCH_ACCURACY}) AS {side}" for side in sides]
-    cuts = aggregate(stored, groups, *sketches).collect()
+    stored = materialize(predictions.selectExpr(*groups, *sides)).withColumn("_group", F.xxhash64(*groups))
+    sketches = [f"{sketched_quantiles(side, np.linspace(0, 1, RANK_STEPS + 1))} AS {side}" for side in sides]
+    quantiles = collect_bounded(aggregate(stored, ["_group"], *sketches), MAX_SKETCHED_GROUPS, "groups")
+
+    ranks = {side: _rank_among({row["_group"]: np.array(row[side]) for row in quantiles}, side) for side in sides}
+    spearman = _correlation("covar_pop(actual_days, predicted_days)", "var_pop(actual_days)", "var_pop(predicted_days)")
+    return aggregate(stored.withColumns(ranks), groups, "count(*) AS n", f"{spearman} AS spearman")
 
-    splits = [_isolating_splits([cut for group in cuts for cut in group[side]]) for side in sides]
-    binned = Bucketizer(splitsArray=splits, inputCols=sides, outputCols=["a", "b"]).transform(stored)
-    cells = aggregate(binned, [*groups, "a", "b"], "count(*) AS n")
-    # Rows up to a bin less rows from it on is twice the bin's centred mean rank.
-    ranks = [f"double(sum(n) {over(groups, side)} - sum(n) {over(groups, f'{side} DESC')}) AS {side}" for side in "ab"]
-    ranked = cells.selectExpr(*groups, "n", *ranks)
-    return aggregate(ranked, groups, "sum(n) AS n", _cosine("n * a * b", "n * a * a", "n * b * b", "spearman"))
 
+def _rank_among(quantiles: Mapping[int, np.ndarray], column: str) -> Column:
+    """The mean rank that each value of a column would have among the sorted quantiles of its ``_group``."""
 
-def _isolating_splits(cuts: Sequence[float]) -> list[float]:
-    return np.unique([-np.inf, 0.0, *cuts, *np.nextafter(cuts, np.inf), np.inf]).tolist()
+    @F.arrow_udf("double")
+    def rank(group_column: pa.Array, value_column: pa.Array) -> pa.Array:
+        groups, values = group_column.to_numpy(), value_column.to_numpy()
+        ranks = np.empty(len(values))
+        for group in np.unique(groups).tolist():
+            steps, members = quantiles[group], groups == group
+            ranks[members] = (steps.searchsorted(values[members]) + steps.searchsorted(values[members], "right")) / 2
+        return pa.array(ranks)
 
+    return rank("_group", column)
 
-def _cosine(products: str, left_squares: str, right_squares: str, name: str) -> str:
-    """The correlation of two centred variables from their summands; null if either is constant."""
-    norm = f"greatest(sqrt(sum({left_squares}) * sum({right_squares})), abs(sum({products})))"
-    return f"try_divide(sum({products}), {norm}) AS {name}"
+
+def _correlation(covariance: str, left_variance: str, right_variance: str) -> str:
+    """Pearson's r, kept within -1 to 1 against rounding. It is null for a constant side, where ``corr`` would fail."""
+    return f"try_divide({covariance}, greatest(sqrt({left_variance} * {right_variance}), abs({covariance})))"
 
 
 def two_part_loss(scored: DataFrame, groups: Sequence[str], reg_weight: str) -> DataFrame:
@@ -107,9 +120,8 @@ def two_part_loss(scored: DataFrame, groups: Sequence[str], reg_weight: str) ->
 
 def capture_by_percent(predictions: DataFrame, groups: Sequence[str]) -> DataFrame:
     """For watch lists of 1 to 100 percent of each group: rows ``listed``, ``hits``, ``hit_rate`` and ``recall``."""
-    stored = materialize(predictions.selectExpr(*dict.fromkeys([*groups, *KEYS]), "actual_days", "predicted_days"))
     entries = aggregate(
-        with_ranks(stored, "-predicted_days", KEYS, groups),
+        _ranked_by_risk(predictions, groups),
         [*groups, "group_rows", "(100 * place + group_rows - 1) DIV group_rows AS first_percent"],
         "count_if(actual_days > 0) AS hits",
     )
@@ -148,5 +160,5 @@ def above_cutoff(predictions: DataFrame, percent: int = WATCH_PERCENT) -> DataFr
 
 
 def _count_and_quantile(predictions: DataFrame, fraction: float) -> tuple[int, float | None]:
-    sketch = f"percentile_approx(predicted_days, {fraction}D, {SKETCH_ACCURACY})"
-    return tuple(aggregate(predictions, [], "count(*)", sketch).first())
+    estimate = f"{sketched_quantiles('predicted_days', [fraction])}[0]"
+    return tuple(aggregate(predictions, [], "count(*)", estimate).first())

@@ -5,14 +5,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from sidelined.columns import COUNTERS, DAY_COLUMNS, KEYS, PANEL_COLUMNS, PROFILE_FIELDS, SEASON_COLUMNS, TARGET
+from sidelined.columns import COUNTERS, DAY_COLUMNS, KEYS, PANEL_COLUMNS, SEASON_COLUMNS, TARGET
 from sidelined.functions.calendar import age_in_season
 from sidelined.functions.categories import temporal_split
 from sidelined.functions.sql import is_in, literal, over
-from sidelined.operators.imputation import Medians
+from sidelined.operators.imputation import Medians, materialize_with_medians
 from sidelined.operators.totals import limited_day_columns
 from sidelined.rules import DEFAULT_RULES, StudyRules
-from sidelined.runtime import materialize_columns
 
 # A workload row after it was joined to its profile.
 WORKLOAD_WITH_PROFILE = (
@@ -51,25 +50,30 @@ def candidate_seasons(
 
 
 @dataclass(frozen=True)
-class Panel:
-    """The player-season panel. Its views are projections of one stored table, so any number of passes is cheap."""
+class Candidates:
+    """The stored ``candidate_seasons`` and their medians. The panel and the accounts of its losses are views of it."""
 
-    candidates: DataFrame
+    rows: DataFrame
     medians: Medians
-    rules: StudyRules
 
     @classmethod
     def build(
         cls, workload: DataFrame, absence: DataFrame, profiles: DataFrame, rules: StudyRules = DEFAULT_RULES
-    ) -> "Panel":
-        """Build it from ``season_workload``, ``season_absence`` and ``trusted_profiles``, reading each once."""
-        candidates = materialize_columns(candidate_seasons(workload, absence, profiles, rules), "seasons")
-        return cls(candidates, Medians.fit(candidates.selectExpr(*PROFILE_FIELDS)), rules)
+    ) -> "Candidates":
+        """Build them from ``season_workload``, ``season_absence`` and ``trusted_profiles``, reading each once."""
+        return cls(*materialize_with_medians(candidate_seasons(workload, absence, profiles, rules)))
 
-    @cached_property
-    def rows(self) -> DataFrame:
-        """One row per player and season, labelled or not."""
-        return self.medians.fill(self.candidates.where("within_limit")).selectExpr(*PANEL_COLUMNS)
+    def panel_rows(self) -> DataFrame:
+        """The candidates with a usable profile and a total within the limit, their gaps filled."""
+        return self.medians.fill(self.rows.where("within_limit")).selectExpr(*PANEL_COLUMNS)
+
+
+@dataclass(frozen=True)
+class Panel:
+    """One row per player and season, labelled or not. The rows are stored, so any number of passes is cheap."""
+
+    rows: DataFrame
+    rules: StudyRules = DEFAULT_RULES
 
     @cached_property
     def labelled(self) -> DataFrame:

@@ -5,11 +5,14 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sidelined.columns import PANEL_COLUMNS
 from sidelined.operators import cleaning
-from sidelined.operators.panel import Panel
+from sidelined.operators.panel import Candidates, Panel
 from sidelined.operators.totals import season_absence, season_workload
 from sidelined.rules import DEFAULT_RULES, StudyRules
-from sidelined.sources.tables import Sources
+from sidelined.runtime import together
+from sidelined.sources.schemas import PANEL, PERFORMANCES
+from sidelined.sources.tables import Sources, has_table, table_path
 
 
 @dataclass(frozen=True)
@@ -34,13 +37,29 @@ class Prepared:
         """The cleaned performance rows."""
         return cleaning.appearances(self.sources.performances, self.rules)
 
+    @cached_property
+    def candidates(self) -> Candidates:
+        """Every played season, before the panel's last filters."""
+        workload, absence, profiles = together(
+            self.sources.profiles.sparkSession,
+            lambda: season_workload(self.appearances),
+            lambda: season_absence(self.spells),
+            lambda: cleaning.trusted_profiles(self.sources.profiles, self.rules),
+        )
+        return Candidates.build(workload, absence, profiles, self.rules)
+
     @cached_property
     def panel(self) -> Panel:
         """The player-season panel."""
-        profiles = cleaning.trusted_profiles(self.sources.profiles, self.rules)
-        return Panel.build(season_workload(self.appearances), season_absence(self.spells), profiles, self.rules)
+        return Panel(self.candidates.panel_rows(), self.rules)
 
 
 def read_panel(spark: SparkSession, data_dir: str, rules: StudyRules = DEFAULT_RULES) -> Panel:
-    """Build the panel from the Parquet tables under a data folder."""
+    """The panel of a data folder, built from its raw tables.
+
+    A folder that holds a published panel instead of raw tables is read as it is, so that many jobs can share one
+    preparation. Of the rules, only the split years then apply.
+    """
+    if has_table(spark, data_dir, PANEL) and not has_table(spark, data_dir, PERFORMANCES):
+        return Panel(spark.read.parquet(table_path(data_dir, PANEL)).selectExpr(*PANEL_COLUMNS), rules)
     return Prepared.read(spark, data_dir, rules).panel

@@ -12,8 +12,8 @@ from sidelined.functions.sql import literal, over, stack
 from sidelined.operators.moments import moments
 from sidelined.operators.panel import LABELLED
 from sidelined.operators.prepared import Prepared
-from sidelined.operators.quantiles import QUARTILES, box_stats, describe, distribution, quantile
-from sidelined.operators.shaping import aggregate, melt, union_all, value_counts
+from sidelined.operators.quantiles import QUARTILES, box_stats, describe, distribution, quantile, sketched_quantiles
+from sidelined.operators.shaping import aggregate, collect_bounded, melt, union_all, value_counts
 from sidelined.sources.schemas import INJURIES, PERFORMANCES, PROFILES
 from sidelined.sources.tables import small_table
 
@@ -26,7 +26,9 @@ PROFILE_DATES = ("date_of_birth",)
 # Absolute correlations from which two columns overlap, and overlap so much that one of them should go.
 OVERLAP, STRONG_OVERLAP = 0.5, 0.9
 
-QUARTILE_ACCURACY = 1000
+MAX_CATEGORIES = 10_000
+
+# The relative standard error of estimated distinct counts.
 DISTINCT_COUNT_ERROR = 0.01
 
 
@@ -96,11 +98,11 @@ def rows_per_season(prepared: Prepared) -> DataFrame:
 
 def value_shares(rows: DataFrame, column: str) -> DataFrame:
     """``row_count``, ``share`` and ``place`` by falling count, for a column with a small, fixed set of values."""
-    entries = f"array_sort(collect_list(struct(-row_count AS fewer, {column} AS value)))"
-    ranked = aggregate(value_counts(rows, column), [], "sum(row_count) AS total", f"{entries} AS entries")
-    return ranked.selectExpr("total", "posexplode(entries) AS (position, entry)").selectExpr(
-        f"entry.value AS {column}", "-entry.fewer AS row_count", "-entry.fewer / total AS share", "position + 1 AS place"
-    )
+    counts = collect_bounded(value_counts(rows, column), MAX_CATEGORIES, f"values of {column}")
+    total, ranked = sum(count for _, count in counts), sorted(counts, key=lambda entry: (-entry[1], entry[0]))
+    shares = [(value, count, count / total, place) for place, (value, count) in enumerate(ranked, start=1)]
+    schema = f"{column} {dict(rows.dtypes)[column]}, row_count bigint, share double, place int"
+    return small_table(rows.sparkSession, shares, schema)
 
 
 def group_shares(spells: DataFrame) -> DataFrame:
@@ -170,8 +172,7 @@ def recurrence(panel_rows: DataFrame) -> DataFrame:
 
 def sketched_quartiles(rows: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
     """Quartile ``estimate``s of each column per group, from mergeable sketches: one pass, and no row is shuffled."""
-    precision = f"array(0.25D, 0.5D, 0.75D), {QUARTILE_ACCURACY}"
-    sketches = [(literal(name), f"percentile_approx(double({name}), {precision})") for name in columns]
+    sketches = [(literal(name), sketched_quantiles(name, QUARTILES.values())) for name in columns]
     per_column = aggregate(rows, [group], "count(*) AS n", stack(sketches, ["feature", "estimates"]))
     return per_column.selectExpr("*", "posexplode(estimates) AS (position, estimate)").selectExpr(
         group, "feature", "25 * (position + 1) AS percentile", "n", "estimate"

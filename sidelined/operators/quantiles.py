@@ -1,11 +1,11 @@
 """Exact quantiles and the summaries built on them.
 
-Every function takes long-form rows: group columns and a numeric ``value``. Spark's own ``percentile`` gathers all
+The summaries take long-form rows: group columns and a numeric ``value``. Spark's own ``percentile`` gathers all
 distinct values of a group in one task's memory; these count the distinct values first and then total the counts in
 sorted slices.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +16,9 @@ from sidelined.runtime import materialize_counted
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
+# A sketched quantile is off by at most 1 / SKETCH_ACCURACY in rank.
+SKETCH_ACCURACY = 2000
+
 # Box-plot fences lie this many interquartile ranges beyond the box; the slack keeps a value on a fence inside.
 WHISKER_REACH = 1.5
 FENCE_SLACK = 1e-9
@@ -38,6 +41,12 @@ def quantile(fraction: float) -> str:
     return f"IF({low} = {high}, {low}, {low} + ({high} - {low}) * max({position} - floor({position})))"
 
 
+def sketched_quantiles(column: str, fractions: Iterable[float]) -> str:
+    """An aggregate over plain rows that estimates an array of quantiles, for when exact ones are not worth a sort."""
+    listed = ", ".join(f"{float(fraction)}D" for fraction in fractions)
+    return f"percentile_approx(double({column}), array({listed}), {SKETCH_ACCURACY})"
+
+
 def medians(values: DataFrame, groups: Sequence[str]) -> DataFrame:
     """The ``median`` of each group that has a value."""
     return aggregate(distribution(values, groups), groups, f"{quantile(0.5)} AS median")

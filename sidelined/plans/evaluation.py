@@ -66,7 +66,7 @@ def approx_spearman(
 ) -> DataFrame:
     """Estimate each release's rank correlation on each split, where exact ranks would cost too much."""
     outcomes = _outcomes_of_each(*_panel_and_models(spark, data_dir, model_dir, rules))
-    return metrics.binned_spearman(outcomes, ["model_id", "split"])
+    return metrics.sketched_spearman(outcomes, ["model_id", "split"])
 
 
 def two_head_loss(

@@ -8,10 +8,10 @@ from sidelined.columns import KEYS, NUMERIC_INPUTS
 from sidelined.operators import audits, profiling
 from sidelined.operators.prepared import Prepared, read_panel
 from sidelined.operators.shaping import aggregate
-from sidelined.plans.preparation import PANEL, clean_injuries, clean_performances
+from sidelined.plans.preparation import clean_injuries, clean_performances
 from sidelined.rules import DEFAULT_RULES, StudyRules
 from sidelined.runtime import in_parallel, output_folder
-from sidelined.sources.schemas import INJURIES, PROFILES
+from sidelined.sources.schemas import INJURIES, PANEL, PROFILES
 from sidelined.sources.tables import publish, read_table, small_table
 
 

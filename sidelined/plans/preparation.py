@@ -6,19 +6,17 @@ from sidelined.columns import KEYS, TARGET
 from sidelined.functions.targets import any_injury, sample_weight
 from sidelined.models.encoding import Encoding
 from sidelined.operators import cleaning, totals
-from sidelined.operators.imputation import Medians
+from sidelined.operators.imputation import materialize_with_medians
 from sidelined.operators.joins import lookup_join
 from sidelined.operators.panel import WORKLOAD_WITH_PROFILE, with_profile
 from sidelined.operators.prepared import Prepared, read_panel
 from sidelined.plans.ingestion import land_csv_sources
 from sidelined.rules import DEFAULT_RULES, StudyRules
-from sidelined.runtime import materialize, materialize_columns, output_folder
+from sidelined.runtime import materialize, output_folder
 from sidelined.sources.csv_folders import read_written_csv, write_csv
-from sidelined.sources.schemas import INJURIES, PERFORMANCES, PROFILES
+from sidelined.sources.schemas import INJURIES, PANEL, PERFORMANCES, PROFILES
 from sidelined.sources.tables import publish, read_table
 
-PANEL = "player_season_panel"
-
 
 def clean_injuries(spark: SparkSession, data_dir: str, rules: StudyRules = DEFAULT_RULES) -> DataFrame:
     """Keep the plausible injury spells of the study's years, with season, typed dates and injury group."""
@@ -67,14 +65,18 @@ def injury_pivot(spark: SparkSession, data_dir: str, rules: StudyRules = DEFAULT
 
 def impute_medians(spark: SparkSession, data_dir: str, rules: StudyRules = DEFAULT_RULES) -> DataFrame:
     """Fill missing heights with the position group's median and missing ages with the overall median."""
-    seasons = materialize_columns(season_totals(spark, data_dir, rules), "totals")
-    return Medians.fit(seasons).fill(seasons)
+    seasons, medians = materialize_with_medians(season_totals(spark, data_dir, rules))
+    return medians.fill(seasons)
 
 
 def player_season_panel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: StudyRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Write one row per player and season: workload, profile, days missed by group, and the next season's days."""
+    """Write one row per player and season: workload, profile, days missed by group, and the next season's days.
+
+    Profiles are checked before the join: copies collapse into one and conflicting ones are left out, so no counter is
+    multiplied. ``output_dir`` can afterwards be the data folder of every job that needs only the panel.
+    """
     output_dir = output_folder(spark, output_dir, data_dir)
     return publish(read_panel(spark, data_dir, rules).rows, output_dir, PANEL)
 
@@ -84,7 +86,7 @@ def export_panel_csv(
 ) -> DataFrame:
     """Build the panel from three CSV folders under one root and export it as CSV, replacing an earlier export."""
     output_dir = output_folder(spark, output_dir, source_dir)
-    panel = Prepared(land_csv_sources(spark, source_dir, f"{output_dir}/sources"), rules).panel
+    panel = Prepared(land_csv_sources(spark, source_dir, output_dir), rules).panel
     write_csv(panel.rows, output_dir, PANEL)
     return read_written_csv(spark, output_dir, PANEL, panel.rows.schema)
 

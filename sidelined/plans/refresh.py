@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sidelined.columns import DAY_COLUMNS, KEYS, PANEL_COLUMNS
 from sidelined.functions.sql import case, literal
 from sidelined.operators import cleaning
-from sidelined.operators.panel import Panel
+from sidelined.operators.panel import Candidates
 from sidelined.operators.shaping import aggregate, union_all
 from sidelined.operators.totals import season_absence, season_workload
 from sidelined.rules import DEFAULT_RULES, StudyRules
@@ -83,7 +83,8 @@ class PanelStore:
     def _derive_panel(self, profiles: DataFrame) -> DataFrame:
         workload = season_workload(self._workload.read())
         absence = aggregate(self._absence.read(), KEYS, *(f"sum({name}) AS {name}" for name in DAY_COLUMNS))
-        return Panel.build(workload, absence, cleaning.trusted_profiles(profiles, self._rules), self._rules).rows
+        trusted = cleaning.trusted_profiles(profiles, self._rules)
+        return Candidates.build(workload, absence, trusted, self._rules).panel_rows()
 
 
 def _after_last_load(sources: Sources, since: datetime) -> datetime:

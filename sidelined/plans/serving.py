@@ -1,5 +1,6 @@
-"""Jobs on the logged traffic of the scoring service. A request that was delivered twice counts once.
+"""Jobs on the logged traffic of the scoring service.
 
+A request that was delivered twice counts once. Copies are dropped after parsing, so that no body is ever shuffled.
 Bundles are read from ``model_dir``, or from the data folder if none is given.
 """
 
@@ -16,18 +17,22 @@ from sidelined.sources.schemas import FORM_POSTS, REQUESTS
 from sidelined.sources.tables import publish, read_table, small_table
 
 
-def _bodies(spark: SparkSession, data_dir: str, table: str, key: str) -> DataFrame:
-    return read_table(spark, data_dir, table).selectExpr(key, "body").distinct()
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, REQUESTS).selectExpr("request_id", "body")
+
+
+def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, FORM_POSTS).selectExpr("post_id", "body")
 
 
 def json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn raw JSON request bodies into typed records that hold exactly the model inputs."""
-    return with_json_inputs(_bodies(spark, data_dir, REQUESTS, "request_id"))
+    return with_json_inputs(_requests(spark, data_dir)).distinct()
 
 
 def form_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn raw form submissions into typed records, to see which inputs the model was really given."""
-    return with_form_inputs(_bodies(spark, data_dir, FORM_POSTS, "post_id"))
+    return with_form_inputs(_posts(spark, data_dir)).distinct()
 
 
 def score_json_requests(
@@ -35,9 +40,8 @@ def score_json_requests(
 ) -> DataFrame:
     """Answer a log of JSON requests with predicted days missed and a risk band, and write the replies as JSON lines."""
     path = f"{output_folder(spark, output_dir, data_dir)}/replies.jsonl"
-    requests = _bodies(spark, data_dir, REQUESTS, "request_id")
-    answers = answer_requests(requests, load_bundle(spark, model_dir or data_dir))
-    replies = answers.selectExpr("request_id", "status", *ANSWER)
+    answers = answer_requests(_requests(spark, data_dir), load_bundle(spark, model_dir or data_dir))
+    replies = answers.selectExpr("request_id", "status", *ANSWER).dropDuplicates(["request_id"])
     replies.write.json(path, mode="overwrite", ignoreNullFields=False)
     return spark.read.schema(replies.schema).json(path).selectExpr("*", f"{JSON_REPLY} AS reply")
 
@@ -47,8 +51,9 @@ def score_form_posts(
 ) -> DataFrame:
     """Answer a log of form submissions with predicted days missed, a risk band and the sentence to show."""
     output_dir = output_folder(spark, output_dir, data_dir)
-    answers = answer_posts(_bodies(spark, data_dir, FORM_POSTS, "post_id"), load_bundle(spark, model_dir or data_dir))
-    return publish(answers.selectExpr("post_id", "position_group", *ANSWER, "message"), output_dir, "form_answers")
+    answers = answer_posts(_posts(spark, data_dir), load_bundle(spark, model_dir or data_dir))
+    shown = answers.selectExpr("post_id", "position_group", *ANSWER, "message").dropDuplicates(["post_id"])
+    return publish(shown, output_dir, "form_answers")
 
 
 def bundle_band_shift(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from sidelined.models.encoding import Encoding
 from sidelined.models.experiment import DEFAULT_SETTINGS, FULL_TRAIN, Experiment, ModelSettings
 from sidelined.models.inference import score, score_with_each
 from sidelined.models.journal import TrainingJournal
-from sidelined.models.network_training import Shards, TrainingState, run_epoch
+from sidelined.models.network_training import EPOCH_REPORT_COLUMNS, Shards, TrainingState, run_epoch
 from sidelined.models.ridge import predict_walking_forward
 from sidelined.operators.metrics import prediction_metrics, two_part_loss
 from sidelined.operators.prepared import read_panel
@@ -103,14 +103,26 @@ def refit_trees(
 
 
 def two_head_fit(
-    spark: SparkSession, data_dir: str, rules: StudyRules = DEFAULT_RULES, settings: ModelSettings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: StudyRules = DEFAULT_RULES,
+    settings: ModelSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Train the two-head network on the train seasons, logging each epoch's loss, and predict the validation ones."""
+    """Train the two-head network on the train seasons and predict the validation seasons."""
+    output_dir = output_folder(spark, output_dir, data_dir)
     panel = read_panel(spark, data_dir, rules)
-    predicted = score(panel.split("val"), Experiment(panel, settings).network("train"), floor=True)
+    trained = Experiment(panel, settings).network("train")
+    publish_losses(spark, trained, output_dir)
+    predicted = score(panel.split("val"), trained.bundle(), floor=True)
     return predicted.selectExpr(*KEYS, _ACTUAL, "probability", "log_days", "predicted_days")
 
 
+def publish_losses(spark: SparkSession, trained: TrainingState, output_dir: str) -> None:
+    """Write each epoch's mean loss as the table ``epoch_losses``."""
+    publish(small_table(spark, trained.history, EPOCH_REPORT_COLUMNS), output_dir, "epoch_losses")
+
+
 def train_resumably(
     spark: SparkSession,
     data_dir: str,
@@ -189,8 +201,10 @@ def model_selection(
 ) -> DataFrame:
     """Train ridge, tuned trees and the network on the same seasons, compare them on validation and pick one."""
     experiment = Experiment(read_panel(spark, data_dir, rules), settings)
-    ridge, trees, network = together(spark, experiment.ridge, experiment.tune_trees, lambda: experiment.network("train"))
-    return experiment.compare_families(ridge, trees.model, network)
+    ridge, trees, network = together(
+        spark, experiment.ridge, experiment.tune_trees, lambda: experiment.network("train")
+    )
+    return experiment.compare_families(ridge, trees.model, network.bundle())
 
 
 def final_comparison(
@@ -199,7 +213,7 @@ def final_comparison(
     """Refit trees and network on train plus validation and compare them once on the untouched test seasons."""
     experiment = Experiment(read_panel(spark, data_dir, rules), settings)
     trees, network = together(spark, experiment.final_trees, lambda: experiment.network(*FULL_TRAIN))
-    return experiment.compare_finalists(trees, network)
+    return experiment.compare_finalists(trees, network.bundle())
 
 
 def train_final_model(
@@ -215,6 +229,8 @@ def train_final_model(
     """
     output_dir = output_folder(spark, output_dir, data_dir)
     panel = read_panel(spark, data_dir, rules)
-    reloaded = release_bundle(spark, Experiment(panel, settings).network(*FULL_TRAIN), output_dir)
+    trained = Experiment(panel, settings).network(*FULL_TRAIN)
+    publish_losses(spark, trained, output_dir)
+    reloaded = release_bundle(spark, trained.bundle(), output_dir)
     predicted = score(panel.split("test"), reloaded)
     return predicted.selectExpr(*KEYS, _ACTUAL, "predicted_days", f"{risk_band('predicted_days')} AS risk_level")

@@ -1,4 +1,4 @@
-"""Declared columns and types of the input tables."""
+"""The names of the stored tables, and the declared columns and types of the inputs."""
 
 from collections.abc import Mapping
 
@@ -11,6 +11,7 @@ REQUESTS = "predict_requests"
 FORM_POSTS = "form_posts"
 BUNDLES = "model_bundles"
 KEYWORD_RULES = "injury_rules"
+PANEL = "player_season_panel"
 
 SCHEMAS = {
     INJURIES: {

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sidelined.runtime import in_parallel
+from sidelined.runtime import glob_paths, in_parallel
 from sidelined.sources.schemas import INJURIES, PERFORMANCES, PROFILES, SCHEMAS, SchemaError, required_columns
 
 
@@ -17,6 +17,11 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
+    """Whether a folder holds a table."""
+    return bool(glob_paths(spark, table_path(data_dir, table)))
+
+
 def require_columns(present: Sequence[str], needed: Iterable[str], source: str) -> None:
     """Stop with the names of all needed columns that a source lacks."""
     if missing := [name for name in needed if name not in present]:

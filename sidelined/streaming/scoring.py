@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from sidelined.functions.categories import risk_band
 from sidelined.models.bundles import load_bundle, load_bundles
 from sidelined.operators.answers import ANSWER, answer_requests, answer_requests_as_released
 from sidelined.operators.shaping import aggregate, newest_per_key
@@ -10,6 +11,7 @@ from sidelined.sources.batch_tables import BatchTable, KeyedTable
 from sidelined.sources.schemas import REQUESTS
 from sidelined.streaming.runner import CATCH_UP, Pace, read_arrivals, start, start_batches
 
+_DAY_AND_BAND = ("request_date", "risk_level")
 _NEWEST_REQUEST = ("received_at", "request_id")
 
 
@@ -58,26 +60,40 @@ def track_daily_risk(
     """Keep the number of requests and their mean prediction per day and risk band, unscored ones included.
 
     There is no watermark: a request counts however late it comes, and once however often. The state therefore keeps
-    every request id.
+    every request id. It is that of an aggregate rather than of ``dropDuplicates``, which would shuffle a flood of
+    copies into one task instead of thinning it first.
     """
-    answers = _answers(spark, input_dir, model_dir, pace).selectExpr(
-        "request_id",
-        "date(received_at) AS request_date",
-        "coalesce(risk_level, 'Unscored') AS risk_level",
-        "predicted_days",
+    table = _daily_sums(spark, output_dir)
+    # The clock stands still within a micro-batch, also a replayed one, so it tells which requests this batch brought.
+    answers = _answers(spark, input_dir, model_dir, pace).selectExpr("*", "current_timestamp() AS batch_time")
+    requests = aggregate(
+        answers,
+        ["request_id"],
+        "min(date(received_at)) AS request_date",
+        "min(predicted_days) AS days",
+        "min(batch_time) = max(batch_time) AS is_new",
     )
-    figures = aggregate(
-        answers.dropDuplicates(["request_id"]),
-        ["request_date", "risk_level"],
-        "count(*) AS requests",
-        "avg(predicted_days) AS mean_predicted_days",
-    )
-    return start_batches(figures, daily_risk(spark, output_dir).merge, output_dir, "daily_risk", pace)
+
+    def add_new_requests(seen: DataFrame, batch: int) -> None:
+        band = f"coalesce({risk_band('days')}, 'Unscored') AS risk_level"
+        rows = seen.where("is_new").selectExpr("request_date", band, "1L AS requests", "days")
+        if batch > 0:
+            rows = rows.unionByName(table.read([batch - 1]).drop("batch"))
+        table.write(aggregate(rows, _DAY_AND_BAND, "sum(requests) AS requests", "sum(days) AS days"), batch)
+
+    return start_batches(requests, add_new_requests, output_dir, "daily_risk", pace)
+
+
+def read_daily_risk(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The figures that ``track_daily_risk`` keeps."""
+    table = _daily_sums(spark, output_dir)
+    sums = table.read(table.batches()[-1:])
+    return sums.selectExpr(*_DAY_AND_BAND, "requests", "days / requests AS mean_predicted_days")
 
 
-def daily_risk(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """The table that ``track_daily_risk`` keeps."""
-    return KeyedTable(spark, f"{output_dir}/daily_risk", ["request_date", "risk_level"])
+def _daily_sums(spark: SparkSession, output_dir: str) -> BatchTable:
+    """With six rows a day, the running sums are small enough for every batch to store them whole."""
+    return BatchTable(spark, f"{output_dir}/daily_risk")
 
 
 def track_latest_risk(

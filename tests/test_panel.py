@@ -1,17 +1,19 @@
 """The whole preparation on a handful of players, each of whom shows one rule."""
 
+from statistics import median
+
 import pytest
 
 from sidelined.columns import DAY_COLUMNS, PANEL_COLUMNS
 from sidelined.operators import audits, cleaning, profiling, totals
-from sidelined.operators.imputation import Medians
+from sidelined.operators.imputation import Medians, materialize_with_medians
 from sidelined.operators.panel import candidate_seasons
 from sidelined.operators.prepared import Prepared
 from sidelined.plans import preparation, quality
-from sidelined.rules import StudyRules
+from sidelined.rules import POSITION_ROLES, StudyRules
 from sidelined.sources.schemas import INJURIES, PERFORMANCES, PROFILES, SchemaError
 from sidelined.sources.tables import Sources, publish, read_table, small_table
-from tests.support import physical_plan, stored_rows, table_of, tuples, write_rows
+from tests.support import assert_same_rows, physical_plan, stored_rows, table_of, tuples, write_rows
 
 PROFILE_ROWS = [
     (1, "1995-12-31", "Attack - Left Winger", 180.0),
@@ -122,6 +124,19 @@ def test_age_stays_null_when_none_is_known(spark):
     ]
 
 
+@pytest.mark.parametrize("middle", [180.5, 180.123, -4.0, 1e6])
+def test_medians_are_exact_for_ordinary_and_other_heights(spark, middle, either_size):
+    heights = [170.0, middle, middle, 190.0, None]
+    rows = [(group, height, 20.0 + index) for group in POSITION_ROLES for index, height in enumerate(heights)]
+    seasons = small_table(spark, rows + [(None, 150.01, 99.0)] * 30, "position_group string, height double, age double")
+    assert materialize_with_medians(seasons)[1] == Medians(dict.fromkeys(POSITION_ROLES, median(heights[:-1])), 22.0)
+
+
+def test_jobs_can_start_from_a_published_panel(spark, data_dir, panel, tmp_path):
+    preparation.player_season_panel(spark, data_dir, str(tmp_path))
+    assert_same_rows(preparation.training_table(spark, str(tmp_path)), panel.labelled)
+
+
 def test_empty_sources_give_an_empty_panel_and_complete_reports(spark):
     empty = Prepared(sources_of(spark, [], [], []))
     assert empty.panel.rows.collect() == []
