@@ -77,13 +77,16 @@ def loss_and_gradient(
     dropout: float,
     random: np.random.Generator,
 ) -> tuple[float, np.ndarray]:
-    """One batch's cross-entropy plus weighted absolute error on injured rows, and its flattened gradient."""
-    activations, gates = [inputs], []
+    """One batch's cross-entropy plus weighted absolute error on injured rows, and its flattened gradient.
+
+    Units that survive dropout are boosted to make up for the others, so scoring needs no correction.
+    """
+    activations, boost = [inputs], 1 / (1 - dropout)
     for weights, bias in layers[:-1]:
-        raw = activations[-1] @ weights.T + bias
-        passing = (raw > 0) & (random.random(raw.shape, dtype=np.float32) >= dropout)
-        gates.append(passing * raw.dtype.type(1 / (1 - dropout)))
-        activations.append(raw * gates[-1])
+        active = activations[-1] @ (boost * weights.T)
+        active += boost * bias
+        active *= (active > 0) & (random.integers(2**16, size=active.shape, dtype=np.uint16) >= round(dropout * 2**16))
+        activations.append(active)
     logit, log_days = (activations[-1] @ layers[-1][0].T + layers[-1][1]).T
 
     injured = (target > 0).astype(inputs.dtype)
@@ -97,7 +100,8 @@ def loss_and_gradient(
     for depth in reversed(range(len(layers))):
         gradients.insert(0, (slope.T @ activations[depth], slope.sum(axis=0)))
         if depth:
-            slope = (slope @ layers[depth][0]) * gates[depth - 1]
+            slope = slope @ (boost * layers[depth][0])
+            slope *= activations[depth] > 0
     return float(loss), flatten(gradients)
 
 

@@ -16,22 +16,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sidelined.columns import KEYS, TARGET
+from sidelined.columns import TARGET
 from sidelined.functions.targets import any_injury
 from sidelined.models import network
 from sidelined.models.bundles import DEFAULT_HIDDEN_DIM, DEFAULT_REG_WEIGHT, FIRST_LAYER_UNITS, Bundle
 from sidelined.models.encoding import Encoding
+from sidelined.models.sharding import shard_count, spread_by_key
 from sidelined.operators.folding import as_matrix, fold_partitions
 from sidelined.operators.moments import Moments, moments
 from sidelined.runtime import materialize
 
 log = logging.getLogger(__name__)
 
-# A task holds its shard in memory, about 30 MB at the upper size. Idle cores get shards only down to about the lower
-# size, because a smaller shard would take too few steps per epoch.
-MAX_SHARD_ROWS = 262_144
-SMALL_SHARD_ROWS = 8_192
-
 
 @dataclass(frozen=True)
 class NetworkSettings:
@@ -61,12 +57,9 @@ class Shards:
         summary = moments(labelled, [*encoding.expressions, any_injury(TARGET), f"greatest({TARGET}, 0D)"])
         if summary is None:
             raise ValueError("there are no rows to fit on")
-        if count is None:
-            cores = labelled.sparkSession.sparkContext.defaultParallelism
-            count = math.ceil(max(summary.rows / MAX_SHARD_ROWS, min(cores, summary.rows / SMALL_SHARD_ROWS)))
-        ordered = labelled.repartition(count, *KEYS).sortWithinPartitions(*KEYS)
+        count = count or shard_count(labelled.sparkSession, summary.rows)
         example = f"CAST(array({', '.join(encoding.expressions)}, {TARGET}) AS ARRAY<FLOAT>) AS example"
-        return cls(encoding, materialize(ordered.selectExpr(example)), count, summary)
+        return cls(encoding, materialize(spread_by_key(labelled, count).selectExpr(example)), count, summary)
 
     @property
     def row_count(self) -> int:
@@ -190,8 +183,8 @@ def _train_shard(batches: Iterator[pa.RecordBatch], shard: int, state: TrainingS
     random = np.random.default_rng([settings.seed, state.epoch + 1, shard])
     order = random.permutation(len(examples))
     losses = []
-    for start in range(0, len(order), settings.batch_size):
-        batch = order[start : start + settings.batch_size]
+    # Batches are evened out, because a remainder of a few rows in every shard would take a full, noisy step.
+    for batch in np.array_split(order, math.ceil(len(order) / settings.batch_size)):
         loss, gradient = network.loss_and_gradient(
             layers, inputs[batch], target[batch], settings.reg_weight, settings.dropout, random
         )

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from sidelined.columns import KEYS, TARGET
 from sidelined.functions.targets import days_from_log, sample_weight
 from sidelined.models.encoding import Encoding
-from sidelined.runtime import materialize_counted
+from sidelined.models.sharding import shard_count, spread_by_key
+from sidelined.runtime import materialize
 from sidelined.sources.tables import publish, small_table, table_path
 
 PATIENCE = 50
@@ -82,20 +83,17 @@ class TreeRows:
 
     encoding: Encoding
     rows: DataFrame
-    row_count: int
 
     @classmethod
     def of(cls, labelled: DataFrame, encoding: Encoding, weighted: bool = True) -> "TreeRows":
-        """Spread the rows over all cores in key order, so that seeded row sampling is repeatable."""
-        partitions = max(labelled.rdd.getNumPartitions(), labelled.sparkSession.sparkContext.defaultParallelism)
-        ordered = labelled.repartition(partitions, *KEYS).sortWithinPartitions(*KEYS)
-        weight = sample_weight(TARGET) if weighted else "1D"
-        rows, row_count = materialize_counted(
-            _with_features(ordered, encoding).selectExpr("features", f"{TARGET} AS label", f"{weight} AS weight")
-        )
+        """Prepare labelled rows. Validation rows are not ``weighted``, so that their error is a plain mean."""
+        row_count = labelled.count()
         if not row_count:
             raise ValueError("there are no rows to fit or validate on")
-        return cls(encoding, rows, row_count)
+        ordered = spread_by_key(labelled, shard_count(labelled.sparkSession, row_count))
+        weight = sample_weight(TARGET) if weighted else "1D"
+        rows = _with_features(ordered, encoding).selectExpr("features", f"{TARGET} AS label", f"{weight} AS weight")
+        return cls(encoding, materialize(rows))
 
 
 def fit_trees(train: TreeRows, settings: TreeSettings) -> TreeModel:

@@ -32,8 +32,9 @@ def load_batch(files: DataFrame, batch: int, output_dir: str) -> None:
         unseen = unseen.join(ledger.read(earlier), "file_id", "left_anti")
 
     with cached(parse_mixed_deliveries(unseen)) as parsed:
-        outputs = {QUARANTINE: rejections(parsed), **{name: accepted_records(parsed, name) for name in Sources.TABLES}}
-        in_parallel(spark, lambda name: loaded_table(spark, output_dir, name).write(outputs[name], batch), outputs)
+        loaded_table(spark, output_dir, QUARANTINE).write(rejections(parsed), batch)
+        accepted = {name: accepted_records(parsed, name) for name in Sources.TABLES}
+        in_parallel(spark, lambda name: loaded_table(spark, output_dir, name).write(accepted[name], batch), accepted)
         ledger.write(ledger_entries(parsed), batch)
 
 
