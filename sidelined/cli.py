@@ -31,7 +31,9 @@ from sidelined.sources.tables import publish
 from sidelined.streaming import deliveries, profiles, scoring, totals
 
 _JOB_MODULES = {
-    DataFrame: (ingestion, quality, preparation, refresh, exploration, training, evaluation, forecasting, serving, study),
+    DataFrame: (
+        ingestion, quality, preparation, refresh, exploration, training, evaluation, forecasting, serving, study,
+    ),
     StreamingQuery: (deliveries, profiles, totals, scoring),
 }
 
@@ -69,7 +71,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
     if is_dataclass(default):
         described = f"JSON, or a JSON file, with the fields of {type(default).__name__} to change"
-        command.add_argument(flag, type=lambda text: _changed(default, _read_json(text)), default=default, help=described)
+        command.add_argument(
+            flag, type=lambda text: _changed(default, _read_json(text)), default=default, help=described
+        )
         return
     kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
     reader = datetime.fromisoformat if kind is datetime else kind

@@ -40,7 +40,5 @@ def risk_band(days: str) -> str:
 
 def temporal_split(season_id: str, rules: StudyRules = DEFAULT_RULES) -> str:
     """``train``, ``val`` or ``test`` by season, so that no model learns from its own future."""
-    return case(
-        [(f"{season_id} <= {rules.last_train_season}", "'train'"), (f"{season_id} <= {rules.last_val_season}", "'val'")],
-        otherwise="'test'",
-    )
+    last_seasons = {"train": rules.last_train_season, "val": rules.last_val_season}
+    return case([(f"{season_id} <= {last}", literal(split)) for split, last in last_seasons.items()], "'test'")

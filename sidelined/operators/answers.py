@@ -9,7 +9,7 @@ from sidelined.functions.sql import case, literal
 from sidelined.functions.targets import prediction_message, shown_days
 from sidelined.models.bundles import Bundle
 from sidelined.models.inference import model_id_of, score, score_with_chosen
-from sidelined.sources.requests import with_form_inputs, with_json_inputs
+from sidelined.sources.requests import with_aligned_inputs, with_form_inputs, with_json_inputs
 
 ANSWER = ("predicted_days_missed", "risk_level")
 
@@ -17,13 +17,18 @@ ANSWER = ("predicted_days_missed", "risk_level")
 JSON_REPLY = f"to_json(struct({', '.join(ANSWER)}), map('ignoreNullFields', 'false'))"
 
 
+def answer_records(records: DataFrame, bundle: Bundle) -> DataFrame:
+    """Add the prediction and the answer to a table that has some or all of the model inputs as columns."""
+    return _with_answer(score(with_aligned_inputs(records), bundle))
+
+
 def answer_requests(requests: DataFrame, bundle: Bundle) -> DataFrame:
     """Parse each JSON ``body`` and add its ``status``, its prediction and the answer."""
     return _with_answer(score(with_json_inputs(requests), bundle))
 
 
 def answer_requests_as_released(requests: DataFrame, bundles: Sequence[Bundle]) -> DataFrame:
-    """Like ``answer_requests``, with the ``model_id`` that was current at ``received_at``. Bundles come oldest first."""
+    """Like ``answer_requests``, with the ``model_id`` current at ``received_at``. Bundles come oldest first."""
     releases = [(f"received_at >= {literal(bundle.released_at)}", str(index)) for index, bundle in enumerate(bundles)]
     scored = score_with_chosen(with_json_inputs(requests), bundles, case(reversed(releases), otherwise="-1"))
     return _with_answer(scored.selectExpr("*", f"{model_id_of(bundles)} AS model_id"))

@@ -2,13 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sidelined.functions.sql import is_in, literal, lookup
 from sidelined.operators.quantiles import medians
 from sidelined.rules import POSITION_ROLES
-from sidelined.runtime import materialize_columns
+from sidelined.runtime import materialize_columns, store_and_measure
 
 # A height in whole millimetres up to three metres. There are only 3,001 of those.
 _ORDINARY_HEIGHT = "(height BETWEEN 0 AND 300 AND rint(height * 10) / 10 = height)"
@@ -60,11 +60,8 @@ def materialize_with_medians(seasons: DataFrame) -> tuple[DataFrame, Medians]:
         "age": "median(IF(position_group IS NULL, NULL, age))",
         "other_heights": f"count_if(position_group IS NOT NULL AND NOT {_ORDINARY_HEIGHT})",
     }
-    observation = Observation()
-    observed = seasons.observe(observation, *(F.expr(f"{figure} AS `{name}`") for name, figure in figures.items()))
-    stored = materialize_columns(observed, "seasons")
-
-    seen = observation.get
+    measures = [f"{figure} AS `{name}`" for name, figure in figures.items()]
+    stored, seen = store_and_measure(seasons, lambda rows: materialize_columns(rows, "seasons"), measures)
     heights = {group: seen[group] for group in POSITION_ROLES}
     if seen["other_heights"] or None in heights.values():
         return stored, Medians.fit(stored)

@@ -29,7 +29,8 @@ def input_reliance(train: DataFrame, held_out: DataFrame, bundle: Bundle) -> Dat
         return small_table(train.sparkSession, [(name, row_count, None, None, None) for name in MODEL_INPUTS], columns)
 
     blanked = [_with_fixed_input(bundle, name, means.get(name, 0.0)) for name in MODEL_INPUTS]
-    intact = score(held_out, bundle, floor=True).selectExpr(*MODEL_INPUTS, "next_season_days", "predicted_days AS intact")
+    scored = score(held_out, bundle, floor=True)
+    intact = scored.selectExpr(*MODEL_INPUTS, "next_season_days", "predicted_days AS intact")
     return aggregate(
         score_with_each(intact, blanked, floor=True),
         [f"{per_model(MODEL_INPUTS, 'string')} AS feature"],

@@ -25,7 +25,8 @@ def derive_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
 
 def melt(rows: DataFrame, keep: Sequence[str], columns: Sequence[str], name: str = "column_name") -> DataFrame:
     """One row per input row and numeric column, with the column's name and its ``value`` as a double."""
-    return rows.selectExpr(*keep, stack([(literal(column), f"double({column})") for column in columns], [name, "value"]))
+    cells = [(literal(column), f"double({column})") for column in columns]
+    return rows.selectExpr(*keep, stack(cells, [name, "value"]))
 
 
 def value_counts(rows: DataFrame, column: str, groups: Sequence[str] = ()) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that judge released networks on the panel.
+"""Jobs that evaluate released networks on the panel.
 
 Bundles are read from ``model_dir``, or from the data folder if none is given. "The model" is the newest release.
 """

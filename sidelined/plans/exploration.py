@@ -138,7 +138,7 @@ def approx_feature_quartiles(spark: SparkSession, data_dir: str, rules: StudyRul
 
 
 def approx_player_counts(spark: SparkSession, data_dir: str, rules: StudyRules = DEFAULT_RULES) -> DataFrame:
-    """Estimate how many players played and how many were injured in each season, to judge the sources' coverage."""
+    """Estimate how many players played and how many were injured in each season, to gauge the sources' coverage."""
     return profiling.sketched_player_counts(
         clean_performances(spark, data_dir, rules), clean_injuries(spark, data_dir, rules)
     )

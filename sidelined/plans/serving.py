@@ -7,7 +7,7 @@ Bundles are read from ``model_dir``, or from the data folder if none is given.
 from pyspark.sql import DataFrame, SparkSession
 
 from sidelined.models.bundles import load_bundle, load_bundles
-from sidelined.operators.answers import ANSWER, JSON_REPLY, answer_posts, answer_requests
+from sidelined.operators.answers import ANSWER, JSON_REPLY, answer_posts, answer_records, answer_requests
 from sidelined.operators.monitoring import band_shift, input_drift
 from sidelined.operators.prepared import read_panel
 from sidelined.rules import DEFAULT_RULES, StudyRules
@@ -56,6 +56,12 @@ def score_form_posts(
     return publish(shown, output_dir, "form_answers")
 
 
+def score_records(spark: SparkSession, input_dir: str, model_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Answer each row of a Parquet table whose columns are some or all of the model inputs."""
+    answers = answer_records(spark.read.parquet(input_dir), load_bundle(spark, model_dir))
+    return publish(answers, output_folder(spark, output_dir, input_dir), "record_answers")
+
+
 def bundle_band_shift(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Replay the logged requests through the two newest releases, to see how many answers change risk band."""
     bundles = load_bundles(spark, model_dir or data_dir, last=2)

@@ -2,8 +2,9 @@ SELECT injury_reason,
     regexp_replace(lower(injury_reason), '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g') AS reason_norm,
     -- The keywords of each injury group, in the order in which the groups are tried.
     CASE
-        WHEN regexp_matches(reason_norm, 'muscle|strain|tear|fiber|hamstring|calf|adductor|groin|quadriceps|fatigue|stiffness|sore')
-            THEN 'muscle'
+        WHEN regexp_matches(
+            reason_norm, 'muscle|strain|tear|fiber|hamstring|calf|adductor|groin|quadriceps|fatigue|stiffness|sore'
+        ) THEN 'muscle'
         WHEN regexp_matches(reason_norm, 'ligament|acl|mcl|cruciate|syndesm|collateral|sprain')
             THEN 'ligament'
         WHEN regexp_matches(reason_norm, 'tendon|achilles|patellar|tendinitis|tendinopathy|heel')

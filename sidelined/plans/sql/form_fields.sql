@@ -3,7 +3,7 @@
 WITH posts AS (
     -- Escaping every percent sign and then restoring the well-formed escapes keeps the broken ones literal.
     SELECT DISTINCT post_id,
-        split(regexp_replace(body.replace('+', ' ').replace('%', '%25'), '%25([0-9A-Fa-f]{2})', '%\1', 'g'), '&') AS pairs
+        body.replace('+', ' ').replace('%', '%25').regexp_replace('%25([0-9A-Fa-f]{2})', '%\1', 'g').split('&') AS pairs
     FROM form_posts
 ), members AS (
     SELECT post_id, url_decode(split_part(pair, '=', 1)) AS feature,

@@ -1,17 +1,18 @@
 """What jobs need from the cluster: a shared work folder, durable intermediate results and concurrent actions."""
 
 import io
+import queue
 import tempfile
 import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 from importlib import resources
 from importlib.resources.abc import Traversable
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,6 +22,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 6
+OBSERVATION_WAIT_SECONDS = 3
 
 _SHIPPING = threading.Lock()
 _SHIPPED_TO = weakref.WeakSet()
@@ -83,9 +85,25 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Materialize rows and learn their number in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, F.expr("count(*) AS row_count")))
-    return stored, observation.get["row_count"]
+    stored, figures = store_and_measure(rows, materialize, ["count(*) AS row_count"])
+    return stored, figures["row_count"]
+
+
+def store_and_measure(
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame], measures: Sequence[str]
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Store rows and compute named aggregates of them on the way.
+
+    Spark reports such figures as an event, and drops events under load. If none comes, the stored rows are measured.
+    """
+    observation, reports = Observation(), queue.SimpleQueue()
+    stored = store(rows.observe(observation, *map(F.expr, measures)))
+    threading.Thread(target=lambda: reports.put(observation.get), daemon=True).start()
+    try:
+        figures = reports.get(timeout=OBSERVATION_WAIT_SECONDS)
+    except queue.Empty:
+        figures = None
+    return stored, figures or stored.selectExpr(*measures).first().asDict()
 
 
 def materialize_columns(rows: DataFrame, purpose: str) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Reading the model inputs out of JSON and form bodies. Both work on batches and streams, and never fail on a body."""
+"""Reading the model inputs out of records, JSON bodies and form bodies, in batches or streams. No body stops a job."""
 
 import secrets
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sidelined.columns import CATEGORY_INPUT, MODEL_INPUTS, NUMERIC_INPUTS
 from sidelined.functions.sql import case, literal
@@ -14,6 +15,25 @@ _STRICT_JSON = (
 )
 
 
+def with_aligned_inputs(records: DataFrame) -> DataFrame:
+    """Give any table of records all model inputs, by the rules for request bodies; other columns stay.
+
+    An absent number is 0, and so is text that is not a decimal. A null stays null, and leaves its row unscored.
+    """
+    types = dict(records.dtypes)
+
+    def number(name: str) -> str:
+        if name not in types:
+            return "0D"
+        if types[name] == "string":
+            return f"IF({name} IS NULL, NULL, coalesce({decimal_number(name)}, 0D))"
+        return f"double({name})"
+
+    inputs = {name: number(name) for name in NUMERIC_INPUTS}
+    inputs[CATEGORY_INPUT] = f"string({CATEGORY_INPUT if CATEGORY_INPUT in types else 'NULL'})"
+    return records.withColumns({name: F.expr(value) for name, value in inputs.items()})
+
+
 def with_json_inputs(requests: DataFrame) -> DataFrame:
     """Replace ``body`` by a ``status`` and the model inputs, which are all null unless the status is ``ok``.
 

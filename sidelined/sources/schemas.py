@@ -88,7 +88,9 @@ SCHEMAS = {
 # Columns that a table may lack altogether; they then read as null. All others are required.
 OPTIONAL_COLUMNS = {
     INJURIES: {"games_missed", "loaded_at"},
-    PERFORMANCES: {"competition_id", "team_id", "team_name", "red_cards", "clean_sheets", "minutes_played", "loaded_at"},
+    PERFORMANCES: {
+        "competition_id", "team_id", "team_name", "red_cards", "clean_sheets", "minutes_played", "loaded_at",
+    },
     PROFILES: {"player_name", "foot", "citizenship", "current_team_id", "remarks"},
     BUNDLES: {"hidden_dim", "reg_weight"},
 }

@@ -5,7 +5,15 @@ import pytest
 from sidelined.plans import ingestion, preparation
 from sidelined.sources.csv_deliveries import accepted_records, ledger_entries, parse_mixed_deliveries, rejections
 from sidelined.sources.csv_folders import read_csv_table, write_csv
-from sidelined.sources.schemas import DELIVERIES, INJURIES, PERFORMANCES, PROFILES, SCHEMAS, SchemaError
+from sidelined.sources.schemas import (
+    DELIVERIES,
+    INJURIES,
+    PERFORMANCES,
+    PROFILES,
+    SCHEMAS,
+    SchemaError,
+    required_columns,
+)
 from sidelined.sources.tables import Sources
 from tests import plain
 from tests.support import assert_same_rows, stored_rows, table_of, tuples
@@ -14,7 +22,10 @@ MARK = "\N{BYTE ORDER MARK}"
 HEADER = "player_id,date_of_birth,position,height"
 LONG_NOTE = 'a ""long"" note,\n' * 50_000
 FILES = {
-    1: f'{MARK}\r\n"height",position,x,player_id,date_of_birth,height\r\n 1e2 ,"a,""b""\r\nc\\",?, +7 , d ,?\r\n\r\n0\r\n',
+    1: (
+        f'{MARK}\r\n"height",position,x,player_id,date_of_birth,height\r\n'
+        ' 1e2 ,"a,""b""\r\nc\\",?, +7 , d ,?\r\n\r\n0\r\n'
+    ),
     2: f'{HEADER}\n1,"N/A",NaN,""\n2,,,,\n3.0,,,\n4,,,tall\n9223372036854775808,,,\n5, NA,x\ry,-.5',
     3: f'{HEADER},remarks\n6,,,,"{LONG_NOTE}"\n6,,,,\n',
     4: HEADER,
@@ -93,7 +104,9 @@ def test_each_file_of_a_folder_binds_by_its_own_header(spark, tmp_path):
     folder = tmp_path / PROFILES
     folder.mkdir()
     (folder / "first [a] 100%.csv").write_text(f'{MARK}{HEADER},foot\n1,N/A," Attack\n",180,left\n2,,,tall,\n3,,,,,x\n')
-    (folder / "second.csv").write_bytes(b'\r\nheight,"position",extra,date_of_birth,player_id\r\n170,"a\\",x,d,4\r\n5\r\n')
+    (folder / "second.csv").write_bytes(
+        b'\r\nheight,"position",extra,date_of_birth,player_id\r\n170,"a\\",x,d,4\r\n5\r\n'
+    )
     (folder / "third.csv").write_text("")
 
     records = read_csv_table(spark, str(tmp_path), PROFILES)
@@ -115,12 +128,27 @@ def test_a_folder_file_without_a_required_column_stops_the_job(spark, tmp_path):
 
 
 def test_awkward_text_survives_writing_and_reading(spark, tmp_path):
-    texts = ['say "hi", twice', "line\nbreak", "both\r\nkinds", "lone\rreturn", '\\"', "end\\", " pad\t", "#1", "é足", '"']
+    texts = [
+        'say "hi", twice', "line\nbreak", "both\r\nkinds", "lone\rreturn", '\\"', "end\\", " pad\t", "#1", "é足", '"',
+    ]
     rows = table_of(spark, PROFILES, [{"position": text, "remarks": text, "height": 1e-7} for text in texts] + [{}])
     write_csv(rows, str(tmp_path), PROFILES)
     assert_same_rows(read_csv_table(spark, str(tmp_path), PROFILES).selectExpr(*SCHEMAS[PROFILES]), rows)
 
 
+def test_converted_folders_make_a_data_folder_without_their_bad_records(spark, tmp_path):
+    for table in Sources.TABLES:
+        (tmp_path / "in" / table).mkdir(parents=True)
+        (tmp_path / "in" / table / "all.csv").write_text(",".join(required_columns(table)) + "\n1\n2\nthree\n")
+
+    sizes = ingestion.convert_csv_sources(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+
+    assert dict(sizes.collect()) == dict.fromkeys(Sources.TABLES, 2)
+    assert tuples(Sources.read(spark, f"{tmp_path}/out").injuries.selectExpr("player_id")) == [(1,), (2,)]
+    [rejected] = stored_rows(tmp_path / "out" / "quarantine", PROFILES)
+    assert (rejected["reject_reason"], rejected["fields"][0]) == ("bad_number: player_id", "three")
+
+
 def test_csv_export_equals_the_panel_also_when_run_twice(spark, data_dir, panel, tmp_path):
     for table, rows in Sources.read(spark, data_dir).by_name().items():
         write_csv(rows, f"{tmp_path}/in", table)

@@ -28,7 +28,8 @@ def test_seasons(spark):
         "22/23": 2022, "1909/10": 1909, "99/2000": 1999, "2023/2024": 2023, "1984": 1984, "84": 1984, "99/00": 1999,
         "49/50": 2049, "50/51": 1950, "60/2061": 2060, "61/2061": 2061, "62/2061": 1962, "2020/1999": 2020, "00": 2000,
         "22 / 23": 2022, f"\t{NO_BREAK_SPACE}22/2023\r\n": 2022, "0007": 7, "99/0001": -1,
-        **dict.fromkeys(["2022-23", "22/23/24", "202", "22/", "/22", "2 2", "22/234", "+2/23", "20.1", "٢٠٢٢", "", None]),
+        **dict.fromkeys(["2022-23", "22/23/24", "202", "22/", "/22", "2 2", "22/234", "+2/23", "20.1"]),
+        **dict.fromkeys(["٢٠٢٢", "", None]),
     }
     names = small_table(spark, [(name,) for name in expected], "season_name string")
     assert dict(with_season_id(names).collect()) == expected
@@ -117,14 +118,17 @@ def test_splits(spark):
 
 
 def test_numbers_are_read_strictly(spark):
-    decimals = {" -1.5e2 ": -150.0, "+.5": 0.5, "7.": 7.0, **dict.fromkeys(["7d", "NaN", "inf", "1,5", "0x10", "\t1", ""])}
+    decimals = {" -1.5e2 ": -150.0, "+.5": 0.5, "7.": 7.0}
+    decimals |= dict.fromkeys(["7d", "NaN", "inf", "1,5", "0x10", "\t1", ""])
     assert results(spark, decimal_number("x"), decimals) == decimals
     integers = {" +7 ": 7, str(-(2**63)): -(2**63), **dict.fromkeys([str(2**63), "7.0", "1e3", "7\n", ""])}
     assert results(spark, whole_number("x"), integers) == integers
 
 
 def test_form_decoding_keeps_broken_escapes(spark):
-    expected = {"D%C3%A9fense+x": "Défense x", "a+b": "a b", "50%": "50%", "%zz%41": "%zzA", "%2B1": "+1", "%2541": "%41"}
+    expected = {
+        "D%C3%A9fense+x": "Défense x", "a+b": "a b", "50%": "50%", "%zz%41": "%zzA", "%2B1": "+1", "%2541": "%41",
+    }
     assert results(spark, form_decode("x"), expected) == expected
 
 

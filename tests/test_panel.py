@@ -4,7 +4,7 @@ from statistics import median
 
 import pytest
 
-from sidelined.columns import DAY_COLUMNS, PANEL_COLUMNS
+from sidelined.columns import DAY_COLUMNS, KEYS, PANEL_COLUMNS
 from sidelined.operators import audits, cleaning, profiling, totals
 from sidelined.operators.imputation import Medians, materialize_with_medians
 from sidelined.operators.panel import candidate_seasons
@@ -71,9 +71,9 @@ def prepared(spark):
 
 
 def test_panel_rows(prepared):
-    shown = "player_id season_id nb_on_pitch assists goals height age total_days_missed has_next_season next_season_days"
+    shown = "nb_on_pitch assists goals height age total_days_missed has_next_season next_season_days"
     assert prepared.panel.rows.columns == list(PANEL_COLUMNS)
-    assert tuples(prepared.panel.rows.selectExpr(*shown.split())) == [
+    assert tuples(prepared.panel.rows.selectExpr(*KEYS, *shown.split())) == [
         (1, 2018, 15, 0, 2, 180, 23, 30, True, 7),
         (1, 2019, 20, 0, 4, 180, 24, 7, False, 365),
         (1, 2021, 8, 0, 1, 180, 26, 365, False, None),
@@ -85,7 +85,7 @@ def test_panel_rows(prepared):
 
 
 def test_labelled_rows(prepared):
-    labelled = prepared.panel.labelled.selectExpr("player_id", "season_id", "split", "exp(log_next_season_days)")
+    labelled = prepared.panel.labelled.selectExpr(*KEYS, "split", "exp(log_next_season_days)")
     assert tuples(labelled) == [
         (1, 2018, "train", pytest.approx(8)), (2, 2022, "test", 1), (3, 2019, "val", pytest.approx(13)),
     ]
@@ -94,7 +94,7 @@ def test_labelled_rows(prepared):
 def test_a_following_total_without_a_logarithm_gives_no_label(spark):
     spells = [(1, "19/20", "Flu", "2020-01-01", -1.0), (3, "20/21", "Flu", "2021-01-01", -0.5)]
     labelled = Prepared(sources_of(spark, injuries=spells)).panel.labelled
-    assert tuples(labelled.where("player_id <> 2").selectExpr("player_id", "season_id", "next_season_days")) == [
+    assert tuples(labelled.where("player_id <> 2").selectExpr(*KEYS, "next_season_days")) == [
         (3, 2019, -0.5), (3, 2020, 0),
     ]
 
@@ -110,7 +110,7 @@ def test_every_spell_has_one_fate(prepared):
 def test_other_rules_change_the_panel(spark):
     rules = StudyRules(first_season=2020, day_limit=400, last_train_season=2020, injury_keywords={"tendon": ("calf",)})
     labelled = Prepared(sources_of(spark), rules).panel.labelled
-    assert tuples(labelled.selectExpr("player_id", "season_id", "split", "days_missed_unknown", "next_season_days")) == [
+    assert tuples(labelled.selectExpr(*KEYS, "split", "days_missed_unknown", "next_season_days")) == [
         (2, 2022, "test", 0, 400), (3, 2020, "train", 12, 400),
     ]
 

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from sidelined.columns import MODEL_INPUTS, NUMERIC_INPUTS
+from sidelined.columns import DAY_COLUMNS, MODEL_INPUTS, NUMERIC_INPUTS
 from sidelined.models.bundles import load_bundle
 from sidelined.operators.monitoring import input_drift, input_reliance
 from sidelined.plans import evaluation, exploration, forecasting
@@ -54,7 +54,8 @@ def test_cutoff_selects_about_a_tenth(spark, learning_dir):
 
 def test_estimated_rank_correlation_is_close(spark, data_dir):
     exact = duckdb_on(data_dir).sql(statement("model_comparison")).select("model_id, split, n, spearman").fetchall()
-    assert tuples(evaluation.approx_spearman(spark, data_dir)) == [pytest.approx(row, abs=0.002) for row in sorted(exact)]
+    estimated = tuples(evaluation.approx_spearman(spark, data_dir))
+    assert estimated == [pytest.approx(row, abs=0.002) for row in sorted(exact)]
 
 
 def test_reliance_equals_rescoring_blanked_rows(spark, data_dir, panel):
@@ -70,6 +71,15 @@ def test_reliance_equals_rescoring_blanked_rows(spark, data_dir, panel):
     assert tuples(evaluation.feature_reliance(spark, data_dir)) == expected
 
 
+def test_history_effect_equals_rescoring_rows_without_their_injuries(spark, data_dir, panel):
+    record, rows = plain.newest(stored_rows(data_dir, BUNDLES)), plain.frame(panel.rows)
+    healthy = rows.assign(**dict.fromkeys([*DAY_COLUMNS, "total_days_missed"], 0))
+    effect = plain.frame(forecasting.injury_history_effect(spark, data_dir))
+
+    assert effect.predicted_days_missed.tolist() == plain.network_days(record, rows).round(1).tolist()
+    assert effect.injury_free_days.tolist() == plain.network_days(record, healthy).round(1).tolist()
+
+
 def test_without_train_rows_there_are_no_means_and_everything_is_outside(spark, data_dir, panel):
     nothing, val = panel.split(), panel.split("val")
     n = val.count()

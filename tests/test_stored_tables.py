@@ -34,7 +34,8 @@ def test_keyed_table_follows_upserts_and_deletes_across_snapshots(spark, tmp_pat
 def test_an_unfinished_batch_is_not_read(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path))
     table.write(spark.range(1), 0)
-    spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(f"{tmp_path}/batch=1")
+    unmarked = spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unmarked.parquet(f"{tmp_path}/batch=1")
     assert tuples(table.read()) == [(0, 0)]
 
 

@@ -63,8 +63,8 @@ def test_a_tree_adds_the_learning_rate_times_the_residual(spark):
 
 def test_injured_rows_weigh_five_times_as_much(spark):
     rows = spark.range(100).selectExpr("id AS player_id", "1 AS season_id", "1 AS age", f"id % 2 * 6D AS {TARGET}")
-    predicted = fit_trees(TreeRows.of(rows, Encoding(("age",))), TreeSettings(max_trees=1, row_fraction=1)).predict(rows)
-    assert predicted.first().predicted_log == 5
+    model = fit_trees(TreeRows.of(rows, Encoding(("age",))), TreeSettings(max_trees=1, row_fraction=1))
+    assert model.predict(rows).first().predicted_log == 5
 
 
 def test_trees_rank_held_out_rows_about_as_well_as_ridge(spark, learning_dir, labelled):
@@ -104,15 +104,19 @@ def test_selection_scores_all_families_on_the_validation_rows(spark, learning_di
     baseline = ridge_scores(labelled, "val")
 
     assert report["ridge"][1:5] == pytest.approx(baseline)
-    assert all(report[name].n == baseline[0] and report[name].spearman > 0.8 * baseline[2] for name in ("trees", "network"))
-    assert [name for name, row in report.items() if row.selected] == [min(report, key=lambda name: report[name].mae_days)]
+    assert all(row.n == baseline[0] and row.spearman > 0.8 * baseline[2] for row in report.values())
+    best = min(report, key=lambda name: report[name].mae_days)
+    assert {name: row.selected for name, row in report.items()} == {
+        name: name == best for name in ("network", "ridge", "trees")
+    }
 
 
 def test_finalists_are_refitted_and_scored_on_the_test_rows(spark, learning_dir, labelled):
     report = tuples(training.final_comparison(spark, learning_dir, settings=SETTINGS))
     test_rows, _, baseline, _ = ridge_scores(labelled, "test")
 
-    assert [row[:3] for row in report] == [(name, len(labelled) - test_rows, test_rows) for name in ("network", "trees")]
+    sizes = (len(labelled) - test_rows, test_rows)
+    assert [row[:3] for row in report] == [("network", *sizes), ("trees", *sizes)]
     assert all(row[4] > 0.8 * baseline for row in report)
 
 
