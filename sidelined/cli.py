@@ -25,7 +25,7 @@ from sidelined.plans import (
     study,
     training,
 )
-from sidelined.runtime import output_folder
+from sidelined.runtime.folders import output_folder
 from sidelined.session import build_session
 from sidelined.sources.tables import publish
 from sidelined.streaming import deliveries, profiles, scoring, totals

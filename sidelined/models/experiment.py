@@ -21,7 +21,7 @@ from sidelined.models.trees import PATIENCE, TreeModel, TreeRows, TreeSettings,
 from sidelined.operators.metrics import prediction_metrics
 from sidelined.operators.panel import Panel
 from sidelined.operators.shaping import union_all
-from sidelined.runtime import in_parallel, together
+from sidelined.runtime.concurrency import in_parallel, together
 from sidelined.sources.tables import small_table
 
 Settings = TypeVar("Settings")

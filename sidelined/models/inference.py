@@ -18,7 +18,7 @@ from sidelined.models.bundles import Bundle
 from sidelined.models.encoding import Encoding
 from sidelined.models.network import forward
 from sidelined.operators.folding import as_matrix
-from sidelined.runtime import ship_package
+from sidelined.runtime.shipping import ship_package
 
 
 def score(rows: DataFrame, bundle: Bundle, floor: bool = False) -> DataFrame:

@@ -24,7 +24,7 @@ from sidelined.models.encoding import Encoding
 from sidelined.models.sharding import shard_count, spread_by_key
 from sidelined.operators.folding import as_matrix, fold_partitions
 from sidelined.operators.moments import Moments, moments
-from sidelined.runtime import materialize
+from sidelined.runtime.intermediates import materialize
 
 log = logging.getLogger(__name__)
 

@@ -12,7 +12,8 @@ from sidelined.columns import TARGET
 from sidelined.functions.targets import days_from_log, sample_weight
 from sidelined.models.encoding import Encoding
 from sidelined.models.sharding import shard_count, spread_by_key
-from sidelined.runtime import materialize
+from sidelined.runtime.folders import replacing
+from sidelined.runtime.intermediates import materialize
 from sidelined.sources.tables import publish, small_table, table_path
 
 PATIENCE = 50
@@ -67,8 +68,9 @@ class TreeModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the ensemble and its encoding in a folder."""
-        self.ensemble.write().overwrite().save(f"{folder}/ensemble")
-        publish(small_table(spark, [(list(self.encoding.names),)], "names array<string>"), folder, "encoding")
+        with replacing(spark, folder) as target:
+            self.ensemble.save(f"{target}/ensemble")
+            publish(small_table(spark, [(list(self.encoding.names),)], "names array<string>"), target, "encoding")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TreeModel":

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from sidelined.runtime import ship_package
+from sidelined.runtime.shipping import ship_package
 
 Summary = TypeVar("Summary")
 

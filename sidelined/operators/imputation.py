@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sidelined.functions.sql import is_in, literal, lookup
 from sidelined.operators.quantiles import medians
 from sidelined.rules import POSITION_ROLES
-from sidelined.runtime import materialize_columns, store_and_measure
+from sidelined.runtime.intermediates import materialize_columns, store_and_measure
 
 # A height in whole millimetres up to three metres. There are only 3,001 of those.
 _ORDINARY_HEIGHT = "(height BETWEEN 0 AND 300 AND rint(height * 10) / 10 = height)"
@@ -34,6 +34,16 @@ class Medians:
         """True for the rows that have a position group and have, or can be given, a height."""
         return is_in("position_group", self.heights)
 
+    def filled_differently_by(self, other: "Medians") -> str:
+        """True for the trusted profiles whose seasons other medians would fill, keep or drop differently."""
+        moved = [group for group in POSITION_ROLES if self.heights.get(group) != other.heights.get(group)]
+        reasons = [
+            is_in("position_group", sorted(self.heights.keys() ^ other.heights.keys())),
+            f"height IS NULL AND {is_in('position_group', moved)}",
+            "false" if self.age == other.age else "date_of_birth IS NULL",
+        ]
+        return " OR ".join(reasons)
+
     def fill(self, seasons: DataFrame) -> DataFrame:
         """Keep the fillable rows, fill them, and say so in ``height_imputed`` and ``age_imputed``."""
         expressions = {

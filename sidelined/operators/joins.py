@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sidelined.functions.sql import is_in
-from sidelined.runtime import materialize_counted
+from sidelined.runtime.intermediates import materialize_counted
 
 # Tables of a few short columns stay below about 100 MB at this many rows.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -13,9 +13,14 @@ MAX_BROADCAST_ROWS = 1_000_000
 HOT_KEY_SHARE = 0.0005
 
 
+def is_small(row_count: int) -> bool:
+    """Whether a narrow table with this many rows may be broadcast."""
+    return row_count <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Mark a narrow table for broadcast if its counted size allows; otherwise it is joined by a shuffle."""
-    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if is_small(row_count) else rows
 
 
 def lookup_join(facts: DataFrame, dimension: DataFrame, key: str, key_source: DataFrame | None = None) -> DataFrame:
@@ -26,7 +31,7 @@ def lookup_join(facts: DataFrame, dimension: DataFrame, key: str, key_source: Da
     may be a table that is cheaper to scan than the facts; the choice affects only speed.
     """
     dimension, size = materialize_counted(dimension)
-    if size <= MAX_BROADCAST_ROWS:
+    if is_small(size):
         return facts.join(F.broadcast(dimension), key, "left")
 
     keys = (facts if key_source is None else key_source).where(f"{key} IS NOT NULL")

@@ -16,7 +16,7 @@ from sidelined.functions.sql import literal, over
 from sidelined.operators.quantiles import SKETCH_ACCURACY, sketched_quantiles
 from sidelined.operators.ranking import with_ranks, with_running_total
 from sidelined.operators.shaping import aggregate, collect_bounded
-from sidelined.runtime import materialize
+from sidelined.runtime.intermediates import materialize
 
 # A watch list holds this share of the rows.
 WATCH_PERCENT = 10

@@ -13,10 +13,9 @@ from sidelined.operators.imputation import Medians, materialize_with_medians
 from sidelined.operators.totals import limited_day_columns
 from sidelined.rules import DEFAULT_RULES, StudyRules
 
-# A workload row after it was joined to its profile.
-WORKLOAD_WITH_PROFILE = (
-    *KEYS, *COUNTERS, "position_group", "height", f"{age_in_season('season_id', 'date_of_birth')} AS age",
-)
+# The columns of a season after it was joined to its profile.
+PROFILE_IN_SEASON = ("position_group", "height", f"{age_in_season('season_id', 'date_of_birth')} AS age")
+WORKLOAD_WITH_PROFILE = (*KEYS, *COUNTERS, *PROFILE_IN_SEASON)
 
 # A panel row can be learnt from if the very next season exists and its days have a logarithm.
 LABELLED = "(has_next_season AND next_season_days > -1)"
@@ -51,7 +50,7 @@ def candidate_seasons(
 
 @dataclass(frozen=True)
 class Candidates:
-    """The stored ``candidate_seasons`` and their medians. The panel and the accounts of its losses are views of it."""
+    """The ``candidate_seasons`` and their medians. The panel and the accounts of its losses are views of them."""
 
     rows: DataFrame
     medians: Medians

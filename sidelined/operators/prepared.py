@@ -10,7 +10,7 @@ from sidelined.operators import cleaning
 from sidelined.operators.panel import Candidates, Panel
 from sidelined.operators.totals import season_absence, season_workload
 from sidelined.rules import DEFAULT_RULES, StudyRules
-from sidelined.runtime import together
+from sidelined.runtime.concurrency import together
 from sidelined.sources.schemas import PANEL, PERFORMANCES
 from sidelined.sources.tables import Sources, has_table, table_path
 

@@ -12,7 +12,7 @@ from sidelined.functions.sql import literal, over, stack
 from sidelined.operators.moments import moments
 from sidelined.operators.panel import LABELLED
 from sidelined.operators.prepared import Prepared
-from sidelined.operators.quantiles import QUARTILES, box_stats, describe, distribution, quantile, sketched_quantiles
+from sidelined.operators.quantiles import QUARTILES, box_stats, describe, distribution, quantile
 from sidelined.operators.shaping import aggregate, collect_bounded, melt, union_all, value_counts
 from sidelined.sources.schemas import INJURIES, PERFORMANCES, PROFILES
 from sidelined.sources.tables import small_table
@@ -28,6 +28,9 @@ OVERLAP, STRONG_OVERLAP = 0.5, 0.9
 
 MAX_CATEGORIES = 10_000
 
+# A KLL sketch of this size estimates quantiles to about 0.2 percent in rank.
+KLL_SKETCH_SIZE = 1600
+
 # The relative standard error of estimated distinct counts.
 DISTINCT_COUNT_ERROR = 0.01
 
@@ -172,9 +175,10 @@ def recurrence(panel_rows: DataFrame) -> DataFrame:
 
 def sketched_quartiles(rows: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
     """Quartile ``estimate``s of each column per group, from mergeable sketches: one pass, and no row is shuffled."""
-    sketches = [(literal(name), sketched_quantiles(name, QUARTILES.values())) for name in columns]
-    per_column = aggregate(rows, [group], "count(*) AS n", stack(sketches, ["feature", "estimates"]))
-    return per_column.selectExpr("*", "posexplode(estimates) AS (position, estimate)").selectExpr(
+    sketches = [(literal(name), f"kll_sketch_agg_double(double({name}), {KLL_SKETCH_SIZE})") for name in columns]
+    per_column = aggregate(rows, [group], "count(*) AS n", stack(sketches, ["feature", "sketch"]))
+    estimates = "kll_sketch_get_quantile_double(sketch, array(0.25D, 0.5D, 0.75D))"
+    return per_column.selectExpr("*", f"posexplode({estimates}) AS (position, estimate)").selectExpr(
         group, "feature", "25 * (position + 1) AS percentile", "n", "estimate"
     )
 

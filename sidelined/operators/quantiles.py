@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from sidelined.operators.joins import broadcast_if_small
 from sidelined.operators.ranking import with_running_total
 from sidelined.operators.shaping import aggregate
-from sidelined.runtime import materialize_counted
+from sidelined.runtime.intermediates import materialize_counted
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 

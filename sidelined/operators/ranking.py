@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from sidelined.functions.sql import over, stack
 from sidelined.operators.joins import broadcast_if_small
 from sidelined.operators.shaping import aggregate
-from sidelined.runtime import materialize, materialize_counted
+from sidelined.runtime.intermediates import materialize, materialize_counted
 
 # Up to this many distinct values are totalled in one slice, without a range sort.
 MAX_UNSLICED_VALUES = 200_000

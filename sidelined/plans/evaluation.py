@@ -17,7 +17,9 @@ from sidelined.operators.prepared import read_panel
 from sidelined.operators.ranking import with_ranks
 from sidelined.operators.shaping import aggregate
 from sidelined.rules import DEFAULT_RULES, StudyRules
-from sidelined.runtime import in_parallel, materialize, output_folder, together
+from sidelined.runtime.concurrency import in_parallel, together
+from sidelined.runtime.folders import output_folder
+from sidelined.runtime.intermediates import materialize
 from sidelined.sources.tables import small_table
 
 CALIBRATION_BINS = 10

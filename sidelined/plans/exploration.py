@@ -10,7 +10,8 @@ from sidelined.operators.prepared import Prepared, read_panel
 from sidelined.operators.shaping import aggregate
 from sidelined.plans.preparation import clean_injuries, clean_performances
 from sidelined.rules import DEFAULT_RULES, StudyRules
-from sidelined.runtime import in_parallel, output_folder
+from sidelined.runtime.concurrency import in_parallel
+from sidelined.runtime.folders import output_folder
 from sidelined.sources.schemas import INJURIES, PANEL, PROFILES
 from sidelined.sources.tables import publish, read_table, small_table
 

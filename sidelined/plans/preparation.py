@@ -12,7 +12,8 @@ from sidelined.operators.panel import WORKLOAD_WITH_PROFILE, with_profile
 from sidelined.operators.prepared import Prepared, read_panel
 from sidelined.plans.ingestion import land_csv_sources
 from sidelined.rules import DEFAULT_RULES, StudyRules
-from sidelined.runtime import materialize, output_folder
+from sidelined.runtime.folders import output_folder
+from sidelined.runtime.intermediates import materialize
 from sidelined.sources.csv_folders import read_written_csv, write_csv
 from sidelined.sources.schemas import INJURIES, PANEL, PERFORMANCES, PROFILES
 from sidelined.sources.tables import publish, read_table

@@ -2,20 +2,32 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from sidelined.columns import DAY_COLUMNS, KEYS, PANEL_COLUMNS
 from sidelined.functions.sql import case, literal
 from sidelined.operators import cleaning
-from sidelined.operators.panel import Candidates
+from sidelined.operators.imputation import Medians, materialize_with_medians
+from sidelined.operators.joins import broadcast_if_small
+from sidelined.operators.panel import PROFILE_IN_SEASON, Candidates, candidate_seasons
 from sidelined.operators.shaping import aggregate, union_all
 from sidelined.operators.totals import season_absence, season_workload
 from sidelined.rules import DEFAULT_RULES, StudyRules
-from sidelined.runtime import together
+from sidelined.runtime.concurrency import together
+from sidelined.runtime.intermediates import materialize, materialize_counted
 from sidelined.sources.batch_tables import BatchTable, KeyedTable
 from sidelined.sources.tables import Sources, small_table
 
 _VALUES = [name for name in PANEL_COLUMNS if name not in KEYS]
+_MARK = "loaded_before timestamp_ntz, heights map<string, double>, age double"
+_REPORT = (
+    *KEYS,
+    "change_type",
+    "old_total_days",
+    "total_days_missed AS new_total_days",
+    "old_next_days",
+    "next_season_days AS new_next_days",
+)
 
 
 def refresh_panel(
@@ -31,12 +43,12 @@ def refresh_panel(
 
 
 class PanelStore:
-    """A panel in a folder, together with the unlimited per-season sums from which it follows.
+    """A panel in a folder, together with the unlimited per-season sums and the profiles from which it follows.
 
-    A refresh cleans and sums only newly loaded fact rows. The panel is then derived from the stored sums, because one
-    late row can move a median, push a total over the limit or relabel an earlier season, and only the rows that differ
-    are written. The refresh counts once its last write, the load mark, is complete; if it stops before that, the next
-    one redoes it. The fact tables must only grow, in the order of ``loaded_at``.
+    A refresh cleans and sums only newly loaded fact rows. It then rebuilds the careers that can have changed: those
+    with new rows or another profile, and those filled with a median that moved. Only rows that differ are written.
+    The refresh counts once its last write, the load mark, is complete; if it stops before that, the next one redoes
+    it. The fact tables must only grow, in the order of ``loaded_at``, and the rules must stay the same.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: StudyRules = DEFAULT_RULES):
@@ -44,6 +56,7 @@ class PanelStore:
         self._rules = rules
         self._workload = BatchTable(spark, f"{folder}/workload")
         self._absence = BatchTable(spark, f"{folder}/absence")
+        self._profiles = BatchTable(spark, f"{folder}/trusted_profiles")
         self._panel = KeyedTable(spark, f"{folder}/panel", KEYS)
         self._load_marks = BatchTable(spark, f"{folder}/load_marks")
 
@@ -54,37 +67,59 @@ class PanelStore:
     def refresh(self, sources: Sources, loaded_before: datetime | None = None) -> DataFrame:
         """Take in all new fact rows, or those loaded before a moment; returns one row per insert, update or delete."""
         batch = len(self._load_marks.batches())
-        since = self._load_marks.read([batch - 1]).first()["loaded_before"] if batch else datetime.min
+        mark = self._load_marks.read([batch - 1]).first() if batch else None
+        since = mark["loaded_before"] if mark else datetime.min
         until = max(since, loaded_before or _after_last_load(sources, since))
+        self._store_inputs(sources, f"loaded_at >= {literal(since)} AND loaded_at < {literal(until)}", batch)
 
-        self._store_new_sums(sources, f"loaded_at >= {literal(since)} AND loaded_at < {literal(until)}", batch)
-        fresh = self._derive_panel(sources.profiles)
-        self._panel.merge(_differences(self.read() if batch else fresh.limit(0), fresh), batch)
-        self._load_marks.write(small_table(self._spark, [(until,)], "loaded_before timestamp_ntz"), batch)
+        stored, rebuilt = self._stale_careers(batch, mark) if mark else self._all_careers(batch)
+        self._panel.merge(_differences(stored, rebuilt.panel_rows()), batch)
+        new_mark = (until, rebuilt.medians.heights, rebuilt.medians.age)
+        self._load_marks.write(small_table(self._spark, [new_mark], _MARK), batch)
+        return self._panel.changes(batch).selectExpr(*_REPORT)
 
-        return self._panel.changes(batch).selectExpr(
-            *KEYS,
-            "change_type",
-            "old_total_days",
-            "total_days_missed AS new_total_days",
-            "old_next_days",
-            "next_season_days AS new_next_days",
-        )
-
-    def _store_new_sums(self, sources: Sources, is_new: str, batch: int) -> None:
+    def _store_inputs(self, sources: Sources, is_new: str, batch: int) -> None:
         appearances = cleaning.appearances(sources.performances.where(is_new), self._rules)
         spells = cleaning.plausible_spells(sources.injuries.where(is_new), self._rules)
         together(
             self._spark,
             lambda: self._workload.write(season_workload(appearances), batch),
             lambda: self._absence.write(season_absence(spells), batch),
+            lambda: self._profiles.write(cleaning.trusted_profiles(sources.profiles, self._rules), batch),
         )
 
-    def _derive_panel(self, profiles: DataFrame) -> DataFrame:
-        workload = season_workload(self._workload.read())
-        absence = aggregate(self._absence.read(), KEYS, *(f"sum({name}) AS {name}" for name in DAY_COLUMNS))
-        trusted = cleaning.trusted_profiles(profiles, self._rules)
-        return Candidates.build(workload, absence, trusted, self._rules).panel_rows()
+    def _all_careers(self, batch: int) -> tuple[DataFrame, Candidates]:
+        """For the first refresh: no stored rows, and the seasons of all players."""
+        seasons = self._seasons(self._workload.read(), self._absence.read(), self._profiles_at(batch))
+        everyone = Candidates(*materialize_with_medians(seasons))
+        return everyone.panel_rows().limit(0), everyone
+
+    def _stale_careers(self, batch: int, mark: Row) -> tuple[DataFrame, Candidates]:
+        """The stored rows and the rebuilt seasons of the players who can have changed since a load mark."""
+        workload, absence, profiles = self._workload.read(), self._absence.read(), self._profiles_at(batch)
+        # The medians span all players, but need only the keys of their seasons.
+        played = workload.selectExpr(*KEYS).distinct().join(profiles, "player_id")
+        _, medians = materialize_with_medians(played.selectExpr(*PROFILE_IN_SEASON))
+
+        editions = aggregate(profiles.union(self._profiles_at(batch - 1)), profiles.columns, "count(*) AS editions")
+        causes = [
+            workload.where(f"batch = {batch}"),
+            absence.where(f"batch = {batch}"),
+            editions.where("editions = 1"),
+            profiles.where(medians.filled_differently_by(Medians(mark["heights"], mark["age"]))),
+        ]
+        players = union_all(rows.selectExpr("player_id") for rows in causes).distinct()
+        stale = broadcast_if_small(*materialize_counted(players))
+        stored, *inputs = (rows.join(stale, "player_id", "semi") for rows in (self.read(), workload, absence, profiles))
+        return stored, Candidates(materialize(self._seasons(*inputs)), medians)
+
+    def _profiles_at(self, batch: int) -> DataFrame:
+        return self._profiles.read([batch]).drop("batch")
+
+    def _seasons(self, workload: DataFrame, absence: DataFrame, profiles: DataFrame) -> DataFrame:
+        """The ``candidate_seasons`` of sums that may be spread over several batches."""
+        days = aggregate(absence, KEYS, *(f"sum({name}) AS {name}" for name in DAY_COLUMNS))
+        return candidate_seasons(season_workload(workload), days, profiles, self._rules)
 
 
 def _after_last_load(sources: Sources, since: datetime) -> datetime:

@@ -11,7 +11,7 @@ from sidelined.operators.answers import ANSWER, JSON_REPLY, answer_posts, answer
 from sidelined.operators.monitoring import band_shift, input_drift
 from sidelined.operators.prepared import read_panel
 from sidelined.rules import DEFAULT_RULES, StudyRules
-from sidelined.runtime import output_folder
+from sidelined.runtime.folders import output_folder, replacing
 from sidelined.sources.requests import with_form_inputs, with_json_inputs
 from sidelined.sources.schemas import FORM_POSTS, REQUESTS
 from sidelined.sources.tables import publish, read_table, small_table
@@ -42,7 +42,8 @@ def score_json_requests(
     path = f"{output_folder(spark, output_dir, data_dir)}/replies.jsonl"
     answers = answer_requests(_requests(spark, data_dir), load_bundle(spark, model_dir or data_dir))
     replies = answers.selectExpr("request_id", "status", *ANSWER).dropDuplicates(["request_id"])
-    replies.write.json(path, mode="overwrite", ignoreNullFields=False)
+    with replacing(spark, path) as target:
+        replies.write.json(target, ignoreNullFields=False)
     return spark.read.schema(replies.schema).json(path).selectExpr("*", f"{JSON_REPLY} AS reply")
 
 

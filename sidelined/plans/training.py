@@ -17,7 +17,8 @@ from sidelined.models.ridge import predict_walking_forward
 from sidelined.operators.metrics import prediction_metrics, two_part_loss
 from sidelined.operators.prepared import read_panel
 from sidelined.rules import DEFAULT_RULES, POSITION_ROLES, StudyRules
-from sidelined.runtime import output_folder, together
+from sidelined.runtime.concurrency import together
+from sidelined.runtime.folders import output_folder
 from sidelined.sources.tables import publish, small_table
 
 _ACTUAL = "next_season_days AS actual_days"

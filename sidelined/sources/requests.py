@@ -75,10 +75,10 @@ def _json_string(value: str) -> str:
 
 def _json_number(value: str) -> str:
     from_text = f"coalesce({decimal_number(f'string({value})')}, 0D)"
-    return case(
-        [(f"{value} IS NULL", "0D"), (f"schema_of_variant({value}) = 'STRING'", from_text)],
-        otherwise=f"try_cast({value} AS DOUBLE)",
-    )
+    # Whole numbers are by far the most common, and casting their text is quicker than casting the variant.
+    readers = {"BIGINT": f"double(to_json({value}))", "STRING": from_text}
+    by_type = [(f"schema_of_variant({value}) = {literal(kind)}", reader) for kind, reader in readers.items()]
+    return case([(f"{value} IS NULL", "0D"), *by_type], otherwise=f"try_cast({value} AS DOUBLE)")
 
 
 def with_form_inputs(posts: DataFrame) -> DataFrame:

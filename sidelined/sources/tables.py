@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sidelined.runtime import glob_paths, in_parallel
+from sidelined.runtime.concurrency import in_parallel
+from sidelined.runtime.folders import glob_paths, replacing
 from sidelined.sources.schemas import INJURIES, PERFORMANCES, PROFILES, SCHEMAS, SchemaError, required_columns
 
 
@@ -52,7 +53,8 @@ def read_table(spark: SparkSession, data_dir: str, table: str, also_needed: Sequ
 def publish(rows: DataFrame, output_dir: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows as a named table in a folder, in place of its earlier edition, and return them as stored."""
     path = table_path(output_dir, name)
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    with replacing(rows.sparkSession, path) as target:
+        rows.write.parquet(target, partitionBy=list(partition_by) or None)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.selectExpr(*rows.columns) if partition_by else stored
 

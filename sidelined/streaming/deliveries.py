@@ -1,43 +1,47 @@
 """Loading CSV deliveries of all three source tables as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from sidelined.runtime import cached, in_parallel
-from sidelined.sources.batch_tables import BatchTable
+from sidelined.runtime.concurrency import in_parallel
+from sidelined.runtime.intermediates import cached
+from sidelined.sources.batch_tables import BatchTable, KeyedTable
 from sidelined.sources.csv_deliveries import accepted_records, ledger_entries, parse_mixed_deliveries, rejections
 from sidelined.sources.schemas import DELIVERIES
 from sidelined.sources.tables import Sources
 from sidelined.streaming.runner import CATCH_UP, Pace, read_arrivals, start_batches
 
-LEDGER = "ledger"
 QUARANTINE = "quarantine"
 
 
 def load_arrivals(spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Load each delivered file once into the typed tables or the quarantine, and enter it in the ledger."""
-
-    def load(files: DataFrame, batch: int) -> None:
-        load_batch(files, batch, output_dir)
-
+    load = partial(_load_batch, output_dir=output_dir)
     return start_batches(read_arrivals(spark, input_dir, DELIVERIES, pace), load, output_dir, "deliveries", pace)
 
 
-def load_batch(files: DataFrame, batch: int, output_dir: str) -> None:
+def _load_batch(files: DataFrame, batch: int, output_dir: str) -> None:
     """Load the files that no earlier batch has in the ledger. Repeating a batch gives the same tables again."""
     spark = files.sparkSession
-    ledger = loaded_table(spark, output_dir, LEDGER)
+    ledger = ledger_table(spark, output_dir)
     unseen = files.dropDuplicates(["file_id"])
-    if earlier := ledger.batches(before=batch):
-        unseen = unseen.join(ledger.read(earlier), "file_id", "left_anti")
+    if batch > 0:
+        unseen = unseen.join(ledger.read(before=batch), "file_id", "left_anti")
 
     with cached(parse_mixed_deliveries(unseen)) as parsed:
         loaded_table(spark, output_dir, QUARANTINE).write(rejections(parsed), batch)
         accepted = {name: accepted_records(parsed, name) for name in Sources.TABLES}
         in_parallel(spark, lambda name: loaded_table(spark, output_dir, name).write(accepted[name], batch), accepted)
-        ledger.write(ledger_entries(parsed), batch)
+        ledger.merge(ledger_entries(parsed), batch)
 
 
 def loaded_table(spark: SparkSession, output_dir: str, name: str) -> BatchTable:
-    """A table that ``load_arrivals`` fills: one of the three source tables, the quarantine or the ledger."""
+    """A table that ``load_arrivals`` fills: one of the three source tables, or the quarantine."""
     return BatchTable(spark, f"{output_dir}/{name}")
+
+
+def ledger_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The outcome of every file that ``load_arrivals`` has met."""
+    return KeyedTable(spark, f"{output_dir}/ledger", ["file_id"])

@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sidelined.columns import KEYS
 from sidelined.operators import cleaning
+from sidelined.operators.joins import broadcast_if_small, is_small
 from sidelined.operators.panel import with_profile
 from sidelined.operators.totals import keeps_a_group, limited_day_columns, season_absence, season_workload
 from sidelined.rules import DEFAULT_RULES, StudyRules
-from sidelined.runtime import materialize
+from sidelined.runtime.intermediates import materialize_counted
 from sidelined.sources.batch_tables import KeyedTable
 from sidelined.sources.schemas import INJURIES, PERFORMANCES, PROFILES
 from sidelined.sources.tables import read_table
@@ -51,11 +52,17 @@ def track_workload(
 ) -> StreamingQuery:
     """Keep each player-season's workload as performance rows arrive, with the profiles of ``data_dir`` attached."""
     table = workload_table(spark, output_dir)
-    profiles = materialize(cleaning.trusted_profiles(read_table(spark, data_dir, PROFILES), rules))
+    profiles, size = materialize_counted(cleaning.trusted_profiles(read_table(spark, data_dir, PROFILES), rules))
     appearances = cleaning.appearances(read_arrivals(spark, input_dir, PERFORMANCES, pace), rules)
 
     def upsert(changed: DataFrame, batch: int) -> None:
-        table.merge(with_profile(changed, profiles), batch)
+        relevant = broadcast_if_small(profiles, size)
+        if not is_small(size):
+            # Pick out this batch's players first, so that not all profiles are shuffled for every batch.
+            changed, changes = materialize_counted(changed)
+            players = broadcast_if_small(changed.selectExpr("player_id"), changes)
+            relevant = profiles.join(players, "player_id", "left_semi")
+        table.merge(with_profile(changed, relevant), batch)
 
     return start_batches(season_workload(appearances), upsert, output_dir, "workload", pace)
 

@@ -58,7 +58,7 @@ def either_size(request, spark, monkeypatch):
     monkeypatch.setattr("sidelined.operators.ranking.MAX_UNSLICED_VALUES", 0)
     monkeypatch.setattr("sidelined.operators.keywords.MAX_INLINE_RULES", 0)
     monkeypatch.setattr("sidelined.operators.folding.FAN_IN", 2)
-    monkeypatch.setattr("sidelined.runtime.OBSERVATION_WAIT_SECONDS", 0)
+    monkeypatch.setattr("sidelined.runtime.intermediates.OBSERVATION_WAIT_SECONDS", 0)
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     for name, value in settings.items():
         spark.conf.set(name, value)

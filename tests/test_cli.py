@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 
 from sidelined import cli
-from sidelined.runtime import shared_folder
+from sidelined.runtime.folders import shared_folder
 from tests.support import stored_rows
 
 

@@ -9,9 +9,9 @@ from sidelined.columns import KEYS
 from sidelined.operators.prepared import Prepared
 from sidelined.plans.refresh import PanelStore, refresh_panel
 from sidelined.sources.batch_tables import BatchTable, KeyedTable
-from sidelined.sources.schemas import INJURIES
-from sidelined.sources.tables import Sources, small_table
-from tests.support import assert_same_rows, table_of, tuples
+from sidelined.sources.schemas import INJURIES, PERFORMANCES, PROFILES
+from sidelined.sources.tables import Sources, publish, small_table
+from tests.support import assert_same_rows, stored_rows, table_of, tuples
 
 CUTOFF = datetime(2020, 1, 1)
 
@@ -31,6 +31,16 @@ def test_keyed_table_follows_upserts_and_deletes_across_snapshots(spark, tmp_pat
     assert all("snapshots/batch=4" in file for file in table.read().inputFiles())
 
 
+def test_a_failed_replacement_leaves_the_earlier_edition_and_a_good_one_keeps_it_aside(spark, tmp_path):
+    publish(spark.range(1), str(tmp_path), "numbers")
+    with pytest.raises(Exception, match="broken"):
+        publish(spark.range(2).selectExpr("IF(id = 0, id, raise_error('broken')) AS id"), str(tmp_path), "numbers")
+    assert len(stored_rows(tmp_path, "numbers")) == 1
+
+    assert publish(spark.range(3), str(tmp_path), "numbers").count() == 3
+    assert spark.read.parquet(*map(str, tmp_path.glob("_superseded/*"))).count() == 1
+
+
 def test_an_unfinished_batch_is_not_read(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path))
     table.write(spark.range(1), 0)
@@ -90,5 +100,28 @@ def test_refresh_survives_a_stop_and_then_changes_nothing(spark, sources, tmp_pa
     assert_same_rows(store.read(), new_panel)
 
 
+def test_refresh_follows_moved_medians_and_edited_profiles_to_players_without_new_rows(spark, tmp_path, either_size):
+    def sources_with(profiles):
+        played = [
+            {"player_id": player_id, "season_name": "2020", "nb_on_pitch": 1, "loaded_at": datetime(2020, player_id, 1)}
+            for player_id in range(1, max(profiles) + 1)
+        ]
+        fields = ("player_id", "position", "height", "date_of_birth")
+        rows = [dict(zip(fields, (player_id, *values))) for player_id, values in profiles.items()]
+        tables = {INJURIES: [], PERFORMANCES: played, PROFILES: rows}
+        return Sources(*(table_of(spark, table, content) for table, content in tables.items()))
+
+    born = "2000-01-01"
+    unedited = {1: ("Attack", 180.0, born), 2: ("Attack", None, born), 3: ("Midfield", 170.0), 4: ("Goalkeeper", None)}
+    before = sources_with({**unedited, 5: ("Defender", 175.0, born), 6: ("Midfield", 170.0)})
+    after = sources_with({**unedited, 6: ("Goalkeeper", 199.0, "1990-01-01"), 7: ("Attack", 190.0, "1990-01-01")})
+    store = PanelStore(spark, str(tmp_path))
+    store.refresh(before)
+
+    changes = dict(store.refresh(after).selectExpr("player_id", "change_type").collect())
+    assert changes == {2: "update", 3: "update", 4: "insert", 5: "delete", 6: "update", 7: "insert"}
+    assert_same_rows(store.read(), Prepared(after).panel.rows)
+
+
 def test_the_first_refresh_inserts_the_whole_panel(spark, data_dir, panel, tmp_path):
     assert tuples(refresh_panel(spark, data_dir, str(tmp_path))) == changes_between(panel.rows.limit(0), panel.rows)
