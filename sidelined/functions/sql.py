@@ -1,5 +1,6 @@
 """Small helpers for writing Spark SQL expressions."""
 
+import math
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
@@ -15,10 +16,15 @@ def literal(value: str | float | datetime | None) -> str:
     if isinstance(value, datetime):
         return f"TIMESTAMP_NTZ '{value.isoformat()}'"
     if isinstance(value, float):
-        return f"double('{value}')"
+        return f"{value}D" if math.isfinite(value) else f"double('{value}')"
     return str(value)
 
 
+def array_of(values: Iterable[str | float | None]) -> str:
+    """An array literal."""
+    return f"array({', '.join(map(literal, values))})"
+
+
 def is_in(value: str, options: Iterable[str | float]) -> str:
     """True if the value is one of the options; false, never null, otherwise."""
     listed = ", ".join(map(literal, options))

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sidelined.functions.sql import literal
+from sidelined.functions.sql import array_of
 from sidelined.functions.targets import days_from_log, finite
 from sidelined.models.bundles import Bundle
 from sidelined.models.encoding import Encoding
@@ -28,7 +28,7 @@ def score(rows: DataFrame, bundle: Bundle, floor: bool = False) -> DataFrame:
 
 def score_with_each(rows: DataFrame, bundles: Sequence[Bundle], floor: bool = False) -> DataFrame:
     """One output row per row and network, told apart by ``model_index``. The inputs are sent to Python once."""
-    return _score(rows, bundles, f"array({', '.join(map(str, range(len(bundles))))})", floor)
+    return _score(rows, bundles, array_of(range(len(bundles))), floor)
 
 
 def score_with_chosen(rows: DataFrame, bundles: Sequence[Bundle], model_index: str, floor: bool = False) -> DataFrame:
@@ -38,7 +38,7 @@ def score_with_chosen(rows: DataFrame, bundles: Sequence[Bundle], model_index: s
 
 def per_model(values: Sequence[str | float | None], kind: str) -> str:
     """An expression that gives a scored row the value at its ``model_index``."""
-    return f"get(CAST(array({', '.join(map(literal, values))}) AS ARRAY<{kind}>), model_index)"
+    return f"get(CAST({array_of(values)} AS ARRAY<{kind}>), model_index)"
 
 
 def model_id_of(bundles: Sequence[Bundle]) -> str:

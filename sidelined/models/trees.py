@@ -21,7 +21,11 @@ PATIENCE = 50
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """How to boost. ``learning_rate`` is the share of a leaf's mean residual that a tree adds."""
+    """How to boost. ``learning_rate`` is the share of a leaf's mean residual that a tree adds.
+
+    The default of 64 leaves is a depth of 6. MLlib starts from a whole first tree rather than from a constant, and
+    draws its column sample per node.
+    """
 
     max_trees: int = 500
     learning_rate: float = 0.05

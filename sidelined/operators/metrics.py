@@ -125,16 +125,11 @@ def capture_by_percent(predictions: DataFrame, groups: Sequence[str]) -> DataFra
         [*groups, "group_rows", "(100 * place + group_rows - 1) DIV group_rows AS first_percent"],
         "count_if(actual_days > 0) AS hits",
     )
-    lists = entries.selectExpr("*", "explode(sequence(int(first_percent), 100)) AS top_percent")
-    # The smallest lists of a small group are empty, and no entry reaches them.
-    every_list = entries.where("first_percent = 100").selectExpr(
-        *groups, "group_rows", "0L AS hits", "explode(sequence(1, 100)) AS top_percent"
-    )
     totals = aggregate(
-        lists.drop("first_percent").unionByName(every_list),
+        entries.selectExpr("*", "explode(sequence(1, 100)) AS top_percent"),
         [*groups, "top_percent"],
         "max(group_rows) * top_percent DIV 100 AS listed",
-        "sum(hits) AS hits",
+        "sum(IF(first_percent <= top_percent, hits, 0)) AS hits",
     )
     return totals.selectExpr(
         "*", "try_divide(hits, listed) AS hit_rate", f"try_divide(hits, max(hits) {over(groups)}) AS recall"

@@ -11,16 +11,21 @@ from sidelined.operators.panel import Candidates, Panel
 from sidelined.operators.totals import season_absence, season_workload
 from sidelined.rules import DEFAULT_RULES, StudyRules
 from sidelined.runtime.concurrency import together
+from sidelined.runtime.intermediates import materialize_columns
 from sidelined.sources.schemas import PANEL, PERFORMANCES
 from sidelined.sources.tables import Sources, has_table, table_path
 
 
 @dataclass(frozen=True)
 class Prepared:
-    """The raw tables and what is derived from them, each built on first use and then shared."""
+    """The raw tables and what is derived from them, each built on first use and then shared.
+
+    ``store_spells`` keeps the cleaned spells too, which pays off when several reports would parse their text again.
+    """
 
     sources: Sources
     rules: StudyRules = DEFAULT_RULES
+    store_spells: bool = False
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, rules: StudyRules = DEFAULT_RULES) -> "Prepared":
@@ -30,7 +35,8 @@ class Prepared:
     @cached_property
     def spells(self) -> DataFrame:
         """The cleaned injury spells."""
-        return cleaning.plausible_spells(self.sources.injuries, self.rules)
+        spells = cleaning.plausible_spells(self.sources.injuries, self.rules)
+        return materialize_columns(spells, "spells") if self.store_spells else spells
 
     @cached_property
     def appearances(self) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
+from sidelined.functions.sql import array_of
 from sidelined.operators.joins import broadcast_if_small
 from sidelined.operators.ranking import with_running_total
 from sidelined.operators.shaping import aggregate
@@ -43,8 +44,7 @@ def quantile(fraction: float) -> str:
 
 def sketched_quantiles(column: str, fractions: Iterable[float]) -> str:
     """An aggregate over plain rows that estimates an array of quantiles, for when exact ones are not worth a sort."""
-    listed = ", ".join(f"{float(fraction)}D" for fraction in fractions)
-    return f"percentile_approx(double({column}), array({listed}), {SKETCH_ACCURACY})"
+    return f"percentile_approx(double({column}), {array_of(map(float, fractions))}, {SKETCH_ACCURACY})"
 
 
 def medians(values: DataFrame, groups: Sequence[str]) -> DataFrame:

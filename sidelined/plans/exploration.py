@@ -13,14 +13,15 @@ from sidelined.rules import DEFAULT_RULES, StudyRules
 from sidelined.runtime.concurrency import in_parallel
 from sidelined.runtime.folders import output_folder
 from sidelined.sources.schemas import INJURIES, PANEL, PROFILES
-from sidelined.sources.tables import publish, read_table, small_table
+from sidelined.sources.tables import Sources, publish, read_table, small_table
 
 
 def exploration_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: StudyRules = DEFAULT_RULES
 ) -> DataFrame:
     """Write the whole exploratory study as a folder of summary tables, and list their sizes."""
-    return write_reports(Prepared.read(spark, data_dir, rules), output_folder(spark, output_dir, data_dir))
+    prepared = Prepared(Sources.read(spark, data_dir), rules, store_spells=True)
+    return write_reports(prepared, output_folder(spark, output_dir, data_dir))
 
 
 def write_reports(prepared: Prepared, output_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ dialect is RFC 4180 with LF or CRLF; every repetition is possessive, which keeps
 
 from pyspark.sql import DataFrame
 
-from sidelined.functions.sql import case, is_in, literal
+from sidelined.functions.sql import array_of, case, is_in, literal
 from sidelined.operators.shaping import aggregate, union_all
 from sidelined.sources.csv_records import BYTE_ORDER_MARK, type_records
 from sidelined.sources.schemas import required_columns
@@ -25,8 +25,9 @@ _FILE = ("file_id", "dataset")
 def parse_deliveries(files: DataFrame, table: str) -> DataFrame:
     """Parse the files of one source table, which must be distinct.
 
-    There is one row per record, with its ``record_no`` and text, the typed columns and a ``reject_reason``. A file
-    without records has one row with a null ``record``; so has a file that is rejected whole, with a ``file_fault``.
+    There is one row per record, with its ``record_no`` and the typed columns; a bad one also has a ``reject_reason``
+    and its ``record`` text. A file without records has one row with a null ``record_no``; so has a file that is
+    rejected whole, with a ``file_fault``.
     """
     columns = required_columns(table)
     text = f"IF(startswith(content, {literal(BYTE_ORDER_MARK)}), substr(content, 2), content) AS text"
@@ -34,7 +35,7 @@ def parse_deliveries(files: DataFrame, table: str) -> DataFrame:
     header = f"transform({_split_fields('get(lines, 0)')}, name -> {_unquote('name')})"
     split = files.where(f"dataset = {literal(table)}").selectExpr(*_FILE, text).selectExpr(*_FILE, f"{lines} AS lines")
 
-    wanted = f"array({', '.join(map(literal, columns))})"
+    wanted = array_of(columns)
     missing = f"array_except({wanted}, header)"
     faults = [
         ("lines IS NULL", "'broken_quoting'"),
@@ -54,7 +55,9 @@ def parse_deliveries(files: DataFrame, table: str) -> DataFrame:
         "*", "line + 1 AS record_no", f"{_split_fields('record')} AS fields"
     )
     fields = {name: _unquote(f"get(fields, positions[{index}])") for index, name in enumerate(columns)}
-    return type_records(records, columns, fields, "size(fields) > width", [*_FILE, "file_fault", "record_no", "record"])
+    carried = [*_FILE, "file_fault", "record_no", "record"]
+    typed = type_records(records, columns, fields, "size(fields) > width", carried)
+    return typed.selectExpr("* EXCEPT (record)", "IF(reject_reason IS NULL, NULL, record) AS record")
 
 
 def parse_mixed_deliveries(files: DataFrame) -> DataFrame:
@@ -67,7 +70,7 @@ def parse_mixed_deliveries(files: DataFrame) -> DataFrame:
 
 def accepted_records(parsed: DataFrame, table: str) -> DataFrame:
     """The good records of one table, each with its ``file_id``."""
-    good = parsed.where(f"dataset = {literal(table)} AND record IS NOT NULL AND reject_reason IS NULL")
+    good = parsed.where(f"dataset = {literal(table)} AND record_no IS NOT NULL AND reject_reason IS NULL")
     return good.selectExpr("file_id", *required_columns(table))
 
 
@@ -83,7 +86,7 @@ def ledger_entries(parsed: DataFrame) -> DataFrame:
         parsed,
         _FILE,
         "IF(count(file_fault) > 0, 'rejected', 'loaded') AS status",
-        "count(record) - count(reject_reason) AS accepted_records",
+        "count(record_no) - count(reject_reason) AS accepted_records",
         "count(reject_reason) AS rejected_records",
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sidelined.columns import CATEGORY_INPUT, MODEL_INPUTS, NUMERIC_INPUTS
-from sidelined.functions.sql import case, literal
+from sidelined.functions.sql import array_of, case, literal
 from sidelined.functions.text import decimal_number, form_decode
 from sidelined.operators.shaping import derive_once
 
@@ -90,8 +90,7 @@ def with_form_inputs(posts: DataFrame) -> DataFrame:
     carried = [name for name in posts.columns if name != "body"]
     name_of_pair = form_decode("substring_index(pair, '=', 1)")
     value_of_pair = form_decode("substr(pair, length(substring_index(pair, '=', 1)) + 2)")
-    wanted = f"array({', '.join(map(literal, MODEL_INPUTS))})"
-    first_pairs = f"transform({wanted}, name -> get(_pairs, int(array_position(_names, name)) - 1))"
+    first_pairs = f"transform({array_of(MODEL_INPUTS)}, name -> get(_pairs, int(array_position(_names, name)) - 1))"
 
     pairs = posts.selectExpr(*carried, "split(coalesce(body, ''), '&') AS _pairs")
     named = derive_once(pairs, "_names", f"transform(_pairs, pair -> {name_of_pair})")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sidelined.runtime.concurrency import in_parallel
-from sidelined.runtime.intermediates import cached
+from sidelined.runtime.intermediates import materialize
 from sidelined.sources.batch_tables import BatchTable, KeyedTable
 from sidelined.sources.csv_deliveries import accepted_records, ledger_entries, parse_mixed_deliveries, rejections
 from sidelined.sources.schemas import DELIVERIES
@@ -30,11 +30,10 @@ def _load_batch(files: DataFrame, batch: int, output_dir: str) -> None:
     if batch > 0:
         unseen = unseen.join(ledger.read(before=batch), "file_id", "left_anti")
 
-    with cached(parse_mixed_deliveries(unseen)) as parsed:
-        loaded_table(spark, output_dir, QUARANTINE).write(rejections(parsed), batch)
-        accepted = {name: accepted_records(parsed, name) for name in Sources.TABLES}
-        in_parallel(spark, lambda name: loaded_table(spark, output_dir, name).write(accepted[name], batch), accepted)
-        ledger.merge(ledger_entries(parsed), batch)
+    parsed = materialize(parse_mixed_deliveries(unseen))
+    outputs = {QUARANTINE: rejections(parsed), **{name: accepted_records(parsed, name) for name in Sources.TABLES}}
+    in_parallel(spark, lambda name: loaded_table(spark, output_dir, name).write(outputs[name], batch), outputs)
+    ledger.merge(ledger_entries(parsed), batch)
 
 
 def loaded_table(spark: SparkSession, output_dir: str, name: str) -> BatchTable:

@@ -1,13 +1,14 @@
-"""The command line and the shared work folder."""
+"""The command line."""
 
 from datetime import datetime
-from unittest.mock import Mock
+from pathlib import Path
 
 import pytest
 
 from sidelined import cli
-from sidelined.runtime.folders import shared_folder
-from tests.support import stored_rows
+from sidelined.sources.schemas import REQUESTS
+from sidelined.streaming.scoring import read_replies
+from tests.support import stored_rows, write_rows
 
 
 def test_options_follow_the_jobs_parameters(tmp_path):
@@ -33,11 +34,14 @@ def test_any_result_can_be_saved(spark, data_dir, tmp_path, capsys):
     assert "injuries_count" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
-def test_a_cluster_must_name_its_shared_folder(master):
-    session = Mock(conf={}, sparkContext=Mock(master=master, getCheckpointDir=lambda: None))
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session)
+def test_a_streaming_job_runs_until_it_has_caught_up(spark, data_dir, tmp_path):
+    requests = stored_rows(data_dir, REQUESTS)
+    write_rows(tmp_path / "in" / "all.parquet", REQUESTS, requests)
+    folders = ["--input-dir", f"{tmp_path}/in", "--output-dir", f"{tmp_path}/out", "--model-dir", data_dir]
+    cli.run(spark, cli.parse_arguments(["answer_arrivals", *folders]))
+    assert read_replies(spark, f"{tmp_path}/out").count() == len(requests)
 
-    session.conf["spark.checkpoint.dir"] = "hdfs:///work/"
-    assert shared_folder(session) == "hdfs:///work"
+
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name in cli.jobs() if f"`{name}`" not in readme] == []
