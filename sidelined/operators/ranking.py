@@ -14,7 +14,7 @@ from sidelined.operators.joins import broadcast_if_small
 from sidelined.operators.shaping import aggregate
 from sidelined.runtime.intermediates import materialize, materialize_counted
 
-# Up to this many distinct values are totalled in one slice, without a range sort.
+# With no more distinct values than this in all, no group is large, and a plain window totals them.
 MAX_UNSLICED_VALUES = 200_000
 
 
@@ -49,7 +49,7 @@ def with_running_total(counts: DataFrame, value: str, groups: Sequence[str]) ->
     """Add ``rows_before`` and ``group_rows`` to a table with one ``row_count`` per group and distinct value."""
     counts, size = materialize_counted(counts)
     if size <= MAX_UNSLICED_VALUES:
-        return counts.coalesce(1).selectExpr(
+        return counts.selectExpr(
             "*",
             f"sum(row_count) {over(groups, value)} - row_count AS rows_before",
             f"sum(row_count) {over(groups)} AS group_rows",

@@ -6,6 +6,7 @@ import pytest
 
 from sidelined.operators.prepared import read_panel
 from sidelined.session import build_session
+from tests.odd_rows import write_odd_copy
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +39,19 @@ def learning_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, data_dir, tmp_path_factory):
+    """The smallest sample tables with odd rows added."""
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_copy(data_dir, folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def odd_panel(spark, odd_dir):
+    return read_panel(spark, odd_dir)
+
+
 @pytest.fixture(scope="session")
 def panel(spark, data_dir):
     return read_panel(spark, data_dir)

@@ -14,14 +14,14 @@ from tests import plain
 from tests.support import assert_same_rows, duckdb_on, stored_rows, tuples
 
 
-def test_exploration_writes_every_report_and_a_second_run_replaces_them(spark, data_dir, tmp_path):
-    first, second = (tuples(exploration.exploration_report(spark, data_dir, str(tmp_path))) for _ in range(2))
+def test_exploration_writes_every_report_and_a_second_run_replaces_them(spark, odd_dir, tmp_path):
+    first, second = (tuples(exploration.exploration_report(spark, odd_dir, str(tmp_path))) for _ in range(2))
 
     assert first == second and len(first) == 11
     for name, row_count, column_count in first:
         written = pq.read_table(tmp_path / f"{name}.parquet")
         assert written.shape == (row_count, column_count)
-        assert_same_rows(written, duckdb_on(data_dir).sql(statement(name)).to_arrow_table())
+        assert_same_rows(written, duckdb_on(odd_dir).sql(statement(name)).to_arrow_table())
 
 
 def test_estimated_quartiles_are_within_a_percent_in_rank(spark, learning_dir, learning_panel):
@@ -52,15 +52,15 @@ def test_cutoff_selects_about_a_tenth(spark, learning_dir):
     assert len(selected) / len(everyone) == pytest.approx(0.1, abs=0.002)
 
 
-def test_estimated_rank_correlation_is_close(spark, data_dir):
-    exact = duckdb_on(data_dir).sql(statement("model_comparison")).select("model_id, split, n, spearman").fetchall()
-    estimated = tuples(evaluation.approx_spearman(spark, data_dir))
+def test_estimated_rank_correlation_is_close(spark, odd_dir):
+    exact = duckdb_on(odd_dir).sql(statement("model_comparison")).select("model_id, split, n, spearman").fetchall()
+    estimated = tuples(evaluation.approx_spearman(spark, odd_dir))
     assert estimated == [pytest.approx(row, abs=0.002) for row in sorted(exact)]
 
 
-def test_reliance_equals_rescoring_blanked_rows(spark, data_dir, panel):
-    record = plain.newest(stored_rows(data_dir, BUNDLES))
-    train, val = plain.frame(panel.split("train")), plain.frame(panel.split("val"))
+def test_reliance_equals_rescoring_blanked_rows(spark, odd_dir, odd_panel):
+    record = plain.newest(stored_rows(odd_dir, BUNDLES))
+    train, val = plain.frame(odd_panel.split("train")), plain.frame(odd_panel.split("val"))
     intact, actual = plain.network_days(record, val).clip(0), val.next_season_days
     expected = []
     for name in sorted(MODEL_INPUTS):
@@ -68,23 +68,23 @@ def test_reliance_equals_rescoring_blanked_rows(spark, data_dir, panel):
         blanked = plain.network_days(record, val.assign(**{name: blank})).clip(0)
         gaps = (blanked - intact, intact - actual, blanked - actual)
         expected.append(pytest.approx((name, len(val), *(np.abs(gap).mean() for gap in gaps))))
-    assert tuples(evaluation.feature_reliance(spark, data_dir)) == expected
+    assert tuples(evaluation.feature_reliance(spark, odd_dir)) == expected
 
 
-def test_history_effect_equals_rescoring_rows_without_their_injuries(spark, data_dir, panel):
-    record, rows = plain.newest(stored_rows(data_dir, BUNDLES)), plain.frame(panel.rows)
+def test_history_effect_equals_rescoring_rows_without_their_injuries(spark, odd_dir, odd_panel):
+    record, rows = plain.newest(stored_rows(odd_dir, BUNDLES)), plain.frame(odd_panel.rows)
     healthy = rows.assign(**dict.fromkeys([*DAY_COLUMNS, "total_days_missed"], 0))
-    effect = plain.frame(forecasting.injury_history_effect(spark, data_dir))
+    effect = plain.frame(forecasting.injury_history_effect(spark, odd_dir))
 
     assert effect.predicted_days_missed.tolist() == plain.network_days(record, rows).round(1).tolist()
     assert effect.injury_free_days.tolist() == plain.network_days(record, healthy).round(1).tolist()
 
 
-def test_without_train_rows_there_are_no_means_and_everything_is_outside(spark, data_dir, panel):
-    nothing, val = panel.split(), panel.split("val")
+def test_without_train_rows_there_are_no_means_and_everything_is_outside(spark, odd_dir, odd_panel):
+    nothing, val = odd_panel.split(), odd_panel.split("val")
     n = val.count()
 
-    reliance = input_reliance(nothing, val, load_bundle(spark, data_dir))
+    reliance = input_reliance(nothing, val, load_bundle(spark, odd_dir))
     assert tuples(reliance.drop("feature")) == [(n, None, None, None)] * 22
     drift = input_drift(nothing, {"busy": val, "idle": nothing}).selectExpr("route", "n", "train_mean", "outside")
     assert tuples(drift) == [("busy", n, None, n)] * 22 + [("idle", 0, None, 0)] * 22

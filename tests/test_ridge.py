@@ -10,40 +10,40 @@ from tests.support import tuples
 
 
 @pytest.fixture(scope="module")
-def labelled(panel):
-    return plain.frame(panel.labelled)
+def labelled(odd_panel):
+    return plain.frame(odd_panel.labelled)
 
 
-def test_coefficients(spark, data_dir, labelled):
+def test_coefficients(spark, odd_dir, labelled):
     expected = plain.ridge(labelled[labelled.split == "train"]).to_dict()
-    assert dict(training.ridge_coefficients(spark, data_dir).collect()) == pytest.approx(expected, abs=1e-8)
+    assert dict(training.ridge_coefficients(spark, odd_dir).collect()) == pytest.approx(expected, abs=1e-8)
 
 
-def test_predictions(spark, data_dir, labelled):
+def test_predictions(spark, odd_dir, labelled):
     train, held_out = labelled[labelled.split == "train"], labelled[labelled.split != "train"]
-    predicted = plain.frame(training.ridge_predictions(spark, data_dir))
+    predicted = plain.frame(training.ridge_predictions(spark, odd_dir))
     assert predicted.actual_days.tolist() == held_out.next_season_days.tolist()
     assert predicted.predicted_days.to_numpy() == pytest.approx(plain.ridge_days(train, held_out), abs=1e-8)
 
 
-def test_backtest_fits_each_season_on_earlier_ones_only(spark, data_dir, labelled):
+def test_backtest_fits_each_season_on_earlier_ones_only(spark, odd_dir, labelled):
     expected = []
     for season, rows in labelled[labelled.season_id >= 2019].groupby("season_id"):
         past = labelled[labelled.season_id < season]
         expected.append((season, len(past), *plain.scores(rows.next_season_days, plain.ridge_days(past, rows))))
-    assert tuples(training.ridge_backtest(spark, data_dir)) == [pytest.approx(row) for row in expected]
+    assert tuples(training.ridge_backtest(spark, odd_dir)) == [pytest.approx(row) for row in expected]
 
 
-def test_constant_inputs_and_unseen_levels_add_nothing(panel, labelled):
-    train = panel.split("train").where("position_group <> 'Goalkeeper'").selectExpr("* EXCEPT (age)", "0.1D AS age")
+def test_constant_inputs_and_unseen_levels_add_nothing(odd_panel, labelled):
+    train = odd_panel.split("train").where("position_group <> 'Goalkeeper'").selectExpr("* EXCEPT (age)", "0.1D AS age")
     model = fit_ridge(train, Encoding.fit(train))
 
     assert "position_group=Goalkeeper" not in model.encoding.names
     assert dict(model.terms())["age"] == 0
-    predicted = plain.frame(model.predict(panel.labelled)).predicted_days.to_numpy()
+    predicted = plain.frame(model.predict(odd_panel.labelled)).predicted_days.to_numpy()
     assert predicted == pytest.approx(plain.ridge_days(plain.frame(train), labelled), abs=1e-7)
 
 
-def test_no_rows_is_an_error(panel):
+def test_no_rows_is_an_error(odd_panel):
     with pytest.raises(ValueError, match="no rows"):
-        fit_ridge(panel.split(), Encoding.for_levels([]))
+        fit_ridge(odd_panel.split(), Encoding.for_levels([]))
