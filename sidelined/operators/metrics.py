@@ -61,8 +61,9 @@ def prediction_metrics(predictions: DataFrame, groups: Sequence[str]) -> DataFra
 
 
 def _ranked_by_risk(predictions: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Rank from the highest prediction down. Those that overflowed, and so are null, tie at the top."""
     stored = materialize(predictions.selectExpr(*dict.fromkeys([*groups, *KEYS]), "actual_days", "predicted_days"))
-    return with_ranks(stored, "-predicted_days", KEYS, groups)
+    return with_ranks(stored, "-coalesce(predicted_days, double('inf'))", KEYS, groups)
 
 
 def sketched_spearman(predictions: DataFrame, groups: Sequence[str]) -> DataFrame:
