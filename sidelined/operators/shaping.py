@@ -40,6 +40,12 @@ def newest_per_key(rows: DataFrame, key: str, newest_by: Sequence[str]) -> DataF
     return newest.selectExpr("newest.*")
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than there are cores, ahead of costly work per row. A large one is left."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Append tables by column name, keeping repeated rows; a column that a part lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

@@ -1,6 +1,6 @@
 """Jobs on the logged traffic of the scoring service.
 
-A request that was delivered twice counts once. Copies are dropped after parsing, so that no body is ever shuffled.
+A request that was delivered twice counts once. Copies are dropped after parsing, when the rows have become narrow.
 Bundles are read from ``model_dir``, or from the data folder if none is given.
 """
 
@@ -10,6 +10,7 @@ from sidelined.models.bundles import load_bundle, load_bundles
 from sidelined.operators.answers import ANSWER, JSON_REPLY, answer_posts, answer_records, answer_requests
 from sidelined.operators.monitoring import band_shift, input_drift
 from sidelined.operators.prepared import read_panel
+from sidelined.operators.shaping import on_all_cores
 from sidelined.rules import DEFAULT_RULES, StudyRules
 from sidelined.runtime.folders import output_folder, replacing
 from sidelined.sources.requests import with_form_inputs, with_json_inputs
@@ -18,11 +19,11 @@ from sidelined.sources.tables import publish, read_table, small_table
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, REQUESTS).selectExpr("request_id", "body")
+    return on_all_cores(read_table(spark, data_dir, REQUESTS).selectExpr("request_id", "body"))
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, FORM_POSTS).selectExpr("post_id", "body")
+    return on_all_cores(read_table(spark, data_dir, FORM_POSTS).selectExpr("post_id", "body"))
 
 
 def json_records(spark: SparkSession, data_dir: str) -> DataFrame:
