@@ -14,6 +14,7 @@ from sidelined.operators.shaping import aggregate, union_all
 from sidelined.operators.totals import season_absence, season_workload
 from sidelined.rules import DEFAULT_RULES, StudyRules
 from sidelined.runtime.concurrency import together
+from sidelined.runtime.folders import output_folder
 from sidelined.runtime.intermediates import materialize, materialize_counted
 from sidelined.sources.batch_tables import BatchTable, KeyedTable
 from sidelined.sources.tables import Sources, small_table
@@ -39,7 +40,7 @@ def refresh_panel(
 ) -> DataFrame:
     """Merge the rows loaded since the last refresh into a stored panel, and report the player-seasons that changed."""
     sources = Sources.read(spark, data_dir, also_needed=["loaded_at"])
-    return PanelStore(spark, output_dir, rules).refresh(sources, loaded_before)
+    return PanelStore(spark, output_folder(spark, output_dir, data_dir), rules).refresh(sources, loaded_before)
 
 
 class PanelStore:
