@@ -30,7 +30,13 @@ def lookup_join(facts: DataFrame, dimension: DataFrame, key: str, key_source: Da
     then stay where they are, and the evenly spread rest is shuffled. Hot keys are looked for in ``key_source``, which
     may be a table that is cheaper to scan than the facts; the choice affects only speed.
     """
-    dimension, size = materialize_counted(dimension)
+    return counted_lookup_join(facts, *materialize_counted(dimension), key, key_source)
+
+
+def counted_lookup_join(
+    facts: DataFrame, dimension: DataFrame, size: int, key: str, key_source: DataFrame | None = None
+) -> DataFrame:
+    """``lookup_join`` for a dimension that is already stored and has at most ``size`` rows."""
     if is_small(size):
         return facts.join(F.broadcast(dimension), key, "left")
 
