@@ -39,20 +39,22 @@ def text_of(column: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
-def slices(columns: Sequence[pa.Array]) -> Iterator[list[pa.Array]]:
-    """Cut the columns of a batch into runs of whole rows, each of about ``SLICE_BYTES``."""
+def slices(columns: Sequence[pa.Array], slice_bytes: int = SLICE_BYTES) -> Iterator[list[pa.Array]]:
+    """Cut the columns of a batch into runs of whole rows, each of about ``slice_bytes``."""
     sizes = np.full(len(columns[0]), _ROW_BYTES)
     for column in columns:
         if pa.types.is_string(column.type) or pa.types.is_large_string(column.type):
             sizes += pc.binary_length(column).fill_null(0).to_numpy()
         elif pa.types.is_list(column.type):
             sizes += 8 * pc.list_value_length(column).fill_null(0).to_numpy()
-    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // SLICE_BYTES, prepend=-1))
+    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // slice_bytes, prepend=-1))
     for start, end in pairwise([*starts.tolist(), len(sizes)]):
         yield [column[start:end] for column in columns]
 
 
-def with_computed(rows: DataFrame, inputs: Sequence[Column], schema: str, start: Callable[[], Kernel]) -> DataFrame:
+def with_computed(
+    rows: DataFrame, inputs: Sequence[Column], schema: str, start: Callable[[], Kernel], slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Add the columns of a schema, computed in Python without a shuffle.
 
     Each task calls ``start`` once. That returns a function from one Arrow array per input to one sequence per column.
@@ -64,7 +66,7 @@ def with_computed(rows: DataFrame, inputs: Sequence[Column], schema: str, start:
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = start()
         for batch in batches:
-            for part in slices(batch.flatten()):
+            for part in slices(batch.flatten(), slice_bytes):
                 columns = [pa.array(values, field.type) for values, field in zip(kernel(*part), fields, strict=True)]
                 yield pa.StructArray.from_arrays(columns, fields=fields)
 

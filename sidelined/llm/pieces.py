@@ -10,14 +10,12 @@ way the ids are those that the model was made to give.
 """
 
 import math
-import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import merge
 from io import BytesIO
 from itertools import pairwise
-from operator import itemgetter
+from operator import eq, itemgetter
 from pathlib import Path
 
 import ahocorasick
@@ -29,14 +27,13 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from sidelined.llm.frames import Kernel, as_lists, text_of, with_computed
+from sidelined.llm.segments import BATCH_BYTES, SegmentEncoder
 
 SPACE = "▁"
 
-# A Python worker remembers the ids of words with about this many characters in all, and this many pairs of neighbours.
-REMEMBERED_CHARS = 6_000_000
+# A Python worker remembers for this many pairs of pieces whether they can be neighbours.
 REMEMBERED_NEIGHBOURS = 1 << 19
 
-_WORD_BREAK = re.compile(f"{SPACE}(?<!{SPACE}{SPACE})")
 _UNKNOWN_PENALTY = 10.0
 _NO_PIECE = -1
 
@@ -58,16 +55,14 @@ def with_piece_ids(rows: DataFrame, model_file: str, text: str = "text") -> Data
     def start() -> Kernel:
         pieces = _shared_model(model.value)
 
-        def encode(column: pa.Array) -> list:
-            texts = column.to_pylist()
-            encoded = [pieces.encode(value) for value in texts]
-            lengths = list(map(len, encoded))
-            ids = as_lists(np.concatenate(encoded), lengths)
-            return [ids, lengths, [decoded == value for decoded, value in zip(pieces.decode(ids), texts)]]
+        def encode(texts: pa.Array) -> list:
+            ids = pieces.encode(texts)
+            return [ids, ids.value_lengths(), list(map(eq, pieces.decode(ids), texts.to_pylist()))]
 
         return encode
 
-    return with_computed(rows, [text_of(text)], "piece_ids array<int>, n_pieces bigint, round_trip boolean", start)
+    schema = "piece_ids array<int>, n_pieces bigint, round_trip boolean"
+    return with_computed(rows, [text_of(text)], schema, start, BATCH_BYTES // 2)
 
 
 def with_decoded_text(rows: DataFrame, model_file: str, ids: str = "piece_ids") -> DataFrame:
@@ -110,20 +105,23 @@ class PieceModel:
         self._surfaces = pa.array(surfaces, pa.large_binary())
         self._prefix = library.normalize("a").removesuffix("a")
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
-        self._by_word = not any(SPACE in name.lstrip(SPACE) for name in self._scores)
         self._alphabet = {name for name in self._scores if len(name) == 1}
         self._neighbours: dict[int, bool] = {}
-        self._known: dict[str, bytes] = {}
-        self._known_chars = 0
-
-    def encode(self, text: str) -> np.ndarray:
-        """A text's ids. Where no piece reaches across words, each distinct word is segmented once."""
-        if self._known_chars > REMEMBERED_CHARS:
-            self._known, self._known_chars = {}, 0
-        normalized, known = self._library.normalize(text), self._known
-        first, *words = _WORD_BREAK.split(normalized) if self._by_word else [normalized]
-        packed = [array("i", self.segment(first)), *[known.get(word) or self._learn(word) for word in words]]
-        return np.frombuffer(b"".join(packed), np.int32)
+
+        # Every path passes between two characters that meet in no piece, so the stretches between are independent.
+        self._apart = np.ones((256, 256), bool)
+        self._apart[:, 0x80:0xC0] = False
+        for pair in {pair for name in self._scores for pair in pairwise(name.encode())}:
+            self._apart[pair] = False
+        self._by_word = SegmentEncoder(self._word_starts, self._segment_words)
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text. Each distinct word is segmented once."""
+        ids = self._by_word(pa.array(map(self._library.normalize, texts.to_pylist()), pa.large_string()))
+        if self._byte_ids:
+            return ids
+        rows, unknown = (row.values.to_numpy() for row in ids), self._library.unk_id()
+        return pa.array([row[(row != unknown) | (np.diff(row, prepend=_NO_PIECE) != 0)] for row in rows], ids.type)
 
     def decode(self, lists: pa.ListArray) -> list[str | None]:
         """The text of each list of ids."""
@@ -159,7 +157,7 @@ class PieceModel:
                 ids.append(piece)
             elif self._byte_ids:
                 ids += [self._byte_ids[byte] for byte in reversed(word[end - 1].encode())]
-            elif ids[-1:] != [self._library.unk_id()]:
+            else:
                 ids.append(self._library.unk_id())
             end -= 1 if piece == _NO_PIECE else len(self._names[piece])
         return ids[::-1]
@@ -186,10 +184,11 @@ class PieceModel:
             self._neighbours.clear()
         return self._neighbours.setdefault(left << 32 | right, symbols == wanted)
 
-    def _learn(self, word: str) -> bytes:
-        self._known[word] = packed = array("i", self.segment(SPACE + word)).tobytes()
-        self._known_chars += len(word)
-        return packed
+    def _word_starts(self, text: np.ndarray) -> np.ndarray:
+        return np.append(True, self._apart[text[:-1], text[1:]])
+
+    def _segment_words(self, words: list[str]) -> pa.ListArray:
+        return pa.array(map(self.segment, words), pa.list_(pa.int32()))
 
 
 @lru_cache(maxsize=1)
