@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import is_dataclass, replace
 from datetime import datetime
 from pathlib import Path
@@ -51,13 +51,16 @@ def jobs() -> dict[str, Callable]:
     return found
 
 
-def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespace:
-    """Read a command line."""
+def parse_arguments(
+    arguments: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None
+) -> argparse.Namespace:
+    """Read a command line that names one of the ``offered`` jobs, by default one of ``jobs()``."""
     parser = argparse.ArgumentParser(prog="sidelined", description="Injury-absence analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command.set_defaults(function=job)
         parameters = inspect.signature(job).parameters
         for parameter in list(parameters.values())[1:]:
             _add_option(command, parameter)
@@ -95,7 +98,7 @@ def _changed(default: Any, changes: Any) -> Any:
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the chosen job to its end, and print the start of its result."""
-    job = jobs()[options.job]
+    job = options.function
     parameters = list(inspect.signature(job).parameters)[1:]
     result = job(spark, **{name: getattr(options, name) for name in parameters})
     if isinstance(result, StreamingQuery):
@@ -106,9 +109,9 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
     result.show(options.show, truncate=False)
 
 
-def main() -> None:
+def main(offered: Mapping[str, Callable] | None = None) -> None:
     """Run the job that the process's arguments name."""
-    options = parse_arguments()
+    options = parse_arguments(offered=offered)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     with build_session(f"sidelined {options.job}") as spark:
