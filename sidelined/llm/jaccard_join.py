@@ -80,7 +80,8 @@ class JaccardJoin:
 
         def report(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
             left, right, jaccard = _links(forest, key, tile)
-            return pa.table({"one": tile["first_id"].take(left), "other": tile["first_id"].take(right), "jaccard": jaccard})
+            names = tile["first_id"]
+            return pa.table({"one": names.take(left), "other": names.take(right), "jaccard": jaccard})
 
         found = self._search(report, "one bigint, other bigint, jaccard double")
         swap = "one IS NULL OR one > other"
@@ -100,15 +101,18 @@ class JaccardJoin:
             left, right, _ = _links(forest, key, tile)
             vertices, copies = tile["vertex"].to_numpy(), tile["copies"].to_numpy()
             links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
-            roots, linked = _smallest_connected(vertices, left, right), links > 0
-            return pa.table({"vertex": vertices[linked], "other": roots[linked], "links": links[linked].astype(np.int64)})
+            roots = _smallest_connected(vertices, left, right)
+            return pa.table({"vertex": vertices, "other": roots, "links": links.astype(np.int64)}).filter(links > 0)
 
         summaries = materialize(self._search(summarize, "vertex bigint, other bigint, links bigint"))
         components = connected_components(summaries.select("vertex", "other"))
         found = Lookup(components.join(aggregate(summaries, ["vertex"], "sum(links) AS links"), "vertex"))
         texts = found.join(self._texts).where("copies > 1 OR links > 0")
         texts = texts.selectExpr(
-            "content", "first_id", "coalesce(component, vertex) AS component", "copies - 1 + coalesce(links, 0) AS n_links"
+            "content",
+            "first_id",
+            "coalesce(component, vertex) AS component",
+            "copies - 1 + coalesce(links, 0) AS n_links",
         )
         names = Lookup(aggregate(texts, ["component"], "min(first_id) AS class_id"))
         return Lookup(names.join(texts).select("content", "component", "class_id", "n_links"))
@@ -143,7 +147,8 @@ class JaccardJoin:
         )
         subtrees = aggregate(leaves, ["subtree"], "min(vertex) AS grove", "count(*) AS leaves")
         shared = Lookup(subtrees.where("leaves > 1").drop("leaves")).join(leaves).where("grove IS NOT NULL")
-        return materialize_counted(aggregate(shared, ["grove", "vertex", "size"], "bit_or(shiftleft(1L, tree)) AS trees"))
+        trees = "bit_or(shiftleft(1L, tree)) AS trees"
+        return materialize_counted(aggregate(shared, ["grove", "vertex", "size"], trees))
 
 
 def _content() -> Column:

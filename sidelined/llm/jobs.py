@@ -1,7 +1,7 @@
 """The corpus operators applied to the tables of a data folder.
 
-The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality), ``pages`` (page_id, url,
-html) and ``embeddings`` (vec_id, embedding).
+The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality), ``pages``
+(page_id, url, html) and ``embeddings`` (vec_id, embedding).
 """
 
 import os
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sidelined.functions.sql import is_in, literal
+from sidelined.llm.fingerprints import with_fingerprints
 from sidelined.llm.frames import Lookup, spare_name
 from sidelined.llm.jaccard_join import JaccardJoin
 from sidelined.llm.language import fit_languages, with_language
@@ -54,6 +55,11 @@ def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return read_archives(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's Lempel-Ziv fingerprint."""
+    return with_fingerprints(on_all_cores(read_corpus_table(spark, data_dir))).select("doc_id", "fingerprint")
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, and the number of documents that it links with."""
     return JaccardJoin(on_all_cores(read_corpus_table(spark, data_dir))).classes()
@@ -102,7 +108,8 @@ def piece_encodings(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likeliest language, learned from the two thirds that are not ``held_out``."""
     docs = on_all_cores(read_corpus_table(spark, data_dir).select("doc_id", "text", "lang", _held_out(3, 1)))
-    return with_language(docs, fit_languages(docs.where("NOT held_out"))).select("doc_id", "held_out", "lang_pred", "score")
+    model = fit_languages(docs.where("NOT held_out"))
+    return with_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
 def similar_embeddings(spark: SparkSession, data_dir: str, k: int = 20, query_step: int = 20) -> DataFrame:
@@ -135,7 +142,9 @@ def mix_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     return mix(docs, SOURCE_WEIGHTS)
 
 
-def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def encode_documents(
+    spark: SparkSession, docs: DataFrame, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Turn each document into SentencePiece ids."""
     texts = on_all_cores(docs.select("doc_id", "text"))
     return with_piece_ids(texts, _tokenizer_path(tokenizer_dir, PIECE_MODEL_FILE)).drop("text")

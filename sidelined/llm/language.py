@@ -78,8 +78,8 @@ class LanguageModel:
         joint = np.transpose(sums) + self.log_priors
         posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
         has_letters = np.diff(starts, append=buckets.shape[1]) > 1
-        names = [self.languages[best] if known else UNDETERMINED for best, known in zip(joint.argmax(axis=1), has_letters)]
-        return names, posterior * has_letters
+        names = np.where(has_letters, np.array(self.languages, object)[joint.argmax(axis=1)], UNDETERMINED)
+        return names.tolist(), posterior * has_letters
 
 
 def fit_languages(
@@ -92,7 +92,7 @@ def fit_languages(
     """
     labelled = docs.select(F.col(label).cast("string").alias("lang"), text_of(text).alias("text")).na.drop()
     width = 1 << settings.bits
-    found = collect_bounded(labelled.select("lang").distinct(), MAX_MODEL_CELLS // width, "languages at this many buckets")
+    found = collect_bounded(labelled.select("lang").distinct(), MAX_MODEL_CELLS // width, "languages")
     languages = sorted(name for (name,) in found)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

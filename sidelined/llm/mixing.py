@@ -23,7 +23,7 @@ from sidelined.functions.sql import array_of, case, literal, lookup, over
 from sidelined.llm.frames import Lookup, spare_name
 from sidelined.operators.joins import counted_lookup_join
 from sidelined.operators.ranking import with_running_total
-from sidelined.operators.shaping import aggregate
+from sidelined.operators.shaping import aggregate, newest_per_key
 from sidelined.runtime.intermediates import materialize, materialize_counted, store_and_measure
 
 # Either a weight per source name (None for the null source; unnamed sources get 0), or weights that are dealt to the
@@ -134,7 +134,9 @@ def _with_targets(sources: DataFrame, settings: MixSettings) -> DataFrame:
     while True:
         full = f"{literal(level)} * weight >= {limit}"
         words, held, weight = sources.selectExpr(
-            "sum(source_size)", f"sum(if({full}, source_size, 0))", f"sum(if({full}, 0, cast(weight AS decimal(38, 18))))"
+            "sum(source_size)",
+            f"sum(if({full}, source_size, 0))",
+            f"sum(if({full}, 0, cast(weight AS decimal(38, 18))))",
         ).first()
         raised = (settings.budget * words - settings.max_copies * held) / float(weight) if weight else level
         if raised <= level:
@@ -196,7 +198,7 @@ def _round(rated: DataFrame, count: int) -> DataFrame:
         bins = aggregate(inside, keys, "sum(words) AS words", "min(priority) AS low", "max(priority) AS high")
         owed = f"owed - (sum(words) {over(['source_key'], 'low')} - words) AS owed"
         reached = bins.selectExpr("source_key", owed, "low", "high", "low = high AS done").where("owed >= 0")
-        state, done = _stored_state(aggregate(reached, ["source_key"], "max_by(struct(*), low) AS last").select("last.*"))
+        state, done = _stored_state(newest_per_key(reached, "source_key", ["low"]))
 
     rest = counted_lookup_join(undecided, state, count, "source_key").where("priority >= low")
     filler = "min_by(draw, struct(abs(words - owed), priority, draw)) FILTER (WHERE words < 2 * owed) AS filler"

@@ -145,12 +145,13 @@ def _search(rows: DataFrame, queries: DataFrame, k: int, width: int) -> DataFram
     """Rank, for each query, the rows with which it shares one of its ``buckets``."""
     rows, queries = (side.selectExpr("id", "vector", "explode(buckets) AS bucket") for side in (rows, queries))
     sides = rows.selectExpr("bucket", "true AS indexed").union(queries.selectExpr("bucket", "false"))
-    parts = [f"ceil(count_if({test}) / {BLOCK_ROWS}) AS {name}" for test, name in (("indexed", "down"), ("NOT indexed", "across"))]
+    parts = [f"ceil(count_if(indexed) / {BLOCK_ROWS}) AS down", f"ceil(count_if(NOT indexed) / {BLOCK_ROWS}) AS across"]
     crowded = Lookup(aggregate(sides, ["bucket"], *parts).where("down > 1 OR across > 1"))
 
     def blocks(side: DataFrame, own: str, other: str) -> DataFrame:
         """A vector is in one block of its own side, which meets every block of the other side."""
-        own, other = f"pmod(xxhash64(id), greatest({own}, 1)) AS {own}", f"explode(sequence(0L, greatest({other}, 1) - 1)) AS {other}"
+        own = f"pmod(xxhash64(id), greatest({own}, 1)) AS {own}"
+        other = f"explode(sequence(0L, greatest({other}, 1) - 1)) AS {other}"
         return crowded.join(side).selectExpr("id", "vector", "bucket", own, other).groupBy("bucket", "down", "across")
 
     def score_block(asked: pa.Table, indexed: pa.Table) -> pa.Table:
@@ -181,7 +182,8 @@ def _best(queries: pa.Table, rows: pa.Table, k: int, width: int) -> pa.Table:
         scores[part] = (asked[query[part]] * indexed[row[part]]).cumsum(axis=1)[:, -1]
     order = np.lexsort((row_ids[row], -scores, query))
     kept = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
-    return pa.table({"query_id": query_ids[query[kept]], "vec_id": row_ids[row[kept]], "score": scores[kept], "row": row[kept]})
+    query, row = query[kept], row[kept]
+    return pa.table({"query_id": query_ids[query], "vec_id": row_ids[row], "score": scores[kept], "row": row})
 
 
 def _ranked(scores: DataFrame, k: int) -> DataFrame:

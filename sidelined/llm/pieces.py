@@ -43,12 +43,12 @@ _TRAINER_SPEC, _MODEL_TYPE, _UNIGRAM, _BPE = 2, 3, 1, 2
 
 
 def with_piece_ids(rows: DataFrame, model_file: str, text: str = "text") -> DataFrame:
-    """Add the ``piece_ids`` of each whole text, their number ``n_pieces``, and whether they decode to it: ``round_trip``.
+    """Add the ``piece_ids`` of each whole text, their number ``n_pieces``, and ``round_trip``.
 
-    That is false where the model's normalization changes the text, and for a literal ▁, which decodes as a space. A
-    null text is empty and has no ids. Of equally good segmentations, that with the longer last piece wins. Every row is
-    kept, repeated ones too, and an added column replaces one of the same name. Only the machine that starts the job
-    needs the model file.
+    That tells whether the ids decode to the text. They do not if the model's normalization changes it, or if it has a
+    literal ▁, which decodes as a space. A null text is empty and has no ids. Of equally good segmentations, that with
+    the longer last piece wins. Every row is kept, repeated ones too, and an added column replaces one of the same name.
+    Only the machine that starts the job needs the model file.
     """
     model = rows.sparkSession.sparkContext.broadcast(Path(model_file).read_bytes())
 

@@ -32,7 +32,11 @@ _NOT_DIGITS = re.compile("[^0-9]+")
 
 
 def fit_span_model(
-    docs: DataFrame, annotated: Sequence[Example] = (), examples: int = 4_000, sample_documents: int = 500, seed: int = 0
+    docs: DataFrame,
+    annotated: Sequence[Example] = (),
+    examples: int = 4_000,
+    sample_documents: int = 500,
+    seed: int = 0,
 ) -> SpanModel:
     """Train the span model on generated ``examples``, and on any ``annotated`` sentences of your own.
 
@@ -83,7 +87,8 @@ def find_spans(texts: Sequence[str], model: SpanModel) -> list[list[Span]]:
         fixed = list(pattern_spans(text))
         bounds = sorted((span.start, span.end) for span in fixed)
         reach = [0, *accumulate((end for _, end in bounds), max)]
-        found.append(fixed + sorted(span for span in learned if reach[bisect_right(bounds, (span.start + 1,))] < span.end))
+        added = [span for span in learned if reach[bisect_right(bounds, (span.start + 1,))] < span.end]
+        found.append(fixed + sorted(added))
     return found
 
 

@@ -76,7 +76,8 @@ class Tokens:
         parts = [np.array(padding * CONTEXT_TOKENS)]
         for number, text in enumerate(texts):
             if anchors := {match.start() for pattern in _ANCHORS for match in pattern.finditer(text)}:
-                tokens = (match for stretch in _stretches(text, sorted(anchors)) for match in _TOKEN.finditer(text, *stretch))
+                stretches = _stretches(text, sorted(anchors))
+                tokens = (match for stretch in stretches for match in _TOKEN.finditer(text, *stretch))
                 rows = (
                     (number, *match.span(), not anchors.isdisjoint(range(*match.span())), *_traits(match[0]))
                     for match in tokens

@@ -70,7 +70,8 @@ class SpanModel:
             first, length, features = tokens.candidates(start, start + _TOKENS_PER_PASS)
             scores = self.scores(features)
             rows, kinds = np.nonzero(scores + most_gained > 0)
-            columns = (tokens.text_numbers[first[rows]], (first + length)[rows], first[rows], kinds, scores[rows, kinds])
+            first, end = first[rows], (first + length)[rows]
+            columns = (tokens.text_numbers[first], end, first, kinds, scores[rows, kinds])
             for number, *segment in zip(*(column.tolist() for column in columns)):
                 viable[number].append(segment)
         return [

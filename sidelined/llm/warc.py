@@ -188,7 +188,8 @@ def _loaded(dictionary: bytes) -> zstandard.ZstdCompressionDict | None:
 def _page_record(date: str, page_id: int | None, url: str, html: str, refers_to: int | None = None) -> bytes:
     payload = html.encode()
     digest = _digest(payload)
-    block = _headers("HTTP/1.1 200 OK", [("Content-Type", "text/html; charset=utf-8"), ("Content-Length", len(payload))])
+    http = [("Content-Type", "text/html; charset=utf-8"), ("Content-Length", len(payload))]
+    block = _headers("HTTP/1.1 200 OK", http)
     if refers_to is None:
         block, kind = block + payload, [("WARC-Type", "response")]
     else:
