@@ -17,7 +17,7 @@ from sidelined.models.encoding import Encoding
 from sidelined.models.inference import score
 from sidelined.models.network_training import NetworkSettings, Shards, TrainingState, fit_network
 from sidelined.models.ridge import PENALTY, RidgeModel, fit_ridge
-from sidelined.models.trees import PATIENCE, TreeModel, TreeRows, TreeSettings, fit_trees, fit_until_no_gain
+from sidelined.models.trees import PATIENCE, SHARD_ROWS, TreeModel, TreeRows, TreeSettings, fit_trees, fit_until_no_gain
 from sidelined.operators.metrics import prediction_metrics
 from sidelined.operators.panel import Panel
 from sidelined.operators.shaping import union_all
@@ -35,10 +35,14 @@ _SCORE_COLUMNS = "n bigint, mae_days double, spearman double, top_decile_capture
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """The settings of each fit, and the candidates of the two searches."""
+    """The settings of each fit, and the candidates of the two searches.
+
+    Trees are grown on tasks of about ``tree_shard_rows`` rows. With billions of rows, raise it for better filled tasks.
+    """
 
     ridge_penalty: float = PENALTY
     patience: int = PATIENCE
+    tree_shard_rows: int = SHARD_ROWS
     trees: TreeSettings = TreeSettings()
     tree_grid: tuple[TreeSettings, ...] = (
         TreeSettings(max_leaves=31, learning_rate=0.1, max_trees=100, row_fraction=1.0, column_fraction=1.0),
@@ -105,21 +109,22 @@ class Experiment:
 
     def network(self, *splits: str, settings: NetworkSettings | None = None) -> TrainingState:
         """A fresh network, trained on the named splits."""
-        return fit_network(Shards.of(self.panel.split(*splits), self.encoding), settings or self.settings.network)
+        settings = settings or self.settings.network
+        return fit_network(Shards.of(self.panel.split(*splits), self.encoding, settings.shard_rows), settings)
 
     def stopped_trees(self, candidates: Sequence[TreeSettings]) -> list[tuple[TreeModel, list[float]]]:
         """Boost each candidate on the train seasons; returns it cut at its best validation error, and its curve."""
         train, val = together(
             self._spark,
-            lambda: TreeRows.of(self.panel.split("train"), self.encoding),
-            lambda: TreeRows.of(self.panel.split("val"), self.encoding, weighted=False),
+            lambda: TreeRows.of(self.panel.split("train"), self.encoding, self.settings.tree_shard_rows),
+            lambda: TreeRows.of(self.panel.split("val"), self.encoding, self.settings.tree_shard_rows, weighted=False),
         )
         fit = partial(fit_until_no_gain, train, val, patience=self.settings.patience)
         return in_parallel(self._spark, fit, candidates)
 
     def final_trees(self, settings: TreeSettings | None = None) -> TreeModel:
         """A fixed number of boosted trees on the train and validation seasons."""
-        rows = TreeRows.of(self.panel.split(*FULL_TRAIN), self.encoding)
+        rows = TreeRows.of(self.panel.split(*FULL_TRAIN), self.encoding, self.settings.tree_shard_rows)
         return fit_trees(rows, settings or self.settings.final_trees)
 
     def evaluate(self, predictors: Sequence[Predictor], split: str) -> list[Scores]:
@@ -148,8 +153,9 @@ class Experiment:
     def tune_network(self) -> Search[NetworkSettings, Bundle]:
         """Try the network grid side by side, each candidate from scratch; the best validation ranking wins."""
         grid = self.settings.network_grid
-        shards = Shards.of(self.panel.split("train"), self.encoding)
-        bundles = in_parallel(self._spark, lambda candidate: fit_network(shards, candidate).bundle(), grid)
+        train = self.panel.split("train")
+        shards = {size: Shards.of(train, self.encoding, size) for size in {entry.shard_rows for entry in grid}}
+        bundles = in_parallel(self._spark, lambda entry: fit_network(shards[entry.shard_rows], entry).bundle(), grid)
         scores = self.evaluate([floored(bundle) for bundle in bundles], "val")
         best = best_ranking(scores)
         tried = [(entry.learning_rate, entry.reg_weight) for entry in grid]

@@ -1,37 +1,47 @@
 """Data-parallel training of the two-head network.
 
-The rows are hashed into shards of bounded size. In each epoch every shard starts from the same state and takes Adam
-steps over its own shuffled batches; the states are then averaged by row count (McMahan et al., 2017). An epoch is
-thus one Spark job that moves only model-sized data. All randomness derives from seed, epoch and shard, so a retried
-task and a resumed run both repeat their work exactly.
+The rows are hashed into shards of about ``steps_per_average`` batches. An epoch works through them in waves: all shards
+of a wave start from the same state and take Adam steps over their own shuffled batches, and their states are then
+averaged by row count (McMahan et al., 2017). There are about as many waves as shards in a wave, so both the parallelism
+and the number of successive steps grow with the data. A wave is one Spark job that moves only model-sized data.
+
+All randomness derives from seed, epoch, wave and shard. A retried task, a resumed run and a run on a cluster of another
+size therefore all repeat the work exactly.
 """
 
 import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sidelined.columns import TARGET
+from sidelined.columns import KEYS, TARGET
 from sidelined.functions.targets import any_injury
 from sidelined.models import network
 from sidelined.models.bundles import DEFAULT_HIDDEN_DIM, DEFAULT_REG_WEIGHT, FIRST_LAYER_UNITS, Bundle
 from sidelined.models.encoding import Encoding
-from sidelined.models.sharding import shard_count, spread_by_key
+from sidelined.models.sharding import spread_by_key
 from sidelined.operators.folding import as_matrix, fold_partitions
 from sidelined.operators.moments import Moments, moments
-from sidelined.runtime.intermediates import materialize
+from sidelined.operators.shaping import union_all
+from sidelined.runtime.concurrency import in_parallel
+from sidelined.runtime.intermediates import materialize, materialize_columns
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """How to train. ``reg_weight`` weighs the error in log-days against the cross-entropy."""
+    """How to train. ``reg_weight`` weighs the error in log-days against the cross-entropy.
+
+    Parallel tasks take about ``steps_per_average`` steps each before their results are averaged. A task holds that many
+    batches in memory; with billions of rows, a few hundred make for fewer and better filled tasks.
+    """
 
     learning_rate: float = 0.001
     reg_weight: float = DEFAULT_REG_WEIGHT
@@ -39,27 +49,44 @@ class NetworkSettings:
     batch_size: int = 1024
     dropout: float = 0.2
     hidden_dim: int = DEFAULT_HIDDEN_DIM
+    steps_per_average: int = 16
     seed: int = 42
 
+    @property
+    def shard_rows(self) -> int:
+        """The rows that a shard is meant to hold."""
+        return self.batch_size * self.steps_per_average
+
 
 @dataclass(frozen=True, eq=False)
 class Shards:
     """Encoded rows, stored once in a fixed layout for any number of epochs and fits."""
 
     encoding: Encoding
-    rows: DataFrame
-    count: int
+    shard_rows: int
+    waves: Sequence[DataFrame]
     summary: Moments
 
     @classmethod
-    def of(cls, labelled: DataFrame, encoding: Encoding, count: int | None = None) -> "Shards":
-        """Shard labelled rows; ``count`` is needed only to repeat the layout of an earlier run."""
-        summary = moments(labelled, [*encoding.expressions, any_injury(TARGET), f"greatest({TARGET}, 0D)"])
-        if summary is None:
+    def of(cls, labelled: DataFrame, encoding: Encoding, shard_rows: int = NetworkSettings().shard_rows) -> "Shards":
+        """Shard labelled rows for the fits whose settings have this ``shard_rows``."""
+        count = math.ceil(labelled.count() / shard_rows)
+        if not count:
             raise ValueError("there are no rows to fit on")
-        count = count or shard_count(labelled.sparkSession, summary.rows)
+        wave_count, width = math.isqrt(count), len(encoding.names)
         example = f"CAST(array({', '.join(encoding.expressions)}, {TARGET}) AS ARRAY<FLOAT>) AS example"
-        return cls(encoding, materialize(spread_by_key(labelled, count).selectExpr(example)), count, summary)
+        rows = labelled.selectExpr(*KEYS, example, f"pmod(xxhash64({', '.join(KEYS)}), {wave_count}) AS wave")
+        if wave_count > 2:
+            rows = materialize_columns(rows.hint("rebalance", "wave"), "examples", partition_by="wave")
+
+        def stored(wave: int) -> DataFrame:
+            spread = spread_by_key(rows.where(f"wave = {wave}"), math.ceil(count / wave_count))
+            return materialize(spread.select("example"))
+
+        waves = in_parallel(labelled.sparkSession, stored, range(wave_count))
+        inputs, target = [f"example[{index}]" for index in range(width)], f"example[{width}]"
+        summary = moments(union_all(waves), [*inputs, any_injury(target), f"greatest({target}, 0D)"])
+        return cls(encoding, shard_rows, waves, summary)
 
     @property
     def row_count(self) -> int:
@@ -98,7 +125,6 @@ class TrainingState:
 
     settings: NetworkSettings
     encoding: Encoding
-    shard_count: int
     centre: np.ndarray
     scale: np.ndarray
     optimizer: np.ndarray
@@ -125,7 +151,7 @@ class TrainingState:
     def _starting_at(cls, layers: network.Layers, shards: Shards, settings: NetworkSettings) -> "TrainingState":
         parameters = network.flatten(layers).astype(np.float32)
         optimizer = np.stack([parameters, np.zeros_like(parameters), np.zeros_like(parameters)])
-        return cls(settings, shards.encoding, shards.count, *shards.scaling(), optimizer)
+        return cls(settings, shards.encoding, *shards.scaling(), optimizer)
 
     @property
     def epoch(self) -> int:
@@ -155,23 +181,24 @@ def fit_network(shards: Shards, settings: NetworkSettings) -> TrainingState:
 
 def run_epoch(shards: Shards, state: TrainingState) -> TrainingState:
     """Train on every row once, and log the mean of the batch losses."""
-    if (shards.encoding, shards.count) != (state.encoding, state.shard_count):
-        raise ValueError("the rows must be encoded and sharded as when training began")
-    rows, batches, loss, weighted_optimizer = fold_partitions(
-        shards.rows, lambda examples, shard: _train_shard(examples, shard, state), _add_up
-    )
+    if (shards.encoding, shards.shard_rows) != (state.encoding, state.settings.shard_rows):
+        raise ValueError("the rows must be encoded and sharded as the training expects")
+    figures = []
+    for wave in np.random.default_rng([state.settings.seed, state.epoch + 1]).permutation(len(shards.waves)).tolist():
+        sums = fold_partitions(shards.waves[wave], partial(_train_shard, wave=wave, state=state), _add_up)
+        if sums is None:
+            continue
+        rows, batches, loss, steps, optimizer = sums
+        state = replace(state, optimizer=(optimizer / rows).astype(np.float32), steps=state.steps + round(steps / rows))
+        figures.append((rows, batches, loss))
+    rows, batches, loss = _add_up(figures)
     report = EpochReport(state.epoch + 1, rows, loss / batches)
     log.info("epoch %d: %d rows, mean loss %.4f", *report)
-    return replace(
-        state,
-        optimizer=(weighted_optimizer / rows).astype(np.float32),
-        steps=state.steps + math.ceil(batches / shards.count),
-        history=(*state.history, report),
-    )
+    return replace(state, history=(*state.history, report))
 
 
-def _train_shard(batches: Iterator[pa.RecordBatch], shard: int, state: TrainingState) -> tuple | None:
-    """One shard's rows, batches, summed loss, and resulting optimizer state times its rows."""
+def _train_shard(batches: Iterator[pa.RecordBatch], shard: int, wave: int, state: TrainingState) -> tuple | None:
+    """One shard's rows, batches and summed loss, and its steps and resulting optimizer state, both times its rows."""
     blocks = [as_matrix(batch["example"], len(state.centre) + 1) for batch in batches]
     if not blocks:
         return None
@@ -180,17 +207,18 @@ def _train_shard(batches: Iterator[pa.RecordBatch], shard: int, state: TrainingS
 
     settings, optimizer = state.settings, state.optimizer.copy()
     layers = network.unflatten(optimizer[0], state.widths)
-    random = np.random.default_rng([settings.seed, state.epoch + 1, shard])
+    random = np.random.default_rng([settings.seed, state.epoch + 1, wave + 1, shard + 1])
     order = random.permutation(len(examples))
     losses = []
-    # Batches are evened out, because a remainder of a few rows in every shard would take a full, noisy step.
-    for batch in np.array_split(order, math.ceil(len(order) / settings.batch_size)):
+    for batch in np.split(order, range(settings.batch_size, len(order), settings.batch_size)):
         loss, gradient = network.loss_and_gradient(
             layers, inputs[batch], target[batch], settings.reg_weight, settings.dropout, random
         )
         losses.append(loss)
-        network.adam_step(optimizer, gradient, state.steps + len(losses), settings.learning_rate)
-    return len(order), len(losses), sum(losses), optimizer.astype(float) * len(order)
+        # A row in the shard's short last batch weighs no more than any other.
+        weighted = gradient * (len(batch) / settings.batch_size)
+        network.adam_step(optimizer, weighted, state.steps + len(losses), settings.learning_rate)
+    return len(order), len(losses), sum(losses), len(losses) * len(order), optimizer.astype(float) * len(order)
 
 
 def _add_up(results: Sequence[tuple]) -> tuple:

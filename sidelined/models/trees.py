@@ -1,7 +1,8 @@
 """Weighted gradient-boosted trees on MLlib, with a patience rule for how many trees to keep."""
 
+import math
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -11,12 +12,16 @@ from pyspark.sql import functions as F
 from sidelined.columns import TARGET
 from sidelined.functions.targets import days_from_log, sample_weight
 from sidelined.models.encoding import Encoding
-from sidelined.models.sharding import shard_count, spread_by_key
+from sidelined.models.sharding import spread_by_key
 from sidelined.runtime.folders import replacing
 from sidelined.runtime.intermediates import materialize
 from sidelined.sources.tables import publish, small_table, table_path
 
 PATIENCE = 50
+SHARD_ROWS = 16_384
+
+# When patience has not run out, the next fit may be this many times as long.
+GROWTH = 4
 
 
 @dataclass(frozen=True)
@@ -91,12 +96,14 @@ class TreeRows:
     rows: DataFrame
 
     @classmethod
-    def of(cls, labelled: DataFrame, encoding: Encoding, weighted: bool = True) -> "TreeRows":
+    def of(
+        cls, labelled: DataFrame, encoding: Encoding, shard_rows: int = SHARD_ROWS, weighted: bool = True
+    ) -> "TreeRows":
         """Prepare labelled rows. Validation rows are not ``weighted``, so that their error is a plain mean."""
         row_count = labelled.count()
         if not row_count:
             raise ValueError("there are no rows to fit or validate on")
-        ordered = spread_by_key(labelled, shard_count(labelled.sparkSession, row_count))
+        ordered = spread_by_key(labelled, math.ceil(row_count / shard_rows))
         weight = sample_weight(TARGET) if weighted else "1D"
         rows = _with_features(ordered, encoding).selectExpr("features", f"{TARGET} AS label", f"{weight} AS weight")
         return cls(encoding, materialize(rows))
@@ -123,12 +130,20 @@ def fit_until_no_gain(
 ) -> tuple[TreeModel, list[float]]:
     """Fit trees and keep those up to the lowest validation error. Returns the model and the error after each tree.
 
-    MLlib can neither wait out a bad stretch nor continue a fit, so all trees are grown, one pass scores every prefix
-    of them, and the patience rule cuts both curve and model.
+    MLlib can neither wait out a bad stretch nor continue a fit, but a longer fit begins with the very trees of a
+    shorter one. So fits of growing length are tried until patience runs out within one. Together, the shorter ones have
+    at most a third as many trees as the last.
     """
-    model = fit_trees(train, settings)
-    curve = until_no_gain(model.ensemble.evaluateEachIteration(val.rows, "absolute"), patience)
-    return model.first_trees(val.rows.sparkSession, curve.index(min(curve)) + 1), curve
+    lengths = [settings.max_trees]
+    while lengths[-1] // GROWTH > patience:
+        lengths.append(lengths[-1] // GROWTH)
+    for length in reversed(lengths):
+        model = fit_trees(train, replace(settings, max_trees=length))
+        curve = until_no_gain(model.ensemble.evaluateEachIteration(val.rows, "absolute"), patience)
+        best = curve.index(min(curve)) + 1
+        if len(curve) == best + patience:
+            break
+    return model.first_trees(val.rows.sparkSession, best), curve
 
 
 def until_no_gain(errors: Iterable[float], patience: int = PATIENCE) -> list[float]:

@@ -172,7 +172,7 @@ def two_head_warm_start(
     released = load_bundle(spark, model_dir or data_dir)
     rows = read_panel(spark, data_dir, rules).split(*FULL_TRAIN)
 
-    shards = Shards.of(rows, released.encoding)
+    shards = Shards.of(rows, released.encoding, settings.network.shard_rows)
     state, snapshots = TrainingState.from_bundle(released, shards, settings.network), [released]
     while state.epoch < settings.network.epochs:
         state = run_epoch(shards, state)

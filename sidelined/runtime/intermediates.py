@@ -25,14 +25,14 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, figures["row_count"]
 
 
-def materialize_columns(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize_columns(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Materialize a wide table as Parquet, so that each later pass reads only the columns it uses.
 
     The files are this run's own, and go away when the application ends.
     """
     spark = rows.sparkSession
     path = fresh_folder(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     file_system, location = hadoop_path(spark, path)
     file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)

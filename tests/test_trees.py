@@ -1,5 +1,7 @@
 """Boosted trees, and the comparisons that include them. Every tree costs several Spark jobs, so ensembles are short."""
 
+from dataclasses import astuple, replace
+
 import numpy as np
 import pytest
 
@@ -7,7 +9,7 @@ from sidelined.columns import TARGET
 from sidelined.models.encoding import Encoding
 from sidelined.models.experiment import DEFAULT_SETTINGS, ModelSettings, Scores, best_ranking, lowest_error
 from sidelined.models.network_training import NetworkSettings
-from sidelined.models.trees import TreeModel, TreeRows, TreeSettings, fit_trees, until_no_gain
+from sidelined.models.trees import TreeModel, TreeRows, TreeSettings, fit_trees, fit_until_no_gain, until_no_gain
 from sidelined.plans import training
 from sidelined.plans.study import run_study
 from sidelined.sources.csv_folders import write_csv
@@ -53,6 +55,39 @@ def test_leaf_limits_become_depths():
     assert [settings.max_depth for settings in (*DEFAULT_SETTINGS.tree_grid, DEFAULT_SETTINGS.trees)] == [5, 6, 5, 6]
 
 
+def test_the_studys_default_settings():
+    assert astuple(DEFAULT_SETTINGS.trees) == (500, 0.05, 64, 0.8, 0.8, 20, 42) and DEFAULT_SETTINGS.patience == 50
+    assert astuple(DEFAULT_SETTINGS.final_trees) == (200, 0.05, 50, 0.8, 0.8, 20, 42)
+    assert [astuple(entry)[:5] for entry in DEFAULT_SETTINGS.tree_grid] == [
+        (100, 0.1, 31, 1, 1), (200, 0.05, 50, 1, 1), (150, 0.2, 20, 1, 1),
+    ]
+    assert astuple(DEFAULT_SETTINGS.network)[:6] == (0.001, 1, 10, 1024, 0.2, 128)
+    assert DEFAULT_SETTINGS.ridge_penalty == 1
+    assert DEFAULT_SETTINGS.network_grid == tuple(
+        replace(DEFAULT_SETTINGS.network, learning_rate=rate, reg_weight=weight)
+        for rate, weight in [(0.001, 1), (0.001, 2), (0.0005, 1), (0.0005, 2)]
+    )
+
+
+def test_a_plateau_ends_the_growing_and_a_longer_fit_begins_like_a_shorter_one(spark, monkeypatch):
+    rows = spark.range(400).selectExpr("id AS player_id", "1 AS season_id", "id % 20 AS age")
+    train, val = (
+        TreeRows.of(rows.selectExpr("*", f"{target} AS {TARGET}"), Encoding(("age",)), weighted=False)
+        for target in ("1D + age", "10.5D")
+    )
+    settings, grown = TreeSettings(max_leaves=2), []
+
+    def counting(rows, attempt):
+        grown.append(attempt.max_trees)
+        return fit_trees(rows, attempt)
+
+    monkeypatch.setattr("sidelined.models.trees.fit_trees", counting)
+    model, curve = fit_until_no_gain(train, val, settings, patience=5)
+    assert (settings.max_trees, grown, model.tree_count, len(curve)) == (500, [7], 1, 6)
+    longer = fit_trees(train, replace(settings, max_trees=9)).ensemble.evaluateEachIteration(val.rows, "absolute")
+    assert longer[:6] == pytest.approx(curve, abs=1e-12)
+
+
 def test_a_tree_adds_the_learning_rate_times_the_residual(spark):
     rows = spark.range(400).selectExpr("id AS player_id", "1 AS season_id", "id % 2 AS age", "id DIV 200 AS goals")
     rows = rows.selectExpr("*", f"1D + 4 * age + 2 * goals AS {TARGET}")
