@@ -9,15 +9,21 @@ from pyspark.sql import DataFrame
 
 from sidelined.functions.sql import array_of, case, is_in, literal
 from sidelined.operators.shaping import aggregate, union_all
-from sidelined.sources.csv_records import BYTE_ORDER_MARK, type_records
+from sidelined.sources.csv_records import (
+    BYTE_ORDER_MARK,
+    FIELD,
+    QUOTED,
+    column_positions,
+    field_at,
+    header_names,
+    split_fields,
+    type_records,
+)
 from sidelined.sources.schemas import required_columns
 from sidelined.sources.tables import Sources
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf'(?:{_QUOTED}|(?:[^",\r\n]++|\r(?!\n))*+)'
-_WELL_QUOTED_FILE = rf"\A{_FIELD}(?:(?:,|\r?\n){_FIELD})*+\z"
-_RECORD = rf'(?:{_QUOTED}|[^"\r\n]++|\r(?!\n))++'
-_FIELD_AFTER_COMMA = rf",({_QUOTED}|[^,]*+)"
+_WELL_QUOTED_FILE = rf"\A{FIELD}(?:(?:,|\r?\n){FIELD})*+\z"
+_RECORD = rf'(?:{QUOTED}|[^"\r\n]++|\r(?!\n))++'
 
 _FILE = ("file_id", "dataset")
 
@@ -32,29 +38,27 @@ def parse_deliveries(files: DataFrame, table: str) -> DataFrame:
     columns = required_columns(table)
     text = f"IF(startswith(content, {literal(BYTE_ORDER_MARK)}), substr(content, 2), content) AS text"
     lines = f"IF(text RLIKE {literal(_WELL_QUOTED_FILE)}, regexp_extract_all(text, {literal(_RECORD)}, 0), NULL)"
-    header = f"transform({_split_fields('get(lines, 0)')}, name -> {_unquote('name')})"
     split = files.where(f"dataset = {literal(table)}").selectExpr(*_FILE, text).selectExpr(*_FILE, f"{lines} AS lines")
 
-    wanted = array_of(columns)
-    missing = f"array_except({wanted}, header)"
+    missing = f"array_except({array_of(columns)}, header)"
     faults = [
         ("lines IS NULL", "'broken_quoting'"),
         ("size(lines) = 0", "'no_header'"),
         (f"size({missing}) > 0", f"concat('missing_columns: ', array_join({missing}, ', '))"),
     ]
-    bound = split.selectExpr("*", f"{header} AS header").selectExpr(
+    bound = split.selectExpr("*", f"{header_names('get(lines, 0)')} AS header").selectExpr(
         *_FILE,
         "lines",
         f"{case(faults)} AS file_fault",
         "size(header) AS width",
-        f"transform({wanted}, name -> int(array_position(header, name)) - 1) AS positions",
+        f"{column_positions(columns, 'header')} AS positions",
     )
 
     body = "IF(file_fault IS NULL, slice(lines, 2, size(lines)), NULL)"
     records = bound.selectExpr("* EXCEPT (lines)", f"posexplode_outer({body}) AS (line, record)").selectExpr(
-        "*", "line + 1 AS record_no", f"{_split_fields('record')} AS fields"
+        "*", "line + 1 AS record_no", f"{split_fields('record')} AS fields"
     )
-    fields = {name: _unquote(f"get(fields, positions[{index}])") for index, name in enumerate(columns)}
+    fields = {name: field_at("fields", f"positions[{index}]") for index, name in enumerate(columns)}
     carried = [*_FILE, "file_fault", "record_no", "record"]
     typed = type_records(records, columns, fields, "size(fields) > width", carried)
     return typed.selectExpr("* EXCEPT (record)", "IF(reject_reason IS NULL, NULL, record) AS record")
@@ -89,12 +93,3 @@ def ledger_entries(parsed: DataFrame) -> DataFrame:
         "count(record_no) - count(reject_reason) AS accepted_records",
         "count(reject_reason) AS rejected_records",
     )
-
-
-def _split_fields(record: str) -> str:
-    quoted = f"regexp_extract_all(concat(',', {record}), {literal(_FIELD_AFTER_COMMA)}, 1)"
-    return f"""IF(contains({record}, '"'), {quoted}, split({record}, ','))"""
-
-
-def _unquote(field: str) -> str:
-    return f"""IF(startswith({field}, '"'), replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""

@@ -120,6 +120,45 @@ def test_each_file_of_a_folder_binds_by_its_own_header(spark, tmp_path):
     ]
 
 
+@pytest.fixture
+def tiny_splits(spark):
+    settings = {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    for name, value in {**settings, "spark.sql.files.openCostInBytes": "0"}.items():
+        spark.conf.set(name, value)
+    yield
+    for name in [*settings, "spark.sql.files.openCostInBytes"]:
+        spark.conf.unset(name)
+
+
+def test_folders_and_deliveries_accept_and_reject_the_same_wherever_files_are_split(
+    spark, tmp_path, tiny_splits, either_size
+):
+    notes = ['"x\n\n""1,,y,2\r\n"', "plain", '"' + "9,,inside,9\n" * 60 + '"', '"\n"', '""']
+    files = {
+        **{file_id: FILES[file_id] for file_id in (1, 2, 4, 7, 8)},
+        10: f"{HEADER}\r\n1,,Attack,180\n2,,Attack,181\n3,,Attack,182\n",
+        11: f"{HEADER}\n1,,Attack,180\r\n",
+        12: f'{HEADER}\n1,,"Attack,180\n2,,Attack,181\n3,,Attack,182\n',
+        13: f"{HEADER}\n4,,Attack,180,,surplus\n",
+        14: f'{HEADER}\n1,,5" tall,180\n2,,Attack,181\n3,,6" tall,182\n',
+        15: "\n" * 400 + f'{HEADER},"two\nlines"\n' + "".join(f"{n},,{notes[n % 5]},{n}\n" for n in range(12)),
+    }
+    (tmp_path / PROFILES).mkdir()
+    for file_id, content in files.items():
+        (tmp_path / PROFILES / str(file_id)).write_bytes(content.encode())
+    rows = [{"file_id": file_id, "dataset": PROFILES, "content": content} for file_id, content in files.items()]
+    delivered = parse_mixed_deliveries(table_of(spark, DELIVERIES, rows))
+    file_id = "bigint(substring_index(source_file, '/', -1)) AS file_id"
+    read = read_csv_table(spark, str(tmp_path), PROFILES).selectExpr("*", file_id)
+
+    assert spark.read.text(f"{tmp_path}/{PROFILES}/15").rdd.getNumPartitions() > 5
+    accepted = accepted_records(delivered, PROFILES)
+    assert_same_rows(read.where("reject_reason IS NULL").select(accepted.columns), accepted)
+    rejected = tuples(read.where("reject_reason IS NOT NULL").select("file_id", "reject_reason"))
+    assert rejected == tuples(rejections(delivered).select("file_id", "reason"))
+    assert rejected[-3:] == [(12, "broken_quoting"), (13, "too_many_fields"), (14, "broken_quoting")]
+
+
 def test_a_folder_file_without_a_required_column_stops_the_job(spark, tmp_path):
     (tmp_path / PROFILES).mkdir()
     (tmp_path / PROFILES / "short.csv").write_text("player_id,position,date_of_birth\n")
