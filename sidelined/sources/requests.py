@@ -2,6 +2,7 @@
 
 import secrets
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +10,8 @@ from sidelined.columns import CATEGORY_INPUT, MODEL_INPUTS, NUMERIC_INPUTS
 from sidelined.functions.sql import array_of, case, literal
 from sidelined.functions.text import decimal_number, form_decode
 from sidelined.operators.shaping import derive_once
+from sidelined.runtime.shipping import ship_package
+from sidelined.sources.json_objects import simplified_object
 
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unreadable')"
@@ -57,6 +60,9 @@ def _with_json_object(requests: DataFrame) -> DataFrame:
 
     Spark stops reading after the first JSON value and ignores whatever trails it. So the body is parsed as an array
     item between two seals that it cannot know, and both must be found right next to it.
+
+    Spark's parser also turns down valid objects: very long numbers or keys, deep nesting, and keys that repeat inside
+    an input. Only the bodies that it turned down go to Python, which writes the valid ones anew in a simple form.
     """
     seal = secrets.token_hex(8)
     opening, closing = f'{{"items":[{{"seal":"{seal}"}},', f',{{"seal":"{seal}"}}]}}'
@@ -66,7 +72,18 @@ def _with_json_object(requests: DataFrame) -> DataFrame:
 
     sealed = " AND ".join(f"string(get(_parsed.items, {index}).seal) = {literal(seal)}" for index in (0, 2))
     intact = f"_parsed.unreadable IS NULL AND size(_parsed.items) = 3 AND {sealed}"
-    return derive_once(requests, "_parsed", parsed).selectExpr("*", f"IF({intact}, _parsed.items[1], NULL) AS _record")
+    first = derive_once(requests, "_parsed", parsed).selectExpr(
+        *requests.columns, f"IF({intact}, _parsed.items[1], NULL) AS _read"
+    )
+
+    @F.arrow_udf("string")
+    def simplified(bodies: pa.Array) -> pa.Array:
+        return pa.array([body and simplified_object(body, MODEL_INPUTS) for body in bodies.to_pylist()], pa.string())
+
+    ship_package(requests.sparkSession)
+    doubtful = F.expr("IF(_read IS NULL AND contains(body, '}'), make_valid_utf8(body), NULL)")
+    second = first.withColumn("_simple", simplified(doubtful))
+    return derive_once(second, "_record", f"coalesce(_read, from_json(_simple, 'struct<seal: variant, {inputs}>'))")
 
 
 def _json_string(value: str) -> str:
