@@ -5,21 +5,28 @@ slices, whatever the size of its groups and ties. A summary with one row per sli
 how many rows come before it. Group columns and ranked values must not be null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sidelined.functions.sql import over, stack
-from sidelined.operators.joins import broadcast_if_small
-from sidelined.operators.shaping import aggregate
+from sidelined.operators.joins import broadcast_if_small, lookup_join
+from sidelined.operators.shaping import aggregate, value_counts
 from sidelined.runtime.intermediates import materialize, materialize_counted
+from sidelined.runtime.shipping import ship_package
 
 # With no more distinct values than this in all, no group is large, and a plain window totals them.
 MAX_UNSLICED_VALUES = 200_000
 
+_OFFSETS_PER_BATCH = 65_536
+
 
 def with_ranks(rows: DataFrame, value: str, tie_break: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
-    """Rank the rows of each group by an expression, ascending.
+    """Rank the rows of each group by a numeric expression, ascending.
 
     Adds ``place`` (1, 2, ... with ties settled by the ``tie_break`` columns), ``average_rank`` (tied rows share the
     mean of their places) and ``group_rows``. The sort reads its input twice, so materialize costly rows first.
@@ -34,17 +41,30 @@ def with_ranks(rows: DataFrame, value: str, tie_break: Sequence[str], groups: Se
     slices, size = _slice_offsets(ordered, groups, measures)
     offsets = slices.selectExpr(*groups, "_slice", "group_rows", "_before + 1 - _first AS _shift")
 
-    placed = ordered.join(broadcast_if_small(offsets, size), [*groups, "_slice"])
+    # The offsets depend on the rows' neighbours, so the optimizer must not move a filter in front of them.
+    ship_package(rows.sparkSession)
+    to_middle = F.arrow_udf(_offsets_to_middle, "double").asNondeterministic()
+    tied = ordered.withColumn("_to_middle", to_middle(F.struct(*groups, (F.col("_value") + 0).alias("_value"))))
+
+    placed = tied.join(broadcast_if_small(offsets, size), [*groups, "_slice"])
     placed = placed.join(broadcast_if_small(_edge_ranks(slices, groups), 2 * size), [*groups, "_value"], "left")
-    place, tie = "_serial + _shift", over([*groups, "_slice", "_value"])
+    place = "_serial + _shift"
     return placed.selectExpr(
-        *rows.columns,
-        f"{place} AS place",
-        f"coalesce(_edge_rank, (min({place}) {tie} + max({place}) {tie}) / 2) AS average_rank",
-        "group_rows",
+        *rows.columns, f"{place} AS place", f"coalesce(_edge_rank, {place} + _to_middle) AS average_rank", "group_rows"
     )
 
 
+def with_ranks_by_count(rows: DataFrame, column: str, counted: DataFrame | None = None) -> DataFrame:
+    """Add the ``average_rank`` of a column with far fewer values than rows, from its value counts and with no sort.
+
+    ``counted`` may be a table with the same values that is cheaper to scan.
+    """
+    counts = value_counts(rows if counted is None else counted, column).selectExpr("*", "true AS _table")
+    ranks = with_running_total(counts, column, ["_table"])
+    ranks = ranks.selectExpr(column, "rows_before + (row_count + 1) / 2 AS average_rank")
+    return lookup_join(rows, ranks, column, counted)
+
+
 def with_running_total(counts: DataFrame, value: str, groups: Sequence[str]) -> DataFrame:
     """Add ``rows_before`` and ``group_rows`` to a table with one ``row_count`` per group and distinct value."""
     counts, size = materialize_counted(counts)
@@ -85,3 +105,23 @@ def _edge_ranks(slices: DataFrame, groups: Sequence[str]) -> DataFrame:
     last_tie = ("_high.value", "1 - _high.negated_serial - _first", "_rows")
     ties = slices.selectExpr(*groups, "_before", stack([first_tie, last_tie], ["_value", "_from", "_to"]))
     return aggregate(ties, [*groups, "_value"], "(min(_before + _from) + max(_before + _to)) / 2 AS _edge_rank")
+
+
+def _offsets_to_middle(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """For each row of a sorted slice, how far ahead the middle of its tie lies. An open tie is held as a count."""
+    last, open_rows = None, 0
+
+    def offsets(ties: np.ndarray) -> Iterator[pa.Array]:
+        ends = np.cumsum(ties)
+        for start in range(0, ties.sum(), _OFFSETS_PER_BATCH):
+            places = np.arange(start, min(start + _OFFSETS_PER_BATCH, ends[-1]))
+            yield pa.array((ends - (ties + 1) / 2)[ends.searchsorted(places, "right")] - places)
+
+    for batch in batches:
+        keys = batch if last is None else pa.concat_arrays([last, batch])
+        ends = np.unique(np.concatenate([pc.run_end_encode(field).run_ends for field in keys.flatten()]))
+        ties = np.diff(ends, prepend=0).astype(np.int64)
+        ties[0] += max(open_rows - 1, 0)
+        yield from offsets(ties[:-1])
+        last, open_rows = batch[-1:], ties[-1]
+    yield from offsets(np.array([open_rows]))
