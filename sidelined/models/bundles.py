@@ -3,20 +3,20 @@
 A model folder holds a ``model_bundles`` table, so a freshly trained model is served exactly like a released one.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from itertools import pairwise
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sidelined.columns import MODEL_INPUTS
+from sidelined.functions.sql import is_in
 from sidelined.models.encoding import Encoding
 from sidelined.models.network import Layers, flatten, widths_of
-from sidelined.operators.shaping import collect_bounded
 from sidelined.sources.schemas import BUNDLES, SCHEMAS, ddl
 from sidelined.sources.tables import has_table, publish, read_table, small_table, table_path
 
@@ -24,14 +24,21 @@ FIRST_LAYER_UNITS = 256
 DEFAULT_HIDDEN_DIM = 128
 DEFAULT_REG_WEIGHT = 1.0
 
-# Bundles travel to every scoring task, at about 0.3 MB each.
-MAX_BUNDLES = 200
+# Bundles travel to every scoring task, at about 0.3 MB each, so many are worked off in groups of this size.
+BUNDLES_AT_ONCE = 32
 
 
 class BundleError(ValueError):
     """A bundle is missing or does not describe a usable network."""
 
 
+class Release(NamedTuple):
+    """A stored bundle without its weights. Releases sort from the oldest to the newest."""
+
+    released_at: datetime
+    model_id: int
+
+
 @dataclass(frozen=True, eq=False)
 class Bundle:
     """A two-head network on unscaled inputs. ``model_id`` and ``released_at`` are set once it is released."""
@@ -105,11 +112,25 @@ class Bundle:
         }
 
 
-def load_bundles(spark: SparkSession, model_dir: str, last: int | None = None) -> list[Bundle]:
-    """The bundles of a model folder from the oldest to the newest, or only the ``last`` few of them."""
-    rows = read_table(spark, model_dir, BUNDLES).orderBy(F.desc("released_at"), F.desc("model_id"))
-    newest_first = collect_bounded(rows if last is None else rows.limit(last), MAX_BUNDLES, "model bundles")
-    return [Bundle.from_record(row.asDict()) for row in reversed(newest_first)]
+def list_releases(spark: SparkSession, model_dir: str) -> list[Release]:
+    """The releases of a model folder, oldest first. No weights are read."""
+    return sorted(Release(*row) for row in read_table(spark, model_dir, BUNDLES).select(*Release._fields).collect())
+
+
+def load_releases(spark: SparkSession, model_dir: str, releases: Sequence[Release]) -> list[Bundle]:
+    """The bundles of some releases, in their order."""
+    if not releases:
+        return []
+    rows = read_table(spark, model_dir, BUNDLES).where(is_in("model_id", [release.model_id for release in releases]))
+    bundles = {record["model_id"]: Bundle.from_record(record) for record in rows.toArrow().to_pylist()}
+    return [bundles[release.model_id] for release in releases]
+
+
+def bundle_groups(spark: SparkSession, model_dir: str) -> Iterator[list[Bundle]]:
+    """All bundles of a model folder, oldest first, loaded one bounded group at a time. There is at least one group."""
+    releases = list_releases(spark, model_dir)
+    for start in range(0, max(len(releases), 1), BUNDLES_AT_ONCE):
+        yield load_releases(spark, model_dir, releases[start : start + BUNDLES_AT_ONCE])
 
 
 def load_bundle(spark: SparkSession, model_dir: str, model_id: int | None = None) -> Bundle:

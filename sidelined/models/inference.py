@@ -1,7 +1,7 @@
 """Scoring tables and streams with two-head networks, without a shuffle.
 
 Only the matrix products run in Python, on Arrow batches. Each function adds ``probability``, ``log_days`` and
-``predicted_days``; the last is null for a row with a null input or a result that is not finite. With ``floor``,
+``predicted_days``; the last is null for a row with a null input, and infinite where it overflows. With ``floor``,
 negative predictions become 0.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sidelined.functions.sql import array_of
-from sidelined.functions.targets import days_from_log, finite
+from sidelined.functions.targets import days_from_log, without_nan
 from sidelined.models.bundles import Bundle
 from sidelined.models.encoding import Encoding
 from sidelined.models.network import forward
@@ -66,4 +66,4 @@ def _score(rows: DataFrame, bundles: Sequence[Bundle], indexes: str, floor: bool
 
     outputs = two_heads(F.expr(shared.vector), F.expr(f"CAST({indexes} AS ARRAY<INT>)"))
     scored = rows.select("*", F.inline(outputs)).selectExpr("* EXCEPT (logit)", "1 / (1 + exp(-logit)) AS probability")
-    return scored.selectExpr("*", f"{finite(days_from_log('probability * log_days', floor))} AS predicted_days")
+    return scored.selectExpr("*", f"{without_nan(days_from_log('probability * log_days', floor))} AS predicted_days")

@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sidelined.functions.categories import risk_band
-from sidelined.functions.sql import case, literal
-from sidelined.functions.targets import prediction_message, shown_days
+from sidelined.functions.targets import finite, prediction_message, shown_days
 from sidelined.models.bundles import Bundle
 from sidelined.models.inference import model_id_of, score, score_with_chosen
+from sidelined.models.releases import current_release
 from sidelined.sources.requests import with_aligned_inputs, with_form_inputs, with_json_inputs
 
 ANSWER = ("predicted_days_missed", "risk_level")
@@ -29,8 +30,8 @@ def answer_requests(requests: DataFrame, bundle: Bundle) -> DataFrame:
 
 def answer_requests_as_released(requests: DataFrame, bundles: Sequence[Bundle]) -> DataFrame:
     """Like ``answer_requests``, with the ``model_id`` current at ``received_at``. Bundles come oldest first."""
-    releases = [(f"received_at >= {literal(bundle.released_at)}", str(index)) for index, bundle in enumerate(bundles)]
-    scored = score_with_chosen(with_json_inputs(requests), bundles, case(reversed(releases), otherwise="-1"))
+    current = current_release([bundle.released_at for bundle in bundles])
+    scored = score_with_chosen(with_json_inputs(requests), bundles, current)
     return _with_answer(scored.selectExpr("*", f"{model_id_of(bundles)} AS model_id"))
 
 
@@ -41,7 +42,7 @@ def answer_posts(posts: DataFrame, bundle: Bundle) -> DataFrame:
 
 
 def _with_answer(scored: DataFrame) -> DataFrame:
-    """The band comes from the unrounded days, so 1.04 is shown as 1.0 and is still ``Low``."""
-    return scored.selectExpr(
+    """A prediction that overflowed is no answer. The band comes from the unrounded days, so 1.04 is still ``Low``."""
+    return scored.withColumn("predicted_days", F.expr(finite("predicted_days"))).selectExpr(
         "*", f"{shown_days('predicted_days')} AS predicted_days_missed", f"{risk_band('predicted_days')} AS risk_level"
     )

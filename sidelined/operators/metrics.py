@@ -28,6 +28,8 @@ MAX_SURPRISE = 100
 RANK_STEPS = 500
 MAX_SKETCHED_GROUPS = 1000
 
+_RISK = "coalesce(predicted_days, double('inf'))"
+
 
 def prediction_metrics(predictions: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Per group: ``n``, ``mae_days``, the exact ``spearman`` and ``top_decile_capture``.
@@ -61,9 +63,9 @@ def prediction_metrics(predictions: DataFrame, groups: Sequence[str]) -> DataFra
 
 
 def _ranked_by_risk(predictions: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Rank from the highest prediction down. Those that overflowed, and so are null, tie at the top."""
+    """Rank from the highest prediction down. Those that overflowed tie at the top, with any that are null."""
     stored = materialize(predictions.selectExpr(*dict.fromkeys([*groups, *KEYS]), "actual_days", "predicted_days"))
-    return with_ranks(stored, "-coalesce(predicted_days, double('inf'))", KEYS, groups)
+    return with_ranks(stored, f"-{_RISK}", KEYS, groups)
 
 
 def sketched_spearman(predictions: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -73,7 +75,8 @@ def sketched_spearman(predictions: DataFrame, groups: Sequence[str]) -> DataFram
     rank, and since the quantiles include both extremes, a side has constant ranks only if it is constant.
     """
     sides = ["actual_days", "predicted_days"]
-    stored = materialize(predictions.selectExpr(*groups, *sides)).withColumn("_group", F.xxhash64(*groups))
+    values = predictions.selectExpr(*groups, "actual_days", f"{_RISK} AS predicted_days")
+    stored = materialize(values).withColumn("_group", F.xxhash64(*groups))
     sketches = [f"{sketched_quantiles(side, np.linspace(0, 1, RANK_STEPS + 1))} AS {side}" for side in sides]
     quantiles = collect_bounded(aggregate(stored, ["_group"], *sketches), MAX_SKETCHED_GROUPS, "groups")
 

@@ -35,7 +35,7 @@ def input_reliance(train: DataFrame, held_out: DataFrame, bundle: Bundle) -> Dat
         score_with_each(intact, blanked, floor=True),
         [f"{per_model(MODEL_INPUTS, 'string')} AS feature"],
         "count(*) AS n",
-        "avg(abs(predicted_days - intact)) AS mean_abs_change",
+        "avg(IF(predicted_days = intact, 0D, abs(predicted_days - intact))) AS mean_abs_change",
         "avg(abs(next_season_days - intact)) AS mae_days",
         "avg(abs(next_season_days - predicted_days)) AS blanked_mae_days",
     )
@@ -50,7 +50,7 @@ def band_shift(records: DataFrame, old: Bundle, new: Bundle) -> DataFrame:
     """How many records move from each risk band to each other when one network replaces another."""
     before = score(records, old).selectExpr(*MODEL_INPUTS, "predicted_days AS old_days")
     return aggregate(
-        score(before, new).where("old_days IS NOT NULL AND predicted_days IS NOT NULL"),
+        score(before, new).where("old_days < double('inf') AND predicted_days < double('inf')"),
         [f"{risk_band('old_days')} AS old_band", f"{risk_band('predicted_days')} AS new_band"],
         "count(*) AS requests",
         "avg(abs(predicted_days - old_days)) AS mean_abs_change",

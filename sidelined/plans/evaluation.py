@@ -3,19 +3,22 @@
 Bundles are read from ``model_dir``, or from the data folder if none is given. "The model" is the newest release.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sidelined.columns import KEYS
 from sidelined.functions.categories import risk_band
 from sidelined.functions.sql import over
-from sidelined.models.bundles import Bundle, export_bundle, load_bundle, load_bundles
+from sidelined.models.bundles import Bundle, bundle_groups, export_bundle, load_bundle
 from sidelined.models.inference import model_id_of, per_model, score, score_with_each
 from sidelined.operators import metrics
 from sidelined.operators.monitoring import input_reliance
 from sidelined.operators.panel import Panel
 from sidelined.operators.prepared import read_panel
-from sidelined.operators.ranking import with_ranks
-from sidelined.operators.shaping import aggregate
+from sidelined.operators.ranking import with_ranks, with_ranks_by_count
+from sidelined.operators.shaping import aggregate, union_all
 from sidelined.rules import DEFAULT_RULES, StudyRules
 from sidelined.runtime.concurrency import in_parallel, together
 from sidelined.runtime.folders import output_folder
@@ -35,13 +38,21 @@ def panel_and_model(
     return panel, bundle
 
 
-def _panel_and_models(
-    spark: SparkSession, data_dir: str, model_dir: str | None, rules: StudyRules
-) -> tuple[Panel, list[Bundle]]:
-    panel, bundles = together(
-        spark, lambda: read_panel(spark, data_dir, rules), lambda: load_bundles(spark, model_dir or data_dir)
-    )
-    return panel, bundles
+def _for_all_models(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None,
+    rules: StudyRules,
+    summarize: Callable[[Panel, list[Bundle]], DataFrame],
+) -> DataFrame:
+    """Summarize the panel under each group of releases. Storing a summary lets go of its group's weights."""
+    groups = bundle_groups(spark, model_dir or data_dir)
+    panel, first = together(spark, lambda: read_panel(spark, data_dir, rules), lambda: next(groups))
+    summaries = [summarize(panel, first)]
+    for bundles in groups:
+        summaries[-1] = materialize(summaries[-1])
+        summaries.append(summarize(panel, bundles))
+    return union_all(summaries)
 
 
 def _outcomes(panel: Panel, bundle: Bundle, floor: bool = False) -> DataFrame:
@@ -59,26 +70,35 @@ def model_comparison(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, rules: StudyRules = DEFAULT_RULES
 ) -> DataFrame:
     """Compare all releases on each split by error in days, rank correlation and the hit rate of their top tenth."""
-    outcomes = _outcomes_of_each(*_panel_and_models(spark, data_dir, model_dir, rules))
-    return metrics.prediction_metrics(outcomes, ["model_id", "split"])
+
+    def compare(panel: Panel, bundles: list[Bundle]) -> DataFrame:
+        return metrics.prediction_metrics(_outcomes_of_each(panel, bundles), ["model_id", "split"])
+
+    return _for_all_models(spark, data_dir, model_dir, rules, compare)
 
 
 def approx_spearman(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, rules: StudyRules = DEFAULT_RULES
 ) -> DataFrame:
     """Estimate each release's rank correlation on each split, where exact ranks would cost too much."""
-    outcomes = _outcomes_of_each(*_panel_and_models(spark, data_dir, model_dir, rules))
-    return metrics.sketched_spearman(outcomes, ["model_id", "split"])
+
+    def estimate(panel: Panel, bundles: list[Bundle]) -> DataFrame:
+        return metrics.sketched_spearman(_outcomes_of_each(panel, bundles), ["model_id", "split"])
+
+    return _for_all_models(spark, data_dir, model_dir, rules, estimate)
 
 
 def two_head_loss(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, rules: StudyRules = DEFAULT_RULES
 ) -> DataFrame:
     """Compute the two-part training loss of each release on each split."""
-    panel, bundles = _panel_and_models(spark, data_dir, model_dir, rules)
-    reg_weight = per_model([bundle.reg_weight for bundle in bundles], "double")
-    losses = metrics.two_part_loss(score_with_each(panel.labelled, bundles), ["model_index", "split"], reg_weight)
-    return losses.selectExpr(f"{model_id_of(bundles)} AS model_id", "* EXCEPT (model_index)")
+
+    def measure(panel: Panel, bundles: list[Bundle]) -> DataFrame:
+        reg_weight = per_model([bundle.reg_weight for bundle in bundles], "double")
+        losses = metrics.two_part_loss(score_with_each(panel.labelled, bundles), ["model_index", "split"], reg_weight)
+        return losses.selectExpr(f"{model_id_of(bundles)} AS model_id", "* EXCEPT (model_index)")
+
+    return _for_all_models(spark, data_dir, model_dir, rules, measure)
 
 
 def metrics_by_segment(
@@ -94,11 +114,10 @@ def average_rank(
 ) -> DataFrame:
     """Rank all labelled rows by actual and by predicted days, with tied rows sharing their mean rank."""
     outcomes = _outcomes(*panel_and_model(spark, data_dir, model_dir, rules))
-    rows = outcomes.selectExpr(*KEYS, "actual_days", "predicted_days")
-    for side in ("actual", "predicted"):
-        ranked = with_ranks(materialize(rows), f"{side}_days", KEYS)
-        rows = ranked.selectExpr(*rows.columns, f"average_rank AS {side}_rank")
-    return rows
+    rows = materialize(outcomes.selectExpr(*KEYS, "actual_days", "predicted_days"))
+    predicted = with_ranks(rows, "predicted_days", KEYS).selectExpr(*rows.columns, "average_rank AS predicted_rank")
+    both = with_ranks_by_count(predicted, "actual_days", counted=rows)
+    return both.selectExpr(*rows.columns, "average_rank AS actual_rank", "predicted_rank")
 
 
 def capture_curve(
@@ -153,7 +172,11 @@ def model_roundtrip(
 ) -> DataFrame:
     """Export each release to a model folder of its own, load it from there, and describe what the copy predicts."""
     output_dir = output_folder(spark, output_dir, data_dir)
-    panel, bundles = _panel_and_models(spark, data_dir, model_dir, rules)
+    return _for_all_models(spark, data_dir, model_dir, rules, partial(_describe_copies, output_dir=output_dir))
+
+
+def _describe_copies(panel: Panel, bundles: list[Bundle], output_dir: str) -> DataFrame:
+    spark = panel.rows.sparkSession
 
     def copy(bundle: Bundle) -> Bundle:
         folder = f"{output_dir}/model-{bundle.model_id}"

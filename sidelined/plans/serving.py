@@ -6,7 +6,7 @@ Bundles are read from ``model_dir``, or from the data folder if none is given.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sidelined.models.bundles import load_bundle, load_bundles
+from sidelined.models.bundles import list_releases, load_bundle, load_releases
 from sidelined.operators.answers import ANSWER, JSON_REPLY, answer_posts, answer_records, answer_requests
 from sidelined.operators.monitoring import band_shift, input_drift
 from sidelined.operators.prepared import read_panel
@@ -66,7 +66,8 @@ def score_records(spark: SparkSession, input_dir: str, model_dir: str, output_di
 
 def bundle_band_shift(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Replay the logged requests through the two newest releases, to see how many answers change risk band."""
-    bundles = load_bundles(spark, model_dir or data_dir, last=2)
+    model_dir = model_dir or data_dir
+    bundles = load_releases(spark, model_dir, list_releases(spark, model_dir)[-2:])
     if len(bundles) < 2:
         return small_table(spark, [], "old_band string, new_band string, requests bigint, mean_abs_change double")
     return band_shift(json_records(spark, data_dir).where("status = 'ok'"), *bundles)

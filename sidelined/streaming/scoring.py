@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sidelined.functions.categories import risk_band
-from sidelined.models.bundles import load_bundle, load_bundles
+from sidelined.models.bundles import load_bundle
+from sidelined.models.releases import ReleaseCache
 from sidelined.operators.answers import ANSWER, answer_requests, answer_requests_as_released
-from sidelined.operators.shaping import aggregate, newest_per_key
+from sidelined.operators.joins import broadcast_if_small
+from sidelined.operators.shaping import aggregate, newest_per_key, union_all
+from sidelined.runtime.folders import glob_paths
+from sidelined.runtime.intermediates import materialize, materialize_counted
 from sidelined.sources.batch_tables import BatchTable, KeyedTable
 from sidelined.sources.schemas import REQUESTS
 from sidelined.streaming.runner import CATCH_UP, Pace, read_arrivals, start, start_batches
@@ -38,13 +42,18 @@ def answer_across_releases(
 ) -> StreamingQuery:
     """Append a reply for every arriving request, with the model that was current when it was received.
 
-    The model folder is read anew for each micro-batch, so a release takes effect without a restart.
+    The list of releases is read anew for each micro-batch, so a release takes effect without a restart.
     """
-    replies = release_replies(spark, output_dir)
+    replies, releases = release_replies(spark, output_dir), ReleaseCache(spark, model_dir)
 
     def answer(requests: DataFrame, batch: int) -> None:
-        answers = answer_requests_as_released(requests, load_bundles(spark, model_dir))
-        replies.write(answers.selectExpr("request_id", "model_id", "status", *ANSWER), batch)
+        answers = []
+        for period, bundles in releases.deal(requests):
+            # Storing the answers of one period lets go of its weights.
+            answers[-1:] = map(materialize, answers[-1:])
+            answered = answer_requests_as_released(period, bundles)
+            answers.append(answered.selectExpr("request_id", "model_id", "status", *ANSWER))
+        replies.write(union_all(answers), batch)
 
     return start_batches(read_arrivals(spark, input_dir, REQUESTS, pace), answer, output_dir, "release_replies", pace)
 
@@ -59,29 +68,40 @@ def track_daily_risk(
 ) -> StreamingQuery:
     """Keep the number of requests and their mean prediction per day and risk band, unscored ones included.
 
-    There is no watermark: a request counts however late it comes, and once however often. The state therefore keeps
-    every request id. It is that of an aggregate rather than of ``dropDuplicates``, which would shuffle a flood of
-    copies into one task instead of thinning it first.
+    There is no watermark: a request counts however late it comes, and once however often. Copies of a request share its
+    date, so the ids seen so far are stored by date, and a micro-batch reads only those of its own dates.
     """
     table = _daily_sums(spark, output_dir)
-    # The clock stands still within a micro-batch, also a replayed one, so it tells which requests this batch brought.
-    answers = _answers(spark, input_dir, model_dir, pace).selectExpr("*", "current_timestamp() AS batch_time")
-    requests = aggregate(
-        answers,
-        ["request_id"],
-        "min(date(received_at)) AS request_date",
-        "min(predicted_days) AS days",
-        "min(batch_time) = max(batch_time) AS is_new",
-    )
+    answers = _answers(spark, input_dir, model_dir, pace).selectExpr("request_id", "received_at", "predicted_days")
 
-    def add_new_requests(seen: DataFrame, batch: int) -> None:
+    def add_new_requests(arrived: DataFrame, batch: int) -> None:
+        keys = ["request_id", "date(received_at) AS request_date"]
+        requests = aggregate(arrived, keys, "min(predicted_days) AS days")
         band = f"coalesce({risk_band('days')}, 'Unscored') AS risk_level"
-        rows = seen.where("is_new").selectExpr("request_date", band, "1L AS requests", "days")
+        unseen = _enter_unseen(requests, f"{output_dir}/seen_requests", batch)
+        rows = unseen.selectExpr("request_date", band, "1L AS requests", "days")
         if batch > 0:
             rows = rows.unionByName(table.read([batch - 1]).drop("batch"))
         table.write(aggregate(rows, _DAY_AND_BAND, "sum(requests) AS requests", "sum(days) AS days"), batch)
 
-    return start_batches(requests, add_new_requests, output_dir, "daily_risk", pace)
+    return start_batches(answers, add_new_requests, output_dir, "daily_risk", pace)
+
+
+def _enter_unseen(requests: DataFrame, folder: str, batch: int) -> DataFrame:
+    """Keep the requests that no earlier batch has entered in a folder, and enter them.
+
+    A batch that is repeated enters the same ids again, which does no harm.
+    """
+    spark, day = requests.sparkSession, "coalesce(string(request_date), 'unknown') AS day"
+    requests, count = materialize_counted(requests)
+    days = ",".join(row.day for row in requests.selectExpr(day).distinct().collect())
+    if folders := glob_paths(spark, f"{folder}/day={{{days}}}"):
+        earlier = spark.read.schema("request_id bigint, batch bigint").parquet(*folders).where(f"batch < {batch}")
+        known = earlier.join(broadcast_if_small(requests.select("request_id"), count), "request_id", "semi")
+        requests = materialize(requests.join(broadcast_if_small(known, count), "request_id", "left_anti"))
+    entries = requests.selectExpr("request_id", f"{batch}L AS batch", day)
+    entries.hint("rebalance", "day").write.parquet(folder, mode="append", partitionBy="day")
+    return requests
 
 
 def read_daily_risk(spark: SparkSession, output_dir: str) -> DataFrame:
