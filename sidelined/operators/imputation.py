@@ -22,12 +22,12 @@ class Medians:
     age: float | None
 
     @classmethod
-    def fit(cls, seasons: DataFrame) -> "Medians":
-        """Take the medians over rows with ``position_group``, ``height`` and ``age``, whatever values they hold."""
-        placed = seasons.where(is_in("position_group", POSITION_ROLES))
-        heights = dict(medians(placed.selectExpr("position_group", "height AS value"), ["position_group"]).collect())
-        ages = seasons.where(is_in("position_group", heights)).selectExpr("'age' AS measure", "age AS value")
-        return cls(heights, dict(medians(ages, ["measure"]).collect()).get("age"))
+    def fit(cls, seasons: DataFrame, weight: str = "1") -> "Medians":
+        """Take the medians over rows with ``position_group``, ``height`` and ``age``, each counted ``weight`` times."""
+        placed = seasons.where(is_in("position_group", POSITION_ROLES)).selectExpr("*", "height AS value")
+        heights = dict(medians(placed, ["position_group"], weight).collect())
+        ages = seasons.where(is_in("position_group", heights)).selectExpr("*", "'age' AS measure", "age AS value")
+        return cls(heights, dict(medians(ages, ["measure"], weight).collect()).get("age"))
 
     @property
     def fillable(self) -> str:

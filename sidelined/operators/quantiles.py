@@ -47,9 +47,9 @@ def sketched_quantiles(column: str, fractions: Iterable[float]) -> str:
     return f"percentile_approx(double({column}), {array_of(map(float, fractions))}, {SKETCH_ACCURACY})"
 
 
-def medians(values: DataFrame, groups: Sequence[str]) -> DataFrame:
+def medians(values: DataFrame, groups: Sequence[str], weight: str = "1") -> DataFrame:
     """The ``median`` of each group that has a value."""
-    return aggregate(distribution(values, groups), groups, f"{quantile(0.5)} AS median")
+    return aggregate(distribution(values, groups, weight), groups, f"{quantile(0.5)} AS median")
 
 
 def describe(values: DataFrame, groups: Sequence[str]) -> DataFrame:

@@ -1,25 +1,36 @@
 """Keeping a stored panel up to date as new and late rows are loaded."""
 
+from collections.abc import Iterable, Sequence
 from datetime import datetime
+from typing import Generic, NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from sidelined.columns import DAY_COLUMNS, KEYS, PANEL_COLUMNS
 from sidelined.functions.sql import case, literal
 from sidelined.operators import cleaning
-from sidelined.operators.imputation import Medians, materialize_with_medians
+from sidelined.operators.imputation import Medians
 from sidelined.operators.joins import broadcast_if_small
 from sidelined.operators.panel import PROFILE_IN_SEASON, Candidates, candidate_seasons
 from sidelined.operators.shaping import aggregate, union_all
 from sidelined.operators.totals import season_absence, season_workload
 from sidelined.rules import DEFAULT_RULES, StudyRules
-from sidelined.runtime.concurrency import together
+from sidelined.runtime.concurrency import in_parallel
 from sidelined.runtime.folders import output_folder
 from sidelined.runtime.intermediates import materialize, materialize_counted
-from sidelined.sources.batch_tables import BatchTable, KeyedTable
+from sidelined.sources.batch_tables import BatchTable, KeyedTable, KeyFilter
 from sidelined.sources.tables import Sources, small_table
 
-_VALUES = [name for name in PANEL_COLUMNS if name not in KEYS]
+Table = TypeVar("Table")
+
+# Profiles carry no load time. A refresh compares one checksum for each of this many buckets of players instead.
+PROFILE_BUCKETS = 1 << 18
+
+_BUCKET = f"pmod(xxhash64(player_id), {PROFILE_BUCKETS}) AS bucket"
+_CHECKSUM = (
+    "sum(CAST(xxhash64(to_json(struct(player_id, date_of_birth, position, height))) AS DECIMAL(28, 0))) AS checksum"
+)
+_BODY = ("position_group", "height", "age")
 _MARK = "loaded_before timestamp_ntz, heights map<string, double>, age double"
 _REPORT = (
     *KEYS,
@@ -31,6 +42,12 @@ _REPORT = (
 )
 
 
+class _Inputs(NamedTuple, Generic[Table]):
+    workload: Table
+    absence: Table
+    profiles: Table
+
+
 def refresh_panel(
     spark: SparkSession,
     data_dir: str,
@@ -46,8 +63,11 @@ def refresh_panel(
 class PanelStore:
     """A panel in a folder, together with the unlimited per-season sums and the profiles from which it follows.
 
-    A refresh cleans and sums only newly loaded fact rows. It then rebuilds the careers that can have changed: those
-    with new rows or another profile, and those filled with a median that moved. Only rows that differ are written.
+    A refresh cleans and sums only newly loaded fact rows, and finds edited profiles by checksums over buckets of
+    players. The medians come from counts of heights and ages, which it corrects for those players. It then rebuilds the
+    careers that can have changed: theirs, and those filled with a median that moved. Stored tables are scanned for the
+    players concerned but not shuffled, and only rows that differ are written.
+
     The refresh counts once its last write, the load mark, is complete; if it stops before that, the next one redoes
     it. The fact tables must only grow, in the order of ``loaded_at``, and the rules must stay the same.
     """
@@ -55,9 +75,13 @@ class PanelStore:
     def __init__(self, spark: SparkSession, folder: str, rules: StudyRules = DEFAULT_RULES):
         self._spark = spark
         self._rules = rules
-        self._workload = BatchTable(spark, f"{folder}/workload")
-        self._absence = BatchTable(spark, f"{folder}/absence")
-        self._profiles = BatchTable(spark, f"{folder}/trusted_profiles")
+        self._inputs = _Inputs(
+            KeyedTable(spark, f"{folder}/workload", KEYS),
+            KeyedTable(spark, f"{folder}/absence", KEYS),
+            KeyedTable(spark, f"{folder}/trusted_profiles", ["player_id"]),
+        )
+        self._checksums = BatchTable(spark, f"{folder}/profile_checksums")
+        self._body_counts = BatchTable(spark, f"{folder}/body_counts")
         self._panel = KeyedTable(spark, f"{folder}/panel", KEYS)
         self._load_marks = BatchTable(spark, f"{folder}/load_marks")
 
@@ -71,56 +95,82 @@ class PanelStore:
         mark = self._load_marks.read([batch - 1]).first() if batch else None
         since = mark["loaded_before"] if mark else datetime.min
         until = max(since, loaded_before or _after_last_load(sources, since))
-        self._store_inputs(sources, f"loaded_at >= {literal(since)} AND loaded_at < {literal(until)}", batch)
 
-        stored, rebuilt = self._stale_careers(batch, mark) if mark else self._all_careers(batch)
+        is_new = f"loaded_at >= {literal(since)} AND loaded_at < {literal(until)}"
+        loaded = _Inputs(
+            season_workload(cleaning.appearances(sources.performances.where(is_new), self._rules)),
+            season_absence(cleaning.plausible_spells(sources.injuries.where(is_new), self._rules)),
+            sources.profiles,
+        )
+        self._checksums.write(aggregate(sources.profiles, [_BUCKET], _CHECKSUM), batch)
+        stored, rebuilt = self._stale_careers(loaded, batch, mark) if mark else self._all_careers(loaded, batch)
+
         self._panel.merge(_differences(stored, rebuilt.panel_rows()), batch)
         new_mark = (until, rebuilt.medians.heights, rebuilt.medians.age)
         self._load_marks.write(small_table(self._spark, [new_mark], _MARK), batch)
         return self._panel.changes(batch).selectExpr(*_REPORT)
 
-    def _store_inputs(self, sources: Sources, is_new: str, batch: int) -> None:
-        appearances = cleaning.appearances(sources.performances.where(is_new), self._rules)
-        spells = cleaning.plausible_spells(sources.injuries.where(is_new), self._rules)
-        together(
-            self._spark,
-            lambda: self._workload.write(season_workload(appearances), batch),
-            lambda: self._absence.write(season_absence(spells), batch),
-            lambda: self._profiles.write(cleaning.trusted_profiles(sources.profiles, self._rules), batch),
-        )
-
-    def _all_careers(self, batch: int) -> tuple[DataFrame, Candidates]:
+    def _all_careers(self, loaded: _Inputs[DataFrame], batch: int) -> tuple[DataFrame, Candidates]:
         """For the first refresh: no stored rows, and the seasons of all players."""
-        seasons = self._seasons(self._workload.read(), self._absence.read(), self._profiles_at(batch))
-        everyone = Candidates(*materialize_with_medians(seasons))
+        self._merge(loaded._replace(profiles=cleaning.trusted_profiles(loaded.profiles, self._rules)), batch)
+        inputs = _Inputs(*(table.read(before=batch + 1) for table in self._inputs))
+        everyone = Candidates.build(*inputs, self._rules)
+        self._store_body_counts(everyone.rows.selectExpr(*_BODY, "1L AS seasons"), batch)
         return everyone.panel_rows().limit(0), everyone
 
-    def _stale_careers(self, batch: int, mark: Row) -> tuple[DataFrame, Candidates]:
+    def _stale_careers(self, loaded: _Inputs[DataFrame], batch: int, mark: Row) -> tuple[DataFrame, Candidates]:
         """The stored rows and the rebuilt seasons of the players who can have changed since a load mark."""
-        workload, absence, profiles = self._workload.read(), self._absence.read(), self._profiles_at(batch)
-        # The medians span all players, but need only the keys of their seasons.
-        played = workload.selectExpr(*KEYS).distinct().join(profiles, "player_id")
-        _, medians = materialize_with_medians(played.selectExpr(*PROFILE_IN_SEASON))
-
-        editions = aggregate(profiles.union(self._profiles_at(batch - 1)), profiles.columns, "count(*) AS editions")
-        causes = [
-            workload.where(f"batch = {batch}"),
-            absence.where(f"batch = {batch}"),
-            editions.where("editions = 1"),
-            profiles.where(medians.filled_differently_by(Medians(mark["heights"], mark["age"]))),
-        ]
-        players = union_all(rows.selectExpr("player_id") for rows in causes).distinct()
-        stale = broadcast_if_small(*materialize_counted(players))
-        stored, *inputs = (rows.join(stale, "player_id", "semi") for rows in (self.read(), workload, absence, profiles))
-        return stored, Candidates(materialize(self._seasons(*inputs)), medians)
-
-    def _profiles_at(self, batch: int) -> DataFrame:
-        return self._profiles.read([batch]).drop("batch")
-
-    def _seasons(self, workload: DataFrame, absence: DataFrame, profiles: DataFrame) -> DataFrame:
-        """The ``candidate_seasons`` of sums that may be spread over several batches."""
+        edits = loaded._replace(profiles=self._profile_edits(loaded.profiles, batch))
+        edits = _Inputs(*in_parallel(self._spark, materialize, edits))
+        touched = _players_in(edits)
+        old = self._inputs_of(touched, before=batch)
+        workload, absence = (
+            new.unionByName(stored.join(new, list(KEYS), "semi")) for stored, new in zip(old[:2], edits[:2])
+        )
         days = aggregate(absence, KEYS, *(f"sum({name}) AS {name}" for name in DAY_COLUMNS))
-        return candidate_seasons(season_workload(workload), days, profiles, self._rules)
+        self._merge(_Inputs(season_workload(workload), days, edits.profiles), batch)
+
+        corrections = [_bodies(old, -1), _bodies(self._inputs_of(touched, before=batch + 1), 1)]
+        self._store_body_counts(union_all([self._body_counts.read([batch - 1]), *corrections]), batch)
+        medians = Medians.fit(self._body_counts.read([batch]), weight="seasons")
+
+        moved = medians.filled_differently_by(Medians(mark["heights"], mark["age"]))
+        stale = _players_in([*edits, self._inputs.profiles.versions(before=batch + 1).where(moved)])
+        seasons = candidate_seasons(*self._inputs_of(stale, before=batch + 1), self._rules)
+        return self._panel.read(before=batch, only=stale), Candidates(materialize(seasons), medians)
+
+    def _profile_edits(self, profiles: DataFrame, batch: int) -> DataFrame:
+        """The trusted profiles that are new, other or ``deleted``. Only buckets with another checksum are compared."""
+        editions = aggregate(self._checksums.read([batch - 1, batch]), ["bucket", "checksum"], "count(*) AS editions")
+        edited = broadcast_if_small(editions.where("editions = 1").select("bucket"), 2 * PROFILE_BUCKETS)
+
+        def in_edited(rows: DataFrame) -> DataFrame:
+            return rows.selectExpr("*", _BUCKET).join(edited, "bucket", "semi").drop("bucket")
+
+        old = self._inputs.profiles.read(before=batch, only=in_edited)
+        new = cleaning.trusted_profiles(in_edited(profiles), self._rules)
+        return _versions_that_differ(old, new, ["player_id"]).selectExpr("player_id", "new.*", "new IS NULL AS deleted")
+
+    def _merge(self, changes: _Inputs[DataFrame], batch: int) -> None:
+        in_parallel(self._spark, lambda pair: pair[0].merge(pair[1], batch), zip(self._inputs, changes))
+
+    def _inputs_of(self, players: KeyFilter, before: int) -> _Inputs[DataFrame]:
+        return _Inputs(*(table.read(before, players) for table in self._inputs))
+
+    def _store_body_counts(self, parts: DataFrame, batch: int) -> None:
+        counts = aggregate(parts.where("position_group IS NOT NULL"), _BODY, "sum(seasons) AS seasons")
+        self._body_counts.write(counts.where("seasons > 0"), batch)
+
+
+def _players_in(tables: Iterable[DataFrame]) -> KeyFilter:
+    """A filter for the players of some tables."""
+    players, count = materialize_counted(union_all(rows.select("player_id") for rows in tables).distinct())
+    return lambda rows: rows.join(broadcast_if_small(players, count), "player_id", "semi")
+
+
+def _bodies(inputs: _Inputs[DataFrame], seasons: int) -> DataFrame:
+    """The position group, height and age of each played season, counted as so many ``seasons``."""
+    return inputs.workload.join(inputs.profiles, "player_id").selectExpr(*PROFILE_IN_SEASON, f"{seasons}L AS seasons")
 
 
 def _after_last_load(sources: Sources, since: datetime) -> datetime:
@@ -129,22 +179,21 @@ def _after_last_load(sources: Sources, since: datetime) -> datetime:
     return newest.first()[0] or since
 
 
+def _versions_that_differ(stored: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys whose other columns differ between two tables, with those as ``old`` and ``new``, null where absent."""
+    values = ", ".join(name for name in fresh.columns if name not in keys)
+    old, new = stored.selectExpr(*keys, f"struct({values}) AS old"), fresh.selectExpr(*keys, f"struct({values}) AS new")
+    return old.join(new, list(keys), "full").where("NOT old <=> new")
+
+
 def _differences(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """The new version of each row that differs between two panels, with its ``change_type`` and former days."""
-    old, new = (
-        rows.selectExpr(*KEYS, f"struct({', '.join(_VALUES)}) AS {side}")
-        for side, rows in {"old": stored, "new": fresh}.items()
-    )
     change_type = case([("old IS NULL", "'insert'"), ("new IS NULL", "'delete'")], otherwise="'update'")
-    return (
-        old.join(new, list(KEYS), "full")
-        .where("NOT old <=> new")
-        .selectExpr(
-            *KEYS,
-            "new.*",
-            "new IS NULL AS deleted",
-            f"{change_type} AS change_type",
-            "old.total_days_missed AS old_total_days",
-            "old.next_season_days AS old_next_days",
-        )
+    return _versions_that_differ(stored, fresh, KEYS).selectExpr(
+        *KEYS,
+        "new.*",
+        "new IS NULL AS deleted",
+        f"{change_type} AS change_type",
+        "old.total_days_missed AS old_total_days",
+        "old.next_season_days AS old_next_days",
     )

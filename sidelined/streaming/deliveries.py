@@ -5,8 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from sidelined.operators.joins import broadcast_if_small
 from sidelined.runtime.concurrency import in_parallel
-from sidelined.runtime.intermediates import materialize
+from sidelined.runtime.intermediates import materialize, materialize_counted
 from sidelined.sources.batch_tables import BatchTable, KeyedTable
 from sidelined.sources.csv_deliveries import accepted_records, ledger_entries, parse_mixed_deliveries, rejections
 from sidelined.sources.schemas import DELIVERIES
@@ -28,7 +29,9 @@ def _load_batch(files: DataFrame, batch: int, output_dir: str) -> None:
     ledger = ledger_table(spark, output_dir)
     unseen = files.dropDuplicates(["file_id"])
     if batch > 0:
-        unseen = unseen.join(ledger.read(before=batch), "file_id", "left_anti")
+        arrived, count = materialize_counted(files.select("file_id").distinct())
+        known = ledger.read(before=batch).select("file_id").join(broadcast_if_small(arrived, count), "file_id", "semi")
+        unseen = unseen.join(broadcast_if_small(known, count), "file_id", "left_anti")
 
     parsed = materialize(parse_mixed_deliveries(unseen))
     outputs = {QUARANTINE: rejections(parsed), **{name: accepted_records(parsed, name) for name in Sources.TABLES}}
@@ -43,4 +46,4 @@ def loaded_table(spark: SparkSession, output_dir: str, name: str) -> BatchTable:
 
 def ledger_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The outcome of every file that ``load_arrivals`` has met."""
-    return KeyedTable(spark, f"{output_dir}/ledger", ["file_id"])
+    return KeyedTable(spark, f"{output_dir}/ledger", ["file_id"], insert_only=True)

@@ -1,9 +1,11 @@
 """Tables that are kept up to date: upserts, and the incremental panel."""
 
+import re
 from dataclasses import replace
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from sidelined.columns import KEYS
 from sidelined.operators.prepared import Prepared
@@ -11,7 +13,7 @@ from sidelined.plans.refresh import PanelStore, refresh_panel
 from sidelined.sources.batch_tables import BatchTable, KeyedTable
 from sidelined.sources.schemas import INJURIES, PERFORMANCES, PROFILES
 from sidelined.sources.tables import Sources, publish, small_table
-from tests.support import assert_same_rows, stored_rows, table_of, tuples
+from tests.support import assert_same_rows, physical_plan, stored_rows, table_of, tuples
 
 CUTOFF = datetime(2020, 1, 1)
 
@@ -31,6 +33,20 @@ def test_keyed_table_follows_upserts_and_deletes_across_snapshots(spark, tmp_pat
     assert all("snapshots/batch=4" in file for file in table.read().inputFiles())
 
 
+def test_looking_up_some_keys_does_not_shuffle_the_others(spark, tmp_path):
+    versioned, ledger = (KeyedTable(spark, f"{tmp_path}/{flag}", ["id"], insert_only=flag) for flag in (False, True))
+    for table in (versioned, ledger):
+        table.merge(spark.range(5), 0)
+        table.merge(spark.range(5, 9), 1)
+
+    some = versioned.read(only=lambda rows: rows.join(F.broadcast(spark.range(2)), "id", "semi"))
+    steps = [
+        re.findall(r"\b(Exchange|BroadcastHashJoin)\b", physical_plan(rows).partition("\n\n")[0])
+        for rows in (some, ledger.read())
+    ]
+    assert steps == [["Exchange", "BroadcastHashJoin"], []] and ledger.read().count() == 9
+
+
 def test_a_failed_replacement_leaves_the_earlier_edition_and_a_good_one_keeps_it_aside(spark, tmp_path):
     publish(spark.range(1), str(tmp_path), "numbers")
     with pytest.raises(Exception, match="broken"):
