@@ -1,11 +1,12 @@
 """Jobs that describe the data before any model is fitted."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sidelined.columns import KEYS, NUMERIC_INPUTS
-from sidelined.operators import audits, profiling
+from sidelined.operators import audits, cleaning, profiling
 from sidelined.operators.prepared import Prepared, read_panel
 from sidelined.operators.shaping import aggregate
 from sidelined.plans.preparation import clean_injuries, clean_performances
@@ -55,9 +56,24 @@ def describe_numbers(spark: SparkSession, data_dir: str, rules: StudyRules = DEF
     return profiling.number_summary(Prepared.read(spark, data_dir, rules))
 
 
-def describe_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize the date columns, to expose spells and birth dates outside the expected span."""
-    return profiling.date_summary(read_table(spark, data_dir, INJURIES), read_table(spark, data_dir, PROFILES))
+def describe_dates(
+    spark: SparkSession, data_dir: str, spells: str = "all", rules: StudyRules = DEFAULT_RULES
+) -> DataFrame:
+    """Summarize the date columns, to expose spells and birth dates outside the expected span.
+
+    With ``spells`` set to ``in_study``, only those that pass the day limit and the season filter count, which shows
+    the spells that are dated far from their season.
+    """
+    injuries, filters = read_table(spark, data_dir, INJURIES), cleaning.injury_filters(rules)
+    in_study = cleaning.with_season_id(injuries).where(f"{filters['spell_limit']} AND {filters['injury_season']}")
+    chosen = _choose({"all": injuries, "in_study": in_study}, spells)
+    return profiling.date_summary(chosen, read_table(spark, data_dir, PROFILES))
+
+
+def _choose(options: Mapping[str, DataFrame], name: str) -> DataFrame:
+    if name not in options:
+        raise ValueError(f"expected one of {', '.join(options)}, not {name}")
+    return options[name]
 
 
 def null_counts(spark: SparkSession, data_dir: str, rules: StudyRules = DEFAULT_RULES) -> DataFrame:
@@ -93,10 +109,23 @@ def injury_group_shares(spark: SparkSession, data_dir: str, rules: StudyRules =
 
 
 def panel_preview(
-    spark: SparkSession, data_dir: str, row_count: int = 5, rules: StudyRules = DEFAULT_RULES
+    spark: SparkSession, data_dir: str, row_count: int = 5, table: str = PANEL, rules: StudyRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Show the first rows of the panel in key order."""
-    return read_panel(spark, data_dir, rules).rows.orderBy(*KEYS).limit(row_count)
+    """Show the first rows of the panel in key order.
+
+    ``table`` may name a source table instead, or ``clean_injuries``, ``clean_performances`` or ``clean_profiles``.
+    Those are ordered by all of their columns.
+    """
+    if table == PANEL:
+        return read_panel(spark, data_dir, rules).rows.orderBy(*KEYS).limit(row_count)
+    prepared = Prepared.read(spark, data_dir, rules)
+    cleaned = {
+        "clean_injuries": prepared.spells,
+        "clean_performances": prepared.appearances,
+        "clean_profiles": cleaning.trusted_profiles(prepared.sources.profiles, rules),
+    }
+    rows = _choose({**prepared.sources.by_name(), **cleaned}, table)
+    return rows.orderBy(*map(F.asc_nulls_last, rows.columns)).limit(row_count)
 
 
 def zero_inflation(spark: SparkSession, data_dir: str, rules: StudyRules = DEFAULT_RULES) -> DataFrame:
