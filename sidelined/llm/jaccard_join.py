@@ -11,11 +11,10 @@
 5. For classes, a tile reports one row per linked text rather than per pair.
 
 A group of n different texts that all link has n² / 2 links. Counting them takes that much arithmetic, spread over
-many tiles, but not that many rows.
+many tiles, but not that many rows. Deduplication needs no counts, and takes linear work for such a group.
 """
 
 from collections.abc import Callable
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +51,7 @@ class JaccardJoin:
         measures = ["min(doc_id) AS first_id", "count(*) AS copies", "max(size) AS size", "first(labels) AS labels"]
         texts = aggregate(self._signed.where("size > 0"), ["content"], *measures)
         self._texts = materialize_columns(texts.withColumn("vertex", F.monotonically_increasing_id()), "texts")
+        self._members, self._member_count = materialize_counted(_grove_members(self._texts, forest))
 
     def classes(self) -> DataFrame:
         """Each row's ``doc_id``, ``class_id`` and ``n_links``.
@@ -59,14 +59,18 @@ class JaccardJoin:
         A class is all that links connect, directly or not, and is named by its smallest id. ``n_links`` counts the
         other rows, copies included, that reach the threshold with this one.
         """
-        return self._linked.join(self._signed).selectExpr(
+        summaries = self._summaries(_tiles(self._members))
+        links = aggregate(summaries, ["vertex"], "sum(links) AS links")
+        linked = self._named(connected_components(summaries).join(links, "vertex"))
+        return linked.join(self._signed).selectExpr(
             "doc_id", "coalesce(class_id, doc_id) AS class_id", "coalesce(n_links, 0) AS n_links"
         )
 
     def survivors(self) -> DataFrame:
         """One whole row of each class: that with the smallest id. A null id counts as the largest."""
         original = spare_name(self._docs, "row")
-        rows = self._linked.join(self._docs.select(_content(), "doc_id", F.struct("*").alias(original)))
+        linked = self._named(self._components().selectExpr("*", "0L AS links"))
+        rows = linked.join(self._docs.select(_content(), "doc_id", F.struct("*").alias(original)))
         firsts = rows.where("component IS NOT NULL AND doc_id <=> class_id")
         kept = aggregate(firsts, ["component"], f"min_by({original}, content) AS {original}")
         return rows.where("component IS NULL").select(original).union(kept.select(original)).select(f"{original}.*")
@@ -83,7 +87,7 @@ class JaccardJoin:
             names = tile["first_id"]
             return pa.table({"one": names.take(left), "other": names.take(right), "jaccard": jaccard})
 
-        found = self._search(report, "one bigint, other bigint, jaccard double")
+        found = self._search(_tiles(self._members), report, "one bigint, other bigint, jaccard double")
         swap = "one IS NULL OR one > other"
         return found.selectExpr(f"if({swap}, other, one) AS left_id", f"if({swap}, one, other) AS right_id", "jaccard")
 
@@ -92,22 +96,26 @@ class JaccardJoin:
         copied = Lookup(self._texts.where("copies > 1").select("content", "first_id"))
         return copied.join(self._signed).selectExpr("doc_id", "coalesce(first_id, doc_id) AS text_id")
 
-    @cached_property
-    def _linked(self) -> Lookup:
-        """The class and number of links of each text that has a copy or a link."""
-        forest = self._forest
-
-        def summarize(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-            left, right, _ = _links(forest, key, tile)
-            vertices, copies = tile["vertex"].to_numpy(), tile["copies"].to_numpy()
-            links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
-            roots = _smallest_connected(vertices, left, right)
-            return pa.table({"vertex": vertices, "other": roots, "links": links.astype(np.int64)}).filter(links > 0)
+    def _components(self) -> DataFrame:
+        """The ``component`` of each linked vertex, without most of the links that add nothing to it.
 
-        summaries = materialize(self._search(summarize, "vertex bigint, other bigint, links bigint"))
-        components = connected_components(summaries.select("vertex", "other"))
-        found = Lookup(components.join(aggregate(summaries, ["vertex"], "sum(links) AS links"), "vertex"))
-        texts = found.join(self._texts).where("copies > 1 OR links > 0")
+        Tiles of adjacent blocks connect the bulk of a group of near copies. In a grove that has further tiles, the
+        members of its largest component are then settled: they need to meet the other members, but not each other.
+        """
+        adjacent = _tiles(self._members, reach=1)
+        components = Lookup(connected_components(self._summaries(adjacent)))
+        unfinished = adjacent.where("blocks > 2").select(self._members.columns)
+        unfinished, count = materialize_counted(components.join(unfinished))
+        if not count:
+            return components.table
+        sizes = aggregate(unfinished.where("component IS NOT NULL"), ["grove", "component"], "count(*) AS texts")
+        largest = Lookup(aggregate(sizes, ["grove"], "max_by(component, texts) AS largest"))
+        remaining = _tiles(largest.join(unfinished), settled="coalesce(component = largest, false)")
+        return connected_components(self._summaries(remaining).drop("links").union(components.table))
+
+    def _named(self, found: DataFrame) -> Lookup:
+        """The class and number of links of each text that has a copy, or is ``found`` with a component and links."""
+        texts = Lookup(found).join(self._texts).where("copies > 1 OR component IS NOT NULL")
         texts = texts.selectExpr(
             "content",
             "first_id",
@@ -117,38 +125,70 @@ class JaccardJoin:
         names = Lookup(aggregate(texts, ["component"], "min(first_id) AS class_id"))
         return Lookup(names.join(texts).select("content", "component", "class_id", "n_links"))
 
-    def _search(self, in_tile: Callable[[tuple, pa.Table], pa.Table], schema: str) -> DataFrame:
-        """Bring the texts of each tile together, and apply a function to them."""
-        members, count = self._members
-        blocks = f"ceil(greatest(count(*) / {BLOCK_TEXTS}, sum(least(size, {BLOCK_SHINGLES})) / {BLOCK_SHINGLES}))"
-        large = Lookup(aggregate(members, ["grove"], f"{blocks} AS blocks").where("blocks > 1"))
-        placed = large.join(members).selectExpr("grove", "vertex", "trees", "coalesce(blocks, 1) AS blocks")
+    def _summaries(self, tiles: DataFrame) -> DataFrame:
+        """Per tile and linked ``vertex``: the smallest ``other`` that the tile connects it with, and its ``links``."""
+        forest = self._forest
 
-        wanted = self._texts.join(broadcast_if_small(members.select("vertex"), count), "vertex", "left_semi")
+        def summarize(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
+            left, right, _ = _links(forest, key, tile)
+            vertices, copies = tile["vertex"].to_numpy(), tile["copies"].to_numpy()
+            links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
+            roots = _smallest_connected(vertices, left, right)
+            return pa.table({"vertex": vertices, "other": roots, "links": links.astype(np.int64)}).filter(links > 0)
+
+        return materialize(self._search(tiles, summarize, "vertex bigint, other bigint, links bigint"))
+
+    def _search(self, tiles: DataFrame, in_tile: Callable[[tuple, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Bring the texts of each tile together, and apply a function to them."""
+        count = self._member_count
+        wanted = self._texts.join(broadcast_if_small(tiles.select("vertex"), count), "vertex", "left_semi")
         locator = wanted.selectExpr("xxhash64(content, first_id) AS locator")
         rows = self._docs.select(_content(), F.col("doc_id").cast("bigint"), text_of("text").alias("text"))
         rows = rows.selectExpr("xxhash64(content, doc_id) AS locator", "content", "text")
         texts = rows.join(broadcast_if_small(locator, count), "locator", "left_semi").dropDuplicates(["content"])
 
-        loaded = placed.join(wanted.join(texts, "content"), "vertex")
-        tiles = loaded.selectExpr("*", "pmod(xxhash64(vertex), blocks) AS block")
-        tiles = tiles.selectExpr("*", "explode(sequence(0L, blocks - 1)) AS partner").selectExpr(
+        loaded = tiles.drop("size").join(wanted.join(texts, "content"), "vertex")
+        spread = loaded.selectExpr("*", "explode(sequence(first_partner, last_partner)) AS partner").selectExpr(
             *("grove", "least(block, partner) AS low_block", "greatest(block, partner) AS high_block", "block"),
             *("trees", "vertex", "first_id", "copies", "size", "labels", "text"),
         )
-        return tiles.groupBy(*_TILE).applyInArrow(in_tile, schema)
-
-    @cached_property
-    def _members(self) -> tuple[DataFrame, int]:
-        """The vertices of each grove, with a bit for each of the ``trees`` in which they belong to it."""
-        bits = 8 * (DIGITS - self._forest.root_depth)
-        leaves = self._texts.selectExpr("vertex", "size", "posexplode(labels) AS (tree, label)").selectExpr(
-            f"xxhash64(tree, shiftrightunsigned(label, {bits})) AS subtree", "tree", "vertex", "size"
+        return spread.groupBy(*_TILE).applyInArrow(in_tile, schema)
+
+
+def _grove_members(texts: DataFrame, forest: Forest) -> DataFrame:
+    """The vertices of each grove, with a bit for each of the ``trees`` in which they belong to it."""
+    bits = 8 * (DIGITS - forest.root_depth)
+    leaves = texts.selectExpr("vertex", "size", "posexplode(labels) AS (tree, label)").selectExpr(
+        f"xxhash64(tree, shiftrightunsigned(label, {bits})) AS subtree", "tree", "vertex", "size"
+    )
+    subtrees = aggregate(leaves, ["subtree"], "min(vertex) AS grove", "count(*) AS leaves")
+    shared = Lookup(subtrees.where("leaves > 1").drop("leaves")).join(leaves).where("grove IS NOT NULL")
+    return aggregate(shared, ["grove", "vertex", "size"], "bit_or(shiftleft(1L, tree)) AS trees")
+
+
+def _tiles(members: DataFrame, settled: str = "false", reach: int | None = None) -> DataFrame:
+    """Give each member its ``block`` among the grove's ``blocks``, and the range of blocks that it forms tiles with.
+
+    Those are at most ``reach`` blocks away. ``settled`` members have the last blocks, which do not meet each other.
+    """
+
+    def blocks(chosen: str) -> str:
+        shingles = f"sum(if({chosen}, least(size, {BLOCK_SHINGLES}), 0))"
+        return f"ceil(greatest(count_if({chosen}) / {BLOCK_TEXTS}, {shingles} / {BLOCK_SHINGLES}))"
+
+    sizes = aggregate(members, ["grove"], f"{blocks(f'NOT {settled}')} AS open", f"{blocks(settled)} AS closed")
+    sized = Lookup(sizes.where("open <> 1 OR closed > 0")).join(members).fillna({"open": 1, "closed": 0})
+    block = f"if({settled}, open + pmod(xxhash64(vertex), closed), pmod(xxhash64(vertex), open)) AS block"
+    distance = "blocks" if reach is None else reach
+    return (
+        sized.where("open > 0")
+        .selectExpr("*", "open + closed AS blocks", block)
+        .selectExpr(
+            *("grove", "vertex", "size", "trees", "blocks", "block"),
+            f"greatest(block - {distance}, 0) AS first_partner",
+            f"least(block + {distance}, if({settled}, open, blocks) - 1) AS last_partner",
         )
-        subtrees = aggregate(leaves, ["subtree"], "min(vertex) AS grove", "count(*) AS leaves")
-        shared = Lookup(subtrees.where("leaves > 1").drop("leaves")).join(leaves).where("grove IS NOT NULL")
-        trees = "bit_or(shiftleft(1L, tree)) AS trees"
-        return materialize_counted(aggregate(shared, ["grove", "vertex", "size"], trees))
+    )
 
 
 def _content() -> Column:

@@ -56,6 +56,18 @@ def test_crowds_chains_and_the_threshold_itself(spark, monkeypatch, either_size)
     assert tuples(join.pairs()) == between_firsts and 0.8 in links.values()
 
 
+def test_deduplication_skips_links_within_a_crowd_but_none_that_lead_out_of_it(spark, monkeypatch):
+    monkeypatch.setattr("sidelined.llm.jaccard_join.BLOCK_TEXTS", 8)
+    crowd = [f"{prose(1, 104)} {prose(seed, 8)}" for seed in range(10, 70)]
+    tied_to_one_member = [f"{prose(1, 104)} {prose(seed, 33)}" for seed in range(10, 20)]
+    apart = [f"{prose(1, 104)} {prose(seed, 33)}" for seed in range(70, 75)]
+    texts = dict(enumerate([*crowd, *tied_to_one_member, *apart]))
+
+    assert [links for _, _, links in classes_of(texts, all_links(texts))[60:]] == [1] * 10 + [0] * 5
+    survivors = JaccardJoin(documents(spark, texts.items())).survivors()
+    assert [row[0] for row in tuples(survivors)] == [0, *range(70, 75)]
+
+
 def test_odd_rows(odd_docs):
     join = JaccardJoin(odd_docs)
     classes, survivors = tuples(join.classes()), join.survivors()
