@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from sidelined.llm.elias_fano import EliasFano
 from sidelined.llm.file_sets import FileSet
 from sidelined.llm.frames import SLICE_BYTES, as_lists, slices, text_of
+from sidelined.llm.segments import BATCH_BYTES
 from sidelined.llm.token_ids import shared_encoder
 from sidelined.operators.ranking import with_running_total
 
@@ -43,7 +44,9 @@ class TokenLayout:
     max_file_documents: int = 1 << 19
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, layout: TokenLayout = TokenLayout()) -> DataFrame:
+def write_token_files(
+    docs: DataFrame, folder: str, tokenizer_file: str, layout: TokenLayout = TokenLayout()
+) -> DataFrame:
     """Encode each whole ``text`` and write the ids in ascending ``doc_id`` order. Returns the manifest of the files.
 
     A null or empty text is the end id alone. Every row is written: those with a null id come last, and those that
@@ -55,16 +58,17 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, layout:
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        parts = (part for batch in batches for part in slices(batch.columns))
-        rows = (row for ids, texts in parts for row in zip(ids.to_pylist(), texts.to_pylist()))
         encoder = shared_encoder(definition.value)
+        parts = (part for batch in batches for part in slices(batch.columns, BATCH_BYTES))
+        rows = (row for names, texts in parts for row in zip(names.to_pylist(), encoder.encode(texts)))
         end, id_bytes = np.array([layout.end_id], encoder.id_type).tobytes(), encoder.id_type.itemsize
         for first in rows:
             name, stream = files.create(".tokens")
             doc_ids, offsets = [], [0]
             with stream:
-                for doc_id, text in chain([first], rows):
-                    offsets.append(offsets[-1] + stream.write(encoder.encode(text) + end) // id_bytes)
+                for doc_id, ids in chain([first], rows):
+                    stream.write(ids.values.to_numpy().astype(encoder.id_type).tobytes() + end)
+                    offsets.append(offsets[-1] + len(ids) + 1)
                     doc_ids.append(doc_id)
                     if offsets[-1] >= layout.max_file_tokens or len(doc_ids) >= layout.max_file_documents:
                         break

@@ -1,20 +1,28 @@
-"""Token ids from a tokenizer of the ``tokenizers`` library, as packed little-endian integers."""
+"""Token ids from a tokenizer of the ``tokenizers`` library."""
 
 import json
 import os
-import re
+import string
+from collections.abc import Sequence
 from functools import lru_cache
-from itertools import batched, filterfalse, pairwise
+from itertools import batched
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# A Python worker remembers the ids of words with about this many characters in all.
-REMEMBERED_CHARS = 7_000_000
+from sidelined.llm.frames import as_lists
+from sidelined.llm.segments import SegmentEncoder
 
-# The byte-level pre-tokenizer never joins a space to a preceding character that is not white space.
-_WORD_BREAK = re.compile(r" (?<=\S )")
-_WORDS_PER_CALL = 256
+_SEGMENTS_PER_CALL = 256
+
+# Bits for the kinds of byte that decide where a text may be cut.
+_SPACE, _ALPHANUMERIC, _MARK = 1, 2, 4
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[list(b" \n")] = _SPACE
+_KINDS[list((string.ascii_letters + string.digits).encode())] = _ALPHANUMERIC
+_KINDS[list(string.punctuation.encode())] = _MARK
 
 
 class TokenEncoder:
@@ -34,33 +42,24 @@ class TokenEncoder:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self.id_type = np.dtype("<u2" if len(self._token_bytes) <= 1 << 16 else "<u4")
-        self._by_word = _splits_at_spaces(json.loads(definition))
-        self._known: dict[str, bytes] = {}
-        self._known_chars = 0
-
-    def encode(self, text: str) -> bytes:
-        """A text's ids, packed as ``id_type``."""
-        if not self._by_word:
-            return self._ids(text).tobytes()
-        if self._known_chars > REMEMBERED_CHARS:
-            self._known, self._known_chars = {}, 0
-        first, *words = _WORD_BREAK.split(text)
-        for unknown in batched(set(filterfalse(self._known.__contains__, words)), _WORDS_PER_CALL):
-            self._learn(unknown)
-        return b"".join([self._ids(first).tobytes(), *map(self._known.__getitem__, words)])
-
-    def _learn(self, words: tuple[str, ...]) -> None:
-        """Encode words as one text, and cut its ids where the tokens' bytes add up to the words'."""
-        text = " " + " ".join(words)
-        ids = self._ids(text)
-        word_ends = np.cumsum([len(word.encode()) + 1 for word in words])
-        cuts = (np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends) + 1) * self.id_type.itemsize
-        packed = ids.tobytes()
-        self._known.update(zip(words, [packed[start:end] for start, end in pairwise([0, *cuts.tolist()])]))
-        self._known_chars += len(text)
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.id_type)
+        splits = _splits_at_spaces(json.loads(definition))
+        self._by_word = SegmentEncoder(_word_starts, self._encode_words) if splits else None
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
+        if self._by_word:
+            return self._by_word(texts)
+        return pa.array([self._ids([text]) for text in texts.to_pylist()], pa.list_(pa.int32()))
+
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        """Encode words many at a time, and cut the ids where the tokens' bytes add up to the words'."""
+        ids = np.concatenate([self._ids(part) for part in batched(words, _SEGMENTS_PER_CALL)])
+        word_ends = np.cumsum(pc.binary_length(pa.array(words, pa.large_string())))
+        return as_lists(ids, np.diff(np.cumsum(self._token_bytes[ids]).searchsorted(word_ends), prepend=-1))
+
+    def _ids(self, parts: Sequence[str]) -> np.ndarray:
+        [encoding] = self._tokenizer.encode_batch_fast([list(parts)], is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids, np.int32)
 
 
 @lru_cache(maxsize=1)
@@ -69,10 +68,24 @@ def shared_encoder(definition: str) -> TokenEncoder:
     return TokenEncoder(definition)
 
 
+def _word_starts(text: np.ndarray) -> np.ndarray:
+    """Places at which the byte-level pre-tokenizer always splits, whatever comes further before or after.
+
+    Those are: white space after anything else, a mark after a letter or digit, and what follows a single line break.
+    """
+    kinds, cuts = _KINDS[text], np.zeros(len(text), bool)
+    solid = kinds > _SPACE
+    # No character of two bytes from U+00C0 on is white space.
+    solid[1:] |= (text[:-1] >= 0xC3) & (text[:-1] <= 0xDF)
+    cuts[1:] = (kinds[1:] == _SPACE) & solid[:-1] | (kinds[1:] == _MARK) & (kinds[:-1] == _ALPHANUMERIC)
+    cuts[1:] |= cuts[:-1] & (text[:-1] == ord("\n")) & solid[1:]
+    return cuts
+
+
 def _splits_at_spaces(definition: dict) -> bool:
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
-        (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+        tuple(map(splitter.get, ("type", "use_regex", "add_prefix_space"))) == ("ByteLevel", True, False)
         and model.get("type") == "BPE"
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and sum(len(token) == 1 for token in model["vocab"]) == 256
