@@ -72,7 +72,8 @@ def with_computed(
 
     packed = F.struct(*(column.alias(f"input{index}") for index, column in enumerate(inputs)))
     result = spare_name(rows, "computed")
-    computed = rows.withColumn(result, F.arrow_udf(compute, added)(packed))
+    # Catalyst would otherwise run the function a second time, in a second worker, for a filter on its result.
+    computed = rows.withColumn(result, F.arrow_udf(compute, added).asNondeterministic()(packed))
     return computed.withColumns({name: F.col(result)[name] for name in added.names}).drop(result)
 
 
