@@ -27,13 +27,15 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from sidelined.llm.frames import Kernel, as_lists, text_of, with_computed
-from sidelined.llm.segments import BATCH_BYTES, SegmentEncoder
+from sidelined.llm.segments import SegmentEncoder
 
 SPACE = "▁"
 
-# A Python worker remembers for this many pairs of pieces whether they can be neighbours.
+# A Python worker remembers this much of words and their ids, and for this many pairs whether they can be neighbours.
+REMEMBERED_BYTES = 1 << 25
 REMEMBERED_NEIGHBOURS = 1 << 19
 
+_BATCH_BYTES = 1 << 20
 _UNKNOWN_PENALTY = 10.0
 _NO_PIECE = -1
 
@@ -62,7 +64,7 @@ def with_piece_ids(rows: DataFrame, model_file: str, text: str = "text") -> Data
         return encode
 
     schema = "piece_ids array<int>, n_pieces bigint, round_trip boolean"
-    return with_computed(rows, [text_of(text)], schema, start, BATCH_BYTES // 2)
+    return with_computed(rows, [text_of(text)], schema, start, _BATCH_BYTES)
 
 
 def with_decoded_text(rows: DataFrame, model_file: str, ids: str = "piece_ids") -> DataFrame:
@@ -113,7 +115,7 @@ class PieceModel:
         self._apart[:, 0x80:0xC0] = False
         for pair in {pair for name in self._scores for pair in pairwise(name.encode())}:
             self._apart[pair] = False
-        self._by_word = SegmentEncoder(self._word_starts, self._segment_words)
+        self._by_word = SegmentEncoder(self._word_starts, self._segment_words, REMEMBERED_BYTES)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Each distinct word is segmented once."""

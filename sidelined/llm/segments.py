@@ -8,12 +8,6 @@ import pyarrow.compute as pc
 
 from sidelined.llm.frames import as_lists
 
-# The more text is encoded together, the more of its segments repeat.
-BATCH_BYTES = 1 << 23
-
-# Segments and their ids are remembered up to about this size.
-REMEMBERED_BYTES = 1 << 26
-
 
 class SegmentEncoder:
     """Turns texts into lists of ids, for a tokenizer whose result for a text is that of its segments in a row.
@@ -21,10 +15,16 @@ class SegmentEncoder:
     Args:
         find_cuts: Tells for each byte of UTF-8 text whether a segment may begin there.
         encode: Gives the list of ids of each segment.
+        remembered_bytes: Segments and their ids are remembered from call to call up to about this size.
     """
 
-    def __init__(self, find_cuts: Callable[[np.ndarray], np.ndarray], encode: Callable[[list[str]], pa.ListArray]):
-        self._find_cuts, self._encode = find_cuts, encode
+    def __init__(
+        self,
+        find_cuts: Callable[[np.ndarray], np.ndarray],
+        encode: Callable[[list[str]], pa.ListArray],
+        remembered_bytes: int,
+    ):
+        self._find_cuts, self._encode, self._remembered_bytes = find_cuts, encode, remembered_bytes
         self._forget()
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
@@ -39,7 +39,7 @@ class SegmentEncoder:
         return as_lists(ids.values, np.diff(ids.offsets.to_numpy()[starts.searchsorted(bounds)]))
 
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
-        if self._segments.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+        if self._segments.nbytes + self._ids.nbytes > self._remembered_bytes:
             self._forget()
         wanted_as = pc.index_in(self._segments, distinct).fill_null(-1).to_numpy()
         places = np.full(len(distinct), -1)

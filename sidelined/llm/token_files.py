@@ -25,10 +25,12 @@ from pyspark.sql import functions as F
 from sidelined.llm.elias_fano import EliasFano
 from sidelined.llm.file_sets import FileSet
 from sidelined.llm.frames import SLICE_BYTES, as_lists, slices, text_of
-from sidelined.llm.segments import BATCH_BYTES
 from sidelined.llm.token_ids import shared_encoder
 from sidelined.operators.ranking import with_running_total
 
+# The more text is encoded together, the more of its words repeat.
+_BATCH_BYTES = 1 << 23
+
 _MAGIC = b"EFTOKEN1"
 
 # Bytes of the ids, of the boundaries and of the document ids; the first document id; bytes per id; the magic.
@@ -59,7 +61,7 @@ def write_token_files(
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         encoder = shared_encoder(definition.value)
-        parts = (part for batch in batches for part in slices(batch.columns, BATCH_BYTES))
+        parts = (part for batch in batches for part in slices(batch.columns, _BATCH_BYTES))
         rows = (row for names, texts in parts for row in zip(names.to_pylist(), encoder.encode(texts)))
         end, id_bytes = np.array([layout.end_id], encoder.id_type).tobytes(), encoder.id_type.itemsize
         for first in rows:

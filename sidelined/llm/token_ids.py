@@ -15,6 +15,9 @@ from tokenizers import Tokenizer
 from sidelined.llm.frames import as_lists
 from sidelined.llm.segments import SegmentEncoder
 
+# A Python worker remembers this much of words and their ids.
+REMEMBERED_BYTES = 1 << 26
+
 _SEGMENTS_PER_CALL = 256
 
 # Bits for the kinds of byte that decide where a text may be cut.
@@ -43,7 +46,7 @@ class TokenEncoder:
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self.id_type = np.dtype("<u2" if len(self._token_bytes) <= 1 << 16 else "<u4")
         splits = _splits_at_spaces(json.loads(definition))
-        self._by_word = SegmentEncoder(_word_starts, self._encode_words) if splits else None
+        self._by_word = SegmentEncoder(_word_starts, self._encode_words, REMEMBERED_BYTES) if splits else None
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""

@@ -60,9 +60,10 @@ def test_a_unigram_model_gets_the_best_sum_of_scores(model_file, library):
         PieceModel(definition + USER_DEFINED)
 
 
-def test_forgetting_words_changes_nothing(model, library, sample_docs, monkeypatch):
-    monkeypatch.setattr("sidelined.llm.segments.REMEMBERED_BYTES", 50)
+def test_forgetting_words_changes_nothing(model_file, library, sample_docs, monkeypatch):
+    monkeypatch.setattr("sidelined.llm.pieces.REMEMBERED_BYTES", 50)
     monkeypatch.setattr("sidelined.llm.pieces.REMEMBERED_NEIGHBOURS", 50)
+    model = PieceModel(Path(model_file).read_bytes())
     for doc in sample_docs[:5]:
         assert model.encode(pa.array([doc["text"]])).to_pylist() == [library.encode(doc["text"])]
 
