@@ -5,7 +5,6 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 
 from sidelined.llm import jobs
 from sidelined.llm.quality import STATISTICS, QualitySettings, fit_quality, isotonic, with_quality, with_statistics
