@@ -23,6 +23,9 @@ SLICE_BYTES = 1 << 19
 
 _ROW_BYTES = 256
 
+# By default a batch of texts may have 64 MB, which the JVM holds twice outside its heap, and Python twice more.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 22
+
 Kernel = Callable[..., Sequence]
 
 
@@ -58,8 +61,12 @@ def with_computed(
     """Add the columns of a schema, computed in Python without a shuffle.
 
     Each task calls ``start`` once. That returns a function from one Arrow array per input to one sequence per column.
+    A session that sets no limit on the bytes of an Arrow batch is given one.
     """
-    ship_package(rows.sparkSession)
+    spark = rows.sparkSession
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     added = StructType.fromDDL(schema)
     fields = list(to_arrow_type(added))
 
@@ -69,6 +76,7 @@ def with_computed(
             for part in slices(batch.flatten(), slice_bytes):
                 columns = [pa.array(values, field.type) for values, field in zip(kernel(*part), fields, strict=True)]
                 yield pa.StructArray.from_arrays(columns, fields=fields)
+        pa.default_memory_pool().release_unused()
 
     packed = F.struct(*(column.alias(f"input{index}") for index, column in enumerate(inputs)))
     result = spare_name(rows, "computed")

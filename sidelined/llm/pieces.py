@@ -32,7 +32,7 @@ from sidelined.llm.segments import SegmentEncoder
 SPACE = "▁"
 
 # A Python worker remembers this much of words and their ids, and for this many pairs whether they can be neighbours.
-REMEMBERED_BYTES = 1 << 25
+REMEMBERED_BYTES = 1 << 24
 REMEMBERED_NEIGHBOURS = 1 << 19
 
 _BATCH_BYTES = 1 << 20
