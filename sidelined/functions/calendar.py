@@ -5,6 +5,9 @@ from sidelined.functions.sql import case, literal
 # Two-digit years up to this one are in the 2000s, later ones in the 1900s.
 CENTURY_PIVOT = 49
 
+# One season ends and the next begins with the first day of this month.
+SEASON_START_MONTH = 7
+
 _YEAR = "[0-9][0-9](?:[0-9][0-9])?+"
 _SEASON = rf"\A{_YEAR}(?:/{_YEAR})?+\z"
 _PADDED_SEASON = rf"(?U)\A\s*+{_YEAR}\s*+(?:/\s*+{_YEAR}\s*+)?+\z"
@@ -43,6 +46,11 @@ def parse_timestamp(text: str, strict: bool = False) -> str:
     return f"IF({text} IS NULL, NULL, coalesce({parsed}, raise_error(concat('unreadable date: ', {text}))))"
 
 
+def season_at(moment: str) -> str:
+    """The start year of the season that is under way at a moment."""
+    return f"(year({moment}) - int(month({moment}) < {SEASON_START_MONTH}))"
+
+
 def age_in_season(season_id: str, date_of_birth: str) -> str:
     """Age as a difference of years; month and day play no part."""
     return f"double({season_id} - year({date_of_birth}))"

@@ -12,11 +12,14 @@ from sidelined.functions.sql import literal
 from sidelined.functions.targets import without_nan
 from sidelined.functions.text import normalize_text
 from sidelined.operators.joins import lookup_join
-from sidelined.operators.shaping import aggregate, derive_once
+from sidelined.operators.shaping import aggregate, derive_once, newest_per_key
 from sidelined.rules import DEFAULT_RULES, StudyRules
 
 PROFILE_VALUES = ("date_of_birth", "position_group", "height")
 
+# Of a player's profile updates, the one that is highest in these columns holds.
+NEWEST_UPDATE = ("changed_at", "update_id")
+
 
 def with_season_id(rows: DataFrame) -> DataFrame:
     """Add ``season_id``, the start year of ``season_name``; null if the name is unreadable."""
@@ -35,9 +38,14 @@ def with_injury_group(rows: DataFrame, rules: StudyRules = DEFAULT_RULES) -> Dat
     return normalized.selectExpr("*", f"{injury_group('reason_norm', rules.injury_keywords)} AS injury_group")
 
 
+def study_span(rules: StudyRules = DEFAULT_RULES) -> tuple[datetime, datetime]:
+    """The first and the last moment at which a spell of the study may start."""
+    return datetime(rules.first_season, 1, 1), datetime(rules.last_season, 12, 31)
+
+
 def injury_filters(rules: StudyRules = DEFAULT_RULES) -> dict[str, str]:
     """The tests that a spell must pass, by name and in order."""
-    earliest, latest = datetime(rules.first_season, 1, 1), datetime(rules.last_season, 12, 31)
+    earliest, latest = study_span(rules)
     return {
         "spell_limit": f"days_missed <= {literal(rules.day_limit)}",
         "injury_season": _in_study(rules),
@@ -54,6 +62,12 @@ def _in_study(rules: StudyRules) -> str:
     return f"season_id BETWEEN {rules.first_season} AND {rules.last_season}"
 
 
+def spells_of_any_date(injuries: DataFrame, rules: StudyRules = DEFAULT_RULES) -> DataFrame:
+    """The raw spells that pass the day limit and the season filter, with their ``season_id``."""
+    filters = injury_filters(rules)
+    return with_season_id(injuries).where(f"{filters['spell_limit']} AND {filters['injury_season']}")
+
+
 def plausible_spells(injuries: DataFrame, rules: StudyRules = DEFAULT_RULES, keep: Sequence[str] = ()) -> DataFrame:
     """Spells within the study's years and day limit, with typed dates, injury group and the ``keep`` columns."""
     kept = with_spell_start(injuries, rules).where(" AND ".join(injury_filters(rules).values()))
@@ -107,6 +121,19 @@ def trusted_profiles(profiles: DataFrame, rules: StudyRules = DEFAULT_RULES) ->
     return profile_verdicts(profiles, rules).where("reject_reason IS NULL").drop("reject_reason")
 
 
+def winning_updates(updates: DataFrame, rules: StudyRules = DEFAULT_RULES) -> DataFrame:
+    """Each known player's newest profile update, cleaned, with its ``update_id`` and ``changed_at``."""
+    newest = newest_per_key(updates.where("player_id IS NOT NULL"), "player_id", NEWEST_UPDATE)
+    return typed_profiles(newest, rules, keep=["update_id", "changed_at"])
+
+
+def corrected_profiles(trusted: DataFrame, updates: DataFrame, rules: StudyRules = DEFAULT_RULES) -> DataFrame:
+    """Trusted profiles with each player's newest update in place of all three values; new players are added."""
+    corrections = winning_updates(updates, rules).selectExpr("player_id", f"({', '.join(PROFILE_VALUES)}) AS newest")
+    values = (f"IF(newest IS NULL, {name}, newest.{name}) AS {name}" for name in PROFILE_VALUES)
+    return trusted.join(corrections, "player_id", "full").selectExpr("player_id", *values)
+
+
 def set_aside_profiles(profiles: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The raw rows of the rejected ``profile_verdicts``, each once with its number of ``copies`` and the reason."""
     conflicts = verdicts.where("reject_reason = 'conflict'").selectExpr("player_id", "reject_reason AS _conflict")

@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame
 from sidelined.columns import COUNTERS, DAY_COLUMN_OF, NUMERIC_INPUTS, TARGET
 from sidelined.functions.calendar import from_epoch_seconds, parse_timestamp, to_epoch_seconds
 from sidelined.functions.sql import literal, over, stack
+from sidelined.operators.cleaning import spells_of_any_date, study_span
 from sidelined.operators.moments import moments
 from sidelined.operators.panel import LABELLED
 from sidelined.operators.prepared import Prepared
 from sidelined.operators.quantiles import QUARTILES, box_stats, describe, distribution, quantile
 from sidelined.operators.shaping import aggregate, collect_bounded, melt, union_all, value_counts
+from sidelined.rules import DEFAULT_RULES, StudyRules
+from sidelined.runtime.intermediates import materialize
 from sidelined.sources.schemas import INJURIES, PERFORMANCES, PROFILES
 from sidelined.sources.tables import small_table
 
@@ -23,6 +26,8 @@ EXPLORED_COLUMNS = ("nb_in_group", *NUMERIC_INPUTS)
 SPELL_DATES = ("from_date", "end_date")
 PROFILE_DATES = ("date_of_birth",)
 
+ALL_SEASONS = "all"
+
 # Absolute correlations from which two columns overlap, and overlap so much that one of them should go.
 OVERLAP, STRONG_OVERLAP = 0.5, 0.9
 
@@ -63,6 +68,42 @@ def date_texts(injuries: DataFrame, profiles: DataFrame) -> DataFrame:
 def date_summary(injuries: DataFrame, profiles: DataFrame) -> DataFrame:
     """Count, mean, extremes and exact quartiles of each date column, rounded down to whole seconds."""
     seconds = date_texts(injuries, profiles).selectExpr("*", f"{to_epoch_seconds('parsed')} AS value")
+    summary = _moment_figures(seconds, ["column_name"])
+    return _with_empty_groups(summary, ["column_name"], [(name,) for name in (*SPELL_DATES, *PROFILE_DATES)])
+
+
+def spell_dates_by_season(injuries: DataFrame, rules: StudyRules = DEFAULT_RULES) -> DataFrame:
+    """``date_summary`` of the spells that reach the date filter, per season and for all, with counts of odd dates.
+
+    The spells are scanned once, for the count of each moment; all figures follow from those counts.
+    """
+    dates = [(literal(name), parse_timestamp(name)) for name in SPELL_DATES]
+    stacked = spells_of_any_date(injuries, rules).selectExpr("season_id", stack(dates, ["column_name", "moment"]))
+    counts = materialize(aggregate(stacked, stacked.columns, "count(*) AS row_count")).selectExpr(
+        "*",
+        f"{to_epoch_seconds('moment')} AS value",
+        f"explode(array(format_string('%04d', season_id), {literal(ALL_SEASONS)})) AS season",
+    )
+
+    groups, (earliest, latest) = ["column_name", "season"], study_span(rules)
+    oddities = {
+        "before_range": f"moment < {literal(earliest)}",
+        "after_range": f"moment > {literal(latest)}",
+        "off_season": "year(moment) - season_id NOT IN (0, 1)",
+    }
+    measures = [f"sum(IF({test}, row_count, 0)) AS {name}" for name, test in oddities.items()]
+    tallies = aggregate(counts, groups, "sum(row_count) AS spells", *measures)
+    overall = [(name, ALL_SEASONS) for name in SPELL_DATES]
+    report = (
+        small_table(injuries.sparkSession, overall, "column_name string, season string")
+        .join(tallies, groups, "full")
+        .join(_moment_figures(counts, groups), groups, "left")
+    )
+    return report.fillna(0, ["spells", "n", *oddities]).selectExpr(f"* EXCEPT ({', '.join(oddities)})", *oddities)
+
+
+def _moment_figures(seconds: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Summarize moments that are given as a ``value`` in seconds and a ``row_count``, for each group that has one."""
     # Summed as decimals and floored in integer arithmetic, the mean is exact for any number of rows.
     total = "sum(CAST(value AS DECIMAL(13, 0)) * row_count)"
     figures = {
@@ -71,13 +112,12 @@ def date_summary(injuries: DataFrame, profiles: DataFrame) -> DataFrame:
         **{name: quantile(fraction) for name, fraction in QUARTILES.items()},
         "latest": "max(value)",
     }
-    summary = aggregate(
-        distribution(seconds, ["column_name"], weight="row_count"),
-        ["column_name"],
+    return aggregate(
+        distribution(seconds, groups, weight="row_count"),
+        groups,
         "sum(row_count) AS n",
         *(f"{from_epoch_seconds(figure)} AS {name}" for name, figure in figures.items()),
     )
-    return _with_empty_groups(summary, ["column_name"], [(name,) for name in (*SPELL_DATES, *PROFILE_DATES)])
 
 
 def _with_empty_groups(summary: DataFrame, groups: list[str], expected: Sequence[tuple[str, ...]]) -> DataFrame:

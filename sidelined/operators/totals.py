@@ -1,5 +1,7 @@
 """Sums per player and season. All are plain additive aggregates, so a hot player id shrinks before any shuffle."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from sidelined.columns import COUNTERS, DAY_COLUMN_OF, DAY_COLUMNS, KEYS
@@ -8,10 +10,16 @@ from sidelined.operators.shaping import aggregate
 from sidelined.rules import DEFAULT_RULES, StudyRules
 
 
-def season_workload(appearances: DataFrame) -> DataFrame:
-    """The counters of each known player and season, summed over teams and competitions."""
+def season_workload(appearances: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
+    """The counters of each known player and season, summed over teams and competitions; they can be summed again."""
     sums = [f"coalesce(sum({name}), 0) AS {name}" for name in COUNTERS]
-    return aggregate(appearances.where("player_id IS NOT NULL"), KEYS, *sums)
+    return aggregate(appearances.where("player_id IS NOT NULL"), [*KEYS, *also_by], *sums)
+
+
+def group_days(spells: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
+    """The days of each known player, season and injury group. ``season_absence`` takes them in place of spells."""
+    known = spells.where("player_id IS NOT NULL")
+    return aggregate(known, [*KEYS, "injury_group", *also_by], "sum(days_missed) AS days_missed")
 
 
 def group_totals(spells: DataFrame, rules: StudyRules = DEFAULT_RULES) -> DataFrame:

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sidelined.columns import KEYS, NUMERIC_INPUTS
+from sidelined.functions.sql import literal
 from sidelined.operators import audits, cleaning, profiling
 from sidelined.operators.prepared import Prepared, read_panel
-from sidelined.operators.shaping import aggregate
-from sidelined.plans.preparation import clean_injuries, clean_performances
+from sidelined.operators.previews import first_cells
+from sidelined.operators.shaping import aggregate, union_all
+from sidelined.plans.preparation import clean_injuries, clean_performances, injury_pivot, join_profile
 from sidelined.rules import DEFAULT_RULES, StudyRules
 from sidelined.runtime.concurrency import in_parallel
 from sidelined.runtime.folders import output_folder
@@ -64,12 +66,16 @@ def describe_dates(
     With ``spells`` set to ``in_study``, only those that pass the day limit and the season filter count, which shows
     the spells that are dated far from their season.
     """
-    injuries, filters = read_table(spark, data_dir, INJURIES), cleaning.injury_filters(rules)
-    in_study = cleaning.with_season_id(injuries).where(f"{filters['spell_limit']} AND {filters['injury_season']}")
-    chosen = _choose({"all": injuries, "in_study": in_study}, spells)
+    injuries = read_table(spark, data_dir, INJURIES)
+    chosen = _choose({"all": injuries, "in_study": cleaning.spells_of_any_date(injuries, rules)}, spells)
     return profiling.date_summary(chosen, read_table(spark, data_dir, PROFILES))
 
 
+def spell_date_audit(spark: SparkSession, data_dir: str, rules: StudyRules = DEFAULT_RULES) -> DataFrame:
+    """Summarize spell dates per season and overall, counting those outside the study or far from their season."""
+    return profiling.spell_dates_by_season(read_table(spark, data_dir, INJURIES), rules)
+
+
 def _choose(options: Mapping[str, DataFrame], name: str) -> DataFrame:
     if name not in options:
         raise ValueError(f"expected one of {', '.join(options)}, not {name}")
@@ -128,6 +134,21 @@ def panel_preview(
     return rows.orderBy(*map(F.asc_nulls_last, rows.columns)).limit(row_count)
 
 
+def stage_previews(
+    spark: SparkSession, data_dir: str, row_count: int = 5, rules: StudyRules = DEFAULT_RULES
+) -> DataFrame:
+    """Show the first rows of each raw table and each cleaned stage before the panel, one output row per cell."""
+    stages = {
+        **Sources.read(spark, data_dir).by_name(),
+        "clean_injuries": clean_injuries(spark, data_dir, rules),
+        "join_profile": join_profile(spark, data_dir, rules),
+        "injury_pivot": injury_pivot(spark, data_dir, rules),
+    }
+    return union_all(
+        first_cells(rows, row_count).selectExpr(f"{literal(name)} AS source", "*") for name, rows in stages.items()
+    )
+
+
 def zero_inflation(spark: SparkSession, data_dir: str, rules: StudyRules = DEFAULT_RULES) -> DataFrame:
     """Measure how many labelled player-seasons miss no day in the following season."""
     return profiling.zero_share(read_panel(spark, data_dir, rules).labelled)

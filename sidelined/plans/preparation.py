@@ -6,6 +6,7 @@ from sidelined.columns import KEYS, TARGET
 from sidelined.functions.targets import any_injury, sample_weight
 from sidelined.models.encoding import Encoding
 from sidelined.operators import cleaning, totals
+from sidelined.operators.episodes import merge_spells
 from sidelined.operators.imputation import materialize_with_medians
 from sidelined.operators.joins import lookup_join
 from sidelined.operators.panel import WORKLOAD_WITH_PROFILE, with_profile
@@ -64,6 +65,11 @@ def injury_pivot(spark: SparkSession, data_dir: str, rules: StudyRules = DEFAULT
     return totals.limit_absence(totals.season_absence(clean_injuries(spark, data_dir, rules)), rules)
 
 
+def absence_episodes(spark: SparkSession, data_dir: str, rules: StudyRules = DEFAULT_RULES) -> DataFrame:
+    """Merge each player's spells into continuous absences, showing where summed days count the same days twice."""
+    return merge_spells(clean_injuries(spark, data_dir, rules))
+
+
 def impute_medians(spark: SparkSession, data_dir: str, rules: StudyRules = DEFAULT_RULES) -> DataFrame:
     """Fill missing heights with the position group's median and missing ages with the overall median."""
     seasons, medians = materialize_with_medians(season_totals(spark, data_dir, rules))

@@ -4,15 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sidelined.operators import cleaning
-from sidelined.operators.shaping import newest_per_key
 from sidelined.rules import DEFAULT_RULES, StudyRules
 from sidelined.sources.batch_tables import KeyedTable
 from sidelined.sources.schemas import PROFILE_UPDATES, PROFILES
 from sidelined.sources.tables import read_table
 from sidelined.streaming.runner import CATCH_UP, Pace, read_arrivals, start_batches
 
-_NEWEST_UPDATE = ("changed_at", "update_id")
-
 # Micro-batches count from 0, so the starting table goes before them.
 _STARTING_BATCH = -1
 
@@ -36,12 +33,11 @@ def track_profiles(
         table.merge(trusted.selectExpr("*", *untouched), _STARTING_BATCH)
 
     def upsert(updates: DataFrame, batch: int) -> None:
-        newest = newest_per_key(updates.where("player_id IS NOT NULL"), "player_id", _NEWEST_UPDATE)
-        table.merge(cleaning.typed_profiles(newest, rules, keep=["update_id", "changed_at"]), batch)
+        table.merge(cleaning.winning_updates(updates, rules), batch)
 
     return start_batches(read_arrivals(spark, input_dir, PROFILE_UPDATES, pace), upsert, output_dir, "profiles", pace)
 
 
 def profile_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The table that ``track_profiles`` keeps."""
-    return KeyedTable(spark, f"{output_dir}/profiles", ["player_id"], _NEWEST_UPDATE)
+    return KeyedTable(spark, f"{output_dir}/profiles", ["player_id"], cleaning.NEWEST_UPDATE)
