@@ -5,7 +5,7 @@ A model folder holds a ``model_bundles`` table, so a freshly trained model is se
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from itertools import pairwise
 from typing import Any, NamedTuple
 
@@ -17,6 +17,7 @@ from sidelined.columns import MODEL_INPUTS
 from sidelined.functions.sql import is_in
 from sidelined.models.encoding import Encoding
 from sidelined.models.network import Layers, flatten, widths_of
+from sidelined.runtime.folders import replacing
 from sidelined.sources.schemas import BUNDLES, SCHEMAS, ddl
 from sidelined.sources.tables import has_table, publish, read_table, small_table, table_path
 
@@ -149,24 +150,34 @@ def export_bundle(spark: SparkSession, bundle: Bundle, model_dir: str) -> None:
     publish(_as_table(spark, bundle), model_dir, BUNDLES)
 
 
+def start_model_folder(spark: SparkSession, model_dir: str, source_dir: str) -> None:
+    """Give a model folder that has no bundles yet a copy of another's: all of them, or none if the copying fails."""
+    if not has_table(spark, model_dir, BUNDLES):
+        with replacing(spark, table_path(model_dir, BUNDLES), staged=True) as target:
+            read_table(spark, source_dir, BUNDLES).write.parquet(target)
+
+
 def release_bundle(spark: SparkSession, bundle: Bundle, model_dir: str) -> Bundle:
     """Add a bundle to a model folder as a new release, and return it as read back. Earlier releases stay.
 
-    Its id follows every id in the folder, and that of the release it was trained from. If the folder's last release
-    has these very weights, as when a finished job is run again, nothing is added.
+    Its id follows every id in the folder, and that of the release it was trained from. It becomes the newest release,
+    even if another is dated ahead of the clock. It is one new file, so readers see all of it or nothing. If the
+    folder's newest release has these very weights, as when a finished job is run again, nothing is added.
     """
     path = table_path(model_dir, BUNDLES)
-    last_id = None
+    last_id, released_at = None, datetime.now(timezone.utc).replace(tzinfo=None)
     if has_table(spark, model_dir, BUNDLES):
-        [last_id] = spark.read.schema("model_id bigint").parquet(path).selectExpr("max(model_id)").first()
+        releases = spark.read.schema("model_id bigint").parquet(path)
+        [last_id] = releases.selectExpr("max(model_id)").first()
     if last_id is not None:
-        last = load_bundle(spark, model_dir, last_id)
+        last = load_bundle(spark, model_dir)
         if last.encoding == bundle.encoding and np.array_equal(flatten(last.layers), flatten(bundle.layers)):
             return last
+        released_at = max(released_at, last.released_at + timedelta(seconds=1))
 
-    model_id = max(last_id or 0, bundle.model_id or 0) + 1
-    now = datetime.now(timezone.utc).replace(tzinfo=None)
-    _as_table(spark, replace(bundle, model_id=model_id, released_at=now)).write.parquet(path, mode="append")
+    model_id = max((known for known in (last_id, bundle.model_id) if known is not None), default=0) + 1
+    release = _as_table(spark, replace(bundle, model_id=model_id, released_at=released_at))
+    release.coalesce(1).write.parquet(path, mode="append")
     return load_bundle(spark, model_dir, model_id)
 
 

@@ -30,7 +30,7 @@ Predictor = Callable[[DataFrame], DataFrame]
 
 FULL_TRAIN = ("train", "val")
 
-_SCORE_COLUMNS = "n bigint, mae_days double, spearman double, top_decile_capture double"
+SCORE_COLUMNS = "n bigint, mae_days double, spearman double, top_decile_capture double"
 
 
 @dataclass(frozen=True)
@@ -167,7 +167,7 @@ class Experiment:
         predictors = {"network": floored(network), "ridge": ridge.predict, "trees": trees.predict}
         scores = self.evaluate(list(predictors.values()), "val")
         rows = [(name, *scores[index], index == lowest_error(scores)) for index, name in enumerate(predictors)]
-        return small_table(self._spark, rows, f"model string, {_SCORE_COLUMNS}, selected boolean")
+        return small_table(self._spark, rows, f"model string, {SCORE_COLUMNS}, selected boolean")
 
     def compare_finalists(self, trees: TreeModel, network: Bundle) -> DataFrame:
         """Two models that were fitted on the train and validation seasons, on the test seasons."""
@@ -175,8 +175,8 @@ class Experiment:
         fitted_rows = self.panel.split(*FULL_TRAIN).count()
         scores = self.evaluate(list(predictors.values()), "test")
         rows = [(name, fitted_rows, *figures) for name, figures in zip(predictors, scores)]
-        return small_table(self._spark, rows, f"model string, fitted_rows bigint, {_SCORE_COLUMNS}")
+        return small_table(self._spark, rows, f"model string, fitted_rows bigint, {SCORE_COLUMNS}")
 
     def _search_report(self, tried: Sequence[tuple], columns: str, scores: Sequence[Scores], best: int) -> DataFrame:
         rows = [(index + 1, *tried[index], *figures, index == best) for index, figures in enumerate(scores)]
-        return small_table(self._spark, rows, f"candidate int, {columns}, {_SCORE_COLUMNS}, is_best boolean")
+        return small_table(self._spark, rows, f"candidate int, {columns}, {SCORE_COLUMNS}, is_best boolean")

@@ -38,9 +38,14 @@ def prediction_metrics(predictions: DataFrame, groups: Sequence[str]) -> DataFra
     prediction gives both that tenth and the predicted ranks. Those are then summed per distinct actual value, so
     the actual ranks, most of which tie at 0, need no second sort of the rows.
     """
+    return metrics_of_ranked(ranked_by_risk(predictions, groups), groups)
+
+
+def metrics_of_ranked(ranked: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """``prediction_metrics`` of rows that are already ``ranked_by_risk``."""
     predicted_rank = "((group_rows + 1) / 2 - average_rank)"
     by_actual = aggregate(
-        _ranked_by_risk(predictions, groups),
+        ranked,
         [*groups, "actual_days"],
         "count(*) AS row_count",
         "sum(abs(predicted_days - actual_days)) AS error",
@@ -62,10 +67,10 @@ def prediction_metrics(predictions: DataFrame, groups: Sequence[str]) -> DataFra
     )
 
 
-def _ranked_by_risk(predictions: DataFrame, groups: Sequence[str]) -> DataFrame:
+def ranked_by_risk(predictions: DataFrame, groups: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Rank from the highest prediction down. Those that overflowed tie at the top, with any that are null."""
-    stored = materialize(predictions.selectExpr(*dict.fromkeys([*groups, *KEYS]), "actual_days", "predicted_days"))
-    return with_ranks(stored, f"-{_RISK}", KEYS, groups)
+    columns = dict.fromkeys([*groups, *KEYS, "actual_days", "predicted_days", *keep])
+    return with_ranks(materialize(predictions.selectExpr(*columns)), f"-{_RISK}", KEYS, groups)
 
 
 def sketched_spearman(predictions: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -125,7 +130,7 @@ def two_part_loss(scored: DataFrame, groups: Sequence[str], reg_weight: str) ->
 def capture_by_percent(predictions: DataFrame, groups: Sequence[str]) -> DataFrame:
     """For watch lists of 1 to 100 percent of each group: rows ``listed``, ``hits``, ``hit_rate`` and ``recall``."""
     entries = aggregate(
-        _ranked_by_risk(predictions, groups),
+        ranked_by_risk(predictions, groups),
         [*groups, "group_rows", "(100 * place + group_rows - 1) DIV group_rows AS first_percent"],
         "count_if(actual_days > 0) AS hits",
     )

@@ -3,21 +3,23 @@
 Bundles are read from ``model_dir``, or from the data folder if none is given. "The model" is the newest release.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sidelined.columns import KEYS
 from sidelined.functions.categories import risk_band
-from sidelined.functions.sql import over
-from sidelined.models.bundles import Bundle, bundle_groups, export_bundle, load_bundle
+from sidelined.functions.sql import lookup, over
+from sidelined.models.bundles import Bundle, bundle_groups, export_bundle, list_releases, load_bundle, load_releases
 from sidelined.models.inference import model_id_of, per_model, score, score_with_each
 from sidelined.operators import metrics
 from sidelined.operators.monitoring import input_reliance
 from sidelined.operators.panel import Panel
 from sidelined.operators.prepared import read_panel
 from sidelined.operators.ranking import with_ranks, with_ranks_by_count
+from sidelined.operators.resampling import METRICS, RESAMPLES, resampled_metrics, spread_of_gap
 from sidelined.operators.shaping import aggregate, union_all
 from sidelined.rules import DEFAULT_RULES, StudyRules
 from sidelined.runtime.concurrency import in_parallel, together
@@ -27,6 +29,8 @@ from sidelined.sources.tables import small_table
 
 CALIBRATION_BINS = 10
 
+HELD_OUT = ("val", "test")
+
 
 def panel_and_model(
     spark: SparkSession, data_dir: str, model_dir: str | None, rules: StudyRules
@@ -77,6 +81,53 @@ def model_comparison(
     return _for_all_models(spark, data_dir, model_dir, rules, compare)
 
 
+def model_gap_uncertainty(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    resamples: int = RESAMPLES,
+    seed: int = 0,
+    rules: StudyRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Tell whether the newest release really differs from the one before: each metric's gap and its standard error.
+
+    The gap is exact, and null if either release lacks the metric. Its error comes from resampling the players of each
+    held-out split, because the seasons of one player are not independent. With fewer than two releases there is no row.
+    """
+    model_dir = model_dir or data_dir
+    bundles = load_releases(spark, model_dir, list_releases(spark, model_dir)[-2:])
+    gaps = _gaps(read_panel(spark, data_dir, rules), bundles, resamples, seed) if len(bundles) == 2 else []
+    return small_table(spark, gaps, "split string, metric string, players bigint, gap double, std_error double")
+
+
+def _gaps(panel: Panel, bundles: list[Bundle], resamples: int, seed: int) -> Iterator[tuple]:
+    """The rows of ``model_gap_uncertainty`` for an old and a new bundle. A ``trial`` is one of them on one split."""
+    spark = panel.rows.sparkSession
+    old_trials = {split: 2 * index for index, split in enumerate(HELD_OUT)}
+    splits = in_parallel(spark, lambda split: with_ranks_by_count(panel.split(split), "next_season_days"), HELD_OUT)
+    scored = score_with_each(union_all(splits), bundles, floor=True).selectExpr(
+        *KEYS,
+        f"{lookup('split', old_trials)} + model_index AS trial",
+        "predicted_days",
+        "next_season_days AS actual_days",
+        "average_rank AS actual_rank",
+    )
+    ranked = materialize(metrics.ranked_by_risk(scored, ["trial"], keep=["actual_rank"]))
+    measured, resampled, sizes = together(
+        spark,
+        lambda: {row["trial"]: row for row in metrics.metrics_of_ranked(ranked, ["trial"]).collect()},
+        lambda: resampled_metrics(ranked, "trial", resamples, seed),
+        aggregate(panel.split(*HELD_OUT), ["split"], "count(DISTINCT player_id)").collect,
+    )
+    for (split, players), metric in product(sorted(sizes), METRICS):
+        old, new = old_trials[split], old_trials[split] + 1
+        if None in (measured[old][metric], measured[new][metric]):
+            yield split, metric, players, None, None
+        else:
+            gap = measured[new][metric] - measured[old][metric]
+            yield split, metric, players, gap, spread_of_gap(resampled[new][metric], resampled[old][metric])
+
+
 def approx_spearman(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, rules: StudyRules = DEFAULT_RULES
 ) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from sidelined.columns import KEYS
 from sidelined.functions.categories import risk_band
 from sidelined.functions.sql import literal
-from sidelined.models.bundles import load_bundle, release_bundle
+from sidelined.models.bundles import load_bundle, release_bundle, start_model_folder
 from sidelined.models.encoding import Encoding
-from sidelined.models.experiment import DEFAULT_SETTINGS, FULL_TRAIN, Experiment, ModelSettings
+from sidelined.models.experiment import DEFAULT_SETTINGS, FULL_TRAIN, SCORE_COLUMNS, Experiment, ModelSettings, floored
 from sidelined.models.inference import score, score_with_each
 from sidelined.models.journal import TrainingJournal
 from sidelined.models.network_training import EPOCH_REPORT_COLUMNS, Shards, TrainingState, run_epoch
@@ -235,3 +235,37 @@ def train_final_model(
     reloaded = release_bundle(spark, trained.bundle(), output_dir)
     predicted = score(panel.split("test"), reloaded)
     return predicted.selectExpr(*KEYS, _ACTUAL, "predicted_days", f"{risk_band('predicted_days')} AS risk_level")
+
+
+def retrain_and_release(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    rules: StudyRules = DEFAULT_RULES,
+    settings: ModelSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Retrain the network, and release it only if its validation error is lower than that of the model in service.
+
+    ``output_dir`` is the model folder in service. If it has no bundles yet, it starts as a copy of those in
+    ``model_dir``, or else in the data folder. A winning candidate is refitted on train plus validation before its
+    release. The test seasons only describe the bundle that serves afterwards.
+    """
+    store = output_folder(spark, output_dir, data_dir)
+    start_model_folder(spark, store, model_dir or data_dir)
+    panel, incumbent = together(spark, lambda: read_panel(spark, data_dir, rules), lambda: load_bundle(spark, store))
+    experiment = Experiment(panel, settings)
+
+    old, new = experiment.evaluate([floored(incumbent), floored(experiment.network("train").bundle())], "val")
+    released = None not in (old.mae_days, new.mae_days) and new.mae_days < old.mae_days
+    if released:
+        release_bundle(spark, experiment.network(*FULL_TRAIN).bundle(), store)
+
+    serving = load_bundle(spark, store)
+    [tested] = experiment.evaluate([floored(serving)], "test")
+    rows = [
+        ("incumbent", incumbent.model_id, "val", *old, released),
+        ("candidate", None, "val", *new, released),
+        ("serving", serving.model_id, "test", *tested, released),
+    ]
+    return small_table(spark, rows, f"role string, model_id bigint, split string, {SCORE_COLUMNS}, released boolean")

@@ -59,14 +59,16 @@ def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 
 @contextmanager
-def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+def replacing(spark: SparkSession, path: str, staged: bool = False) -> Iterator[str]:
     """Yield the place to write what shall be at a path afterwards.
 
     Spark's overwrite mode deletes first and writes second. Here an earlier edition stays in place until the new one
-    is complete, and is then kept under ``_superseded`` beside it.
+    is complete, and is then kept under ``_superseded`` beside it. With ``staged``, a first edition too appears only
+    once it is complete.
     """
     file_system, location = hadoop_path(spark, path)
-    if not file_system.exists(location):
+    replaces = file_system.exists(location)
+    if not (replaces or staged):
         yield path
         return
 
@@ -74,6 +76,6 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     _, incoming = hadoop_path(spark, f"{folder}/_incoming/{edition}")
     _, superseded = hadoop_path(spark, f"{folder}/_superseded/{edition}")
     yield incoming.toString()
-    file_system.mkdirs(superseded.getParent())
-    if not (file_system.rename(location, superseded) and file_system.rename(incoming, location)):
+    vacant = not replaces or (file_system.mkdirs(superseded.getParent()) and file_system.rename(location, superseded))
+    if not (vacant and file_system.rename(incoming, location)):
         raise OSError(f"could not put {incoming} in place of {path}")
