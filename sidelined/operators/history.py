@@ -67,6 +67,5 @@ class LoadHistory:
         """The medians at the end of each season. A player-season of any year counts from its first load on."""
         first_loads = aggregate(self.workload, KEYS, "min(load_season) AS load_season").join(self.profiles, "player_id")
         counts = materialize(aggregate(first_loads, ["load_season", *PROFILE_IN_SEASON], "count(*) AS seasons"))
-        return in_parallel(
-            counts.sparkSession, lambda season: Medians.fit(counts.where(f"load_season <= {season}"), "seasons"), seasons
-        )
+        known = (counts.where(f"load_season <= {season}") for season in seasons)
+        return in_parallel(counts.sparkSession, lambda rows: Medians.fit(rows, weight="seasons"), known)

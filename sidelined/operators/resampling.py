@@ -92,7 +92,8 @@ def _sum_per_group(
             groups = batch["group"].to_numpy()
             for group in np.unique(groups).tolist():
                 members = {name: batch[name].to_numpy()[groups == group] for name in batch.schema.names}
-                totals[group] = totals.get(group, 0) + measure(group, members, draw_counts(members["player"], resamples))
+                draws = draw_counts(members["player"], resamples)
+                totals[group] = totals.get(group, 0) + measure(group, members, draws)
         return totals or None
 
     return fold_partitions(rows, summarize, add) or {}

@@ -46,7 +46,7 @@ def test_a_better_candidate_is_refitted_and_served(spark, data_dir, panel, tmp_p
     refitted = Experiment(panel, QUICK).network(*FULL_TRAIN).bundle()
     assert np.array_equal(flatten(load_bundle(spark, store).layers), flatten(refitted.layers))
 
-    test = plain.frame(panel.split("test")).sort_values(list(KEYS))
+    test = plain.frame(panel.split("test"))
     expected = plain.scores(test.next_season_days, np.maximum(plain.network_days(stored[8], test), 0))
     assert report["serving"][3:7] == pytest.approx(expected)
 
@@ -83,13 +83,14 @@ def test_each_resample_scores_like_its_copied_rows(spark, either_size):
         for player in range(50)
         for season in range(1 + player % 4)
     ]
-    table = small_table(spark, rows, "player_id long, season_id int, one int, actual_days double, predicted_days double")
+    columns = "player_id long, season_id int, one int, actual_days double, predicted_days double"
+    table = small_table(spark, rows, columns)
     table = with_ranks_by_count(table, "actual_days").withColumnRenamed("average_rank", "actual_rank")
     [found] = resampled_metrics(ranked_by_risk(table, ["one"], ["actual_rank"]), "one", resamples=5).values()
 
     sample = table.selectExpr("*", "xxhash64(player_id, 0L) AS hashed").toPandas().sort_values(list(KEYS))
     for index, draws in enumerate(draw_counts(sample.hashed.to_numpy(), 5).T[1:].astype(int)):
-        _, *expected = plain.scores(*(sample[name].to_numpy().repeat(draws) for name in ("actual_days", "predicted_days")))
+        _, *expected = plain.scores(sample.actual_days.repeat(draws), sample.predicted_days.repeat(draws))
         assert [found[metric][index] for metric in METRICS] == pytest.approx(expected)
 
 
@@ -100,7 +101,7 @@ def test_standard_errors_match_drawing_players_with_replacement(spark, learning_
     assert len(report) == len(HELD_OUT) * len(METRICS)
 
     for split in HELD_OUT:
-        rows = plain.frame(learning_panel.split(split)).sort_values(list(KEYS))
+        rows = plain.frame(learning_panel.split(split))
         predictions = [np.maximum(plain.network_days(record, rows), 0) for record in records[-2:]]
         players, player_of = np.unique(rows.player_id, return_inverse=True)
         resamples = random.multinomial(len(players), np.full(len(players), 1 / len(players)), 400)
