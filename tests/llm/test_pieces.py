@@ -1,5 +1,6 @@
 """SentencePiece encoding and decoding, against the SentencePiece library and against trying every segmentation."""
 
+import struct
 from pathlib import Path
 
 import pyarrow as pa
@@ -60,6 +61,27 @@ def test_a_unigram_model_gets_the_best_sum_of_scores(model_file, library):
         PieceModel(definition + USER_DEFINED)
 
 
+@pytest.mark.parametrize("model_type", [1, 2], ids=["unigram", "bpe"])
+@settings(deadline=None, database=None, max_examples=200)
+@given(texts=st.lists(st.text("abc x足", max_size=12), min_size=1, max_size=4))
+def test_without_byte_pieces_a_run_of_unknown_characters_is_one_id(model_type, texts):
+    def field(number, content):
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def piece(name, score, kind=1):
+        return field(1, field(1, name.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind]))
+
+    # This vocabulary is made up for the test.
+    names = ["ab", "▁a", "bc", "▁ab", "abc", "▁", "a", "b", "c"]
+    pieces = [piece("<unk>", 0, kind=2), *(piece(name, -1 - 2**rank / 512) for rank, name in enumerate(names))]
+    definition = b"".join(pieces) + field(2, bytes([0x18, model_type]))
+    small, small_library = PieceModel(definition), SentencePieceProcessor(model_proto=definition)
+
+    ids = small.encode(pa.array(texts))
+    assert ids.to_pylist() == list(map(small_library.encode, texts))
+    assert small.decode(ids) == [small_library.decode(row) if row else "" for row in ids.to_pylist()]
+
+
 def test_forgetting_words_changes_nothing(model_file, library, sample_docs, monkeypatch):
     monkeypatch.setattr("sidelined.llm.pieces.REMEMBERED_BYTES", 50)
     monkeypatch.setattr("sidelined.llm.pieces.REMEMBERED_NEIGHBOURS", 50)
