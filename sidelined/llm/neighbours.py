@@ -64,6 +64,7 @@ def nearest_neighbours(
     if not (count and query_count):
         return _ranked(vectors.sparkSession.createDataFrame([], _SCORES), k)
 
+    vectors, count = _contenders(vectors, count, k)
     width = 1 << (max(length, query_length) - 1).bit_length()
     filled = f"concat(vector, array_repeat(vector[0] - vector[0], {width} - size(vector))) AS vector"
     vectors, queries = vectors.selectExpr("id", filled), queries.selectExpr("id", filled)
@@ -90,6 +91,23 @@ def _usable(rows: DataFrame) -> tuple[DataFrame, int, int]:
     return stored, figures["n"], figures["length"]
 
 
+def _contenders(vectors: DataFrame, count: int, k: int) -> tuple[DataFrame, int]:
+    """Break the ties among equal vectors once, rather than once per query. Returns the rows left and their number.
+
+    Equal vectors have the same buckets and scores, so any ranking takes them in the order of their ids, skipping only
+    the query's own. The first ``k + 1`` thus give exactly the results that all of them would, and a crowd of copies
+    costs linear work. Spark cuts each crowd within every partition before the shuffle.
+    """
+    keyed = vectors.selectExpr("*", "xxhash64(vector) AS content")
+    crowds = Lookup(aggregate(keyed, ["content"], "count(*) AS copies").where(f"copies > {k + 1}"))
+    if not crowds.size:
+        return vectors, count
+    marked = crowds.join(keyed)
+    placed = marked.where("copies IS NOT NULL").withColumn("place", F.expr(f"row_number() {over(['vector'], 'id')}"))
+    firsts = placed.where(f"place <= {k + 1}").select(vectors.columns)
+    return materialize_counted(marked.where("copies IS NULL").select(vectors.columns).union(firsts))
+
+
 def _hashed(rows: DataFrame, hashing: CrossPolytope, probes: int) -> DataFrame:
     """Add the first ``buckets`` of each vector's probe sequence in every table."""
     step = _rows_at_once(hashing, probes)

@@ -62,6 +62,13 @@ def test_uneven_lengths_and_a_crowd_of_equal_vectors(spark, monkeypatch):
     assert recall(tuples(found), vectors, range(0, 1_200, 5), 5) >= 0.9
 
 
+def test_crowds_of_copies_rank_exactly_as_by_brute_force(spark, either_size):
+    vectors = {vec_id: [[3.0, 1.0], [-1.0, 2.0], [-1.0, -2.0]][vec_id % 3] for vec_id in range(300)}
+    table = embeddings(spark, [*vectors.items(), *[(0, vectors[0])] * 10])
+    found = nearest_neighbours(table, table, 4)
+    assert recall(tuples(found), vectors, range(300), 4) == 1
+
+
 def test_odd_rows_and_fewer_candidates_than_wanted(spark, either_size):
     usable = [*[(0, [1.0, 0.0, 0.0])] * 2, (1, [-1.0]), (3, [2.0, 1.0]), *[(2, [2.0, -1.0])] * 2]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
