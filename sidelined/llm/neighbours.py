@@ -1,9 +1,13 @@
 """Approximate nearest neighbours by inner product: cross-polytope tables find candidates, exact scores rank them.
 
-Every row is hashed into one bucket per table, and every query into the buckets that it probes. Spark brings the rows
-and queries of a bucket together, where one matrix product scores them. Buckets grow in number with the rows, and a
-crowded one is cut into blocks on both sides, so a task's work is bounded. How many buckets to probe depends on how
-clustered the vectors are; it is measured against brute force on a sample of the queries.
+Every row is hashed into one bucket per table, and every query into the buckets that it probes. A *segment* is a run of
+64 adjacent buckets, and a vector travels to each of its segments once, with one bit per bucket. Probes thus cost little
+traffic, and take the place of further tables, each of which would be another copy of all rows. Within a segment, one
+matrix product per bucket scores its rows against the queries that probe it.
+
+Segments grow in number with the rows, and a crowded one is cut into blocks on both sides, so a task's work is bounded.
+How many buckets to probe depends on how clustered the vectors are; it is measured against brute force on a sample of
+the queries.
 """
 
 import math
@@ -12,23 +16,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from sidelined.functions.sql import over
 from sidelined.llm.cross_polytope import CrossPolytope
-from sidelined.llm.frames import Lookup, matrix_rows, slices
-from sidelined.operators.folding import as_matrix
+from sidelined.llm.frames import Lookup, as_lists, slices, with_computed
+from sidelined.llm.reranking import CELLS, Meeting, best_rows, vector_matrix
 from sidelined.operators.shaping import aggregate
 from sidelined.runtime.intermediates import materialize, materialize_counted, store_and_measure
 from sidelined.runtime.shipping import ship_package
 
-# A task scores about this many queries against about this many rows at a time.
-BLOCK_ROWS = 1024
-
-# Working arrays are kept to about this many elements.
-_CELLS = 1 << 20
+# A block has about this many queries and as many rows, or fewer if either side has more components than that together.
+BLOCK_ROWS = 16_384
+BLOCK_COMPONENTS = 1 << 22
 
+_SEGMENT_BITS = 6
 _SCORES = "query_id bigint, vec_id bigint, score double"
 
 
@@ -36,10 +39,11 @@ _SCORES = "query_id bigint, vec_id bigint, score double"
 class SearchSettings:
     """The tables, the rows per bucket that they aim at, and the recall to reach.
 
-    The number of probes is the smallest that reaches ``recall`` for at most ``sample_queries`` of the queries.
+    The number of probes is the smallest that reaches ``recall`` for at most ``sample_queries`` of the queries. More
+    ``tables`` reach it with fewer candidates, but all rows are shuffled once per table.
     """
 
-    tables: int = 16
+    tables: int = 4
     bucket_rows: int = 128
     recall: float = 0.95
     sample_queries: int = 200
@@ -72,12 +76,12 @@ def nearest_neighbours(
     hashing = CrossPolytope(width, bits, settings.tables, settings.seed)
 
     probes = _probes_needed(vectors, queries, k, hashing, settings)
-    found = materialize(_search(_hashed(vectors, hashing, 1), _hashed(queries, hashing, probes), k, width))
+    found = materialize(_search(_placed(vectors, hashing, 1), _placed(queries, hashing, probes), k, width))
     complete = found.where(f"rank = {k}").selectExpr("query_id AS id")
     short, short_count = materialize_counted(queries.join(complete, "id", "left_anti"))
     if not short_count:
         return found
-    exact = _search(*(rows.selectExpr("*", "array(0L) AS buckets") for rows in (vectors, short)), k, width)
+    exact = _search(*(rows.selectExpr("*", "0L AS segment", "1L AS buckets") for rows in (vectors, short)), k, width)
     return found.join(short.selectExpr("id AS query_id"), "query_id", "left_anti").unionByName(exact)
 
 
@@ -108,18 +112,21 @@ def _contenders(vectors: DataFrame, count: int, k: int) -> tuple[DataFrame, int]
     return materialize_counted(marked.where("copies IS NULL").select(vectors.columns).union(firsts))
 
 
-def _hashed(rows: DataFrame, hashing: CrossPolytope, probes: int) -> DataFrame:
-    """Add the first ``buckets`` of each vector's probe sequence in every table."""
-    step = _rows_at_once(hashing, probes)
+def _placed(rows: DataFrame, hashing: CrossPolytope, probes: int) -> DataFrame:
+    """One row per vector and ``segment``, with a bit for each of its ``buckets`` among the vector's first probes."""
+    shift = min(_SEGMENT_BITS, hashing.bits)
 
-    def add_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), step):
-                part = batch.slice(start, step)
-                buckets = hashing.probes(_matrix(part["vector"], hashing.width), probes)
-                yield part.append_column("buckets", matrix_rows(buckets.reshape(len(part), -1)))
+    def place(vectors: pa.Array) -> list:
+        buckets = np.sort(hashing.probes(vector_matrix(vectors, hashing.width), probes).reshape(len(vectors), -1))
+        segments, offsets = np.divmod(buckets, 1 << shift)
+        starts = np.diff(segments, prepend=-1) > 0
+        masks = np.bitwise_or.reduceat(1 << offsets.ravel(), np.flatnonzero(starts))
+        return [as_lists(values, starts.sum(axis=1)) for values in (segments[starts], masks)]
 
-    return materialize(rows.mapInArrow(add_buckets, f"id bigint, vector {rows.dtypes[1][1]}, buckets array<bigint>"))
+    rows_at_once = max(CELLS // (hashing.tables * max(2 * hashing.width, probes * probes.bit_length())), 1)
+    schema = "segments array<bigint>, masks array<bigint>"
+    listed = with_computed(rows, [F.col("vector")], schema, lambda: place, rows_at_once * 8 * hashing.width)
+    return listed.selectExpr("id", "vector", "inline(arrays_zip(segments, masks)) AS (segment, buckets)")
 
 
 def _probes_needed(
@@ -135,7 +142,7 @@ def _probes_needed(
             for part in slices(batch.columns):
                 rows = pa.table(part, ["id", "vector"])
                 rows = rows if held is None else pa.concat_tables([held, rows])
-                best = _best(sample, rows, k, hashing.width)
+                best = best_rows(sample, rows, k, hashing.width)
                 held = rows.take(np.unique(best["row"]))
         if held is not None:
             yield from best.append_column("vector", rows["vector"].take(best["row"])).drop_columns("row").to_batches()
@@ -144,13 +151,13 @@ def _probes_needed(
     truth = _ranked(scored, k).toArrow()
     if not len(truth):
         return 1
-    homes = hashing.probes(_matrix(truth["vector"], hashing.width), 1)
+    homes = hashing.probes(vector_matrix(truth["vector"], hashing.width), 1)
     owners = truth["query_id"].to_numpy()
 
     probes = 1
     while True:
         needed = []
-        for query_id, vector in zip(sample["id"].to_pylist(), _matrix(sample["vector"], hashing.width)):
+        for query_id, vector in zip(sample["id"].to_pylist(), vector_matrix(sample["vector"], hashing.width)):
             hits = (homes[owners == query_id] == hashing.probes(vector[None], probes)).any(axis=1)
             needed.append(np.where(hits.any(axis=1), hits.argmax(axis=1), probes) + 1)
         enough = int(np.quantile(np.concatenate(needed), settings.recall, method="higher"))
@@ -160,48 +167,30 @@ def _probes_needed(
 
 
 def _search(rows: DataFrame, queries: DataFrame, k: int, width: int) -> DataFrame:
-    """Rank, for each query, the rows with which it shares one of its ``buckets``."""
-    rows, queries = (side.selectExpr("id", "vector", "explode(buckets) AS bucket") for side in (rows, queries))
-    sides = rows.selectExpr("bucket", "true AS indexed").union(queries.selectExpr("bucket", "false"))
-    parts = [f"ceil(count_if(indexed) / {BLOCK_ROWS}) AS down", f"ceil(count_if(NOT indexed) / {BLOCK_ROWS}) AS across"]
-    crowded = Lookup(aggregate(sides, ["bucket"], *parts).where("down > 1 OR across > 1"))
+    """Rank, for each query, the rows with which it shares one of the ``buckets`` of a ``segment``."""
+    limit = min(BLOCK_ROWS, max(BLOCK_COMPONENTS // max(width, k), 1))
+    sides = rows.selectExpr("segment", "true AS indexed").union(queries.selectExpr("segment", "false"))
+    parts = [f"ceil(count_if(indexed) / {limit}) AS down", f"ceil(count_if(NOT indexed) / {limit}) AS across"]
+    crowded = Lookup(aggregate(sides, ["segment"], *parts).where("down > 1 OR across > 1"))
 
-    def blocks(side: DataFrame, own: str, other: str) -> DataFrame:
+    def blocks(side: DataFrame, own: str, other: str) -> GroupedData:
         """A vector is in one block of its own side, which meets every block of the other side."""
-        own = f"pmod(xxhash64(id), greatest({own}, 1)) AS {own}"
+        own = f"pmod(xxhash64(id, vector), greatest({own}, 1)) AS {own}"
         other = f"explode(sequence(0L, greatest({other}, 1) - 1)) AS {other}"
-        return crowded.join(side).selectExpr("id", "vector", "bucket", own, other).groupBy("bucket", "down", "across")
+        return crowded.join(side).selectExpr(*side.columns, own, other).groupBy("segment", "down", "across")
 
     def score_block(asked: pa.Table, indexed: pa.Table) -> pa.Table:
-        return _best(asked, indexed, k, width).drop_columns("row")
+        return best_rows(asked, indexed, k, width, _shared_buckets(asked, indexed)).drop_columns("row")
 
     paired = blocks(queries, "across", "down").cogroup(blocks(rows, "down", "across"))
     return _ranked(paired.applyInArrow(score_block, _SCORES), k)
 
 
-def _best(queries: pa.Table, rows: pa.Table, k: int, width: int) -> pa.Table:
-    """Each query's ``k`` best among some rows, with the number of each ``row``.
-
-    A matrix product rounds differently from place to place, so it only makes a shortlist, with a margin for that.
-    Those scores are summed again in a fixed order, and are then the same in every block.
-    """
-    asked, indexed = _matrix(queries["vector"], width), _matrix(rows["vector"], width)
-    query_ids, row_ids = queries["id"].to_numpy(), rows["id"].to_numpy()
-    listed = query_ids[:, None] != row_ids
-    if len(rows) > k:
-        rough = np.where(listed, asked @ indexed.T, -np.inf)
-        margin = 4 * width * np.finfo(float).eps * np.abs(asked).sum(axis=1) * np.abs(indexed).max()
-        listed &= ~(rough < (np.partition(rough, -k)[:, -k] - margin)[:, None])
-
-    query, row = np.nonzero(listed)
-    scores, step = np.empty(len(query)), max(_CELLS // width, 1)
-    for start in range(0, len(query), step):
-        part = slice(start, start + step)
-        scores[part] = (asked[query[part]] * indexed[row[part]]).cumsum(axis=1)[:, -1]
-    order = np.lexsort((row_ids[row], -scores, query))
-    kept = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
-    query, row = query[kept], row[kept]
-    return pa.table({"query_id": query_ids[query], "vec_id": row_ids[row], "score": scores[kept], "row": row})
+def _shared_buckets(queries: pa.Table, rows: pa.Table) -> Iterator[Meeting]:
+    """For each bucket of a segment, the queries that probe it and the rows that it holds."""
+    probed, homes = queries["buckets"].to_numpy(), rows["buckets"].to_numpy()
+    for bucket in np.unique(homes):
+        yield np.flatnonzero(probed & bucket), np.flatnonzero(homes == bucket)
 
 
 def _ranked(scores: DataFrame, k: int) -> DataFrame:
@@ -209,11 +198,3 @@ def _ranked(scores: DataFrame, k: int) -> DataFrame:
     rank = f"dense_rank() {over(['query_id'], 'score DESC, vec_id')} AS rank"
     ranked = scores.selectExpr("query_id", rank, *scores.columns[1:])
     return ranked.where(f"rank <= {k}").dropDuplicates(["query_id", "rank"])
-
-
-def _rows_at_once(hashing: CrossPolytope, probes: int) -> int:
-    return max(_CELLS // (hashing.tables * max(2 * hashing.width, probes * probes.bit_length())), 1)
-
-
-def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    return as_matrix(vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors, width).astype(float)

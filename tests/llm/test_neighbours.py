@@ -4,11 +4,13 @@ import math
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sidelined.llm import jobs
 from sidelined.llm.cross_polytope import CrossPolytope, hadamard
 from sidelined.llm.neighbours import SearchSettings, nearest_neighbours
+from sidelined.llm.reranking import best_rows
 from sidelined.sources.tables import small_table
 from tests.llm.corpus import with_clashing_columns
 from tests.support import stored_rows, tuples
@@ -44,6 +46,21 @@ def test_probing_starts_at_home_and_reaches_every_bucket_once():
     assert all(np.array_equal(hashing.probes(4 * vectors, count), every[..., :count]) for count in (1, 7))
 
 
+@pytest.mark.parametrize("cells", [7, 1 << 20])
+def test_reranking_is_exact_among_the_rows_met_however_often_the_shortlist_is_cut(monkeypatch, cells):
+    monkeypatch.setattr("sidelined.llm.reranking.CELLS", cells)
+    matrix, ids = np.random.default_rng(1).integers(-1, 2, (60, 4)).astype(float), np.arange(60)
+    table = pa.table({"id": ids, "vector": matrix.tolist()})
+    meetings = [(ids[ids % 2 == 0], ids[40:]), (ids, ids[10:40]), (ids[:0], ids[:10])]
+    found = best_rows(table, table, 3, 4, meetings)
+
+    expected = []
+    for query in ids:
+        met = [row for row in range(10, 40 if query % 2 else 60) if row != query]
+        expected += [(query, row) for row in sorted(met, key=lambda row: (-matrix[query] @ matrix[row], row))[:3]]
+    assert list(zip(found["query_id"].to_pylist(), found["vec_id"].to_pylist())) == expected
+
+
 def test_sample_embeddings(spark, data_dir):
     vectors = {row["vec_id"]: row["embedding"] for row in stored_rows(data_dir, "embeddings")}
     queries = [vec_id for vec_id in vectors if vec_id % 20 == 0]
