@@ -6,6 +6,9 @@ traffic, and take the place of further tables, each of which would be another co
 matrix product per bucket scores its rows against the queries that probe it.
 
 Segments grow in number with the rows, and a crowded one is cut into blocks on both sides, so a task's work is bounded.
+Blocks are searched in waves of growing size, and report only rows that can displace what earlier waves found. A query
+thus gets a few times ``k`` rows back per wave, however many blocks it visits.
+
 How many buckets to probe depends on how clustered the vectors are; it is measured against brute force on a sample of
 the queries.
 """
@@ -23,6 +26,7 @@ from sidelined.functions.sql import over
 from sidelined.llm.cross_polytope import CrossPolytope
 from sidelined.llm.frames import Lookup, as_lists, slices, with_computed
 from sidelined.llm.reranking import CELLS, Meeting, best_rows, vector_matrix
+from sidelined.operators.joins import counted_lookup_join
 from sidelined.operators.shaping import aggregate
 from sidelined.runtime.intermediates import materialize, materialize_counted, store_and_measure
 from sidelined.runtime.shipping import ship_package
@@ -31,7 +35,11 @@ from sidelined.runtime.shipping import ship_package
 BLOCK_ROWS = 16_384
 BLOCK_COMPONENTS = 1 << 22
 
+# Each wave multiplies the number of blocks searched so far by this factor.
+WAVE_GROWTH = 4
+
 _SEGMENT_BITS = 6
+_BLOCK = ("segment", "down", "across")
 _SCORES = "query_id bigint, vec_id bigint, score double"
 
 
@@ -76,12 +84,13 @@ def nearest_neighbours(
     hashing = CrossPolytope(width, bits, settings.tables, settings.seed)
 
     probes = _probes_needed(vectors, queries, k, hashing, settings)
-    found = materialize(_search(_placed(vectors, hashing, 1), _placed(queries, hashing, probes), k, width))
+    found = _search(_placed(vectors, hashing, 1), _placed(queries, hashing, probes), query_count, k, width)
     complete = found.where(f"rank = {k}").selectExpr("query_id AS id")
     short, short_count = materialize_counted(queries.join(complete, "id", "left_anti"))
     if not short_count:
         return found
-    exact = _search(*(rows.selectExpr("*", "0L AS segment", "1L AS buckets") for rows in (vectors, short)), k, width)
+    in_one_bucket = (rows.selectExpr("*", "0L AS segment", "1L AS buckets") for rows in (vectors, short))
+    exact = _search(*in_one_bucket, short_count, k, width)
     return found.join(short.selectExpr("id AS query_id"), "query_id", "left_anti").unionByName(exact)
 
 
@@ -126,7 +135,7 @@ def _placed(rows: DataFrame, hashing: CrossPolytope, probes: int) -> DataFrame:
     rows_at_once = max(CELLS // (hashing.tables * max(2 * hashing.width, probes * probes.bit_length())), 1)
     schema = "segments array<bigint>, masks array<bigint>"
     listed = with_computed(rows, [F.col("vector")], schema, lambda: place, rows_at_once * 8 * hashing.width)
-    return listed.selectExpr("id", "vector", "inline(arrays_zip(segments, masks)) AS (segment, buckets)")
+    return materialize(listed).selectExpr("id", "vector", "inline(arrays_zip(segments, masks)) AS (segment, buckets)")
 
 
 def _probes_needed(
@@ -166,24 +175,53 @@ def _probes_needed(
         probes *= 8
 
 
-def _search(rows: DataFrame, queries: DataFrame, k: int, width: int) -> DataFrame:
+def _search(rows: DataFrame, queries: DataFrame, query_count: int, k: int, width: int) -> DataFrame:
     """Rank, for each query, the rows with which it shares one of the ``buckets`` of a ``segment``."""
-    limit = min(BLOCK_ROWS, max(BLOCK_COMPONENTS // max(width, k), 1))
+
+    def score_block(asked: pa.Table, indexed: pa.Table) -> pa.Table:
+        return best_rows(asked, indexed, k, width, _shared_buckets(asked, indexed)).drop_columns("row")
+
+    rows, queries, visits = _in_blocks(rows, queries, min(BLOCK_ROWS, max(BLOCK_COMPONENTS // max(width, k), 1)))
+    found = None
+    for in_wave in _waves(visits / query_count):
+        if found is None:
+            asking = queries.where(in_wave).withColumn("floor", F.lit(-math.inf))
+        else:
+            floors = found.where(f"rank = {k}").selectExpr("query_id AS id", "score AS floor")
+            asking = counted_lookup_join(queries.where(in_wave), floors, query_count, "id").fillna({"floor": -math.inf})
+        paired = asking.groupBy(*_BLOCK).cogroup(rows.where(in_wave).groupBy(*_BLOCK))
+        scores = paired.applyInArrow(score_block, _SCORES)
+        found = materialize(_ranked(scores if found is None else scores.union(found.drop("rank")), k))
+    return found
+
+
+def _in_blocks(rows: DataFrame, queries: DataFrame, limit: int) -> tuple[DataFrame, DataFrame, int]:
+    """Cut each segment into blocks, ``down`` by rows and ``across`` by queries. Also counts the queries of all blocks.
+
+    A vector is in one part of its own side, which meets every part of the other side.
+    """
     sides = rows.selectExpr("segment", "true AS indexed").union(queries.selectExpr("segment", "false"))
-    parts = [f"ceil(count_if(indexed) / {limit}) AS down", f"ceil(count_if(NOT indexed) / {limit}) AS across"]
-    crowded = Lookup(aggregate(sides, ["segment"], *parts).where("down > 1 OR across > 1"))
+    measures = [f"ceil(count_if(indexed) / {limit}) AS down", "count_if(NOT indexed) AS asked"]
+    sizes = aggregate(sides, ["segment"], *measures)
+    sizes, figures = store_and_measure(sizes, materialize, ["sum(asked * down) AS visits"])
+    parts = sizes.selectExpr("segment", "down", f"ceil(asked / {limit}) AS across")
+    crowded = Lookup(parts.where("down > 1 OR across > 1"))
 
-    def blocks(side: DataFrame, own: str, other: str) -> GroupedData:
-        """A vector is in one block of its own side, which meets every block of the other side."""
+    def blocks(side: DataFrame, own: str, other: str) -> DataFrame:
         own = f"pmod(xxhash64(id, vector), greatest({own}, 1)) AS {own}"
         other = f"explode(sequence(0L, greatest({other}, 1) - 1)) AS {other}"
-        return crowded.join(side).selectExpr(*side.columns, own, other).groupBy("segment", "down", "across")
+        return crowded.join(side).selectExpr(*side.columns, own, other)
+
+    return blocks(rows, "down", "across"), blocks(queries, "across", "down"), figures["visits"]
 
-    def score_block(asked: pa.Table, indexed: pa.Table) -> pa.Table:
-        return best_rows(asked, indexed, k, width, _shared_buckets(asked, indexed)).drop_columns("row")
 
-    paired = blocks(queries, "across", "down").cogroup(blocks(rows, "down", "across"))
-    return _ranked(paired.applyInArrow(score_block, _SCORES), k)
+def _waves(blocks_per_query: float) -> list[str]:
+    """Conditions that deal the blocks out to growing waves, the first of which holds only a few of a query's."""
+    waves, stride = [], 1
+    while stride * WAVE_GROWTH <= blocks_per_query:
+        waves.append(f"(segment + down) % {stride} = 0 AND (segment + down) % {stride * WAVE_GROWTH} <> 0")
+        stride *= WAVE_GROWTH
+    return [f"(segment + down) % {stride} = 0", *reversed(waves)]
 
 
 def _shared_buckets(queries: pa.Table, rows: pa.Table) -> Iterator[Meeting]:

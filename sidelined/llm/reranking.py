@@ -20,6 +20,7 @@ def best_rows(
     """Each query's ``k`` best rows: ``query_id``, ``vec_id``, ``score`` and the number of the ``row``.
 
     Both tables have ``id`` and ``vector``. No pair may be in two ``meetings``; by default all queries meet all rows.
+    Queries may bring a ``floor``, a score that ``k`` rows elsewhere have reached. Rows clearly below it are left out.
     """
     if meetings is None:
         meetings = [(np.arange(len(queries)), np.arange(len(rows)))]
@@ -51,7 +52,8 @@ class _Shortlist:
         largest_sums = np.abs(self._asked).sum(axis=1) * np.abs(self._indexed).max(initial=0)
         self._margins = 4 * width * np.finfo(float).eps * largest_sums
         # Each query's k highest products so far, with the lowest of them first.
-        self._leaders = np.full((len(queries), k), -np.inf)
+        floors = queries["floor"].to_numpy()[:, None] if "floor" in queries.column_names else -np.inf
+        self._leaders = np.full((len(queries), k), floors)
         self._parts, self._unsettled = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))], 0
 
     def compare(self, asking: np.ndarray, members: np.ndarray) -> None:

@@ -79,6 +79,14 @@ def test_uneven_lengths_and_a_crowd_of_equal_vectors(spark, monkeypatch):
     assert recall(tuples(found), vectors, range(0, 1_200, 5), 5) >= 0.9
 
 
+def test_searching_in_waves_changes_no_result(spark, monkeypatch):
+    table = embeddings(spark, enumerate(np.random.default_rng(2).integers(-2, 3, (600, 8)).astype(float).tolist()))
+    queries, settings = table.where("vec_id % 10 = 0"), SearchSettings(bucket_rows=4)
+    in_waves = tuples(nearest_neighbours(table, queries, 5, settings))
+    monkeypatch.setattr("sidelined.llm.neighbours.WAVE_GROWTH", 1_000)
+    assert len(in_waves) == 300 and in_waves == tuples(nearest_neighbours(table, queries, 5, settings))
+
+
 def test_crowds_of_copies_rank_exactly_as_by_brute_force(spark, either_size):
     vectors = {vec_id: [[3.0, 1.0], [-1.0, 2.0], [-1.0, -2.0]][vec_id % 3] for vec_id in range(300)}
     table = embeddings(spark, [*vectors.items(), *[(0, vectors[0])] * 10])
