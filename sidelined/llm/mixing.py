@@ -9,7 +9,8 @@ for one multiplier ``tilt`` per source. The multipliers minimize the convex dual
 words less its target. Sources share no document, so the Hessian is diagonal, and one aggregation takes a Newton step
 for all of them. Rates are then rounded to whole copies by Pareto sampling, which is stopped at the target.
 
-Texts are never shuffled while the sources are few enough to broadcast, and no step orders a source's documents.
+Texts are not shuffled while the tables joined to them are small enough to broadcast. The only rows that are ever put in
+order are the repeats of one document, when just some of them are needed to meet a target.
 """
 
 import math
@@ -64,8 +65,8 @@ def with_copies(
     goes to the other sources by weight. A source misses its target by at most half the size of one of its documents.
 
     A null source is a source. A null or empty text has size 0 and gets no copy. Rows that agree in id (null or not),
-    source and size are rounded alike, as if they were one larger document. The result does not depend on the order or
-    partitioning of the rows, and an empty table gives an empty one.
+    source and size are rounded alike, unless the target calls for only some of them. The result does not depend on the
+    order or partitioning of the rows, and an empty table gives an empty one.
     """
     sized = docs.withColumn("size", word_count() if size is None else F.coalesce(size, F.lit(0)).cast("bigint"))
     source_key = F.expr("coalesce(concat('0', source), '1')")
@@ -79,20 +80,26 @@ def with_copies(
 
     rate = _rate("tilt", settings)
     rated = counted_lookup_join(units.where("size > 0"), tilts, count, "source_key").selectExpr(
-        "source_key", "draw", "words", "target", f"floor({rate}) AS whole", f"{_priority(rate, 'draw')} AS priority"
+        *units.columns, "target", f"floor({rate}) AS whole", f"{_priority(rate, 'draw')} AS priority"
     )
     plans = Lookup(tilts.join(_round(rated, count), "source_key", "left"))
 
     planned, plan = plans.attach(sized, source_key)
+    place, fills = spare_name(planned, "place"), f"{draw} <=> {plan}.filler"
+    placed = planned.withColumn(place, F.lit(0))
+    if not plans.table.where("divided").isEmpty():
+        divided = F.expr(f"{fills} AND {plan}.divided")
+        placed = placed.where(~divided).union(_numbered(planned.where(divided), source_key, place))
+
     rate = _rate(f"{plan}.tilt", settings)
-    rounded_up = f"{_priority(rate, draw)} < {plan}.cutoff OR {draw} = {plan}.filler"
+    rounded_up = f"{_priority(rate, draw)} < {plan}.cutoff OR ({fills} AND {place} < {plan}.filler_rows)"
     added = {
         "source_size": f"{plan}.source_size",
         "target": f"{plan}.target",
         "rate": rate,
         "copies": f"int(floor({rate})) + if({rounded_up}, 1, 0)",
     }
-    return planned.withColumns({name: F.expr(value) for name, value in added.items()}).drop(plan)
+    return placed.withColumns({name: F.expr(value) for name, value in added.items()}).drop(plan, place)
 
 
 def mix(docs: DataFrame, weights: Weights, settings: MixSettings = MixSettings()) -> DataFrame:
@@ -188,10 +195,11 @@ def _round(rated: DataFrame, count: int) -> DataFrame:
 
     The cutoff is the last that does not overshoot the target. Histograms of the priorities narrow it down until one
     value is left. The filler is the draw of the remaining document that best fits the words still owed, if any helps.
+    It does so with ``filler_rows`` of its repeats, and is ``divided`` if it has more than those.
     """
     measures = ["greatest(target - sum(words * whole), 0) AS owed", "min(priority) AS low", "max(priority) AS high"]
     state, done = materialize(aggregate(rated, ["source_key", "target"], *measures).drop("target")), False
-    undecided = rated.where("priority IS NOT NULL").select("source_key", "draw", "words", "priority")
+    undecided = rated.where("priority IS NOT NULL").select("source_key", "draw", "size", "words", "priority")
     while not done:
         inside = counted_lookup_join(undecided, state, count, "source_key").where("priority BETWEEN low AND high")
         keys = ["source_key", "owed", f"floor({_BINS} * try_divide(priority - low, high - low))"]
@@ -201,8 +209,20 @@ def _round(rated: DataFrame, count: int) -> DataFrame:
         state, done = _stored_state(newest_per_key(reached, "source_key", ["low"]))
 
     rest = counted_lookup_join(undecided, state, count, "source_key").where("priority >= low")
-    filler = "min_by(draw, struct(abs(words - owed), priority, draw)) FILTER (WHERE words < 2 * owed) AS filler"
-    return aggregate(rest, ["source_key"], "min(low) AS cutoff", filler)
+    fitted = rest.selectExpr("*", "least(ceil(owed / size - 0.5D), words DIV size) AS filler_rows")
+    choice = "struct(draw AS filler, filler_rows, filler_rows * size < words AS divided)"
+    best = f"min_by({choice}, struct(abs(filler_rows * size - owed), priority, draw)) FILTER (WHERE filler_rows > 0)"
+    chosen = aggregate(fitted, ["source_key"], "min(low) AS cutoff", f"{best} AS best")
+    return chosen.select("source_key", "cutoff", "best.*")
+
+
+def _numbered(rows: DataFrame, source_key: Column, place: str) -> DataFrame:
+    """Add each row's place in its source, from 0, by a distributed sort of digests. Only equal rows can swap places."""
+    wrapped = rows.select(source_key.alias("source_key"), F.struct("*").alias("original"))
+    stored = materialize(wrapped.withColumn("serial", F.monotonically_increasing_id()))
+    keys = stored.selectExpr("source_key", "struct(xxhash64(string(original)), serial) AS sort_key", "1L AS row_count")
+    places = Lookup(with_running_total(keys, "sort_key", ["source_key"]).select("sort_key.serial", "rows_before"))
+    return places.join(stored).select("original.*", F.col("rows_before").alias(place))
 
 
 def _stored_state(state: DataFrame) -> tuple[DataFrame, bool]:

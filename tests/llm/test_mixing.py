@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sidelined.llm import jobs
 from sidelined.llm.mixing import MixSettings, mix, with_copies
 from sidelined.sources.tables import small_table
-from tests.llm.corpus import ODD_DOCUMENTS, assert_passed_through
+from tests.llm.corpus import ODD_DOCUMENTS, assert_passed_through, documents, prose, with_clashing_columns
 from tests.support import physical_plan
 
 
@@ -85,6 +85,17 @@ def test_odd_rows_are_repeated_whole(odd_docs, either_size):
     assert all(taken[name] == target for name, target in plain_targets(sizes).items() if name != "a")
 
 
+def test_sources_of_repeated_rows_and_of_null_ids_meet_their_targets(spark, either_size):
+    repeated = [(1, prose(1, 10), "en", "a")] * 40
+    nameless = [(None, prose(number, 10), "en", None) for number in range(40)]
+    docs = with_clashing_columns(documents(spark, repeated + nameless))
+    one, other = (mix(part, (1,)).collect() for part in (docs, docs.repartition(3)))
+
+    assert Counter(row.source for row in one) == {"a": 60, None: 60}
+    assert Counter(one) == Counter(other)
+    assert_passed_through(one)
+
+
 def test_an_empty_table_and_bad_weights(no_docs):
     assert with_copies(no_docs, (1,)).collect() == []
     with pytest.raises(ValueError, match="weights"):
