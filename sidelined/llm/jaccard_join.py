@@ -10,8 +10,10 @@
    no link is reported twice.
 5. For classes, a tile reports one row per linked text rather than per pair.
 
-A group of n different texts that all link has n² / 2 links. Counting them takes that much arithmetic, spread over
-many tiles, but not that many rows. Deduplication needs no counts, and takes linear work for such a group.
+A grove of more than two blocks is a *crowd*, whose tiles would grow with the square of its size. Its texts are first
+sorted into bands, within which exact bounds prove that all pairs link or that none does (see ``crowds``). The members
+of its largest band then meet only the other members. So a crowd that is clearly on one side of the threshold, like close
+copies or texts with a common passage, costs linear work. One that straddles it still needs most of its tiles.
 """
 
 from collections.abc import Callable
@@ -22,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sidelined.llm.components import connected_components
+from sidelined.llm.crowds import find_bands
 from sidelined.llm.frames import Lookup, matrix_rows, spare_name, text_of, with_computed
 from sidelined.llm.lsh_forest import DIGITS, Forest, closest_trees, overlaps
 from sidelined.operators.folding import as_matrix
@@ -51,7 +54,8 @@ class JaccardJoin:
         measures = ["min(doc_id) AS first_id", "count(*) AS copies", "max(size) AS size", "first(labels) AS labels"]
         texts = aggregate(self._signed.where("size > 0"), ["content"], *measures)
         self._texts = materialize_columns(texts.withColumn("vertex", F.monotonically_increasing_id()), "texts")
-        self._members, self._member_count = materialize_counted(_grove_members(self._texts, forest))
+        members, self._member_count = materialize_counted(_grove_members(self._texts, forest))
+        self._members = members.selectExpr("*", "bigint(NULL) AS band")
 
     def classes(self) -> DataFrame:
         """Each row's ``doc_id``, ``class_id`` and ``n_links``.
@@ -59,7 +63,11 @@ class JaccardJoin:
         A class is all that links connect, directly or not, and is named by its smallest id. ``n_links`` counts the
         other rows, copies included, that reach the threshold with this one.
         """
-        summaries = self._summaries(_tiles(self._members))
+        if (crowds := _crowds(self._members)).size:
+            members, proven = self._banded(crowds)
+            summaries = self._summaries(_tiles_around(members, "band")).union(proven)
+        else:
+            summaries = self._summaries(_tiles(self._members))
         links = aggregate(summaries, ["vertex"], "sum(links) AS links")
         linked = self._named(connected_components(summaries).join(links, "vertex"))
         return linked.join(self._signed).selectExpr(
@@ -99,20 +107,29 @@ class JaccardJoin:
     def _components(self) -> DataFrame:
         """The ``component`` of each linked vertex, without most of the links that add nothing to it.
 
-        Tiles of adjacent blocks connect the bulk of a group of near copies. In a grove that has further tiles, the
-        members of its largest component are then settled: they need to meet the other members, but not each other.
+        Bands and tiles of adjacent blocks connect the bulk of a group of near copies. The members of a crowd's largest
+        component, or its unlinked loose texts if they are more, then need to meet only the other members.
         """
-        adjacent = _tiles(self._members, reach=1)
-        components = Lookup(connected_components(self._summaries(adjacent)))
-        unfinished = adjacent.where("blocks > 2").select(self._members.columns)
-        unfinished, count = materialize_counted(components.join(unfinished))
-        if not count:
-            return components.table
-        sizes = aggregate(unfinished.where("component IS NOT NULL"), ["grove", "component"], "count(*) AS texts")
-        largest = Lookup(aggregate(sizes, ["grove"], "max_by(component, texts) AS largest"))
-        remaining = _tiles(largest.join(unfinished), settled="coalesce(component = largest, false)")
+        if not (crowds := _crowds(self._members)).size:
+            return connected_components(self._summaries(_tiles(self._members)))
+        members, proven = self._banded(crowds)
+        components = Lookup(connected_components(self._summaries(_tiles(members, reach=1)).union(proven)))
+        unfinished = materialize(components.join(crowds.join(members).where("crowd_blocks IS NOT NULL")))
+        remaining = _tiles_around(unfinished, "coalesce(component, band)")
         return connected_components(self._summaries(remaining).drop("links").union(components.table))
 
+    def _banded(self, crowds: Lookup) -> tuple[DataFrame, DataFrame]:
+        """The members of all groves with their ``band``, and the links within bands in the form of ``_summaries``.
+
+        A text that is in several crowds is compared with the core of the largest.
+        """
+        crowded = crowds.join(self._members).where("crowd_blocks IS NOT NULL")
+        homes = aggregate(crowded, ["vertex", "size"], "min_by(grove, struct(-crowd_blocks, grove)) AS grove")
+        texts = self._with_texts(_tiles(materialize(homes))).drop("labels", "content")
+        bands = Lookup(find_bands(texts, self._forest))
+        proven = bands.table.where("links > 0").selectExpr("vertex", "band AS other", "links")
+        return materialize(bands.join(self._members.drop("band")).drop("links")), proven
+
     def _named(self, found: DataFrame) -> Lookup:
         """The class and number of links of each text that has a copy, or is ``found`` with a component and links."""
         texts = Lookup(found).join(self._texts).where("copies > 1 OR component IS NOT NULL")
@@ -140,19 +157,22 @@ class JaccardJoin:
 
     def _search(self, tiles: DataFrame, in_tile: Callable[[tuple, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Bring the texts of each tile together, and apply a function to them."""
+        loaded = self._with_texts(tiles)
+        spread = loaded.selectExpr("*", "explode(sequence(first_partner, last_partner)) AS partner").selectExpr(
+            *("grove", "least(block, partner) AS low_block", "greatest(block, partner) AS high_block", "block"),
+            *("trees", "vertex", "coalesce(band, vertex) AS band", "first_id", "copies", "size", "labels", "text"),
+        )
+        return spread.groupBy(*_TILE).applyInArrow(in_tile, schema)
+
+    def _with_texts(self, members: DataFrame) -> DataFrame:
+        """Add each member's ``text`` and what is known of it. Only one copy of each wanted text is shuffled."""
         count = self._member_count
-        wanted = self._texts.join(broadcast_if_small(tiles.select("vertex"), count), "vertex", "left_semi")
+        wanted = self._texts.join(broadcast_if_small(members.select("vertex"), count), "vertex", "left_semi")
         locator = wanted.selectExpr("xxhash64(content, first_id) AS locator")
         rows = self._docs.select(_content(), F.col("doc_id").cast("bigint"), text_of("text").alias("text"))
         rows = rows.selectExpr("xxhash64(content, doc_id) AS locator", "content", "text")
         texts = rows.join(broadcast_if_small(locator, count), "locator", "left_semi").dropDuplicates(["content"])
-
-        loaded = tiles.drop("size").join(wanted.join(texts, "content"), "vertex")
-        spread = loaded.selectExpr("*", "explode(sequence(first_partner, last_partner)) AS partner").selectExpr(
-            *("grove", "least(block, partner) AS low_block", "greatest(block, partner) AS high_block", "block"),
-            *("trees", "vertex", "first_id", "copies", "size", "labels", "text"),
-        )
-        return spread.groupBy(*_TILE).applyInArrow(in_tile, schema)
+        return members.drop("size").join(wanted.join(texts, "content"), "vertex")
 
 
 def _grove_members(texts: DataFrame, forest: Forest) -> DataFrame:
@@ -166,17 +186,23 @@ def _grove_members(texts: DataFrame, forest: Forest) -> DataFrame:
     return aggregate(shared, ["grove", "vertex", "size"], "bit_or(shiftleft(1L, tree)) AS trees")
 
 
+def _blocks(chosen: str = "true") -> str:
+    """An aggregate: the number of blocks that the chosen members of a grove fill."""
+    shingles = f"sum(if({chosen}, least(size, {BLOCK_SHINGLES}), 0))"
+    return f"ceil(greatest(count_if({chosen}) / {BLOCK_TEXTS}, {shingles} / {BLOCK_SHINGLES}))"
+
+
+def _crowds(members: DataFrame) -> Lookup:
+    """The groves in which not all blocks are adjacent, and their number of ``crowd_blocks``."""
+    return Lookup(aggregate(members, ["grove"], f"{_blocks()} AS crowd_blocks").where("crowd_blocks > 2"))
+
+
 def _tiles(members: DataFrame, settled: str = "false", reach: int | None = None) -> DataFrame:
     """Give each member its ``block`` among the grove's ``blocks``, and the range of blocks that it forms tiles with.
 
     Those are at most ``reach`` blocks away. ``settled`` members have the last blocks, which do not meet each other.
     """
-
-    def blocks(chosen: str) -> str:
-        shingles = f"sum(if({chosen}, least(size, {BLOCK_SHINGLES}), 0))"
-        return f"ceil(greatest(count_if({chosen}) / {BLOCK_TEXTS}, {shingles} / {BLOCK_SHINGLES}))"
-
-    sizes = aggregate(members, ["grove"], f"{blocks(f'NOT {settled}')} AS open", f"{blocks(settled)} AS closed")
+    sizes = aggregate(members, ["grove"], f"{_blocks(f'NOT {settled}')} AS open", f"{_blocks(settled)} AS closed")
     sized = Lookup(sizes.where("open <> 1 OR closed > 0")).join(members).fillna({"open": 1, "closed": 0})
     block = f"if({settled}, open + pmod(xxhash64(vertex), closed), pmod(xxhash64(vertex), open)) AS block"
     distance = "blocks" if reach is None else reach
@@ -184,13 +210,21 @@ def _tiles(members: DataFrame, settled: str = "false", reach: int | None = None)
         sized.where("open > 0")
         .selectExpr("*", "open + closed AS blocks", block)
         .selectExpr(
-            *("grove", "vertex", "size", "trees", "blocks", "block"),
+            *(*members.columns, "blocks", "block"),
             f"greatest(block - {distance}, 0) AS first_partner",
             f"least(block + {distance}, if({settled}, open, blocks) - 1) AS last_partner",
         )
     )
 
 
+def _tiles_around(members: DataFrame, party: str) -> DataFrame:
+    """Tiles in which the members with a grove's most frequent value of ``party`` are settled."""
+    parties = members.selectExpr("grove", f"{party} AS party").where("party IS NOT NULL")
+    sizes = aggregate(parties, ["grove", "party"], "count(*) AS texts")
+    largest = Lookup(aggregate(sizes, ["grove"], "max_by(party, texts) AS largest"))
+    return _tiles(largest.join(members), settled=f"coalesce({party} = largest, false)")
+
+
 def _content() -> Column:
     """128 bits that stand for the text."""
     return F.left(F.sha2(text_of("text"), 256), F.lit(32)).alias("content")
@@ -206,11 +240,11 @@ def _signed(docs: DataFrame, forest: Forest) -> DataFrame:
 
 
 def _links(forest: Forest, key: tuple[pa.Scalar, ...], tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The links that belong to a tile: the row numbers of both ends, and the Jaccard index."""
+    """The links that belong to a tile and to no band: the row numbers of both ends, and the Jaccard index."""
     labels = as_matrix(tile["labels"].combine_chunks(), forest.trees).view(np.uint64)
-    sizes, trees, blocks = (tile[name].to_numpy() for name in ("size", "trees", "block"))
+    sizes, trees, blocks, bands = (tile[name].to_numpy() for name in ("size", "trees", "block", "band"))
     own_trees = np.flatnonzero(np.bitwise_or.reduce(trees) >> np.arange(forest.trees) & 1)
-    met = forest.candidates(labels[:, own_trees], sizes)
+    met = forest.candidates(labels[:, own_trees], sizes) & (bands[:, None] != bands)
     _, low_block, high_block = key
     if low_block != high_block:
         met &= blocks[:, None] != blocks
