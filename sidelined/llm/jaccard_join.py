@@ -11,9 +11,9 @@
 5. For classes, a tile reports one row per linked text rather than per pair.
 
 A grove of more than two blocks is a *crowd*, whose tiles would grow with the square of its size. Its texts are first
-sorted into bands, within which exact bounds prove that all pairs link or that none does (see ``crowds``). The members
-of its largest band then meet only the other members. So a crowd that is clearly on one side of the threshold, like close
-copies or texts with a common passage, costs linear work. One that straddles it still needs most of its tiles.
+sorted into bands, within which exact bounds prove that all pairs link or that none does (see ``crowds``). A band that
+holds most of the crowd then meets only the other members. So a crowd that is clearly on one side of the threshold, like
+close copies or texts with a common passage, costs linear work. One that straddles it still needs its tiles.
 """
 
 from collections.abc import Callable
@@ -107,8 +107,8 @@ class JaccardJoin:
     def _components(self) -> DataFrame:
         """The ``component`` of each linked vertex, without most of the links that add nothing to it.
 
-        Bands and tiles of adjacent blocks connect the bulk of a group of near copies. The members of a crowd's largest
-        component, or its unlinked loose texts if they are more, then need to meet only the other members.
+        Bands and tiles of adjacent blocks connect the bulk of a group of near copies. If most of a crowd is then in one
+        component, or is unlinked and loose, those members need to meet only the others.
         """
         if not (crowds := _crowds(self._members)).size:
             return connected_components(self._summaries(_tiles(self._members)))
@@ -218,11 +218,14 @@ def _tiles(members: DataFrame, settled: str = "false", reach: int | None = None)
 
 
 def _tiles_around(members: DataFrame, party: str) -> DataFrame:
-    """Tiles in which the members with a grove's most frequent value of ``party`` are settled."""
-    parties = members.selectExpr("grove", f"{party} AS party").where("party IS NOT NULL")
-    sizes = aggregate(parties, ["grove", "party"], "count(*) AS texts")
-    largest = Lookup(aggregate(sizes, ["grove"], "max_by(party, texts) AS largest"))
-    return _tiles(largest.join(members), settled=f"coalesce({party} = largest, false)")
+    """Tiles in which the members with one value of ``party`` are settled, if they are the majority of their grove.
+
+    A smaller party would save a quarter of the pairs at most, and its part-filled blocks would add tiles.
+    """
+    sizes = aggregate(members.selectExpr("grove", f"{party} AS party"), ["grove", "party"], "count(*) AS texts")
+    largest = aggregate(sizes, ["grove"], "max_by(party, texts) AS majority", "max(texts) / sum(texts) AS share")
+    majorities = Lookup(largest.where("majority IS NOT NULL AND share > 0.5").drop("share"))
+    return _tiles(majorities.join(members), settled=f"coalesce({party} = majority, false)")
 
 
 def _content() -> Column:
