@@ -10,7 +10,7 @@
    no link is reported twice.
 5. For classes, a tile reports one row per linked text rather than per pair.
 
-A grove of more than two blocks is a *crowd*, whose tiles would grow with the square of its size. Its texts are first
+A grove of many blocks is a *crowd*, whose tiles would grow with the square of its size. Its texts are first
 sorted into bands, within which exact bounds prove that all pairs link or that none does (see ``crowds``). A band that
 holds most of the crowd then meets only the other members. So a crowd that is clearly on one side of the threshold, like
 close copies or texts with a common passage, costs linear work. One that straddles it still needs its tiles.
@@ -36,6 +36,9 @@ from sidelined.runtime.intermediates import materialize, materialize_columns, ma
 BLOCK_TEXTS = 512
 BLOCK_SHINGLES = 1_000_000
 
+# A grove of more blocks is a crowd. Up to here, all its tiles cost less than the further passes that would save some.
+CROWD_BLOCKS = 8
+
 _TILE = ("grove", "low_block", "high_block")
 
 
@@ -193,8 +196,8 @@ def _blocks(chosen: str = "true") -> str:
 
 
 def _crowds(members: DataFrame) -> Lookup:
-    """The groves in which not all blocks are adjacent, and their number of ``crowd_blocks``."""
-    return Lookup(aggregate(members, ["grove"], f"{_blocks()} AS crowd_blocks").where("crowd_blocks > 2"))
+    """The groves that are crowds, and their number of ``crowd_blocks``."""
+    return Lookup(aggregate(members, ["grove"], f"{_blocks()} AS crowd_blocks").where(f"crowd_blocks > {CROWD_BLOCKS}"))
 
 
 def _tiles(members: DataFrame, settled: str = "false", reach: int | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 
 from sidelined.llm import jobs
 from sidelined.llm.components import connected_components
+from sidelined.llm.crowds import LOOSE, find_bands
 from sidelined.llm.jaccard_join import JaccardJoin
 from sidelined.llm.lsh_forest import Forest, overlaps
 from sidelined.sources.tables import small_table
@@ -40,6 +41,7 @@ def test_sample_corpus(spark, data_dir, sample_docs):
 
 def test_crowds_chains_and_the_threshold_itself(spark, monkeypatch, either_size):
     monkeypatch.setattr("sidelined.llm.jaccard_join.BLOCK_TEXTS", 16)
+    monkeypatch.setattr("sidelined.llm.jaccard_join.CROWD_BLOCKS", 2)
     draw, base, long = random.Random(1), prose(1, 120).split(), prose(2, 400).split()
     crowd = [" ".join(f"x{number}" if draw.random() < 0.012 else word for word in base) for number in range(90)]
     chain = [" ".join(long[start : start + 100]) for start in range(0, 300, 10)]
@@ -56,8 +58,10 @@ def test_crowds_chains_and_the_threshold_itself(spark, monkeypatch, either_size)
     assert tuples(join.pairs()) == between_firsts and 0.8 in links.values()
 
 
-def test_deduplication_skips_links_within_a_crowd_but_none_that_lead_out_of_it(spark, monkeypatch):
+@pytest.mark.parametrize("crowd_blocks", [2, 100], ids=["as a crowd", "by all tiles"])
+def test_deduplication_skips_links_within_a_crowd_but_none_that_lead_out_of_it(spark, monkeypatch, crowd_blocks):
     monkeypatch.setattr("sidelined.llm.jaccard_join.BLOCK_TEXTS", 8)
+    monkeypatch.setattr("sidelined.llm.jaccard_join.CROWD_BLOCKS", crowd_blocks)
     crowd = [f"{prose(1, 104)} {prose(seed, 8)}" for seed in range(10, 70)]
     tied_to_one_member = [f"{prose(1, 104)} {prose(seed, 33)}" for seed in range(10, 20)]
     apart = [f"{prose(1, 104)} {prose(seed, 33)}" for seed in range(70, 75)]
@@ -68,6 +72,42 @@ def test_deduplication_skips_links_within_a_crowd_but_none_that_lead_out_of_it(s
     assert [row[0] for row in tuples(survivors)] == [0, *range(70, 75)]
 
 
+def test_close_copies_and_texts_with_a_common_passage_are_not_compared_in_pairs(spark, monkeypatch):
+    monkeypatch.setattr("sidelined.llm.jaccard_join.BLOCK_TEXTS", 8)
+    monkeypatch.setattr("sidelined.llm.jaccard_join.CROWD_BLOCKS", 2)
+    close = [f"{prose(1, 100)} x{number} {prose(2, 100)}" for number in range(150)]
+    sharing = [f"{prose(3, 100)} {prose(seed, 20)}" for seed in range(10, 160)]
+    texts, search, tiled = dict(enumerate([*close, *close[:3], *sharing])), JaccardJoin._search, []
+
+    def counting(join, tiles, *rest):
+        tiled.append(tiles.count())
+        return search(join, tiles, *rest)
+
+    monkeypatch.setattr(JaccardJoin, "_search", counting)
+    classes = tuples(JaccardJoin(documents(spark, texts.items())).classes())
+    assert classes == [(doc_id, 0, 152) if doc_id < 153 else (doc_id, doc_id, 0) for doc_id in texts]
+    assert tiled == [0]
+
+
+def test_bands_hold_at_the_threshold_across_crowds_and_without_a_core(spark):
+    draw, base = random.Random(2), prose(1, 150).split()
+    edited = [" ".join(f"x{draw.randrange(9)}" if draw.random() < 0.02 else word for word in base) for _ in range(120)]
+    # Two texts with 80 shingles in common and 10 of their own each are exactly at the threshold.
+    bordering = [f"{prose(2, 84)} {prose(seed, 10 + seed % 2)}" for seed in range(10, 16)]
+    texts = dict(enumerate([*edited, *bordering]))
+    # The edited texts are dealt to three crowds, of which the last has no first block.
+    places = [*((vertex % 3, 1 if vertex % 3 == 2 else vertex % 2) for vertex in range(120)), *[(3, 0)] * 6]
+    rows = [(*places[vertex], 2, vertex, 2, len(shingles(text)), text) for vertex, text in texts.items()]
+    schema = "grove bigint, block bigint, blocks bigint, vertex bigint, copies bigint, size int, text string"
+    found, links = tuples(find_bands(small_table(spark, rows, schema), Forest())), all_links(texts)
+
+    bands = [band for _, band, _ in found]
+    assert bands[-6:] == [120, LOOSE] * 3 and len(set(bands)) == 4 and len(found) < len(texts)
+    assert all(count == (0 if band == LOOSE else 2 * bands.count(band) - 2) for _, band, count in found)
+    for (one, band, _), (other, other_band, _) in combinations(found, 2):
+        assert band != other_band or ((one, other) in links) == (band != LOOSE)
+
+
 def test_odd_rows(odd_docs):
     join = JaccardJoin(odd_docs)
     classes, survivors = tuples(join.classes()), join.survivors()
