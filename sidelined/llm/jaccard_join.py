@@ -110,14 +110,17 @@ class JaccardJoin:
     def _components(self) -> DataFrame:
         """The ``component`` of each linked vertex, without most of the links that add nothing to it.
 
-        Bands and tiles of adjacent blocks connect the bulk of a group of near copies. If most of a crowd is then in one
+        A grove that is no crowd gets all its tiles at once. In a crowd, bands and tiles of adjacent blocks connect the
+        bulk of a group of near copies, and a second pass does the rest. If most of the crowd is by then in one
         component, or is unlinked and loose, those members need to meet only the others.
         """
         if not (crowds := _crowds(self._members)).size:
             return connected_components(self._summaries(_tiles(self._members)))
         members, proven = self._banded(crowds)
-        components = Lookup(connected_components(self._summaries(_tiles(members, reach=1)).union(proven)))
-        unfinished = materialize(components.join(crowds.join(members).where("crowd_blocks IS NOT NULL")))
+        members = crowds.join(members)
+        first = _tiles(members, reach="if(crowd_blocks IS NULL, blocks, 1)")
+        components = Lookup(connected_components(self._summaries(first).union(proven)))
+        unfinished = materialize(components.join(members.where("crowd_blocks IS NOT NULL")))
         remaining = _tiles_around(unfinished, "coalesce(component, band)")
         return connected_components(self._summaries(remaining).drop("links").union(components.table))
 
@@ -200,7 +203,7 @@ def _crowds(members: DataFrame) -> Lookup:
     return Lookup(aggregate(members, ["grove"], f"{_blocks()} AS crowd_blocks").where(f"crowd_blocks > {CROWD_BLOCKS}"))
 
 
-def _tiles(members: DataFrame, settled: str = "false", reach: int | None = None) -> DataFrame:
+def _tiles(members: DataFrame, settled: str = "false", reach: str = "blocks") -> DataFrame:
     """Give each member its ``block`` among the grove's ``blocks``, and the range of blocks that it forms tiles with.
 
     Those are at most ``reach`` blocks away. ``settled`` members have the last blocks, which do not meet each other.
@@ -208,14 +211,13 @@ def _tiles(members: DataFrame, settled: str = "false", reach: int | None = None)
     sizes = aggregate(members, ["grove"], f"{_blocks(f'NOT {settled}')} AS open", f"{_blocks(settled)} AS closed")
     sized = Lookup(sizes.where("open <> 1 OR closed > 0")).join(members).fillna({"open": 1, "closed": 0})
     block = f"if({settled}, open + pmod(xxhash64(vertex), closed), pmod(xxhash64(vertex), open)) AS block"
-    distance = "blocks" if reach is None else reach
     return (
         sized.where("open > 0")
         .selectExpr("*", "open + closed AS blocks", block)
         .selectExpr(
             *(*members.columns, "blocks", "block"),
-            f"greatest(block - {distance}, 0) AS first_partner",
-            f"least(block + {distance}, if({settled}, open, blocks) - 1) AS last_partner",
+            f"greatest(block - {reach}, 0) AS first_partner",
+            f"least(block + {reach}, if({settled}, open, blocks) - 1) AS last_partner",
         )
     )
 

@@ -72,6 +72,18 @@ def test_deduplication_skips_links_within_a_crowd_but_none_that_lead_out_of_it(s
     assert [row[0] for row in tuples(survivors)] == [0, *range(70, 75)]
 
 
+def test_deduplication_finds_every_link_of_a_middling_grove_beside_a_crowd(spark, monkeypatch):
+    monkeypatch.setattr("sidelined.llm.jaccard_join.BLOCK_TEXTS", 8)
+    crowd = [f"{prose(1, 200)} x{number}" for number in range(100)]
+    # A common passage puts these into groves of up to eight blocks, in which each links with its twin alone.
+    twins = [f"{prose(2, 104)} {prose(seed, words)}" for seed in range(10, 40) for words in (14, 15)]
+    texts = dict(enumerate([*crowd, *twins]))
+    expected = sorted({class_id for _, class_id, _ in classes_of(texts, all_links(texts))})
+
+    assert expected == [0, *range(100, 160, 2)]
+    assert [row[0] for row in tuples(JaccardJoin(documents(spark, texts.items())).survivors())] == expected
+
+
 def test_close_copies_and_texts_with_a_common_passage_are_not_compared_in_pairs(spark, monkeypatch):
     monkeypatch.setattr("sidelined.llm.jaccard_join.BLOCK_TEXTS", 8)
     monkeypatch.setattr("sidelined.llm.jaccard_join.CROWD_BLOCKS", 2)
