@@ -48,10 +48,12 @@ FORMATS = {
     "secret": (
         '{secret}< = |=|: >"«{code}»"',
         "{secret}< = |=|: | >«{code}»",
+        '{secret}< = |=|: >"«{letters}»"',
+        "{secret}< = |=>«{letters}»",
     ),
 }
 
-# Text that has anchors and resembles personal data, but is none.
+# Text that resembles personal data, but is none.
 LOOK_ALIKES = (
     "{number}",
     "{number}",
@@ -68,12 +70,19 @@ LOOK_ALIKES = (
     "<on|since|Date:> {date}",
     "{code}",
     '{word}< = |=|: >"{code}"',
+    '{word}< = |=|: ><"{letters}"|{letters}>',
+    "{secret}<|:|,|.| {word}| {word} {word}> <{word}|{Word}>",
+    '{secret} <{word}|{word} {word}> "{letters}"',
     "{Word} {Word}",
     "{Word} {Word} {Word}< {Word} {Word}|, {word} #.#|>",
     "{number} {Word}< {Word}|>",
     "{number} {word} {cue}",
     "{cue} <#|##|####>",
     "{Cue} {word} {number}",
+    "{phrase} <{cue}|{Cue}> {phrase}",
+    "{phrase} <{cue}|at|dot> {phrase} <{cue}|{domain}>",
+    "{phrase}<|,|.> {phrase} <{domain}|{street}|{Street}>",
+    "<{title}|{Title}|{naming}|{given}|{Given}><|,|.> {phrase}<|,|. {Word}>",
     "<@{word}|{word} @ {number}|{word} dot {word}|^^-^^ #.#>",
 )
 
@@ -114,6 +123,10 @@ def _field(draw: random.Random, name: str) -> str:
             return _field(draw, name.lower()).title()
         case "word":
             return "".join(draw.choices(string.ascii_lowercase, k=draw.randint(3, 9)))
+        case "phrase":
+            return " ".join(_field(draw, "word") for _ in range(draw.randint(1, 7)))
+        case "letters":
+            return _fill(draw, "<{word}|{Word}><|{word}|{Word}{Word}>")
         case "number":
             return _fill(draw, "#" * draw.choice((1, 1, 2, 2, 3, 4, 4, 5, 6, draw.randint(7, 14))))
         case "user":

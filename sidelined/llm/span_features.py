@@ -1,23 +1,25 @@
 """Candidate segments of a text, and the features by which the span model scores each as a whole.
 
-A candidate is any run of up to ``MAX_TOKENS`` tokens that holds an *anchor*: a digit, an at sign, a spelled-out "at" or
-"dot", or a capitalized word after a title or before another one. Everything else is background by definition, so
-prose far from any anchor is scanned but not tokenized.
+Every run of up to ``MAX_TOKENS`` tokens of a text is a candidate. Its features come in three parts: those of its
+opening, those of its closing, and those of all that it holds.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
+import pyarrow as pa
 
 MAX_TOKENS = 12
 CONTEXT_TOKENS = 4
 FEATURE_BITS = 17
 
+# The tokens that each part of the features sees, counted from a run's first token, or for the closing from its last.
+OPENING, CLOSING, CONTENT = range(-CONTEXT_TOKENS, 1), range(3), range(MAX_TOKENS)
+
 # Words that features see by their group. Any other token is seen only by its shape.
 CUES = {
     "title": "mr mrs ms dr prof herr frau mme madame monsieur sr sra señor señora",
@@ -38,102 +40,121 @@ CUES = {
 _GROUP_OF = {word: group for group, words in CUES.items() for word in words.split()}
 _BIT_OF = {mark: 1 << place for place, mark in enumerate([*CUES, "@", "\n", "word"])}
 
-_TOKEN = re.compile(r"[^\W_]+|[\S\n]")
-_CAPITAL, _SMALL = "[A-ZÀ-Þ]", "[a-zß-ÿ]"
-_AFTER_TITLE = "|".join(f"(?<={word.title()}{dot} .)" for word in CUES["title"].split() for dot in ("", r"\."))
-_ANCHORS = tuple(
-    map(
-        re.compile,
-        (
-            r"[0-9@][0-9]*",
-            r"[\[(](?i:at|dot)[\])]",
-            r"dot(?<= dot)(?= )",
-            rf"{_CAPITAL}(?<!\w.)(?={_SMALL})(?:(?={_SMALL}++ {_CAPITAL}{_SMALL})|{_AFTER_TITLE})",
-        ),
-    )
-)
+_TOKEN = re.compile(r"([^\W_]+|[\S\n])")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
 class Tokens:
-    """The tokens around the anchors of some texts, in one sequence. Padding, of text number -1, separates them.
+    """The tokens of some texts, in one sequence. Padding, of text number -1, separates them.
 
-    ``traits`` has one row each for the tokens' shapes, cue bits, digit counts, and the Luhn sums of their digits when
-    an even and an odd number of digits follow.
+    ``traits`` has one row each for the shapes, cue bits, digit counts, and the Luhn sums of the digits when an even and
+    an odd number of digits follow. Tokens that agree in all of these are of one form, which is their column there. A
+    token is ``joined`` if it touches the one before.
     """
 
     text_numbers: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
-    anchored: np.ndarray
+    joined: np.ndarray
+    forms: np.ndarray
     traits: np.ndarray
 
     @classmethod
     def of(cls, texts: Sequence[str]) -> "Tokens":
-        """Tokenize as much of the texts as can be part of a candidate or of its context."""
-        padding = [(-1, -1, -2, False, *_traits("\n"))]
-        parts = [np.array(padding * CONTEXT_TOKENS)]
+        """Tokenize the whole of each text."""
+        padding = np.array([[-1], [-1], [-2]])
+        parts, words = [padding.repeat(CONTEXT_TOKENS, axis=1)], ["\n"] * CONTEXT_TOKENS
         for number, text in enumerate(texts):
-            if anchors := {match.start() for pattern in _ANCHORS for match in pattern.finditer(text)}:
-                stretches = _stretches(text, sorted(anchors))
-                tokens = (match for stretch in stretches for match in _TOKEN.finditer(text, *stretch))
-                rows = (
-                    (number, *match.span(), not anchors.isdisjoint(range(*match.span())), *_traits(match[0]))
-                    for match in tokens
-                )
-                parts += [np.fromiter(rows, (np.int64, len(padding[0]))), parts[0]]
-        table = np.concatenate([*parts, np.array(padding * MAX_TOKENS)]).T
-        return cls(*table[:4], table[4:].view(np.uint64))
+            pieces = _TOKEN.split(text)
+            bounds = np.fromiter(map(len, pieces), np.int64, len(pieces)).cumsum()
+            parts += [np.array([np.full(len(pieces) // 2, number), bounds[:-1:2], bounds[1::2]]), parts[0]]
+            words += pieces[1::2] + ["\n"] * CONTEXT_TOKENS
+        numbers, starts, ends = np.concatenate([*parts, padding.repeat(MAX_TOKENS, axis=1)], axis=1)
+        words += ["\n"] * MAX_TOKENS
+        known = {}
+        form_of = {word: known.setdefault(_traits(_stand_in(word)), len(known)) for word in dict.fromkeys(words)}
+        forms = np.fromiter(map(form_of.get, words), np.int64, len(words))
+        joined = np.append(False, starts[1:] == ends[:-1])
+        return cls(numbers, starts, ends, joined, forms, np.array(list(known), np.uint64).T)
 
     def __len__(self) -> int:
         return len(self.starts)
 
-    def candidates(self, start: int = 0, stop: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The candidates that begin within a range of tokens: first token, length, and one row of feature numbers."""
-        start = max(start, CONTEXT_TOKENS)
-        stop = max(min(stop or len(self), len(self) - MAX_TOKENS - CONTEXT_TOKENS), start)
-
-        def runs(values: np.ndarray) -> np.ndarray:
-            return sliding_window_view(values, MAX_TOKENS)[start:stop]
-
-        in_text = np.logical_and.accumulate(runs(self.text_numbers) >= 0, axis=1)
-        chosen = np.nonzero(in_text & np.logical_or.accumulate(runs(self.anchored), axis=1))
-        first, length = chosen[0] + start, chosen[1] + 1
-        last = first + length - 1
-        shapes, cues, digits, even_sums, odd_sums = self.traits
-
-        def joined(token: np.ndarray) -> np.ndarray:
-            return self.starts[token] == self.ends[token - 1]
-
-        inside = np.arange(start, stop)[:, None] + np.arange(MAX_TOKENS)
-        steps = _hashed(np.arange(MAX_TOKENS), runs(shapes), joined(inside) & (np.arange(MAX_TOKENS) > 0))
-        outline = np.cumsum(steps, axis=1)[chosen]
-        held_cues = np.bitwise_or.accumulate(runs(cues), axis=1)[chosen]
-        earlier_cues = np.bitwise_or.reduce([cues[first - back] for back in range(1, CONTEXT_TOKENS + 1)])
-
-        counted = np.cumsum(runs(digits), axis=1)
-        sums = [np.cumsum(np.where(counted % 2 == odd, runs(even_sums), runs(odd_sums)), axis=1) for odd in (0, 1)]
-        passes_luhn = (np.where(counted % 2, sums[1], sums[0]) % 10 == 0)[chosen] & (counted[chosen] > 12)
-
-        features = [
-            (length,),
+    @property
+    def firsts(self) -> np.ndarray:
+        """The tokens between the padding at both ends of the sequence."""
+        return np.arange(CONTEXT_TOKENS, len(self) - MAX_TOKENS - CONTEXT_TOKENS)
+
+    def within_a_text(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Which runs of tokens hold no padding, and so are candidates."""
+        return (self.text_numbers[first] >= 0) & (self.text_numbers[first] == self.text_numbers[last])
+
+    def candidates(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All candidates: first token, length, and one row of feature numbers."""
+        firsts = self.firsts
+        rows, extent = np.nonzero(self.within_a_text(firsts[:, None], firsts[:, None] + np.arange(MAX_TOKENS)))
+        first = firsts[rows]
+        parts = (self.opening(first), self.closing(first + extent), self.content(firsts)[rows, extent])
+        return first, extent + 1, np.hstack(parts)
+
+    def opening(self, first: np.ndarray) -> np.ndarray:
+        """The features that all runs with a given first token share. They depend on the tokens at ``OPENING``."""
+        shape, before, joined = self._shapes(first), self._shapes(first - 1), self.joined[first]
+        cues = [self.traits[1][self.forms[first - back]] for back in range(1, CONTEXT_TOKENS + 1)]
+        earlier_cues = np.bitwise_or.reduce(cues)
+        # A secret of letters looks like any word. Only the way from its cue, such as an equals sign, tells it apart.
+        way = np.zeros(len(first), np.uint64)
+        for back in range(CONTEXT_TOKENS, 0, -1):
+            way = np.where(cues[back - 1] & _BIT_OF["secret"], 1, _hashed(way, self._shapes(first - back)) * (way > 0))
+        return _numbered(
+            "opening",
+            (shape,),
+            (before, joined),
+            (before * joined, joined & self.joined[first - 1]),
+            *((earlier_cues & _BIT_OF[group],) for group in ("naming", "phone", "birth", "identity", "secret")),
+            ((cues[0] | cues[1]) & _BIT_OF["title"],),
+            (way,),
+            (way, shape * (way > 0)),
+        )
+
+    def closing(self, last: np.ndarray) -> np.ndarray:
+        """The features that all runs with a given last token share. They depend on the tokens at ``CLOSING``."""
+        shape, after, joined = self._shapes(last), self._shapes(last + 1), self.joined[last + 1]
+        return _numbered("closing", (shape,), (after, joined), (after * joined, joined & self.joined[last + 2]))
+
+    def content(self, first: np.ndarray) -> np.ndarray:
+        """The other features of the runs of each length from a first token. They depend on those at ``CONTENT``."""
+        extent = np.arange(MAX_TOKENS)
+        inside = first[:, None] + extent
+        shapes, cues, digits, even_sums, odd_sums = self.traits.take(self.forms[inside], axis=1)
+        outline = np.cumsum(_hashed(extent, shapes, self.joined[inside] & (extent > 0)), axis=1)
+
+        counted = np.cumsum(digits, axis=1)
+        sums = [np.cumsum(np.where(counted & 1 == odd, even_sums, odd_sums), axis=1) for odd in (0, 1)]
+        passes_luhn = (np.where(counted & 1, sums[1], sums[0]) % 10 == 0) & (counted > 12)
+        return _numbered(
+            "content",
+            (extent + 1,),
             (outline,),
-            (np.minimum(counted[chosen], 24), passes_luhn),
+            (np.minimum(counted, 24), passes_luhn),
             (passes_luhn,),
-            (held_cues,),
-            (shapes[first],),
-            (shapes[last],),
-            (shapes[first], shapes[last]),
-            (shapes[first - 1], joined(first)),
-            (shapes[last + 1], joined(last + 1)),
-            (shapes[first - 1] * joined(first), joined(first) & joined(first - 1)),
-            (shapes[last + 1] * joined(last + 1), joined(last + 1) & joined(last + 2)),
-            *((earlier_cues & _BIT_OF[group],) for group in ("naming", "phone", "birth", "identity", "secret")),
-            ((cues[first - 1] | cues[first - 2]) & _BIT_OF["title"],),
-        ]
-        numbers = [_hashed(template, *values) >> 64 - FEATURE_BITS for template, values in enumerate(features)]
-        return first, length, np.stack(numbers, axis=1).astype(np.int32)
+            (np.bitwise_or.accumulate(cues, axis=1),),
+            (shapes[:, :1], shapes),
+        )
+
+    def distinct(self, start: int, stop: int, offsets: range) -> tuple[np.ndarray, np.ndarray]:
+        """Group a range of tokens by what stands at some offsets: one token of each group, and each token's group."""
+        seen = slice(start + offsets[0], stop + offsets[-1])
+        marks = 2 * self.forms[seen] + self.joined[seen]
+        keys = _hashed(*(marks[place : place + stop - start] for place in range(len(offsets))))
+        groups = pa.array(keys).dictionary_encode().indices.to_numpy().astype(np.intp)
+        chosen = np.empty(groups.max() + 1, np.intp)
+        chosen[groups] = np.arange(start, stop)
+        return chosen, groups
+
+    def _shapes(self, tokens: np.ndarray) -> np.ndarray:
+        return self.traits[0][self.forms[tokens]]
 
 
 def luhn_sum(digits: str) -> int:
@@ -141,15 +162,11 @@ def luhn_sum(digits: str) -> int:
     return sum(sum(divmod(int(digit) << place % 2, 10)) for place, digit in enumerate(reversed(digits)))
 
 
-def _stretches(text: str, anchors: Sequence[int]) -> Iterator[tuple[int, int]]:
-    """The parts of a text that are left when all words too far from an anchor to matter are taken out."""
-    reach, start = MAX_TOKENS + CONTEXT_TOKENS + 1, 0
-    for after, before in zip([0, *anchors], [*anchors, len(text)]):
-        words = text[after:before].split(None, reach)
-        if len(words) > reach and len(middle := words[-1].rsplit(None, reach)) > reach:
-            yield start, before - len(words[-1])
-            start = before - len(words[-1]) + len(middle[0])
-    yield start, len(text)
+def _stand_in(token: str) -> str:
+    """A token with the same traits. Plain words share one, so that a large vocabulary does not overrun the cache."""
+    if token.isalpha() and token.lower() not in _GROUP_OF:
+        return "Plain" if token.istitle() else "plain"
+    return token
 
 
 @lru_cache(maxsize=1 << 16)
@@ -168,6 +185,11 @@ def _traits(token: str) -> tuple[int, ...]:
     return crc32(shape.encode()), cue, len(digits), luhn_sum(checked), luhn_sum(checked + "0")
 
 
+def _numbered(part: str, *features: tuple) -> np.ndarray:
+    numbers = [_hashed(crc32(part.encode()), template, *values) for template, values in enumerate(features)]
+    return (np.stack(np.broadcast_arrays(*numbers), axis=-1) >> 64 - FEATURE_BITS).astype(np.int32)
+
+
 def _hashed(*values: int | np.ndarray) -> np.ndarray:
     state = np.ones(1, np.uint64)
     for value in values:

@@ -5,18 +5,20 @@ weights of each entity's whole-span features for its kind, plus a weight for eac
 scores 0. The model maximizes the conditional likelihood of annotated examples.
 """
 
+import warnings
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 
-from sidelined.llm.span_features import FEATURE_BITS, MAX_TOKENS, Tokens
+from sidelined.llm.span_features import CLOSING, CONTENT, FEATURE_BITS, MAX_TOKENS, OPENING, Tokens
 
-_TOKENS_PER_PASS = 2048
+# Equal runs are scored once per pass, so a pass has to be long enough for them to repeat.
+_TOKENS_PER_PASS = 1 << 15
 
 
 class Span(NamedTuple):
@@ -40,7 +42,7 @@ class SpanModel:
 
     @classmethod
     def fit(cls, examples: Sequence[Example], epochs: int = 4, batch_size: int = 32, rate: float = 0.5) -> "SpanModel":
-        """Fit by AdaGrad. An annotated span that is no candidate, for want of an anchor say, counts as background."""
+        """Fit by AdaGrad. A span that splits a token or exceeds ``MAX_TOKENS`` is background, with a warning."""
         kinds = tuple(sorted({span.kind for _, spans in examples for span in spans}))
         model = cls(kinds, np.zeros((1 << FEATURE_BITS, len(kinds)), np.float32), np.zeros((len(kinds), len(kinds))))
         batches = [Batch(part, kinds) for part in batched(examples, batch_size)]
@@ -56,7 +58,7 @@ class SpanModel:
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         """The score of each candidate as each kind."""
-        return sum(self.weights.take(column, axis=0) for column in features.T)
+        return sum(self.weights.take(column, axis=0) for column in np.moveaxis(features, -1, 0))
 
     def find(self, texts: Sequence[str]) -> list[list[Span]]:
         """The entities of each text's best segmentation, in order.
@@ -65,13 +67,8 @@ class SpanModel:
         program can leave it out and still be exact.
         """
         tokens, viable = Tokens.of(texts), defaultdict(list)
-        most_gained = self.transitions.max(axis=0, initial=0) + self.transitions.max(axis=1, initial=0)
-        for start in range(0, len(tokens), _TOKENS_PER_PASS):
-            first, length, features = tokens.candidates(start, start + _TOKENS_PER_PASS)
-            scores = self.scores(features)
-            rows, kinds = np.nonzero(scores + most_gained > 0)
-            first, end = first[rows], (first + length)[rows]
-            columns = (tokens.text_numbers[first], end, first, kinds, scores[rows, kinds])
+        for first, end, kinds, scores in self._viable(tokens):
+            columns = (tokens.text_numbers[first], end, first, kinds, scores)
             for number, *segment in zip(*(column.tolist() for column in columns)):
                 viable[number].append(segment)
         return [
@@ -82,6 +79,33 @@ class SpanModel:
             for number in range(len(texts))
         ]
 
+    def _viable(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, ...]]:
+        """Score every candidate as every kind, and give first token, end, kind and score of those that can be needed.
+
+        Features see forms rather than words, so they repeat all through a text. Each part of them is scored once for
+        all the places where it sees the same.
+        """
+        most_gained = self.transitions.max(axis=0, initial=0) + self.transitions.max(axis=1, initial=0)
+        firsts = tokens.firsts
+
+        def scored(part: Callable, offsets: range, start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
+            chosen, groups = tokens.distinct(start, stop, offsets)
+            return self.scores(part(chosen)), groups
+
+        for start in firsts[::_TOKENS_PER_PASS]:
+            stop = min(start + _TOKENS_PER_PASS, firsts[-1] + 1)
+            opening = np.take(*scored(tokens.opening, OPENING, start, stop), axis=0)
+            closing = np.take(*scored(tokens.closing, CLOSING, start, stop + MAX_TOKENS), axis=0)
+            content, groups = scored(tokens.content, CONTENT, start, stop)
+            needed = -most_gained.astype(opening.dtype) - opening
+            for extent in range(MAX_TOKENS):
+                rest = content[:, extent].take(groups, axis=0)
+                rest += closing[extent : extent + len(rest)]
+                rows, kinds = np.divmod(np.flatnonzero(rest > needed), len(self.kinds))
+                first, scores = start + rows, opening[rows, kinds] + rest[rows, kinds]
+                kept = tokens.within_a_text(first, first + extent)
+                yield first[kept], first[kept] + extent + 1, kinds[kept], scores[kept]
+
     def _best_path(self, segments: Sequence[Sequence]) -> list[tuple[int, int, int]]:
         """Viterbi over segments ``(end, first, kind, score)``. A path is its score, last segment and earlier path."""
         transitions, closing = self.transitions.tolist(), defaultdict(dict)
@@ -124,7 +148,10 @@ class Batch:
         starts, ends = tokens.starts[first], tokens.ends[first + length - 1]
         for number, (_, spans) in enumerate(examples):
             for kind, start, end in spans:
-                self._marked[(numbers == number) & (starts == start) & (ends == end), kinds.index(kind)] = 1
+                same = (numbers == number) & (starts == start) & (ends == end)
+                if not same.any():
+                    warnings.warn(f"a {kind} span is not 1 to {MAX_TOKENS} whole tokens, so it counts as background")
+                self._marked[same, kinds.index(kind)] = 1
         gold = self._marked.any(axis=1)
         touching = (first + length)[gold, None] == first[gold]
         self._marked_transitions = self._marked[gold].T @ touching @ self._marked[gold]
@@ -132,31 +159,35 @@ class Batch:
     def loss_and_gradients(self, model: SpanModel) -> tuple[float, np.ndarray, np.ndarray]:
         """The negative log-likelihood, and its gradients in the weights of ``used_features`` and in the transitions."""
         steps, _, count, kinds = self._shape
-        potentials = np.zeros(self._shape)
-        potentials[self._cells] = np.exp(model.scores(self._features), dtype=float)
+        potentials, scores = np.zeros(self._shape), model.scores(self._features).astype(float)
+        potentials[self._cells] = np.exp(scores)
         moves = np.vstack([np.ones(kinds), np.exp(model.transitions)])
 
         # State 0 is background. ``entering`` and ``leaving`` weigh all that precedes and follows an entity's start.
         forward, backward = np.zeros((2, steps + MAX_TOKENS + 1, count, kinds + 1))
         entering, leaving = np.zeros((2, steps, count, kinds))
+        # Each step's ``growth`` is divided out, or the sums over the segmentations of a long example would overflow.
+        growth = np.ones((steps + MAX_TOKENS, count, 1))
         forward[0, :, 0] = backward[steps] = 1
         for step in range(steps):
             entering[step] = forward[step] @ moves
             forward[step + 1, :, 0] = forward[step].sum(axis=1)
             forward[step + 1 : step + 1 + MAX_TOKENS, :, 1:] += entering[step] * potentials[step]
+            growth[step] = forward[step + 1].sum(axis=1, keepdims=True)
+            forward[step + 1 : step + 1 + MAX_TOKENS] /= growth[step]
         for step in reversed(range(steps)):
+            potentials[step] /= np.cumprod(growth[step : step + MAX_TOKENS], axis=0)
             leaving[step] = (potentials[step] * backward[step + 1 : step + 1 + MAX_TOKENS, :, 1:]).sum(axis=0)
-            backward[step] = backward[step + 1, :, :1] + leaving[step] @ moves.T
+            backward[step] = backward[step + 1, :, :1] / growth[step] + leaving[step] @ moves.T
 
-        partition = backward[0, :, :1]
         position, extent, number = self._cells
         through = entering[position, number] * potentials[self._cells] * backward[position + extent + 1, number, 1:]
-        errors = through / partition[number] - self._marked
+        errors = through - self._marked
         by_feature = np.zeros((len(self.used_features), kinds))
         for kind in range(kinds):
             by_feature[:, kind] = np.bincount(self._feature_places, errors[:, kind].repeat(self._features.shape[1]))
-        expected = np.einsum("sei,sej->ij", forward[:steps, :, 1:] / partition, leaving) * moves[1:]
+        expected = np.einsum("sei,sej->ij", forward[:steps, :, 1:], leaving) * moves[1:]
 
-        annotated = np.log(potentials[self._cells][self._marked > 0]).sum()
-        loss = np.log(partition).sum() - annotated - (self._marked_transitions * model.transitions).sum()
+        annotated = scores[self._marked > 0].sum()
+        loss = np.log(growth).sum() - annotated - (self._marked_transitions * model.transitions).sum()
         return loss, by_feature, expected - self._marked_transitions

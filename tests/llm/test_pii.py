@@ -20,7 +20,7 @@ from sidelined.llm.pii import (
     with_personal_data,
 )
 from sidelined.llm.pii_examples import planted_examples
-from sidelined.llm.span_features import FEATURE_BITS, Tokens
+from sidelined.llm.span_features import FEATURE_BITS, MAX_TOKENS, Tokens
 from sidelined.llm.span_model import Batch, Span, SpanModel
 from tests.llm.corpus import ODD_DOCUMENTS, assert_passed_through, documents, prose
 from tests.support import tuples
@@ -90,11 +90,12 @@ def segmentations(model, text):
 def test_dynamic_programs_equal_trying_every_segmentation(seed):
     draw, text, marked = np.random.default_rng(seed), "tel 12-3 to 4 x", (Span("a", 4, 6), Span("b", 6, 8))
     model = SpanModel(("a", "b"), draw.normal(0, 0.3, (1 << FEATURE_BITS, 2)), draw.normal(0, 2, (2, 2)))
-    every, batch = segmentations(model, text), Batch([("no anchor", ()), (text, marked)], model.kinds)
+    every, batch = segmentations(model, text), Batch([("plain words", ()), (text, marked)], model.kinds)
+    partitions = [sum(map(math.exp, scored.values())) for scored in (segmentations(model, "plain words"), every)]
     loss, by_feature, by_transition = batch.loss_and_gradients(model)
 
     assert model.find(["", text]) == [[], list(max(every, key=every.get))]
-    assert loss == pytest.approx(math.log(sum(map(math.exp, every.values()))) - every[marked])
+    assert loss == pytest.approx(sum(map(math.log, partitions)) - every[marked])
     weights, transitions = (1e-7 * draw.normal(size=values.shape) for values in (model.weights, model.transitions))
     nudged = replace(model, weights=model.weights + weights, transitions=model.transitions + transitions)
     slope = (by_feature * weights[batch.used_features]).sum() + (by_transition * transitions).sum()
@@ -108,7 +109,42 @@ def test_held_out_examples(model):
     assert hits > 0.95 * sum(len(spans) for _, spans in examples) and hits > 0.95 * sum(map(len, found))
 
 
-def test_prose_far_from_anchors_changes_nothing(model):
+def test_every_run_of_tokens_is_a_candidate():
+    _, length, _ = Tokens.of(["word " * 50, "", "two words"]).candidates()
+    assert sorted(length) == sorted([1, 1, 2, *(size for size in range(1, MAX_TOKENS + 1) for _ in range(51 - size))])
+
+
+def test_sharing_scores_between_equal_runs_equals_scoring_each(monkeypatch):
+    monkeypatch.setattr("sidelined.llm.span_model._TOKENS_PER_PASS", 1_000)
+    tokens = Tokens.of([prose(3, 500), *(text for text, _ in planted_examples([], 200, seed=7))])
+    drawn = SpanModel(("a", "b"), np.random.default_rng(0).normal(size=(1 << FEATURE_BITS, 2)), np.zeros((2, 2)))
+    first, length, features = tokens.candidates()
+    rows, kinds = np.nonzero((scores := drawn.scores(features)) > 0)
+    found = sorted(segment for columns in drawn._viable(tokens) for segment in zip(*columns))
+    np.testing.assert_allclose(found, np.c_[first[rows], (first + length)[rows], kinds, scores[rows, kinds]])
+
+
+@pytest.mark.parametrize("name", ["Łukasz Nowak", "Иван Петров", "Νίκος Παππάς", "Šimek"])
+def test_names_in_other_alphabets(model, name):
+    assert model.find([f"ask Dr. {name} today"]) == [[Span("name", 8, 8 + len(name))]]
+
+
+def test_a_secret_without_a_digit(model):
+    assert model.find(['set password = "madeupforthetest" first']) == [[Span("secret", 16, 32)]]
+    assert not any(model.find(['the key point is "simple" here', "the key: nothing", 'set colour = "green" first']))
+
+
+def test_annotated_plain_words_are_learned_even_from_long_examples():
+    examples = [(f"password swordfish {prose(seed, 10 if seed else 600)}", [Span("a", 9, 18)]) for seed in range(20)]
+    assert SpanModel.fit(examples, batch_size=2).find(["password marlin is old"]) == [[Span("a", 9, 15)]]
+
+
+def test_an_annotation_that_cannot_be_learned_is_reported():
+    with pytest.warns(UserWarning, match="counts as background"):
+        SpanModel.fit([("password swordfish", [Span("a", 9, 14)])])
+
+
+def test_surrounding_prose_changes_nothing(model):
     sentence, filler = "call 030 123 456 or ask Dr. Ilse Brandt", f" {prose(2, 3_000)} "
     text = filler + filler.join([sentence] * 3)
     [spans] = find_spans([text], model)
