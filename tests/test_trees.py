@@ -88,6 +88,14 @@ def test_a_plateau_ends_the_growing_and_a_longer_fit_begins_like_a_shorter_one(s
     assert longer[:6] == pytest.approx(curve, abs=1e-12)
 
 
+@pytest.mark.parametrize(("row_count", "shards"), [(50, 5), (120, 12), (2_000, 12), (7_680, 12), (7_681, 24)])
+def test_a_large_table_fills_its_shards_before_it_gets_more(spark, row_count, shards):
+    rows = spark.range(row_count).selectExpr("id AS player_id", "1 AS season_id", "1 AS age", f"1D * id AS {TARGET}")
+    stored = TreeRows.of(rows, Encoding(("age",)), shard_rows=10).rows
+    assert stored.rdd.getNumPartitions() == shards
+    assert tuples(stored.select("label")) == [(label,) for label in range(row_count)]
+
+
 def test_a_tree_adds_the_learning_rate_times_the_residual(spark):
     rows = spark.range(400).selectExpr("id AS player_id", "1 AS season_id", "id % 2 AS age", "id DIV 200 AS goals")
     rows = rows.selectExpr("*", f"1D + 4 * age + 2 * goals AS {TARGET}")
