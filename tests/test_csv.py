@@ -1,5 +1,7 @@
 """Delivered CSV files and CSV folders. The damaged files here are made up for the test."""
 
+import re
+
 import pytest
 
 from sidelined.plans import ingestion, preparation
@@ -188,6 +190,29 @@ def test_converted_folders_make_a_data_folder_without_their_bad_records(spark, t
     assert (rejected["reject_reason"], rejected["fields"][0]) == ("bad_number: player_id", "three")
 
 
+@pytest.mark.parametrize("table", Sources.TABLES)
+def test_the_code_that_types_a_record_is_short_enough_for_the_jvm_to_compile(spark, tmp_path, capsys, table):
+    write_csv(table_of(spark, table, [{"player_id": 1}]), str(tmp_path), table)
+    records = read_csv_table(spark, str(tmp_path), table)
+    assert [row.player_id for row in records.collect()] == [1]
+
+    records.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+def test_leaving_out_optional_columns_accepts_and_rejects_the_same_records(spark, tmp_path):
+    for table in Sources.TABLES:
+        (tmp_path / "in" / table).mkdir(parents=True)
+        (tmp_path / "in" / table / "empty.csv").write_text(",".join(required_columns(table)))
+    (tmp_path / "in" / PROFILES / "all.csv").write_text(f"{HEADER},current_team_id\n1,,Attack,180,none\n2,,,tall,7\n")
+
+    sources = ingestion.land_csv_sources(spark, f"{tmp_path}/in", f"{tmp_path}/out", keep_optional=False)
+
+    assert tuples(sources.profiles) == [(1, None, "Attack", 180)]
+    [rejected] = stored_rows(tmp_path / "out" / "quarantine", PROFILES)
+    assert (rejected["reject_reason"], rejected["fields"]) == ("bad_number: height", ["2", "", "", "tall", "7"])
+
+
 def test_csv_export_equals_the_panel_also_when_run_twice(spark, data_dir, panel, tmp_path):
     for table, rows in Sources.read(spark, data_dir).by_name().items():
         write_csv(rows, f"{tmp_path}/in", table)

@@ -125,6 +125,11 @@ def test_numbers_are_read_strictly(spark):
     assert results(spark, whole_number("x"), integers) == integers
 
 
+def test_a_lone_character_is_a_whole_number_only_if_it_is_an_ascii_digit(spark):
+    expected = dict.fromkeys(map(chr, range(256))) | {str(digit): digit for digit in range(10)}
+    assert results(spark, whole_number("x"), expected) == expected
+
+
 def test_form_decoding_keeps_broken_escapes(spark):
     expected = {
         "D%C3%A9fense+x": "Défense x", "a+b": "a b", "50%": "50%", "%zz%41": "%zzA", "%2B1": "+1", "%2541": "%41",
