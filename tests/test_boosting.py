@@ -117,3 +117,13 @@ def test_numbers_that_are_not_finite_are_refused(value, label):
     batch = pa.record_batch({"features": [[0.0], [value]], "label": [0.0, label], "weight": [1.0, 1.0]})
     with pytest.raises(ValueError, match="finite"):
         list(boosting._columns(iter([batch]), 1))
+
+
+def test_the_sums_of_a_last_level_are_not_collected(spark, monkeypatch):
+    table = seasons(spark, 1_000).selectExpr(f"{ENCODING.vector} AS features", f"{TARGET} AS label", "1D AS weight")
+    edges, collect, collected = boosting.bin_edges(table, 4), RDD.collect, []
+    monkeypatch.setattr(RDD, "collect", lambda items: collected.append(collect(items)) or collected[-1])
+    [tree] = boosting.grow_trees(table, edges, replace(UNSAMPLED, max_trees=1, max_leaves=4))
+
+    first, last = (len(pickle.dumps(level)) for level in collected)
+    assert len(tree.nodes) == 7 and last < first / 4
