@@ -12,6 +12,9 @@ from sidelined.columns import TARGET
 from sidelined.models import boosting
 from sidelined.models.encoding import Encoding
 from sidelined.models.trees import TreeModel, TreeRows, TreeSettings, fit_trees, fit_until_no_gain
+from sidelined.plans import training
+from tests import plain
+from tests.test_trees import SETTINGS, ridge_scores
 
 ENCODING = Encoding(("age", "assists", "goals", "height"))
 UNSAMPLED = TreeSettings(max_trees=6, max_leaves=8, learning_rate=0.3, row_fraction=1, column_fraction=1)
@@ -27,6 +30,11 @@ def large(monkeypatch):
     treat_as_large(monkeypatch)
 
 
+@pytest.fixture(scope="module")
+def labelled(learning_panel):
+    return plain.frame(learning_panel.labelled)
+
+
 def seasons(spark, count: int):
     """Made-up rows whose inputs are even, mostly zero, few-valued and constant, with a noisy target."""
     rows = spark.range(count).selectExpr(
@@ -127,3 +135,9 @@ def test_the_sums_of_a_last_level_are_not_collected(spark, monkeypatch):
 
     first, last = (len(pickle.dumps(level)) for level in collected)
     assert len(tree.nodes) == 7 and last < first / 4
+
+
+def test_a_large_finalist_ranks_the_test_rows_about_as_well_as_ridge(spark, large, learning_dir, labelled):
+    trees = training.final_comparison(spark, learning_dir, settings=SETTINGS).where("model = 'trees'").first()
+    test_rows, _, baseline, _ = ridge_scores(labelled, "test")
+    assert (trees.fitted_rows, trees.n) == (len(labelled) - test_rows, test_rows) and trees.spearman > 0.8 * baseline
