@@ -141,3 +141,9 @@ def test_a_large_finalist_ranks_the_test_rows_about_as_well_as_ridge(spark, larg
     trees = training.final_comparison(spark, learning_dir, settings=SETTINGS).where("model = 'trees'").first()
     test_rows, _, baseline, _ = ridge_scores(labelled, "test")
     assert (trees.fitted_rows, trees.n) == (len(labelled) - test_rows, test_rows) and trees.spearman > 0.8 * baseline
+
+
+def test_large_tuned_trees_rank_the_validation_rows_about_as_well_as_ridge(spark, large, learning_dir, labelled):
+    trees = training.model_selection(spark, learning_dir, settings=SETTINGS).where("model = 'trees'").first()
+    val_rows, _, baseline, _ = ridge_scores(labelled, "val")
+    assert trees.n == val_rows and trees.spearman > 0.8 * baseline
