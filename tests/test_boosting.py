@@ -147,3 +147,12 @@ def test_large_tuned_trees_rank_the_validation_rows_about_as_well_as_ridge(spark
     trees = training.model_selection(spark, learning_dir, settings=SETTINGS).where("model = 'trees'").first()
     val_rows, _, baseline, _ = ridge_scores(labelled, "val")
     assert trees.n == val_rows and trees.spearman > 0.8 * baseline
+
+
+def test_a_large_search_saves_the_model_that_it_reports_as_best(spark, large, data_dir, panel, tmp_path):
+    report = training.tune_trees(spark, data_dir, str(tmp_path), settings=SETTINGS).collect()
+    [winner], saved = [row for row in report if row.is_best], TreeModel.load(spark, f"{tmp_path}/trees")
+    predicted = plain.frame(saved.predict(panel.split("val")))
+
+    assert (winner.mae_days, winner.trees_kept) == (min(row.mae_days for row in report), saved.tree_count)
+    assert winner[5:9] == pytest.approx(plain.scores(predicted.next_season_days, predicted.predicted_days))
