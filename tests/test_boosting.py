@@ -156,3 +156,9 @@ def test_a_large_search_saves_the_model_that_it_reports_as_best(spark, large, da
 
     assert (winner.mae_days, winner.trees_kept) == (min(row.mae_days for row in report), saved.tree_count)
     assert winner[5:9] == pytest.approx(plain.scores(predicted.next_season_days, predicted.predicted_days))
+
+
+def test_a_large_refit_predicts_every_test_row(spark, large, learning_dir, labelled):
+    predicted = plain.frame(training.refit_trees(spark, learning_dir, settings=SETTINGS))
+    assert predicted.actual_days.tolist() == labelled[labelled.split == "test"].next_season_days.tolist()
+    assert plain.scores(predicted.actual_days, predicted.predicted_days)[2] > 0.8 * ridge_scores(labelled, "test")[2]
