@@ -2,6 +2,7 @@
 
 import pickle
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -162,3 +163,48 @@ def test_a_large_refit_predicts_every_test_row(spark, large, learning_dir, label
     predicted = plain.frame(training.refit_trees(spark, learning_dir, settings=SETTINGS))
     assert predicted.actual_days.tolist() == labelled[labelled.split == "test"].next_season_days.tolist()
     assert plain.scores(predicted.actual_days, predicted.predicted_days)[2] > 0.8 * ridge_scores(labelled, "test")[2]
+
+
+def test_inputs_that_are_mostly_zero_together_are_stored_only_for_the_other_rows():
+    random, count = np.random.default_rng(0), 100_000
+    absences = random.integers(3, size=(count, 20)) * (random.random((count, 1)) < 0.1)
+    inputs = np.column_stack([random.integers(3, size=count), absences]).astype(float)
+    label, weight = np.arange(count, dtype=float), random.choice([1.0, 5.0], count)
+    batch = pa.record_batch({"features": list(inputs), "label": label, "weight": weight})
+    packed = [block["block"][0].as_py() for block in boosting._pack(iter([batch]), [np.array([0.5, 1.5])] * 21)]
+    assert sum(map(len, packed)) < 16 * count
+
+    blocks = list(map(pickle.loads, packed))
+    assert np.array_equal(np.sort(np.concatenate([block.residual for block in blocks])), label)
+    for block in blocks:
+        rows = block.gaps.cumsum()
+        bins = np.tile(block.usual, (len(rows), 1))
+        bins[:, block.varying] = block.bins.T
+        assert np.array_equal(bins, inputs[rows]) and np.array_equal(block.residual, label[rows])
+        assert set(weight[rows]) == {block.weight}
+
+
+def test_regrouping_rows_changes_neither_draws_nor_predictions(spark, large, monkeypatch):
+    rows, settings = seasons(spark, 4_000), TreeSettings(max_trees=6, max_leaves=8)
+    expected = predictions(fit_trees(TreeRows.of(rows, ENCODING, shard_rows=2_000), settings), rows)
+
+    def pack_finely(batches, edges):
+        with mock.patch.multiple(boosting, MIN_SAVED_BYTES=1, BLOCK_ROWS=301, BLOCKS_PER_GROUPING=3):
+            yield from boosting._pack(batches, edges)
+
+    monkeypatch.setattr(boosting, "_pack", pack_finely)
+    model = fit_trees(TreeRows.of(rows, ENCODING, shard_rows=2_000), settings)
+    assert predictions(model, rows) == pytest.approx(expected, abs=1e-9)
+
+
+def test_levels_with_few_sums_take_no_shuffle_and_give_the_same_tree(spark, monkeypatch):
+    table = seasons(spark, 2_000).repartition(12, "player_id").sortWithinPartitions("player_id")
+    table = table.selectExpr(f"{ENCODING.vector} AS features", f"{TARGET} AS label", "1D AS weight")
+    edges, shuffle, shuffles = boosting.bin_edges(table, 4), RDD.partitionBy, []
+    monkeypatch.setattr(RDD, "partitionBy", lambda *given: shuffles.append(given) or shuffle(*given))
+    [tree] = boosting.grow_trees(table, edges, replace(UNSAMPLED, max_trees=1))
+    assert len(shuffles) == 1
+
+    monkeypatch.setattr(boosting, "MAX_COLLECTED_SUMS", 11)
+    assert list(boosting.grow_trees(table, edges, replace(UNSAMPLED, max_trees=1))) == [tree]
+    assert len(shuffles) == 1 + 3
