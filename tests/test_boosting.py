@@ -12,6 +12,7 @@ from pyspark import RDD
 from sidelined.columns import TARGET
 from sidelined.models import boosting
 from sidelined.models.encoding import Encoding
+from sidelined.models.experiment import Experiment
 from sidelined.models.trees import TreeModel, TreeRows, TreeSettings, fit_trees, fit_until_no_gain
 from sidelined.plans import training
 from tests import plain
@@ -208,3 +209,22 @@ def test_levels_with_few_sums_take_no_shuffle_and_give_the_same_tree(spark, monk
     monkeypatch.setattr(boosting, "MAX_COLLECTED_SUMS", 11)
     assert list(boosting.grow_trees(table, edges, replace(UNSAMPLED, max_trees=1))) == [tree]
     assert len(shuffles) == 1 + 3
+
+
+def test_a_search_bins_and_packs_its_rows_once_for_all_candidates(spark, large, panel, monkeypatch):
+    cuts, packed = mock.Mock(wraps=boosting.bin_edges), spark.sparkContext.accumulator(0)
+
+    def counting(batches, edges):
+        batches = list(batches)
+        packed.add(sum(map(len, batches)))
+        return boosting._pack(iter(batches), edges)
+
+    monkeypatch.setattr("sidelined.models.trees.bin_edges", cuts)
+    monkeypatch.setattr(boosting, "_pack", counting)
+    monkeypatch.setattr(boosting, "TREES_PER_CHAIN", 4)
+    candidates = [replace(UNSAMPLED, max_leaves=2, learning_rate=rate) for rate in (0.1, 0.2, 0.3)]
+    *_, (_, shared) = Experiment(panel).stopped_trees(candidates)
+    assert (cuts.call_count, packed.value) == (1, panel.split("train").count())
+
+    [(_, alone)] = Experiment(panel).stopped_trees(candidates[-1:])
+    assert shared == alone
