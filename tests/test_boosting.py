@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark import RDD
+from pyspark.errors import PythonException
+from pyspark.ml.regression import GBTRegressionModel
 
 from sidelined.columns import TARGET
 from sidelined.models import boosting
@@ -228,3 +230,34 @@ def test_a_search_bins_and_packs_its_rows_once_for_all_candidates(spark, large,
 
     [(_, alone)] = Experiment(panel).stopped_trees(candidates[-1:])
     assert shared == alone
+
+
+@pytest.mark.parametrize(
+    ("count", "slots", "dense", "sweeps"), [(60_000, 16, 4, 2), (9_000, 2, 3, 2), (500, 8, 3, 3), (9_000, 1, 0, 1)]
+)
+def test_dense_inputs_of_many_rows_are_summed_two_at_a_time(monkeypatch, count, slots, dense, sweeps):
+    random, sweep = np.random.default_rng(0), mock.Mock(wraps=boosting._sum_cells)
+    rare = random.integers(32, size=count) * (random.random(count) < 0.1)
+    bins = np.array([rare, np.full(count, 7), *random.integers(32, size=(dense, count))], np.uint8)
+    residual, slot = random.normal(size=count), random.integers(slots, size=count, dtype=np.uint8)
+    monkeypatch.setattr(boosting, "_sum_cells", sweep)
+    tallies = boosting._tally(boosting._block(1.0, bins, residual, np.arange(count)), residual, slot, slots)
+
+    assert sweep.call_count == sweeps
+    for column, tally in zip(bins, tallies, strict=True):
+        cells = slot.astype(int) * 32 + column
+        assert np.array_equal(tally.real.ravel(), np.bincount(cells, None, slots * 32))
+        assert tally.imag.ravel() == pytest.approx(np.bincount(cells, residual, slots * 32), abs=1e-9)
+
+
+def test_a_large_fit_finds_the_validation_errors_of_mllib_without_it(spark, large, monkeypatch):
+    train, val = (TreeRows.of(seasons(spark, count), ENCODING, shard_rows=700) for count in (1_000, 3_000))
+    settings = replace(UNSAMPLED, max_trees=3)
+    expected = fit_trees(train, settings).ensemble.evaluateEachIteration(val.rows, "absolute")
+
+    monkeypatch.setattr(GBTRegressionModel, "evaluateEachIteration", None)
+    assert fit_until_no_gain(train, val, settings)[1] == pytest.approx(expected, abs=1e-12)
+
+    endless = TreeRows.of(seasons(spark, 10).replace({0.0: float("inf")}, subset=TARGET), ENCODING)
+    with pytest.raises(PythonException, match="finite"):
+        fit_until_no_gain(train, endless, replace(settings, max_trees=1))
