@@ -261,3 +261,14 @@ def test_a_large_fit_finds_the_validation_errors_of_mllib_without_it(spark, larg
     endless = TreeRows.of(seasons(spark, 10).replace({0.0: float("inf")}, subset=TARGET), ENCODING)
     with pytest.raises(PythonException, match="finite"):
         fit_until_no_gain(train, endless, replace(settings, max_trees=1))
+
+
+def test_a_large_fit_finds_the_predictions_of_mllib_without_it(spark, large, monkeypatch):
+    whole = fit_trees(TreeRows.of(seasons(spark, 1_000), ENCODING), replace(UNSAMPLED, max_trees=3))
+    unseen = seasons(spark, 70_000).replace({20.0: float("inf"), 21.0: float("nan")}, subset="age").coalesce(1)
+    models = [whole, whole.first_trees(spark, 2)]
+    expected = [predictions(TreeModel(ENCODING, model.ensemble), unseen) for model in models]
+
+    monkeypatch.setattr(GBTRegressionModel, "transform", None)
+    np.testing.assert_allclose([predictions(model, unseen) for model in models], expected, rtol=0, atol=1e-12)
+    assert predictions(whole, unseen.where("player_id < 0")) == []
